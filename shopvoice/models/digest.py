@@ -1,0 +1,88 @@
+"""Condensing all reviews of a product into one paragraph, though no prompt could hold them all."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shopvoice.functions.expressions import pick
+from shopvoice.functions.lexicon import ENGLISH, Lexicon
+from shopvoice.functions.text import render, sentences, single_spaced, tokens
+from shopvoice.models import prompts
+from shopvoice.models.inference import Model, ModelError, generate, required
+from shopvoice.operators.joins import match, stack
+from shopvoice.sources.scratch import Stage, materialize, staging
+
+REMARKS_PER_PROMPT = 200
+REMARKS_KEPT = 5
+
+
+def product_digests(
+    reviews: DataFrame,
+    model: Model,
+    lexicon: Lexicon = ENGLISH,
+    remarks_per_prompt: int = REMARKS_PER_PROMPT,
+    keep: int = REMARKS_KEPT,
+) -> DataFrame:
+    """Per product: its ``review_count``, the ``passes`` that it took and the ``digest``.
+
+    Spark first counts the sentences that say the same thing. While a product has more remarks than fit
+    a prompt, they are dealt into prompt-sized groups, and the model reduces each group to its ``keep``
+    main points of praise and of complaint. The last prompt turns what is left into the paragraph.
+    """
+    if remarks_per_prompt < 4 * keep:
+        raise ValueError("a prompt must hold at least twice as many remarks as its answer")
+    written = reviews.dropna(subset=["product", "review_text"])
+    with staging(reviews.sparkSession) as stage:
+        remarks = _condense(stage, counted_remarks(written, lexicon), model, remarks_per_prompt, keep)
+        counts = written.groupBy("product").agg(F.count("*").alias("review_count"))
+        points = remarks.groupBy("product").agg(_listed().alias("remarks"), F.max("passes").alias("passes"))
+        requests = counts.join(points, "product", "left").fillna({"remarks": "", "passes": 0})
+        answered = requests.withColumn("answer", generate(render(prompts.DIGEST), model))
+        digest = required(F.col("answer")).alias("digest")
+        return materialize(answered.select("product", "review_count", (F.col("passes") + 1).alias("passes"), digest))
+
+
+def counted_remarks(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """One ``remark`` line for each thing said about a product: its sign, its count and one wording.
+
+    Sentences that differ only in case, punctuation or numbers say the same thing.
+    """
+    gist = F.regexp_replace(F.array_join(tokens("sentence"), " "), r"\p{N}+", "0")
+    said = (
+        reviews.select("product", F.explode(sentences("review_text")).alias("sentence"))
+        .select("product", F.trim(single_spaced("sentence")).alias("sentence"), gist.alias("gist"))
+        .groupBy("product", "gist")
+        .agg(F.count("*").alias("mentions"), F.max("sentence").alias("sentence"))
+    )
+    sign = pick("-?+", F.signum(lexicon.score_tokens(tokens("sentence"))) + 2)
+    return said.select("product", F.concat_ws(" ", sign, "mentions", "sentence").alias("remark"))
+
+
+def _condense(stage: Stage, remarks: DataFrame, model: Model, per_prompt: int, keep: int) -> DataFrame:
+    """Reduce every product's remarks until they fit one prompt."""
+    finished, passes, before = [], 0, None
+    while True:
+        remarks = stage.keep(remarks)
+        sizes = stage.write(
+            remarks.groupBy("product").agg(F.ceil(F.count("*") / per_prompt).alias("groups")), most=F.max("groups")
+        )
+        sized = match(remarks, sizes.read(remarks.sparkSession), ["product"], "inner")
+        finished.append(sized.where(F.col("groups") == 1).select("product", "remark", F.lit(passes).alias("passes")))
+        most = sizes.metrics["most"] or 0
+        if most <= 1:
+            return stack(*finished)
+        if before is not None and most >= before:
+            raise ModelError("the model's answers are no shorter than the remarks that it was given")
+        remarks = (
+            sized.where(F.col("groups") > 1)
+            .groupBy("product", F.pmod(F.xxhash64("remark", F.lit(passes)), F.col("groups")))
+            .agg(_listed().alias("remarks"))
+            .withColumn("answer", generate(render(prompts.CONDENSE, keep=F.lit(keep)), model))
+            .select("product", F.explode(F.split(required(F.col("answer")), "\n")).alias("remark"))
+        )
+        passes, before = passes + 1, most
+
+
+def _listed() -> Column:
+    return F.array_join(F.array_sort(F.collect_list("remark")), "\n")
