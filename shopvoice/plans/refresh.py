@@ -60,7 +60,7 @@ def full_refresh(
 
 def demo_refresh(
     namespace: Namespace,
-    size: int = 500,
+    size: int = synthetic.DEMO_ORDERS,
     seed: int = synthetic.DEFAULT_SEED,
     options: RefreshOptions = RefreshOptions(),
     *,

@@ -36,15 +36,19 @@ def learned_enricher(namespace: Namespace) -> LearnedEnricher:
 
 
 def evaluate_classifier(namespace: Namespace, judged: DataFrame, task: str, classifier: TextClassifier) -> DataFrame:
-    """Predict the held-out rows. Stores them and ``<task>_model_accuracy``, and returns the former."""
+    """Predict the held-out rows. Stores them and the accuracy per label, and returns the former."""
     held_out = judged.where(is_held_out()).dropna(subset=["review_text", task])
     predictions = namespace.table(f"{task}_model_predictions")
     predictions.replace(
         classifier.predict(held_out).select("label_id", F.col(task).alias("actual"), "predicted", "confidence")
     )
-    namespace.table(f"{task}_model_accuracy").replace(accuracy_by_label(predictions.read()))
+    namespace.table(accuracy_table(task)).replace(accuracy_by_label(predictions.read()))
     return predictions.read()
 
 
+def accuracy_table(task: str) -> str:
+    return f"{task}_model_accuracy"
+
+
 def _versions(namespace: Namespace, task: str) -> Location:
     return namespace.folder / "_models" / task

@@ -13,6 +13,7 @@ from shopvoice.functions.money import from_cents
 from shopvoice.functions.text import padded_id
 
 DEFAULT_SEED = 42
+DEMO_ORDERS = 500
 ORDERS_PER_CUSTOMER = 10
 
 _ROWS_PER_TASK = 5_000_000
@@ -33,7 +34,7 @@ DEMO_TEMPLATES = (
 
 def generate_orders(
     spark: SparkSession,
-    count: int = 500,
+    count: int = DEMO_ORDERS,
     products: Sequence[str] = DEMO_PRODUCTS,
     *,
     seed: int = DEFAULT_SEED,
