@@ -12,13 +12,13 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopvoice.functions.expressions import let, pick, ratio
 from shopvoice.functions.text import SUMMARY_WORDS, summarize, tokens
+from shopvoice.learning.vocabulary import fit_vocabulary
 from shopvoice.schemas import CATEGORIES, SENTIMENTS
 from shopvoice.sources.files import Location
 
@@ -59,8 +59,9 @@ class TextClassifier:
         )
         # One wordless example per label keeps a label that nobody used in the model, at a low prior.
         priors = judged.sparkSession.range(len(labels), numPartitions=1).select(F.array(F.lit("^")), "id")
+        examples = examples.union(priors)
         stages = [
-            CountVectorizer(inputCol="_terms", outputCol="_features", binary=True, vocabSize=MAX_VOCABULARY),
+            fit_vocabulary(examples, "_terms", "_features", MAX_VOCABULARY),
             NaiveBayes(
                 featuresCol="_features",
                 labelCol="_label",
@@ -70,7 +71,7 @@ class TextClassifier:
                 smoothing=_SMOOTHING,
             ),
         ]
-        return cls(Pipeline(stages=stages).fit(examples.union(priors)), tuple(labels))
+        return cls(Pipeline(stages=stages).fit(examples), tuple(labels))
 
     def save(self, folder: Location) -> None:
         """Save into a new folder. The labels are written last and mark the model as complete."""

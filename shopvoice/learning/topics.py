@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopvoice.functions.expressions import pick
 from shopvoice.functions.lexicon import Lexicon
 from shopvoice.functions.text import sentences, tokens
+from shopvoice.learning.vocabulary import fit_vocabulary
 from shopvoice.operators.enrichment import is_negative, with_sentiment
 from shopvoice.sources.parquet import write_parquet
 from shopvoice.sources.scratch import scratch_folder
@@ -38,13 +39,14 @@ def complaint_topics(reviews: DataFrame, lexicon: Lexicon, topics: int = TOPICS,
         nothing = {"topic": F.lit(None).cast("int"), "topic_terms": F.lit(None).cast("string")}
         return described.withColumns(nothing).drop("terms")
 
+    examples = described.where(has_terms).select("terms")
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=MAX_VOCABULARY),
+        fit_vocabulary(examples, "terms", "counts", MAX_VOCABULARY),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
         KMeans(k=topics, seed=seed, maxIter=_MAX_PASSES, predictionCol="cluster"),
     ]
-    model = Pipeline(stages=stages).fit(described.where(has_terms).select("terms"))
+    model = Pipeline(stages=stages).fit(examples)
     vocabulary, clusters = model.stages[0].vocabulary, model.stages[-1]
     names = [
         ", ".join(vocabulary[at] for at in (-centre).argsort(kind="stable")[:_NAMING_TERMS] if centre[at] > 0)
