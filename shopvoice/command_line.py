@@ -19,7 +19,7 @@ from shopvoice.plans import cleaning, refresh, training
 from shopvoice.plans.incremental import apply_change_batch
 from shopvoice.plans.model_work import CachedEnricher
 from shopvoice.sources.dataset import Dataset
-from shopvoice.sources.namespace import Namespace
+from shopvoice.sources.namespace import SESSION_CATALOG, Namespace
 from shopvoice.sources.parquet import read_parquet
 from shopvoice.sources.synthetic import DEFAULT_SEED, DEMO_ORDERS
 
@@ -27,7 +27,8 @@ from shopvoice.sources.synthetic import DEFAULT_SEED, DEMO_ORDERS
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     spark = SparkSession.builder.appName("shopvoice").getOrCreate()
-    print(json.dumps(arguments.run(Namespace(spark, arguments.namespace, arguments.location), arguments)))
+    namespace = Namespace(spark, arguments.namespace, arguments.location, arguments.catalog)
+    print(json.dumps(arguments.run(namespace, arguments)))
 
 
 def _demo(namespace: Namespace, arguments: Arguments) -> dict:
@@ -88,6 +89,7 @@ def _enricher(namespace: Namespace, arguments: Arguments) -> Enricher:
 def _parser() -> ArgumentParser:
     target = ArgumentParser(add_help=False)
     target.add_argument("namespace", help="the catalog schema that holds the tables; created if missing")
+    target.add_argument("--catalog", default=SESSION_CATALOG, help="a catalog that the session already knows")
     target.add_argument("--location", help="its folder; by default the catalog chooses")
 
     enriching = ArgumentParser(add_help=False, parents=[target])

@@ -12,6 +12,7 @@ from shopvoice.sources.scratch import scratch_folder
 from shopvoice.sources.tables import NOTES, PartitionedTable, Table, TableFolder
 
 BATCH = "batch"
+SESSION_CATALOG = "spark_catalog"
 
 
 class Namespace:
@@ -21,7 +22,7 @@ class Namespace:
     there are entered into the catalog again. The session's current schema is never changed.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str | None = None, catalog: str = "spark_catalog"):
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None, catalog: str = SESSION_CATALOG):
         self.spark = spark
         self._parts = (catalog, name)
         self._tables: dict[str, Table | PartitionedTable] = {}

@@ -1,4 +1,4 @@
-"""The text rules spelled out in plain Python, one character and one word at a time."""
+"""The text and change-log rules spelled out in plain Python, one word and one row at a time."""
 
 from __future__ import annotations
 
@@ -60,3 +60,10 @@ def summary(text: str | None, max_words: int = 20) -> str | None:
 def enriched(review: tuple) -> tuple:
     text = review[3]
     return *review, sentiment(text), category(text), summary(text)
+
+
+def changed(rows: list[tuple], log: list[tuple]) -> list[tuple]:
+    """The rows after playing a change log from its oldest entry to its newest."""
+    for _, _, kind, *new in sorted(log, key=lambda change: (change[1], change[0])):
+        rows = [row for row in rows if row[0] != new[0]] + ([tuple(new)] if kind == "upsert" else [])
+    return rows

@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 from uuid import uuid4
 
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from shopvoice.models.inference import Model
 from shopvoice.operators.enrichment import Enricher, WordListEnricher
+from shopvoice.sources.namespace import Namespace
 from tests.by_hand import LEXICON
 
 ENRICH = WordListEnricher(LEXICON)
@@ -97,6 +99,32 @@ def broken(rows: DataFrame) -> DataFrame:
     return rows.where(F.assert_true(F.monotonically_increasing_id() < 0, "out of order").isNull())
 
 
+def failing_on_call(number: int, transform: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The same function, except that the rows which it returns on one of its calls are broken."""
+    calls = count(1)
+
+    def unsteady(*arguments, **options) -> DataFrame:
+        rows = transform(*arguments, **options)
+        return broken(rows) if next(calls) == number else rows
+
+    return unsteady
+
+
+def reopened(namespace: Namespace) -> Namespace:
+    """The namespace's folder as a new process sees it, whose catalog knows nothing of it."""
+    return Namespace(namespace.spark, f"later_{uuid4().hex[:8]}", namespace.folder.path)
+
+
+def land(folder: Path, lines: Iterable[str]) -> None:
+    folder.mkdir(exist_ok=True)
+    (folder / f"{uuid4().hex}.txt").write_text("".join(f"{line}\n" for line in lines))
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Each file with the time at which it was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 class Calls:
     """Records, from whichever process, what models and enrichers are given."""
 
