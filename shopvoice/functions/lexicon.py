@@ -27,9 +27,7 @@ class Lexicon:
     cues: Mapping[str, frozenset[str]] = field(default_factory=dict)
 
     @classmethod
-    def from_rows(
-        cls, words: Iterable[Sequence[str]] = (), cues: Iterable[Sequence[str]] = ()
-    ) -> Lexicon:
+    def from_rows(cls, words: Iterable[Sequence[str]] = (), cues: Iterable[Sequence[str]] = ()) -> Lexicon:
         """Build a lexicon from ``(word, kind)`` and ``(category, cue)`` rows."""
         by_kind: dict[str, set[str]] = {POSITIVE: set(), NEGATIVE: set(), "negator": set()}
         for word, kind in words:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from shopvoice.functions.expressions import sql_string
 from shopvoice.functions.lexicon import ENGLISH, Lexicon
-from shopvoice.functions.text import SUMMARY_WORDS, TOKEN, WHITE_SPACE, lead_pattern
+from shopvoice.functions.text import IRREGULAR_SPACE, PHRASE, SUMMARY_WORDS, lead_pattern
 from shopvoice.schemas import NEGATIVE, NEUTRAL, POSITIVE
 
 
@@ -24,16 +24,17 @@ def register_text_functions(
     bodies = {
         "ai_analyze_sentiment(text STRING)": _sentiment_body(lexicon),
         "ai_classify(text STRING, labels ARRAY<STRING>)": _classify_body(lexicon),
-        "ai_summarize(text STRING)": f"regexp_replace({lead}, {sql_string(WHITE_SPACE + '+')}, ' ')",
+        "ai_summarize(text STRING)": f"regexp_replace({lead}, {sql_string(IRREGULAR_SPACE)}, ' ')",
     }
     for signature, body in bodies.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS STRING RETURN {body}")
 
 
 def _sentiment_body(lexicon: Lexicon) -> str:
+    negated = f"({_is_in('get(words, i - 1)', lexicon.negators)} <=> true)"
     weight = f"""
         CASE WHEN NOT {_is_in("word", lexicon.positive | lexicon.negative)} THEN 0
-             WHEN {_is_in("word", lexicon.positive)} != ({_is_in("get(words, i - 1)", lexicon.negators)} <=> true) THEN 1
+             WHEN {_is_in("word", lexicon.positive)} != {negated} THEN 1
              ELSE -1 END"""
     score = f"aggregate(array_remove(transform(words, (word, i) -> {weight}), 0), 0, (total, one) -> total + one)"
     labels = _list((NEGATIVE, NEUTRAL, POSITIVE))
@@ -55,7 +56,8 @@ def _classify_body(lexicon: Lexicon) -> str:
 
 
 def _tokens(text: str) -> str:
-    return f"regexp_extract_all(lower({text}), {sql_string(TOKEN)}, 0)"
+    phrases = f"regexp_extract_all(lower({text}), {sql_string(PHRASE)}, 0)"
+    return f"array_remove(split(array_join({phrases}, ' '), ' '), '')"
 
 
 def _let(name: str, value: str, body: str) -> str:

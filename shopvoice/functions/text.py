@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from shopvoice.functions.expressions import ColumnOrName, as_column
 
-TOKEN = r"[\p{L}\p{N}]+"
+PHRASE = r"[ \p{L}\p{N}]+"
 WHITE_SPACE = r"[ \t\r\n]"
+# Any run of white space other than one plain space.
+IRREGULAR_SPACE = f"{WHITE_SPACE}(?:{WHITE_SPACE}+|(?<! ))"
 SUMMARY_WORDS = 20
 
 _WORD = r"[^ \t\r\n]++"
@@ -19,7 +21,9 @@ _WORD = r"[^ \t\r\n]++"
 
 def tokens(text: ColumnOrName) -> Column:
     """The runs of Unicode letters and digits in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
+    # Matching phrases and splitting them at spaces is faster than one match per word.
+    phrases = F.regexp_extract_all(F.lower(text), F.lit(PHRASE), 0)
+    return F.array_remove(F.split(F.array_join(phrases, " "), " "), "")
 
 
 def tokens_of(text: str) -> list[str]:
@@ -34,7 +38,7 @@ def sentences(text: ColumnOrName) -> Column:
 
 def single_spaced(text: ColumnOrName) -> Column:
     """The text on one line: each run of spaces, tabs and line breaks becomes one space."""
-    return F.regexp_replace(text, f"{WHITE_SPACE}+", " ")
+    return F.regexp_replace(text, IRREGULAR_SPACE, " ")
 
 
 def is_blank(text: ColumnOrName) -> Column:

@@ -12,6 +12,7 @@ from shopvoice.functions.dates import month_of
 from shopvoice.functions.draws import Draws
 from shopvoice.functions.expressions import ratio
 from shopvoice.operators.enrichment import has_text, is_negative
+from shopvoice.operators.joins import match
 from shopvoice.operators.ranks import top_per_group
 from shopvoice.sources.synthetic import DEFAULT_SEED
 
@@ -124,4 +125,4 @@ def spot_check(enriched: DataFrame, size: int = 20, seed: int = DEFAULT_SEED) ->
     )
     sizes = distinct.groupBy(*groups).agg(F.sum("copies").alias("group_size"))
     chosen = top_per_group(timed, groups, ["wait", "order_id", "review_text"], size)
-    return chosen.join(sizes, groups).select(*groups, "group_size", "order_id", "review_text")
+    return match(chosen, sizes, groups, "inner").select(*groups, "group_size", "order_id", "review_text")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from shopvoice.sources.files import Location, NewFolder
 
-_ONE_ROW_GROUP_BYTES = 64 << 20
+_ROW_GROUP_BYTES = 32 << 20
 _TEXT_BYTES_PER_TASK = 256 << 10
 
 
@@ -37,14 +37,15 @@ def read_parquet(
 ) -> DataFrame:
     """Read a file or folder, with the declared schema if there is one.
 
-    A small file is often one row group, which only one task can read. ``for_text_work`` spreads such
-    a file over the cores first. Larger inputs split by themselves and are never shuffled.
+    Only one task can read a row group. ``for_text_work`` first spreads a file that is likely to have
+    fewer of them than there are cores. Larger inputs split by themselves and are never shuffled.
     """
     rows = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
     size = Location(spark, path).file_size() if for_text_work else None
-    if size is None or size > _ONE_ROW_GROUP_BYTES:
+    cores = spark.sparkContext.defaultParallelism
+    if size is None or size > cores * _ROW_GROUP_BYTES:
         return rows
-    tasks = min(spark.sparkContext.defaultParallelism, size // _TEXT_BYTES_PER_TASK)
+    tasks = min(cores, size // _TEXT_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 1 else rows
 
 
