@@ -15,13 +15,14 @@ from shopvoice.models.analysis import ModelEnricher
 from shopvoice.models.registry import ModelRegistry
 from shopvoice.operators.enrichment import Enricher, WordListEnricher
 from shopvoice.operators.outreach import CUSTOMERS_PER_RUN, MIN_NEGATIVE_REVIEWS
-from shopvoice.plans import cleaning, refresh, training
+from shopvoice.plans import cleaning, refresh, reports, training
 from shopvoice.plans.incremental import apply_change_batch
 from shopvoice.plans.model_work import CachedEnricher
 from shopvoice.sources.dataset import Dataset
 from shopvoice.sources.namespace import SESSION_CATALOG, Namespace
 from shopvoice.sources.parquet import read_parquet
 from shopvoice.sources.synthetic import DEFAULT_SEED, DEMO_ORDERS
+from shopvoice.streaming.jobs import JOBS, Landings, start_job
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -56,6 +57,17 @@ def _check(namespace: Namespace, _: Arguments) -> dict:
     return {"rows": {**cleaning.clean_orders(namespace), **cleaning.check_reviews(namespace)}}
 
 
+def _report(namespace: Namespace, arguments: Arguments) -> dict:
+    return {"rows": reports.build_reports(namespace, arguments.only or reports.REPORTS)}
+
+
+def _stream(namespace: Namespace, arguments: Arguments) -> dict:
+    landings = Landings(namespace, arguments.orders, arguments.reviews, _enricher(namespace, arguments, cached=False))
+    query = start_job(arguments.job, landings, arguments.every)
+    query.awaitTermination()
+    return {"last_batch": query.lastProgress and query.lastProgress.batchId}
+
+
 def _train(namespace: Namespace, arguments: Arguments) -> dict:
     judged = read_parquet(namespace.spark, arguments.labels, for_text_work=True)
     accuracy = {}
@@ -76,13 +88,14 @@ def _options(namespace: Namespace, arguments: Arguments) -> refresh.RefreshOptio
     )
 
 
-def _enricher(namespace: Namespace, arguments: Arguments) -> Enricher:
+def _enricher(namespace: Namespace, arguments: Arguments, cached: bool = True) -> Enricher:
     if arguments.enrich_with == "trained":
         return training.learned_enricher(namespace)
     if arguments.enrich_with == "model":
         models = ModelRegistry.from_session(namespace.spark)
         name = arguments.model or models.default_name
-        return CachedEnricher.for_model(namespace, ModelEnricher(models.get(name)), name)
+        enrich = ModelEnricher(models.get(name))
+        return CachedEnricher.for_model(namespace, enrich, name) if cached else enrich
     return WordListEnricher(Dataset(namespace.spark, arguments.words).lexicon() if arguments.words else ENGLISH)
 
 
@@ -119,10 +132,15 @@ def _parser() -> ArgumentParser:
     tables = command("refresh", _refresh, refreshing, "build every layer from Parquet orders and reviews")
     files = command("refresh-files", _refresh_files, refreshing, "build every layer from CSV orders and JSON reviews")
     changes = command("apply-changes", _apply_changes, enriching, "merge Parquet change logs into the layers")
-    for inputs in (tables, files, changes):
-        inputs.add_argument("--orders", required=inputs is not changes, metavar="PATH")
-        inputs.add_argument("--reviews", required=inputs is not changes, metavar="PATH")
-
+    stream = command("stream", _stream, enriching, "keep a table current from the files that land in a folder")
+    stream.add_argument("--job", required=True, choices=JOBS, help="the *-lines jobs read text, the others Parquet")
+    stream.add_argument("--every", help='such as "1 minute"; without it the job stops once it has caught up')
+    for inputs in (tables, files, changes, stream):
+        inputs.add_argument("--orders", required=inputs in (tables, files), metavar="PATH")
+        inputs.add_argument("--reviews", required=inputs in (tables, files), metavar="PATH")
+
+    report = command("report", _report, target, "build the report tables from the stored layers")
+    report.add_argument("--only", nargs="+", choices=reports.REPORTS)
     command("check", _check, target, "reconcile gold with bronze and set doubtful rows aside")
     train = command("train", _train, target, "learn sentiment and category from labelled reviews")
     train.add_argument("--labels", required=True, metavar="PATH")

@@ -36,7 +36,9 @@ def predict_lapses(orders: DataFrame, enriched: DataFrame, cutoff: date, horizon
     spark = orders.sparkSession
     horizon = timedelta(days=horizon_days)
     reviews = enriched.where(has_text() & (F.col("review_date") < _midnight(cutoff)))
-    events = stack(orders.select("customer_id", "order_date"), reviews.select("customer_id", "review_date", "sentiment"))
+    events = stack(
+        orders.select("customer_id", "order_date"), reviews.select("customer_id", "review_date", "sentiment")
+    )
     histories = (
         events.dropna(subset="customer_id")
         .groupBy("customer_id")
@@ -75,7 +77,8 @@ def _as_of(day: date, horizon: timedelta) -> Column:
 
 def _fitted_chance(examples: DataFrame, features: Column) -> Column:
     """Logistic regression on the examples, applied to ``features`` as a plain expression."""
-    training = examples.select(array_to_vector("features").alias("features"), F.col("lapsed").cast("double").alias("label"))
+    label = F.col("lapsed").cast("double").alias("label")
+    training = examples.select(array_to_vector("features").alias("features"), label)
     model = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY).fit(training)
     terms = (features[at] * round(float(weight), _DECIMALS) for at, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, _DECIMALS)))))

@@ -28,16 +28,16 @@ def adjusted_product_scores(enriched: DataFrame, penalty: float = PENALTY, toler
     if penalty <= 0:
         raise ValueError("the penalty must be positive")
     spark = enriched.sparkSession
-    counts = enriched.dropna(subset=["customer_id", "product", "review_text"]).groupBy("customer_id", "product")
     by_customer = Window.partitionBy("customer_id")
+    cells = (
+        enriched.dropna(subset=["customer_id", "product", "review_text"])
+        .groupBy("customer_id", "product")
+        .agg(*review_totals())
+        .withColumn("own_reviews", F.sum("review_count").over(by_customer))
+        .withColumn("own_negatives", F.sum("negative_count").over(by_customer))
+    )
     with staging(spark) as stage:
-        written = stage.write(
-            counts.agg(*review_totals()).withColumns(
-                {"own_reviews": F.sum("review_count").over(by_customer),
-                 "own_negatives": F.sum("negative_count").over(by_customer)}
-            ),
-            mean=F.try_divide(F.sum("negative_count"), F.sum("review_count")),
-        )
+        written = stage.write(cells, mean=F.try_divide(F.sum("negative_count"), F.sum("review_count")))
         mean = written.metrics["mean"] or 0.0
         solved = _solve(stage, written.read(spark), mean, penalty, tolerance * mean)
         share = (F.col("effect") + mean).alias("adjusted_share")
@@ -87,4 +87,5 @@ def _through_customers(cells: DataFrame, state: DataFrame, pull: Column) -> Data
     """How much of a move in each product's effect its customers' own effects would absorb."""
     moved = match(cells, state.select("product", "direction"), ["product"], "inner")
     own_move = F.sum(F.col("review_count") * F.col("direction")).over(Window.partitionBy("customer_id"))
-    return moved.select("product", (pull * own_move).alias("part")).groupBy("product").agg(F.sum("part").alias("shared"))
+    parts = moved.select("product", (pull * own_move).alias("part"))
+    return parts.groupBy("product").agg(F.sum("part").alias("shared"))

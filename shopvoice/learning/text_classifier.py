@@ -38,8 +38,10 @@ def with_terms(rows: DataFrame) -> DataFrame:
     """Add ``_terms``: the words of ``review_text`` and each word with the one before it."""
 
     def words_and_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat_ws(" ", F.coalesce(F.get(words, at - 1), F.lit("^")), word))
-        return F.concat(words, pairs)
+        def pair(word: Column, position: Column) -> Column:
+            return F.concat_ws(" ", F.coalesce(F.get(words, position - 1), F.lit("^")), word)
+
+        return F.concat(words, F.transform(words, pair))
 
     return rows.withColumn("_terms", let(tokens(F.coalesce("review_text", F.lit(""))), words_and_pairs))
 

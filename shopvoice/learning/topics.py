@@ -31,7 +31,8 @@ def complaint_topics(reviews: DataFrame, lexicon: Lexicon, topics: int = TOPICS,
     """
     spark = reviews.sparkSession
     negative = with_sentiment(reviews, lexicon).where(is_negative())
-    described = negative.select("order_id", "customer_id", "product", "review_text", _complaint_terms(lexicon).alias("terms"))
+    terms = _complaint_terms(lexicon).alias("terms")
+    described = negative.select("order_id", "customer_id", "product", "review_text", terms)
     has_terms = F.array_size("terms") > 0
     stored = write_parquet(described, scratch_folder(spark, "complaints"), with_terms=F.count_if(has_terms))
     described = stored.read(spark)
@@ -65,6 +66,7 @@ def complaint_topics(reviews: DataFrame, lexicon: Lexicon, topics: int = TOPICS,
 def _complaint_terms(lexicon: Lexicon) -> Column:
     """The words of a review's negative sentences, without stop words, numbers and the product's name."""
     stop_words = sorted({*StopWordsRemover.loadDefaultStopWords("english"), *lexicon.negators})
-    complaints = F.filter(F.transform(sentences("review_text"), lambda text: tokens(text)), lambda words: lexicon.score_tokens(words) < 0)
+    by_sentence = F.transform(sentences("review_text"), tokens)
+    complaints = F.filter(by_sentence, lambda words: lexicon.score_tokens(words) < 0)
     words = F.array_except(F.flatten(complaints), tokens(F.coalesce("product", F.lit(""))))
     return F.filter(words, lambda word: ~word.isin(stop_words) & word.rlike(r"\A\p{L}{2,}\z"))

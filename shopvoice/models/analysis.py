@@ -15,6 +15,8 @@ from shopvoice.models import prompts
 from shopvoice.models.inference import BATCH_SIZE, Model, generate
 from shopvoice.schemas import CATEGORIES, SENTIMENTS
 
+_REPLY_MEMBERS = "sentiment string, category string, summary string"
+
 
 @dataclass(frozen=True)
 class ModelEnricher:
@@ -42,7 +44,7 @@ class ModelEnricher:
         unusable = F.greatest(*(value.isNull() for value in values.values()))
         checked = (
             reviews.withColumn("_answer", generate(prompt, self.model, self.batch_size))
-            .withColumn("_parsed", computed_once(F.from_json(first_object, "sentiment string, category string, summary string")))
+            .withColumn("_parsed", computed_once(F.from_json(first_object, _REPLY_MEMBERS)))
             .withColumn(
                 "enrichment_error",
                 F.coalesce("_answer.error", F.when(unusable, F.concat(F.lit("unusable reply: "), reply))),

@@ -34,8 +34,12 @@ class ModelRegistry:
 
     @classmethod
     def from_session(cls, spark: SparkSession, own: Mapping[str, Model] | None = None) -> ModelRegistry:
-        setting = spark.conf.get
-        return cls(own or {}, setting(URL_SETTING, None), setting(TOKEN_VARIABLE_SETTING, None), setting(NAME_SETTING, OFFLINE))
+        return cls(
+            own=own or {},
+            url=spark.conf.get(URL_SETTING, None),
+            token_variable=spark.conf.get(TOKEN_VARIABLE_SETTING, None),
+            default_name=spark.conf.get(NAME_SETTING, OFFLINE),
+        )
 
     def get(self, name: str | None = None) -> Model:
         name = self.default_name if name is None else name

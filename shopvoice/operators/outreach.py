@@ -111,9 +111,7 @@ def with_personal_prompt(context: DataFrame) -> DataFrame:
 def draft_emails(requests: DataFrame, model: Model) -> DataFrame:
     """Send each ``prompt`` to the model. Exactly one of ``draft_email`` and ``error`` is null."""
     answered = requests.withColumn("_answer", generate("prompt", model))
-    return answered.withColumns(
-        {"draft_email": F.col("_answer.reply"), "error": F.col("_answer.error")}
-    ).drop("_answer")
+    return answered.select(*requests.columns, F.col("_answer.reply").alias("draft_email"), "_answer.error")
 
 
 def draft_replies(enriched: DataFrame, model: Model, template: str = prompts.REPLY) -> DataFrame:

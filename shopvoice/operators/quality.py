@@ -73,9 +73,8 @@ def _rule_counts(rows: DataFrame, catalogue: DataFrame, table_name: str, own: Ma
     names = [*rules, "repeated_order_id"]
     both = stack(broken, repeated)
     totals = both.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in both.columns))
-    return totals.select(F.lit(table_name).alias("table_name"), "*").unpivot(
-        ["table_name", "total_rows"], names, "rule", "failing_rows"
-    ).select("table_name", "rule", "total_rows", "failing_rows")
+    per_rule = totals.unpivot("total_rows", names, "rule", "failing_rows")
+    return per_rule.select(F.lit(table_name).alias("table_name"), "rule", "total_rows", "failing_rows")
 
 
 def deduplicate_orders(orders: DataFrame) -> DataFrame:
@@ -201,7 +200,9 @@ def label_agreement(judged: DataFrame, enrich: Enricher) -> DataFrame:
     tasks = ("sentiment", "category")
     labelled = enrich(judged.where(has_text()).withColumnsRenamed({task: f"human_{task}" for task in tasks}))
     pairs = [
-        F.struct(F.lit(task).alias("task"), F.col(f"human_{task}").alias("human_label"), F.col(task).alias("model_label"))
+        F.struct(
+            F.lit(task).alias("task"), F.col(f"human_{task}").alias("human_label"), F.col(task).alias("model_label")
+        )
         for task in tasks
     ]
     counts = (

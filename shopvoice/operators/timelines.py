@@ -16,8 +16,9 @@ EPISODE_GAP_DAYS = 7
 
 def review_lag_profile(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per order month: how many distinct orders got a review, and the median days until the first."""
+    marked_reviews = reviews.select("order_id", "review_date", F.lit(1).alias("review"))
     firsts = (
-        stack(orders.select("order_id", "order_date"), reviews.select("order_id", "review_date", F.lit(1).alias("review")))
+        stack(orders.select("order_id", "order_date"), marked_reviews)
         .dropna(subset="order_id")
         .groupBy("order_id")
         .agg(F.min("order_date").alias("ordered"), F.min("review_date").alias("first"), F.max("review").alias("review"))
@@ -104,7 +105,8 @@ def pair_orders_with_reviews(
         "left",
     )
     copies = (F.col("count") * F.coalesce("reviews", F.lit(1))).alias("copies")
-    return repeat_rows(pairs.select("order_id", "customer_id", "order_date", "review_date", "sentiment", copies), "copies")
+    counted = pairs.select("order_id", "customer_id", "order_date", "review_date", "sentiment", copies)
+    return repeat_rows(counted, "copies")
 
 
 def complaint_days(enriched: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ ORDERS_AFTER_CHANGES = f"SELECT * FROM {CHANGED_ORDERS}"
 
 SUMMARY_AFTER_CHANGES = f"SELECT * FROM {silver(CHANGED_ORDERS)}"
 
-ENRICHED_AFTER_CHANGES = f"SELECT {REVIEW_COLUMNS}, sentiment, category, review_summary FROM {labelled(CHANGED_REVIEWS)}"
+ENRICHED_AFTER_CHANGES = f"""
+    SELECT {REVIEW_COLUMNS}, sentiment, category, review_summary FROM {labelled(CHANGED_REVIEWS)}"""
 
 ANALYTICS_AFTER_CHANGES = f"SELECT * FROM {gold(CHANGED_ORDERS, CHANGED_REVIEWS)}"
 

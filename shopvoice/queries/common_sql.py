@@ -96,7 +96,8 @@ def _moment(text: str) -> str:
 def _order_lines() -> str:
     record = "^" + ",".join([_CSV_FIELD] * 5) + "$"
     fields = ", ".join(
-        f"""nullif(CASE WHEN f.{name} LIKE '"%' THEN replace(f.{name}[2:-2], '""', '"') ELSE f.{name} END, '') AS {name}"""
+        f"""nullif(CASE WHEN f.{name} LIKE '"%' THEN replace(f.{name}[2:-2], '""', '"') ELSE f.{name} END, '')"""
+        f" AS {name}"
         for name in "abcde"
     )
     return f"""(

@@ -12,7 +12,8 @@ _COMPLAINTS = f"""(
     SELECT * FROM {ENRICHED} WHERE sentiment = 'negative' AND customer_id IN (SELECT customer_id FROM bronze_orders))"""
 
 UNHAPPIEST_BY_CATEGORY = f"""
-    SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY negative_review_count DESC, customer_id) AS INTEGER)
+    SELECT *,
+           CAST(row_number() OVER (PARTITION BY category ORDER BY negative_review_count DESC, customer_id) AS INTEGER)
                   AS rank
     FROM (SELECT category, customer_id, count(*) AS negative_review_count FROM {_COMPLAINTS} GROUP BY ALL)
     WHERE negative_review_count >= 2 QUALIFY rank <= 5"""

@@ -1,6 +1,15 @@
 """The checks as DuckDB SQL."""
 
-from shopvoice.queries.common_sql import CENTS, ENRICHED, GOLD, ORDER_COLUMNS, ORDER_LINES, REVIEW_COLUMNS, REVIEW_LINES, labelled
+from shopvoice.queries.common_sql import (
+    CENTS,
+    ENRICHED,
+    GOLD,
+    ORDER_COLUMNS,
+    ORDER_LINES,
+    REVIEW_COLUMNS,
+    REVIEW_LINES,
+    labelled,
+)
 
 
 def _shared_rules(table: str, columns: str) -> dict[str, str]:

@@ -1,13 +1,22 @@
 """What the streaming jobs end with, as DuckDB SQL over all rows at once."""
 
-from shopvoice.queries.common_sql import ENRICHED, NEGATIVES, ORDER_COLUMNS, ORDER_LINES, REVIEW_COLUMNS, REVIEW_LINES, labelled
+from shopvoice.queries.common_sql import (
+    ENRICHED,
+    NEGATIVES,
+    ORDER_COLUMNS,
+    ORDER_LINES,
+    REVIEW_COLUMNS,
+    REVIEW_LINES,
+    labelled,
+)
 
 LANDED_ORDERS = f"""
     SELECT line_id, {ORDER_COLUMNS}, coalesce(received_at > order_date + INTERVAL 7 DAY, false) AS is_late
     FROM {ORDER_LINES} WHERE accepted"""
 
 LANDED_ENRICHED_REVIEWS = f"""
-    SELECT line_id, {REVIEW_COLUMNS}, sentiment, category, review_summary FROM {labelled(REVIEW_LINES)} WHERE accepted"""
+    SELECT line_id, {REVIEW_COLUMNS}, sentiment, category, review_summary
+    FROM {labelled(REVIEW_LINES)} WHERE accepted"""
 
 DISTINCT_REVIEWS = f"SELECT DISTINCT {REVIEW_COLUMNS} FROM bronze_reviews"
 
@@ -19,7 +28,8 @@ SEVEN_DAY_WINDOWS = f"""
     GROUP BY window_start, category"""
 
 ALERTED_CUSTOMERS = f"""
-    SELECT customer_id, count(*) AS negative_review_count, list(review_date ORDER BY review_date NULLS LAST)[2] AS qualified_at
+    SELECT customer_id, count(*) AS negative_review_count,
+           list(review_date ORDER BY review_date NULLS LAST)[2] AS qualified_at
     FROM {ENRICHED} WHERE sentiment = 'negative' AND customer_id IN (SELECT customer_id FROM bronze_orders)
     GROUP BY customer_id HAVING count(*) >= 2"""
 

@@ -20,7 +20,8 @@ SENTENCE_COUNTS = f"""
 DOCUMENT_SUMMARIES = f"SELECT doc_id, {summary('text')} AS summary FROM documents"
 
 COMPLAINTS_BY_SUMMARY = f"""
-    SELECT category, review_summary, count(*) AS review_count FROM {ENRICHED} WHERE sentiment = 'negative' GROUP BY ALL"""
+    SELECT category, review_summary, count(*) AS review_count
+    FROM {ENRICHED} WHERE sentiment = 'negative' GROUP BY ALL"""
 
 ANSWERS_BY_TEXT = f"""
     SELECT review_text, count(*) AS review_count, sentiment, category, review_summary

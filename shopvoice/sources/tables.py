@@ -195,11 +195,8 @@ class Table(TableFolder):
         self._point_catalog_at(self.note, moved=False)
 
     def _rebase(self, files: Files, load: int, label: str | None) -> int | None:
-        schema = nullable(files.schema).jsonValue()
-        self._publish(
-            {"schema": schema, "base": files.path, "rows": files.rows, "patches": {}, "keys": [], "load": load,
-             "label": label}
-        )
+        base = {"schema": nullable(files.schema).jsonValue(), "base": files.path, "rows": files.rows}
+        self._publish({**base, "patches": {}, "keys": [], "load": load, "label": label})
         return files.rows
 
     def _fold_patches(self) -> None:

@@ -32,7 +32,9 @@ def ingest_orders(namespace: Namespace, lines: DataFrame, every: str | None = No
     return _append_lines(namespace, LANDED_ORDERS, parsed, ["line_id", *ORDERS.names, "is_late"], every)
 
 
-def enrich_reviews(namespace: Namespace, lines: DataFrame, enrich: Enricher, every: str | None = None) -> StreamingQuery:
+def enrich_reviews(
+    namespace: Namespace, lines: DataFrame, enrich: Enricher, every: str | None = None
+) -> StreamingQuery:
     """Append each accepted JSON line once, enriched, and quarantine the others without enriching them."""
     parsed = parse_review_lines(lines).withColumn("review_text", F.when(is_accepted(), F.col("review_text")))
     columns = ["line_id", *REVIEWS.names, *ENRICHMENT.names]
@@ -68,5 +70,8 @@ def drop_redelivered_reviews(namespace: Namespace, reviews: DataFrame, every: st
             fingerprints = batch.column("fingerprint")
             yield batch.take(pc.index_in(pc.unique(fingerprints), fingerprints))
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.replace_partition(batch_id, batch)
+
     unseen = marked.mapInArrow(thin_out, marked.schema).dropDuplicates(["fingerprint"]).drop("fingerprint")
-    return start(namespace, DISTINCT_REVIEWS, unseen, lambda batch, number: table.replace_partition(number, batch), every)
+    return start(namespace, DISTINCT_REVIEWS, unseen, store, every)

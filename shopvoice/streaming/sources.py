@@ -18,7 +18,9 @@ REPLAY_BATCHES = 3
 _BYTES_PER_REPLAYED_FILE = 256 << 10
 
 
-def landed_tables(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def landed_tables(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of the Parquet files that land in a folder."""
     return _reader(spark, files_per_batch).schema(schema).parquet(folder)
 
@@ -44,5 +46,6 @@ def replay(spark: SparkSession, table: Files, batches: int = REPLAY_BATCHES) ->
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    # By default Spark skips a new file that was written a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)

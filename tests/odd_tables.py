@@ -91,7 +91,7 @@ _COLUMNS = {
     "review_feed": _LINE,
     "order_changes": {**_CHANGE, **_ORDER},
     "review_changes": {**_CHANGE, **_REVIEW},
-    "review_labels": {"label_id": _LONG, "order_id": _TEXT, "review_text": _TEXT, "sentiment": _TEXT, "category": _TEXT},
+    "review_labels": {"label_id": _LONG, **dict.fromkeys(["order_id", "review_text", "sentiment", "category"], _TEXT)},
     "documents": {"doc_id": _LONG, "text": _TEXT},
     "orders": {"o_orderkey": _LONG, "o_custkey": _LONG, "o_orderdate": _TIME, "o_totalprice": pa.float64()},
     "product_list": {"product_no": _LONG, "product": _TEXT},

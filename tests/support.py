@@ -115,9 +115,11 @@ def reopened(namespace: Namespace) -> Namespace:
     return Namespace(namespace.spark, f"later_{uuid4().hex[:8]}", namespace.folder.path)
 
 
-def land(folder: Path, lines: Iterable[str]) -> None:
+def land(folder: Path, lines: Iterable[str]) -> Path:
     folder.mkdir(exist_ok=True)
-    (folder / f"{uuid4().hex}.txt").write_text("".join(f"{line}\n" for line in lines))
+    path = folder / f"{uuid4().hex}.txt"
+    path.write_text("".join(f"{line}\n" for line in lines))
+    return path
 
 
 def files_under(folder: Path) -> dict[Path, int]:

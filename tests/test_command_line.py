@@ -1,10 +1,12 @@
 """The commands, one after another on the same namespace."""
 
 import json
+import shutil
 from uuid import uuid4
 
 from shopvoice.command_line import main
-from shopvoice.queries import changes_sql
+from shopvoice.plans.reports import REPORTS
+from shopvoice.queries import changes_sql, reports_sql
 from shopvoice.schemas import BRONZE_ORDERS, DRAFTS, ENRICHED, GOLD
 from tests.support import assert_matches_sql, land
 
@@ -19,14 +21,18 @@ def commands(tmp_path, capsys):
     return name, run
 
 
-def test_refresh_check_and_apply_changes(spark, odd_dir, tmp_path, capsys):
+def test_refresh_check_report_and_apply_changes(spark, odd_dir, tmp_path, capsys):
     name, run = commands(tmp_path, capsys)
 
     def inputs(orders, reviews):
-        return "--orders", f"{odd_dir}/{orders}.parquet", "--reviews", f"{odd_dir}/{reviews}.parquet", "--words", odd_dir
+        paths = "--orders", f"{odd_dir}/{orders}.parquet", "--reviews", f"{odd_dir}/{reviews}.parquet"
+        return *paths, "--words", odd_dir
 
     assert run("refresh", *inputs("bronze_orders", "bronze_reviews"), "--draft-limit", 3)["rows"][DRAFTS] == 3
     assert run("check")["rows"]["quarantine_reviews"] > 0
+    written = run("report")["rows"]
+    assert list(written) == list(REPORTS) and all(written.values())
+    assert_matches_sql(spark.table(f"{name}.product_analytics"), reports_sql.PRODUCT_FIGURES, odd_dir)
     assert run("apply-changes", *inputs("order_changes", "review_changes"))["applied"] > 0
     assert_matches_sql(spark.table(f"{name}.{GOLD}"), changes_sql.ANALYTICS_AFTER_CHANGES, odd_dir)
 
@@ -46,3 +52,14 @@ def test_files_enriched_by_a_text_model_and_a_repeated_run(spark, tmp_path, caps
     first, second = run("refresh-files", *options), run("refresh-files", *options)
     assert (first["rows"][ENRICHED], first["rows"][DRAFTS], first["skipped"]) == (2, 1, [])
     assert second["rows"] == first["rows"] and len(second["skipped"]) == 6
+
+
+def test_a_stream_of_review_changes(spark, odd_dir, tmp_path, capsys):
+    name, run = commands(tmp_path, capsys)
+    bronze = "--orders", f"{odd_dir}/bronze_orders.parquet", "--reviews", f"{odd_dir}/bronze_reviews.parquet"
+    run("refresh", *bronze, "--words", odd_dir)
+    (tmp_path / "landing").mkdir()
+    shutil.copy(f"{odd_dir}/review_changes.parquet", tmp_path / "landing")
+    options = "--job", "review-changes", "--reviews", tmp_path / "landing", "--words", odd_dir
+    assert run("stream", *options) == {"last_batch": 0}
+    assert_matches_sql(spark.table(f"{name}.{ENRICHED}"), changes_sql.ENRICHED_AFTER_CHANGES, odd_dir)

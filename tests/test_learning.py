@@ -23,7 +23,7 @@ from tests.odd_tables import odd_tables
 from tests.support import bag, column, frame, reopened
 
 ODD = odd_tables()
-GOLD_COLUMNS = "customer_id string, total_orders bigint, total_spend double, review_count bigint, negative_review_count bigint"
+GOLD_COLUMNS = "customer_id string, total_orders int, total_spend double, review_count int, negative_review_count int"
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +54,8 @@ def test_held_out_labels_never_reach_the_saved_model(spark, namespace):
 
     training.evaluate_classifier(namespace, judged, "sentiment", loaded)
     tested = Counter(row[3] for row in ODD["review_labels"] if row[0] % 5 == 0 and None not in row[2:4])
-    assert bag(namespace.read(training.accuracy_table("sentiment")).select("actual", "row_count")) == bag(tested.items())
+    report = namespace.read(training.accuracy_table("sentiment"))
+    assert bag(report.select("actual", "row_count")) == bag(tested.items())
     with pytest.raises(ValueError, match="not among"):
         LearnedEnricher(sentiment=loaded, category=loaded)
     with pytest.raises(LookupError, match="no category model"):
@@ -154,7 +155,8 @@ def test_topics_recover_planted_themes(spark):
     reviews = frame(spark, [(theme, "A", "Good Lamp", text, None) for theme, text in rows], REVIEWS)
     found = topics.complaint_topics(reviews, LEXICON, topics=2).collect()
     assert bag((row.order_id, row.topic) for row in found) == {("power", 0): 60, ("post", 1): 40, ("none", None): 1}
-    assert all(set(row.topic_terms.split(", ")) == set(themes[row.order_id].split()) for row in found if row.topic_terms)
+    named = {row.order_id: set(row.topic_terms.split(", ")) for row in found if row.topic_terms}
+    assert named == {theme: set(words.split()) for theme, words in themes.items()}
 
 
 def test_every_negative_review_is_assigned_on_odd_rows(spark, odd_dir):

@@ -171,7 +171,7 @@ def test_the_model_enriches_every_review_and_digests_every_product(spark, odd_di
     enriched = text.reviews_enriched_served_model(spark, odd_dir).collect()
     assert bag(row[:5] for row in enriched) == bag(reviews)
     for row in enriched:
-        has_text = row.review_text is not None
-        assert (row.sentiment in SENTIMENTS, row.category in CATEGORIES, row.review_summary is not None) == (has_text,) * 3
+        answered = {row.sentiment in SENTIMENTS, row.category in CATEGORIES, row.review_summary is not None}
+        assert answered == {row.review_text is not None}
     written = Counter(product for _, _, product, review, _ in reviews if None not in (product, review))
     assert bag(row[:2] for row in text.product_review_digest(spark, odd_dir).collect()) == bag(written.items())

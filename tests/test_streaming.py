@@ -1,5 +1,6 @@
 """Streaming jobs across stops, crashes and late rows. The reviews and feed lines are made up."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from shopvoice.plans import layers
 from shopvoice.schemas import BRONZE_ORDERS, GOLD, ORDER_CHANGES, ORDERS, REVIEWS, SILVER
 from shopvoice.sources.namespace import BATCH, Namespace
 from shopvoice.streaming import aggregates, complaints, ingest, runner
+from shopvoice.streaming.jobs import JOBS, Landings, start_job
 from shopvoice.streaming.sources import landed_lines, landed_tables
 from tests.support import ENRICH, bag, column, day, frame, land, reopened, settings
 
@@ -88,6 +90,22 @@ def test_landed_order_lines_are_loaded_once(spark, namespace, tmp_path, crash_an
     assert bag(rejected) == bag([("header", "not five well-formed fields"), ("O3,A,Lamp,,NaN", "bad amount")])
 
 
+def test_a_file_that_lands_with_an_old_date_is_not_skipped(namespace, tmp_path):
+    landings = Landings(namespace, order_folder=str(tmp_path / "csv"))
+    land(tmp_path / "csv", ["O1,A,Lamp,,1"])
+    start_job("order-lines", landings).awaitTermination()
+    os.utime(land(tmp_path / "csv", ["O2,A,Lamp,,1"]), (1e9, 1e9))
+    start_job("order-lines", landings).awaitTermination()
+    assert sorted(column(namespace.read(ingest.LANDED_ORDERS), "order_id")) == ["O1", "O2"]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_every_job_starts_on_empty_folders(namespace, tmp_path, name):
+    namespace.table(BRONZE_ORDERS).reset(ORDERS)
+    (tmp_path / "empty").mkdir()
+    start_job(name, Landings(namespace, *[str(tmp_path / "empty")] * 2)).awaitTermination()
+
+
 def test_landed_review_lines_are_enriched_once(spark, tmp_path, crash_and_restart):
     land(tmp_path / "json", ['{"review_text": "Late parcel. Again"}', '{"review_text": "bad", "order_id": 1}'])
     lines = landed_lines(spark, str(tmp_path / "json"))

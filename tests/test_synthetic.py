@@ -1,5 +1,6 @@
 """Demo orders and reviews."""
 
+import itertools
 from collections import Counter
 from datetime import timedelta
 from math import sqrt
@@ -32,9 +33,8 @@ def test_orders_are_numbered_and_their_draws_uniform_and_independent(orders):
     assert_uniform((row.customer_id for row in rows), (f"CUST{number:04d}" for number in range(1, 21)))
     assert_uniform((row.order_date for row in rows), map(day, range(1, 202)))
     assert all(15 <= row.amount <= 250 and row.amount == round(row.amount, 2) for row in rows)
-    together = [(row.product, row.customer_id > "CUST0010", row.order_date > day(101), row.amount > 132.5) for row in rows]
-    halves = (False, True)
-    assert_uniform(together, ((product, a, b, c) for product in CATALOGUE for a in halves for b in halves for c in halves))
+    cells = [(row.product, row.customer_id > "CUST0010", row.order_date > day(101), row.amount > 132.5) for row in rows]
+    assert_uniform(cells, itertools.product(CATALOGUE, *[(False, True)] * 3))
 
 
 def test_reviews_follow_their_orders(orders):
