@@ -26,8 +26,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def unapplied_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
     """Each order's winning change, unless it or a later one is among those already ``applied``."""
-    relevant = match(applied, changes.select(*KEY).distinct(), KEY, "semi")
-    newest = relevant.groupBy(*KEY).agg(F.max(change_version()).alias("_applied"))
+    newest = applied.groupBy(*KEY).agg(F.max(change_version()).alias("_applied"))
     compared = latest_changes(changes).join(newest, KEY, "left")
     return compared.where(F.col("_applied").isNull() | (change_version() > F.col("_applied"))).drop("_applied")
 

@@ -170,6 +170,7 @@ def spend_at_risk(gold: DataFrame, top_band: int = 5) -> DataFrame:
         F.sum("rows").alias("customer_count"),
         F.coalesce(F.sum(F.col("value") * F.col("rows")), F.lit(0)).alias("cents"),
     )
+    # One row per band is all that this window sees.
     all_bands = Window.partitionBy()
     return totals.join(medians, "band", "left").select(
         "band",

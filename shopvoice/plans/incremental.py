@@ -74,7 +74,8 @@ class _Batch:
         if self._applied.label != load:
             self._applied.reset(changes.schema, label=load)
         if self._applied.partitions():
-            pending = log.unapplied_changes(changes, self._applied.read())
+            applied = self._applied.read_matching(changes.select(log.KEY).distinct(), exact=False)
+            pending = log.unapplied_changes(changes, applied)
         else:
             pending = log.latest_changes(changes)
         self._files = self._applied.write(pending)
@@ -84,7 +85,7 @@ class _Batch:
 
     def customers(self) -> DataFrame:
         """Who owns the changed rows now, and who will afterwards."""
-        current = match(self.bronze.read(), self.changes.select(log.KEY), log.KEY, "semi")
+        current = self.bronze.read_matching(self.changes.select(log.KEY))
         return stack(current.select(_CUSTOMER), self.upserts.select(_CUSTOMER))
 
     def mark_applied(self) -> None:
@@ -95,20 +96,17 @@ def _update_enriched(namespace: Namespace, batch: _Batch, enrich: Enricher) -> N
     """A review whose text is unchanged keeps its stored answers."""
     table = namespace.table(ENRICHED)
     same_text = [*log.KEY, "review_text"]
-    stored = match(table.read(), batch.upserts.select(log.KEY), log.KEY, "semi")
+    stored = table.read_matching(batch.upserts.select(log.KEY), exact=False)
     answers = stored.select(*same_text, *ENRICHMENT.names).dropDuplicates(same_text)
     table.merge(enrich_missing(match(batch.upserts, answers, same_text), enrich), log.KEY, deleted=batch.deletes)
 
 
 def _update_customers(namespace: Namespace) -> None:
     """Recompute the outdated customers from their rows; one who has no order left is removed."""
-    outdated = namespace.read(OUTDATED)
-
-    def their(table: str) -> DataFrame:
-        return match(namespace.read(table), outdated, _CUSTOMER, "semi")
-
-    namespace.table(SILVER).merge(customers.customer_summary(their(BRONZE_ORDERS)), _CUSTOMER, deleted=outdated)
-    if namespace.table(GOLD).exists():
-        gold = customers.customer_analytics(their(SILVER), their(ENRICHED))
-        namespace.table(GOLD).merge(gold, _CUSTOMER, deleted=outdated)
+    outdated, silver, gold = namespace.read(OUTDATED), namespace.table(SILVER), namespace.table(GOLD)
+    summary = customers.customer_summary(namespace.table(BRONZE_ORDERS).read_matching(outdated, exact=False))
+    silver.merge(match(summary, outdated, _CUSTOMER, "semi"), _CUSTOMER, deleted=outdated)
+    if gold.exists():
+        reviews = namespace.table(ENRICHED).read_matching(outdated, exact=False)
+        gold.merge(customers.customer_analytics(silver.read_matching(outdated), reviews), _CUSTOMER, deleted=outdated)
     namespace.table(OUTDATED).reset(outdated.schema)

@@ -39,6 +39,10 @@ class Location:
         """The size in bytes, or ``None`` if this is not a single file."""
         return self._files.getFileStatus(self._path).getLen() if self._files.isFile(self._path) else None
 
+    def total_size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def file_count(self) -> int:
         return self._files.getContentSummary(self._path).getFileCount()
 

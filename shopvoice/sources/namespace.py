@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopvoice.functions.expressions import sql_name, sql_string
 from shopvoice.sources.files import Location
 from shopvoice.sources.scratch import scratch_folder
-from shopvoice.sources.tables import NOTES, PartitionedTable, Table, TableFolder
+from shopvoice.sources.tables import NOTES, PartitionedTable, Table, newest_note
 
 BATCH = "batch"
 SESSION_CATALOG = "spark_catalog"
@@ -95,9 +95,7 @@ class Namespace:
 
     def _open_stored_tables(self) -> None:
         for name in self.folder.names():
-            found = TableFolder(self.folder / name, sql_name(*self._parts, name))
-            if found.exists():
-                column = found.note.get("column")
-                table = self.partitioned(name, column) if column else self.table(name)
+            if note := newest_note(self.folder / name):
+                table = self.partitioned(name, note["column"]) if "column" in note else self.table(name)
                 if not table.entry.exists():
                     table.register()

@@ -9,6 +9,7 @@ without a persistent metastore. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import Any, Self
 
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from shopvoice.functions.expressions import sql_name
+from shopvoice.operators.joins import match, sieve
 from shopvoice.sources.catalog import NULL_PARTITION, CatalogEntry
 from shopvoice.sources.files import Location, NewFolder
 from shopvoice.sources.parquet import Files, nullable, read_parquet, write_apart, write_parquet
 
 NOTES = "_notes"
 MAX_PATCHES = 16
+# A smaller table is cheaper to shuffle than to sieve.
+SIEVE_FROM_BYTES = 256 << 20
 
 _PATCH_COLUMNS = [StructField("_patch", IntegerType()), StructField("_deleted", BooleanType())]
 
@@ -34,15 +38,14 @@ class SchemaChangeError(ValueError):
     """A write would change a table's columns, and the caller did not ask for that."""
 
 
-class TableFolder:
+class TableFolder(ABC):
     """A table's folder, its newest note and its catalog entry."""
 
     def __init__(self, folder: Location, qualified_name: str):
         self.spark = folder.spark
         self.folder = folder
         self.entry = CatalogEntry(self.spark, qualified_name)
-        published = [name.removesuffix(".json") for name in (folder / NOTES).names() if name.endswith(".json")]
-        self._version = max(map(int, published), default=0)
+        self._version = _newest_version(folder)
         self._note: Note | None = None
 
     @property
@@ -53,7 +56,7 @@ class TableFolder:
     @property
     def version(self) -> int:
         """How many writes have been published."""
-        while self._note_file(self._version + 1).exists():
+        while _note_file(self.folder, self._version + 1).exists():
             self._version, self._note = self._version + 1, None
         return self._version
 
@@ -62,7 +65,7 @@ class TableFolder:
         if self.version == 0:
             raise LookupError(f"the table {self.name} has not been written yet")
         if self._note is None:
-            self._note = json.loads(self._note_file(self._version).read_text())
+            self._note = json.loads(_note_file(self.folder, self._version).read_text())
         return self._note
 
     @property
@@ -77,8 +80,23 @@ class TableFolder:
     def exists(self) -> bool:
         return self.version > 0
 
-    def reset(self, schema: StructType) -> None:
-        raise NotImplementedError
+    @abstractmethod
+    def read(self) -> DataFrame: ...
+
+    @abstractmethod
+    def reset(self, schema: StructType) -> None: ...
+
+    def read_matching(self, wanted: DataFrame, *, exact: bool = True) -> DataFrame:
+        """The rows that agree with a row of ``wanted`` in all its columns; null equals null.
+
+        A large table is sieved as it is scanned, so that a batch shuffles its own keys' rows and not
+        the whole history. Without ``exact`` a few other rows may come along, and no row is shuffled
+        for the match: use that to aggregate first and match the totals afterwards.
+        """
+        if self._size() < SIEVE_FROM_BYTES:
+            return match(self.read(), wanted, wanted.columns, "semi")
+        sieved = self._read_sieved(wanted)
+        return match(sieved, wanted, wanted.columns, "semi") if exact else sieved
 
     def ensure(self, schema: StructType) -> Self:
         """This table, created empty if it has not been written yet."""
@@ -94,17 +112,20 @@ class TableFolder:
         """Write rows for this table and rejects for another in one pass, publishing neither."""
         return write_apart(rows, accepted, self._new_folder())
 
+    def _size(self) -> int:
+        return self.folder.total_size()
+
+    def _read_sieved(self, wanted: DataFrame) -> DataFrame:
+        return sieve(self.read(), wanted)
+
     def _new_folder(self) -> NewFolder:
         return NewFolder(self.folder, f"{self.version + 1:06d}")
 
     def _files(self, content: Content) -> Files:
         return content if isinstance(content, Files) else self.write(content)
 
-    def _note_file(self, version: int) -> Location:
-        return self.folder / NOTES / f"{version:06d}.json"
-
     def _record(self, note: Note) -> None:
-        self._note_file(self._version + 1).create_text(json.dumps(note))
+        _note_file(self.folder, self._version + 1).create_text(json.dumps(note))
         self._version, self._note = self._version + 1, note
 
     def _check_columns(self, offered: StructType, ignore: str | None = None) -> None:
@@ -140,9 +161,7 @@ class Table(TableFolder):
     def read(self, *, for_text_work: bool = False) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
         base = read_parquet(self.spark, self.note["base"], self.schema, for_text_work=for_text_work)
-        if not self.note["patches"]:
-            return base
-        return self.spark.sql(_overlay_sql(self.note, "{base}", "{patches}"), base=base, patches=self._patches())
+        return self._overlay(base, self._patches()) if self.note["patches"] else base
 
     def replace(self, content: Content, *, overwrite_schema: bool = False, label: str | None = None) -> int | None:
         """Replace all rows and return their number. The new rows may be read from this table.
@@ -194,6 +213,20 @@ class Table(TableFolder):
     def register(self) -> None:
         self._point_catalog_at(self.note, moved=False)
 
+    def _size(self) -> int:
+        return Location(self.spark, self.note["base"]).total_size()
+
+    def _read_sieved(self, wanted: DataFrame) -> DataFrame:
+        base = sieve(read_parquet(self.spark, self.note["base"], self.schema), wanted)
+        if not self.note["patches"]:
+            return base
+        # By any other column than its key, a patch row must stay to hide the row that it replaced.
+        by_key = wanted.columns == self.note["keys"]
+        return self._overlay(base, sieve(self._patches(), wanted) if by_key else self._patches())
+
+    def _overlay(self, base: DataFrame, patches: DataFrame) -> DataFrame:
+        return self.spark.sql(_overlay_sql(self.note, "{base}", "{patches}"), base=base, patches=patches)
+
     def _rebase(self, files: Files, load: int, label: str | None) -> int | None:
         base = {"schema": nullable(files.schema).jsonValue(), "base": files.path, "rows": files.rows}
         self._publish({**base, "patches": {}, "keys": [], "load": load, "label": label})
@@ -291,6 +324,21 @@ class PartitionedTable(TableFolder):
         self.entry.add_partitions(self.column, partitions)
 
 
+def newest_note(folder: Location) -> Note | None:
+    """What was last published in a folder, if it holds a table."""
+    version = _newest_version(folder)
+    return json.loads(_note_file(folder, version).read_text()) if version else None
+
+
+def _newest_version(folder: Location) -> int:
+    published = [name.removesuffix(".json") for name in (folder / NOTES).names() if name.endswith(".json")]
+    return max(map(int, published), default=0)
+
+
+def _note_file(folder: Location, version: int) -> Location:
+    return folder / NOTES / f"{version:06d}.json"
+
+
 def _partition_name(value: object) -> str:
     return NULL_PARTITION if value is None else str(value)
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from shopvoice.operators import timelines
 from shopvoice.operators.enrichment import is_negative
-from shopvoice.operators.joins import match, stack
+from shopvoice.operators.joins import stack
 from shopvoice.operators.outreach import MIN_NEGATIVE_REVIEWS, buyers
 from shopvoice.operators.ranks import top_per_group
 from shopvoice.sources.namespace import BATCH, Namespace
@@ -54,8 +54,10 @@ def raise_alerts(
         if counts.label == batch_label(batch_id):
             return
         with staging(namespace.spark) as stage:
-            totals = _add_complaints(counts.read(), stage.keep(batch), min_negative)
-            updated = stage.keep(totals.join(known.read(), _CUSTOMER, "semi"))
+            new = stage.keep(batch)
+            touched = new.select(_CUSTOMER).distinct()
+            totals = _add_complaints(counts.read_matching(touched), new, min_negative)
+            updated = stage.keep(totals.join(known.read_matching(touched), _CUSTOMER, "semi"))
             unhappy = updated.where(F.col("negative_review_count") >= min_negative)
             alert = ["customer_id", "negative_review_count", F.get("earliest", min_negative - 1).alias("qualified_at")]
             raised.replace_partition(batch_id, unhappy.where(F.col("counted_before") < min_negative).select(alert))
@@ -72,11 +74,7 @@ def _add_complaints(stored: DataFrame, complaints: DataFrame, dates_kept: int) -
     first_dates = top_per_group(complaints.dropna(), _CUSTOMER, ["review_date"], dates_kept)
     before = F.coalesce(F.sum("negative_review_count"), F.lit(0))
     return (
-        stack(
-            added,
-            first_dates.select("customer_id", F.array("review_date").alias("earliest")),
-            stored.join(added.select(_CUSTOMER), _CUSTOMER, "semi"),
-        )
+        stack(added, first_dates.select("customer_id", F.array("review_date").alias("earliest")), stored)
         .groupBy(_CUSTOMER)
         .agg(
             (before + F.sum("added")).alias("negative_review_count"),
@@ -97,7 +95,7 @@ def maintain_episodes(
             return
         with staging(namespace.spark) as stage:
             new = stage.keep(timelines.complaint_days(batch))
-            earlier = table.read().join(new.select(_CUSTOMER), _CUSTOMER, "semi")
+            earlier = table.read_matching(new.select(_CUSTOMER))
             table.merge(timelines.join_episodes(stack(earlier, new), gap_days), _CUSTOMER, label=batch_label(batch_id))
 
     return start(namespace, EPISODES, enriched.select("customer_id", "review_date", "sentiment"), store, every)
@@ -117,7 +115,7 @@ def pair_orders_with_reviews(
     def store(batch: DataFrame, batch_id: int) -> None:
         seen.replace_partition(batch_id, batch)
         touched = seen.read().where(F.col(BATCH) == batch_id).select("order_id").distinct()
-        rows = match(seen.read(), touched, ["order_id"], "semi")
+        rows = seen.read_matching(touched)
         pairs.merge(timelines.pair_orders_with_reviews(rows, rows), ["order_id"])
 
     return start(namespace, ORDER_REVIEW_PAIRS, arrivals, store, every)

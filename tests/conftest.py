@@ -8,6 +8,8 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import SparkSession
 
+from shopvoice.operators import joins
+from shopvoice.sources import tables
 from shopvoice.sources.namespace import Namespace
 from tests.odd_tables import odd_tables, write_tables
 
@@ -37,6 +39,13 @@ def namespace(spark: SparkSession, tmp_path: Path) -> Namespace:
     return Namespace(spark, f"shop_{uuid4().hex[:8]}", str(tmp_path / "tables"))
 
 
+@pytest.fixture
+def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Read tables as large ones are read, through a sieve so coarse that unwanted rows get through."""
+    monkeypatch.setattr(tables, "SIEVE_FROM_BYTES", 0)
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", 1)
+
+
 @pytest.fixture(scope="session")
 def sample_dirs() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

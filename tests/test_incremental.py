@@ -23,7 +23,7 @@ def delete(number, order_id):
     return number, day(number), "delete", order_id, None, None, None, None
 
 
-def test_any_split_order_and_replay_gives_the_same_orders(spark, namespace):
+def test_any_split_order_and_replay_gives_the_same_orders(spark, namespace, as_if_large):
     orders, log = TABLES["bronze_orders"], TABLES["order_changes"]
     namespace.table(BRONZE_ORDERS).replace(frame(spark, orders, ORDERS))
     newest_first = sorted(log, key=lambda change: (change[1], change[0]), reverse=True)

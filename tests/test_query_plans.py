@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shopvoice.operators.joins import match, repeat_rows
+from shopvoice.operators import joins
+from shopvoice.operators.joins import match, repeat_rows, sieve
 from shopvoice.queries import estimates, outreach, quality, reports, text
 from shopvoice.queries.common import enriched_reviews, gold
 from shopvoice.sources.dataset import Dataset
@@ -74,6 +75,15 @@ def test_a_hot_key_is_split_even_against_a_grouped_lookup(spark):
         assert "skew=true" in plan_of(joined)
 
 
+def test_a_sieve_keeps_the_wanted_rows_and_few_others_without_shuffling_them(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", 1024)
+    with settings(spark, NO_BROADCAST):
+        sieved = sieve(spark.range(100_000), spark.range(5_000))
+        kept = {row.id for row in sieved.collect()}
+    assert kept >= set(range(5_000)) and len(kept) < 7_000
+    assert plan_of(sieved).count("Exchange hashpartitioning") == 1
+
+
 def test_many_copies_of_a_row_are_made_by_many_tasks(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         copies = repeat_rows(frame(spark, [("hot", 305_001), (None, 1)], "key string, copies bigint"), "copies")

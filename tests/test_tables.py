@@ -89,6 +89,16 @@ def test_a_merge_rewrites_no_stored_file(spark, namespace, tmp_path):
     assert bag(earlier) == bag([("a", 1), ("b", 2)])
 
 
+def test_matching_rows_are_the_current_ones(spark, namespace, as_if_large):
+    table = namespace.table("pairs")
+    table.replace(frame(spark, [("a", 1), ("b", 1), ("c", 2), (None, 1)], PAIRS))
+    table.merge(frame(spark, [("a", 2), ("d", 1)], PAIRS), ["key"])
+    table.merge(frame(spark, [("d", 3), ("c", 1)], PAIRS), ["key"])
+    by_key = table.read_matching(frame(spark, zip(["a", "d", None]), "key string"))
+    assert bag(by_key) == bag([("a", 2), ("d", 3), (None, 1)])
+    assert bag(table.read_matching(frame(spark, [(1,)], "value bigint"))) == bag([("b", 1), ("c", 1), (None, 1)])
+
+
 def test_one_partition_is_replaced_alone(spark, namespace):
     table = namespace.partitioned("monthly", "month")
     table.replace(frame(spark, [(1, MARCH), (2, APRIL), (3, None)], MONTHLY))
