@@ -7,6 +7,7 @@ from argparse import ArgumentParser
 from argparse import Namespace as Arguments
 from collections.abc import Sequence
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +16,7 @@ from shopvoice.models.analysis import ModelEnricher
 from shopvoice.models.registry import ModelRegistry
 from shopvoice.operators.enrichment import Enricher, WordListEnricher
 from shopvoice.operators.outreach import CUSTOMERS_PER_RUN, MIN_NEGATIVE_REVIEWS
-from shopvoice.plans import cleaning, refresh, reports, training
+from shopvoice.plans import campaign, cleaning, refresh, reports, training
 from shopvoice.plans.incremental import apply_change_batch
 from shopvoice.plans.model_work import CachedEnricher
 from shopvoice.sources.dataset import Dataset
@@ -57,6 +58,11 @@ def _check(namespace: Namespace, _: Arguments) -> dict:
     return {"rows": {**cleaning.clean_orders(namespace), **cleaning.check_reviews(namespace)}}
 
 
+def _outreach(namespace: Namespace, arguments: Arguments) -> dict:
+    model = ModelRegistry.from_session(namespace.spark).get(arguments.model)
+    return {"drafts": campaign.run_outreach(namespace, arguments.day, model)}
+
+
 def _report(namespace: Namespace, arguments: Arguments) -> dict:
     return {"rows": reports.build_reports(namespace, arguments.only or reports.REPORTS)}
 
@@ -139,6 +145,9 @@ def _parser() -> ArgumentParser:
         inputs.add_argument("--orders", required=inputs in (tables, files), metavar="PATH")
         inputs.add_argument("--reviews", required=inputs in (tables, files), metavar="PATH")
 
+    outreach = command("outreach", _outreach, target, "draft emails about the complaints that had none yet")
+    outreach.add_argument("--day", type=date.fromisoformat, default=date.today(), help="by default today")
+    outreach.add_argument("--model", help="the text model's name; by default the session's")
     report = command("report", _report, target, "build the report tables from the stored layers")
     report.add_argument("--only", nargs="+", choices=reports.REPORTS)
     command("check", _check, target, "reconcile gold with bronze and set doubtful rows aside")

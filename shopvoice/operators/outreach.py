@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopvoice.functions.dates import day_of
 from shopvoice.functions.text import render
 from shopvoice.models import prompts
 from shopvoice.models.inference import Model, generate
 from shopvoice.operators.enrichment import is_negative
 from shopvoice.operators.joins import stack
 from shopvoice.operators.ranks import top_per_group
+from shopvoice.schemas import NEGATIVE
 
 MIN_NEGATIVE_REVIEWS = 2
 CUSTOMERS_PER_RUN = 5
 RECENT_REVIEWS = 3
+QUIET_DAYS = 45
 
 
 def _unhappiest_first() -> list[Column]:
@@ -53,6 +58,51 @@ def candidates_by_category(
     return top_per_group(known, ["category"], _unhappiest_first(), limit)
 
 
+def due_customers(
+    orders: DataFrame,
+    enriched: DataFrame,
+    contacts: DataFrame | None,
+    today: date,
+    min_negative: int = MIN_NEGATIVE_REVIEWS,
+    quiet_days: int = QUIET_DAYS,
+) -> DataFrame:
+    """Customers with ``min_negative`` negative reviews dated from their last contact until yesterday.
+
+    ``contacts`` has a ``customer_id`` and the date ``contacted_on``; those from today on are ignored.
+    Nobody is due until ``quiet_days`` after a contact.
+    """
+    daily = (
+        _complaints(enriched)
+        .groupBy("customer_id", day_of("review_date").alias("day"))
+        .agg(F.count("*").alias("negatives"))
+        .where(F.col("day") < today)
+    )
+    if contacts is not None:
+        last = F.col("last_contact")
+        earlier = contacts.where(F.col("contacted_on") < today)
+        daily = daily.join(
+            earlier.groupBy("customer_id").agg(F.max("contacted_on").alias("last_contact")), "customer_id", "left"
+        ).where(last.isNull() | ((F.col("day") >= last) & (F.datediff(F.lit(today), last) >= quiet_days)))
+    counts = daily.groupBy("customer_id").agg(F.sum("negatives").alias("negative_review_count"))
+    return unhappy_customers(counts, min_negative).join(buyers(orders), "customer_id", "semi")
+
+
+def effect_of_relabelling(
+    orders: DataFrame, enriched: DataFrame, other: str, min_negative: int = MIN_NEGATIVE_REVIEWS
+) -> DataFrame:
+    """The customers whose negative count would change if the column ``other`` were the sentiment.
+
+    ``outreach`` says whether they would be ``added`` to those who get an email, ``dropped`` or neither.
+    """
+    old, new = F.col("old_negatives"), F.col("new_negatives")
+    counts = enriched.groupBy("customer_id").agg(
+        F.count_if(is_negative()).alias("old_negatives"), F.count_if(F.col(other) == NEGATIVE).alias("new_negatives")
+    )
+    was_unhappy, is_unhappy = old >= min_negative, new >= min_negative
+    effect = F.when(was_unhappy == is_unhappy, "unchanged").when(is_unhappy, "added").otherwise("dropped")
+    return counts.where(old != new).join(buyers(orders), "customer_id", "semi").withColumn("outreach", effect)
+
+
 def complaint_details(enriched: DataFrame) -> DataFrame:
     """The part of the enriched reviews that :func:`outreach_context` needs."""
     return _complaints(enriched).select("customer_id", "product", "review_date", "category", "review_summary")

@@ -77,6 +77,32 @@ def _rule_counts(rows: DataFrame, catalogue: DataFrame, table_name: str, own: Ma
     return per_rule.select(F.lit(table_name).alias("table_name"), "rule", "total_rows", "failing_rows")
 
 
+def customer_id_spellings(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Customer ids that become well-formed once trimmed and upper-cased, with the rows that they split off.
+
+    Gold treats each as a customer of its own. ``meant_id_has_orders`` tells whether the proper one is there.
+    """
+    per_id = (
+        stack(
+            orders.select("customer_id", "amount", F.lit(True).alias("is_order")),
+            reviews.select("customer_id", F.lit(True).alias("is_review")),
+        )
+        .groupBy("customer_id")
+        .agg(
+            F.count("is_order").alias("order_rows"),
+            money.total("amount").alias("total_spend"),
+            F.count("is_review").alias("review_rows"),
+        )
+    )
+    meant = F.upper(F.btrim("customer_id", F.lit(" \t\r\n\u00a0")))
+    misspelt = per_id.select("customer_id", meant.alias("meant_id"), "order_rows", "total_spend", "review_rows").where(
+        F.col("meant_id").rlike(CUSTOMER_ID) & (F.col("meant_id") != F.col("customer_id"))
+    )
+    proper = orders.select(F.col("customer_id").alias("meant_id")).distinct()
+    found = misspelt.join(proper.withColumn("meant_id_has_orders", F.lit(True)), "meant_id", "left")
+    return found.select(*misspelt.columns, "meant_id_has_orders").fillna(False)
+
+
 def deduplicate_orders(orders: DataFrame) -> DataFrame:
     """One whole row per ``order_id``, with its number of ``copies`` and whether any of them differ.
 

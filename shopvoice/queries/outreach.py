@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopvoice.models.registry import OFFLINE, ModelRegistry, find_model
 from shopvoice.models.sql import register_model_functions
 from shopvoice.operators import outreach
-from shopvoice.plans import layers
-from shopvoice.queries.common import enriched_reviews, gold, review_sentiments
-from shopvoice.schemas import DRAFTS
+from shopvoice.plans import campaign, layers
+from shopvoice.queries.common import SENTIMENTS_TABLE, enriched_reviews, gold, namespace_over, review_sentiments
+from shopvoice.schemas import BRONZE_ORDERS, DRAFTS
 from shopvoice.sources.dataset import Dataset
 from shopvoice.sources.namespace import Namespace
 from shopvoice.sources.scratch import materialize
 
 REPLIES = "review_reply_drafts"
+CAMPAIGN_DAYS = (date(2026, 4, 1), date(2026, 5, 1), date(2026, 7, 1))
 
 DRAFT_EMAILS = """
     SELECT customer_id, negative_review_count, answer.reply AS draft_email, answer.error
@@ -74,6 +77,16 @@ def outreach_drafts_served_model(spark: SparkSession, data_dir: str) -> DataFram
     return table.read()
 
 
+def outreach_campaign(spark: SparkSession, data_dir: str, model: str = OFFLINE) -> DataFrame:
+    """Whom three outreach runs write to, when each leaves out the complaints that were already answered."""
+    data = Dataset(spark, data_dir)
+    namespace = namespace_over(data, "outreach_campaign", BRONZE_ORDERS)
+    namespace.table(SENTIMENTS_TABLE).replace(review_sentiments(data).select("customer_id", "review_date", "sentiment"))
+    for day in CAMPAIGN_DAYS:
+        campaign.run_outreach(namespace, day, model, sentiments=SENTIMENTS_TABLE)
+    return namespace.read(campaign.OUTREACH_LOG).select("contacted_on", "customer_id", "negative_review_count")
+
+
 def review_reply_drafts(spark: SparkSession, data_dir: str, model: str = OFFLINE) -> DataFrame:
     """A drafted reply to each negative review. The stored table also keeps any errors."""
     table = Namespace.scratch(spark, "reply_drafts").table(REPLIES)

@@ -12,9 +12,8 @@ _COMPLAINTS = f"""(
     SELECT * FROM {ENRICHED} WHERE sentiment = 'negative' AND customer_id IN (SELECT customer_id FROM bronze_orders))"""
 
 UNHAPPIEST_BY_CATEGORY = f"""
-    SELECT *,
-           CAST(row_number() OVER (PARTITION BY category ORDER BY negative_review_count DESC, customer_id) AS INTEGER)
-                  AS rank
+    SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY negative_review_count DESC, customer_id)
+                   AS INTEGER) AS rank
     FROM (SELECT category, customer_id, count(*) AS negative_review_count FROM {_COMPLAINTS} GROUP BY ALL)
     WHERE negative_review_count >= 2 QUALIFY rank <= 5"""
 
@@ -31,3 +30,18 @@ COMPLAINT_CONTEXT = f"""
 REPLY_PROMPTS = f"""
     SELECT order_id, 'Reply to ' || customer_id || ' about ' || product || ': ' || review_text AS prompt
     FROM {ENRICHED} WHERE sentiment = 'negative'"""
+
+CAMPAIGN_CONTACTS = f"""
+    WITH RECURSIVE runs(run, today) AS (VALUES (1, DATE '2026-04-01'), (2, DATE '2026-05-01'), (3, DATE '2026-07-01')),
+    complaints AS MATERIALIZED (SELECT customer_id, review_date FROM {_COMPLAINTS}),
+    steps(run, customer_id, last_contact, written, negatives) AS (
+        SELECT DISTINCT 0, customer_id, DATE '0001-01-01', false, CAST(0 AS BIGINT) FROM complaints
+        UNION ALL
+        SELECT run, customer_id, CASE WHEN due THEN today ELSE last_contact END, due, negatives
+        FROM (SELECT r.run, s.customer_id, today, last_contact,
+                     count(*) FILTER (review_date >= last_contact AND review_date < today) AS negatives,
+                     count(*) FILTER (review_date >= last_contact AND review_date < today) >= 2
+                         AND today - last_contact >= 45 AS due
+              FROM steps s JOIN runs r ON r.run = s.run + 1 JOIN complaints c ON c.customer_id = s.customer_id
+              GROUP BY r.run, s.customer_id, today, last_contact))
+    SELECT last_contact AS contacted_on, customer_id, negatives AS negative_review_count FROM steps WHERE written"""

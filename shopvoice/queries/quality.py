@@ -19,6 +19,12 @@ def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(data.orders(), data.read(BRONZE_REVIEWS), data.read("product_list"))
 
 
+def customer_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The padded and lower-case customer ids that split a customer's figures in gold."""
+    data = Dataset(spark, data_dir)
+    return quality.customer_id_spellings(data.orders(), data.read(BRONZE_REVIEWS))
+
+
 def orders_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored row per order, so that resent orders are not counted twice."""
     namespace = namespace_over(Dataset(spark, data_dir), "clean_orders", BRONZE_ORDERS)

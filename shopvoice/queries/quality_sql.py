@@ -104,3 +104,14 @@ LINES_PER_FILE = " UNION ALL ".join(
         FROM {lines} GROUP BY file_name"""
     for feed, lines, dated in (("orders", ORDER_LINES, "order_date"), ("reviews", REVIEW_LINES, "review_date"))
 )
+
+MISSPELT_CUSTOMERS = f"""
+    WITH ids AS (
+        SELECT customer_id, upper(trim(customer_id, ' ' || chr(9) || chr(10) || chr(13) || chr(160))) AS meant_id
+        FROM (SELECT customer_id FROM bronze_orders UNION SELECT customer_id FROM bronze_reviews))
+    SELECT customer_id, meant_id,
+           (SELECT count(*) FROM bronze_orders o WHERE o.customer_id = ids.customer_id) AS order_rows,
+           (SELECT sum({CENTS}) / 100 FROM bronze_orders o WHERE o.customer_id = ids.customer_id) AS total_spend,
+           (SELECT count(*) FROM bronze_reviews r WHERE r.customer_id = ids.customer_id) AS review_rows,
+           EXISTS (SELECT 1 FROM bronze_orders o WHERE o.customer_id = meant_id) AS meant_id_has_orders
+    FROM ids WHERE meant_id <> customer_id AND regexp_full_match(meant_id, 'CUST[0-9]{{4,}}')"""

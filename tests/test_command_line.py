@@ -30,6 +30,7 @@ def test_refresh_check_report_and_apply_changes(spark, odd_dir, tmp_path, capsys
 
     assert run("refresh", *inputs("bronze_orders", "bronze_reviews"), "--draft-limit", 3)["rows"][DRAFTS] == 3
     assert run("check")["rows"]["quarantine_reviews"] > 0
+    assert run("outreach", "--day", "2026-08-01")["drafts"] > 3
     written = run("report")["rows"]
     assert list(written) == list(REPORTS) and all(written.values())
     assert_matches_sql(spark.table(f"{name}.product_analytics"), reports_sql.PRODUCT_FIGURES, odd_dir)

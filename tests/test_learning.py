@@ -77,6 +77,19 @@ def test_learned_labels_depend_on_the_text_alone(spark, odd_dir):
         assert row.review_summary == by_hand.summary(row.review_text)
 
 
+def test_the_preview_counts_both_kinds_of_label(spark, odd_dir):
+    judged, reviews = frame(spark, ODD["review_labels"], REVIEW_LABELS), frame(spark, ODD["bronze_reviews"], REVIEWS)
+    predicted = TextClassifier.train(judged.where(~is_held_out()), "sentiment", SENTIMENTS).predict(reviews).collect()
+    old = Counter(row.customer_id for row in predicted if by_hand.sentiment(row.review_text) == "negative")
+    new = Counter(row.customer_id for row in predicted if row.predicted == "negative")
+    effects = {(False, True): "added", (True, False): "dropped"}
+    assert bag(learning.sentiment_switch_preview(spark, odd_dir)) == bag(
+        (customer, old[customer], new[customer], effects.get((old[customer] >= 2, new[customer] >= 2), "unchanged"))
+        for customer in {row[1] for row in ODD["bronze_orders"]} - {None}
+        if old[customer] != new[customer]
+    )
+
+
 def test_lapses_are_predicted_from_the_past_alone(spark, sample_dir):
     rows = learning.lapse_prediction(spark, sample_dir).collect()
     lapsed, stayed = (np.array([row.lapse_probability for row in rows if row.lapsed == flag]) for flag in (True, False))

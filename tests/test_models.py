@@ -17,9 +17,8 @@ from shopvoice.models.served import ServedModel
 from shopvoice.models.sql import register_model_functions
 from shopvoice.queries import outreach, outreach_sql, text
 from shopvoice.schemas import CATEGORIES, SENTIMENTS
-from tests import by_hand
 from tests.odd_tables import odd_tables
-from tests.support import Calls, bag, frame, run_sql, settings
+from tests.support import Calls, assert_matches_sql, bag, frame, run_sql, settings
 
 
 def prompts(spark, values):
@@ -156,14 +155,9 @@ def test_each_unhappy_customer_gets_their_own_draft(spark, odd_dir, query, state
 
 
 def test_each_negative_review_gets_a_reply_unless_a_value_is_missing(spark, odd_dir):
-    expected = [
-        (order_id, None if None in (customer, product) else f"Reply to {customer} about {product}: {review}")
-        for order_id, customer, product, review, _ in odd_tables()["bronze_reviews"]
-        if by_hand.sentiment(review) == "negative"
-    ]
-    replies = outreach.review_reply_drafts(spark, odd_dir).collect()
-    assert bag(row[:2] for row in replies) == bag(expected)
-    assert all(bool(row.reply) == (row.prompt is not None) for row in replies)
+    replies = outreach.review_reply_drafts(spark, odd_dir)
+    assert_matches_sql(replies.drop("reply"), outreach_sql.REPLY_PROMPTS, odd_dir)
+    assert all(bool(row.reply) == (row.prompt is not None) for row in replies.collect())
 
 
 def test_the_model_enriches_every_review_and_digests_every_product(spark, odd_dir):

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shopvoice.operators.customers import customer_analytics, customer_summary
-from shopvoice.plans import cleaning, layers, monthly
+from shopvoice.plans import campaign, cleaning, layers, monthly
 from shopvoice.plans.refresh import RefreshOptions, demo_refresh, full_refresh
 from shopvoice.schemas import BRONZE_ORDERS, BRONZE_REVIEWS, DRAFTS, ENRICHED, GOLD, ORDERS, REVIEWS, SILVER
 from shopvoice.sources.conform import SchemaMismatchError, map_orders
@@ -103,6 +103,15 @@ def test_only_the_chosen_customers_reach_the_model(spark, namespace, tmp_path, l
     assert calls.texts() == sorted(draft.prompt for draft in drafts)
 
 
+def test_a_campaign_writes_once_and_tries_a_failed_draft_again(namespace, orders, reviews):
+    layers.load_bronze(namespace, orders, reviews)
+    layers.build_enriched(namespace, ENRICH)
+    runs = [(1, "retired"), (2, "offline"), (2, "offline"), (3, "offline")]
+    assert [campaign.run_outreach(namespace, date(2026, 5, number), model) for number, model in runs] == [1, 1, 1, 0]
+    log = namespace.read(campaign.OUTREACH_LOG).select("customer_id", F.day("contacted_on"), F.isnull("error"))
+    assert bag(log) == bag([("A'", 1, False), ("A'", 2, True)])
+
+
 def test_the_demo_needs_no_input(namespace):
     rows = demo_refresh(namespace).rows
     assert (rows[BRONZE_ORDERS], rows[SILVER], rows[GOLD], rows[DRAFTS]) == (500, 50, 50, 5)
