@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from shopvoice.functions.expressions import sql_string
 from shopvoice.functions.lexicon import ENGLISH, Lexicon
-from shopvoice.functions.text import IRREGULAR_SPACE, PHRASE, SUMMARY_WORDS, lead_pattern
+from shopvoice.functions.text import IRREGULAR_SPACE, SUMMARY_WORDS, TOKEN, lead_pattern
 from shopvoice.schemas import NEGATIVE, NEUTRAL, POSITIVE
 
 
@@ -56,8 +56,7 @@ def _classify_body(lexicon: Lexicon) -> str:
 
 
 def _tokens(text: str) -> str:
-    phrases = f"regexp_extract_all(lower({text}), {sql_string(PHRASE)}, 0)"
-    return f"array_remove(split(array_join({phrases}, ' '), ' '), '')"
+    return f"regexp_extract_all(lower({text}), {sql_string(TOKEN)}, 0)"
 
 
 def _let(name: str, value: str, body: str) -> str:
