@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,3 +46,12 @@ def sql_name(*parts: str) -> str:
 def sql_string(text: str) -> str:
     """A SQL string literal. ``$`` is escaped too, or Spark would substitute ``${...}``."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def sql_list(texts: Iterable[str]) -> str:
+    return ", ".join(map(sql_string, texts))
+
+
+def sql_let(name: str, value: str, body: str) -> str:
+    """:func:`let` in SQL text: ``body`` refers to ``value`` as ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"

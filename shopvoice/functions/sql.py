@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
-from shopvoice.functions.expressions import sql_string
+from shopvoice.functions.expressions import sql_let, sql_list, sql_string
 from shopvoice.functions.lexicon import ENGLISH, Lexicon
 from shopvoice.functions.text import IRREGULAR_SPACE, SUMMARY_WORDS, TOKEN, lead_pattern
 from shopvoice.schemas import NEGATIVE, NEUTRAL, POSITIVE
@@ -21,15 +21,25 @@ def register_text_functions(
     the :class:`Lexicon` methods and ``summarize``, and work in filters, groupings and aggregates.
     """
     lead = f"regexp_extract(text, {sql_string(lead_pattern(summary_words))}, 1)"
+    define_text_functions(spark, _sentiment_body(lexicon), _classify_body(lexicon), sql_single_spaced(lead))
+
+
+def define_text_functions(spark: SparkSession, sentiment: str, classify: str, summarize: str) -> None:
+    """Give the three functions their bodies: SQL expressions of ``text`` and, to classify, ``labels``."""
+    no_labels = "raise_error('classification needs at least one label')"
     bodies = {
-        "ai_analyze_sentiment(text STRING)": _sentiment_body(lexicon),
-        "ai_classify(text STRING, labels ARRAY<STRING>)": _classify_body(lexicon),
-        "ai_summarize(text STRING)": f"regexp_replace({lead}, {sql_string(IRREGULAR_SPACE)}, ' ')",
+        "ai_analyze_sentiment(text STRING)": sentiment,
+        "ai_classify(text STRING, labels ARRAY<STRING>)": f"IF(array_size(labels) = 0, {no_labels}, {classify})",
+        "ai_summarize(text STRING)": summarize,
     }
     for signature, body in bodies.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS STRING RETURN {body}")
 
 
+def sql_single_spaced(text: str) -> str:
+    return f"regexp_replace({text}, {sql_string(IRREGULAR_SPACE)}, ' ')"
+
+
 def _sentiment_body(lexicon: Lexicon) -> str:
     negated = f"({_is_in('get(words, i - 1)', lexicon.negators)} <=> true)"
     weight = f"""
@@ -37,8 +47,8 @@ def _sentiment_body(lexicon: Lexicon) -> str:
              WHEN {_is_in("word", lexicon.positive)} != {negated} THEN 1
              ELSE -1 END"""
     score = f"aggregate(array_remove(transform(words, (word, i) -> {weight}), 0), 0, (total, one) -> total + one)"
-    labels = _list((NEGATIVE, NEUTRAL, POSITIVE))
-    return f"get(array({labels}), CAST(signum({_let('words', _tokens('text'), score)}) AS INT) + 1)"
+    labels = sql_list((NEGATIVE, NEUTRAL, POSITIVE))
+    return f"get(array({labels}), CAST(signum({sql_let('words', _tokens('text'), score)}) AS INT) + 1)"
 
 
 def _classify_body(lexicon: Lexicon) -> str:
@@ -50,22 +60,13 @@ def _classify_body(lexicon: Lexicon) -> str:
     label_words = _tokens("array_join(labels, ' ')")
     is_listed = _is_in("word", set().union(*lexicon.cues.values()))
     hits = f"filter({_tokens('text')}, word -> {is_listed} OR array_contains({label_words}, word))"
-    counts = _let("hits", hits, f"transform(labels, label -> array_size(filter(hits, word -> {is_cue})))")
-    winner = _let("counts", counts, "get(labels, CAST(array_position(counts, array_max(counts)) AS INT) - 1)")
-    return f"IF(array_size(labels) = 0, raise_error('classification needs at least one label'), {winner})"
+    counts = sql_let("hits", hits, f"transform(labels, label -> array_size(filter(hits, word -> {is_cue})))")
+    return sql_let("counts", counts, "get(labels, CAST(array_position(counts, array_max(counts)) AS INT) - 1)")
 
 
 def _tokens(text: str) -> str:
     return f"regexp_extract_all(lower({text}), {sql_string(TOKEN)}, 0)"
 
 
-def _let(name: str, value: str, body: str) -> str:
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def _is_in(value: str, words: Iterable[str]) -> str:
-    return f"({value} IN ({_list(sorted(words))}))" if words else "false"
-
-
-def _list(texts: Iterable[str]) -> str:
-    return ", ".join(map(sql_string, texts))
+    return f"({value} IN ({sql_list(sorted(words))}))" if words else "false"

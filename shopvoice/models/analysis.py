@@ -15,6 +15,9 @@ from shopvoice.models import prompts
 from shopvoice.models.inference import BATCH_SIZE, Model, generate
 from shopvoice.schemas import CATEGORIES, SENTIMENTS
 
+# Models like to wrap their JSON in prose or code fences.
+JSON_OBJECT = r"(?s)\{.*\}"
+
 _REPLY_MEMBERS = "sentiment string, category string, summary string"
 
 
@@ -34,8 +37,7 @@ class ModelEnricher:
     def __call__(self, reviews: DataFrame) -> DataFrame:
         prompt = render(prompts.ANALYSIS, labels=F.lit(json.dumps(list(self.labels))))
         reply, parsed, problem = F.col("_answer.reply"), F.col("_parsed"), F.col("enrichment_error")
-        # Models like to wrap their JSON in prose or code fences.
-        first_object = F.regexp_extract(reply, r"(?s)\{.*\}", 0)
+        first_object = F.regexp_extract(reply, JSON_OBJECT, 0)
         values = {
             "sentiment": _allowed(parsed["sentiment"], SENTIMENTS),
             "category": _allowed(parsed["category"], self.labels),

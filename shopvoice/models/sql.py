@@ -1,13 +1,19 @@
 """Text models as functions that plain SQL can call."""
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from shopvoice.functions.expressions import sql_let, sql_list, sql_string
+from shopvoice.functions.sql import define_text_functions, sql_single_spaced
+from shopvoice.models import prompts
+from shopvoice.models.analysis import JSON_OBJECT
 from shopvoice.models.inference import BATCH_SIZE, REPLY_TYPE, Answer, ModelError, ModelSession, as_replies
 from shopvoice.models.registry import ModelRegistry
+from shopvoice.schemas import CATEGORIES, SENTIMENTS
 
 Requests = Iterator[tuple[pa.Array, pa.Array]]
 
@@ -24,8 +30,8 @@ def register_model_functions(
 
     def answers(batches: Requests) -> Iterator[list[Answer | None]]:
         sessions: dict[str | None, ModelSession] = {}
-        for names, prompts in batches:
-            requests = list(zip(names.to_pylist(), prompts.to_pylist()))
+        for names, texts in batches:
+            requests = list(zip(names.to_pylist(), texts.to_pylist()))
             by_model = {}
             for name in {name for name, _ in requests}:
                 session = sessions.setdefault(name, ModelSession(registry.get(name), batch_size))
@@ -43,3 +49,30 @@ def register_model_functions(
 
     spark.udf.register("try_ai_query", F.arrow_udf(try_ai_query, REPLY_TYPE).asNondeterministic())
     spark.udf.register("ai_query", F.arrow_udf(ai_query, "string").asNondeterministic())
+
+
+def register_model_text_functions(spark: SparkSession, models: ModelRegistry | None = None) -> None:
+    """Have the default model answer ``ai_analyze_sentiment``, ``ai_classify`` and ``ai_summarize``.
+
+    Each call is one prompt per row, so store the answers if they are needed twice. A failed call or an
+    answer outside the allowed labels fails the query.
+    """
+    register_model_functions(spark, models)
+    before_labels, before_text, _ = map(sql_string, re.split(r"\{\w+\}", prompts.ANALYSIS))
+    categories = f"array({sql_list(CATEGORIES)})"
+
+    def asked(member: str, usable: str, labels: str = categories) -> str:
+        prompt = f"concat({before_labels}, to_json({labels}), {before_text}, text)"
+        answer = f"get_json_object(regexp_extract(reply, {sql_string(JSON_OBJECT)}, 0), '$.{member}')"
+        checked = f"coalesce({sql_let('answer', answer, usable)}, raise_error('unusable reply: ' || reply))"
+        return sql_let("reply", f"ai_query(CAST(NULL AS STRING), {prompt})", f"IF(reply IS NULL, NULL, {checked})")
+
+    def one_of(labels: str) -> str:
+        return f"get(filter({labels}, label -> lower(label) = lower(trim(answer))), 0)"
+
+    define_text_functions(
+        spark,
+        sentiment=asked("sentiment", one_of(f"array({sql_list(SENTIMENTS)})")),
+        classify=asked("category", one_of("labels"), "labels"),
+        summarize=asked("summary", f"trim({sql_single_spaced('answer')})"),
+    )

@@ -14,9 +14,9 @@ from shopvoice.models.inference import ModelError, ModelSession, generate
 from shopvoice.models.offline import offline_model
 from shopvoice.models.registry import NAME_SETTING, URL_SETTING, ModelRegistry
 from shopvoice.models.served import ServedModel
-from shopvoice.models.sql import register_model_functions
+from shopvoice.models.sql import register_model_functions, register_model_text_functions
 from shopvoice.queries import outreach, outreach_sql, text
-from shopvoice.schemas import CATEGORIES, SENTIMENTS
+from shopvoice.schemas import BRONZE_REVIEWS, CATEGORIES, SENTIMENTS
 from tests.odd_tables import odd_tables
 from tests.support import Calls, assert_matches_sql, bag, frame, run_sql, settings
 
@@ -121,6 +121,19 @@ def test_a_models_labels_are_checked(spark, tmp_path):
         ModelEnricher(model)(reviews).collect()
 
 
+def test_a_model_can_answer_the_sql_text_functions(spark, tmp_path):
+    reviews = prompts(spark, ["The courier lost it. Awful!", "Cheap and 'great'", "", None])
+    register_model_text_functions(spark)
+    statement = text.ENRICH_REVIEWS.replace(BRONZE_REVIEWS, "{reviews}")
+    assert bag(spark.sql(statement, reviews=reviews)) == bag(ModelEnricher(offline_model)(reviews))
+    assert [row.category for row in spark.sql(text.COMPLAINTS_BY_SUMMARY, reviews=reviews).collect()] == ["shipping"]
+
+    furious = Calls(tmp_path).model(lambda prompt: '{"sentiment": "furious"}')
+    register_model_text_functions(spark, ModelRegistry({"furious": furious}, default_name="furious"))
+    with pytest.raises(PySparkException, match="unusable reply"):
+        spark.sql("SELECT ai_analyze_sentiment('meh')").collect()
+
+
 def test_digests_count_every_review_however_many_prompts_it_takes(spark, tmp_path):
     asides = [f"Bad {a}{b}." for a in "abcdefghij" for b in "abcdefghij"]
     lamp = [*["The hinge broke. I love it!"] * 7, *["the hinge BROKE"] * 2, *asides]

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -85,6 +86,20 @@ def test_a_stopped_run_is_finished_without_enriching_again(namespace, orders, re
     assert len(calls.texts()) == 5
 
 
+def test_tasks_that_die_after_their_work_and_are_retried_change_nothing(namespace, orders, reviews):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the machine is gone")
+
+    def unsteady(rows):
+        return rows.mapInArrow(dying_once, rows.schema)
+
+    options = RefreshOptions(lambda rows: unsteady(ENRICH(rows)))
+    assert full_refresh(namespace, unsteady(orders), unsteady(reviews), options).rows == ROW_COUNTS
+    assert bag(namespace.read(GOLD)) == bag(GOLD_ROWS)
+
+
 def test_an_unavailable_model_does_not_stop_the_run(namespace, orders, reviews):
     full_refresh(namespace, orders, reviews, RefreshOptions(ENRICH, "retired", min_negative=1))
     drafts = namespace.read(DRAFTS).collect()

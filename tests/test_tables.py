@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shopvoice.sources import tables
+from shopvoice.sources.files import Location
 from shopvoice.sources.namespace import Namespace
 from shopvoice.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder, staging
 from shopvoice.sources.tables import SchemaChangeError
@@ -144,9 +145,9 @@ def test_folders_may_have_awkward_names(spark, tmp_path):
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = shared_folder(spark)
-    assert shared.path == spark.conf.get(CHECKPOINT_SETTING)
-    assert all(shared.path in path for path in materialize(spark.range(3)).inputFiles())
-    before = shared.names()
+    assert shared.path == spark.conf.get(CHECKPOINT_SETTING, spark.sparkContext.getCheckpointDir()).rstrip("/")
+    assert all(f"{shared.path.rpartition(':')[2]}/rows-" in path for path in materialize(spark.range(3)).inputFiles())
     with staging(spark) as stage:
-        assert stage.keep(spark.range(3)).count() == 3
-    assert shared.names() == before
+        staged = Location(spark, stage.write(spark.range(3)).path)
+        assert staged.path.startswith(shared.path) and staged.exists()
+    assert not staged.exists()
