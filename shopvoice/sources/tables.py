@@ -251,9 +251,7 @@ class Table(TableFolder):
 
     def _point_catalog_at(self, note: Note, moved: bool) -> None:
         if note["patches"]:
-            names = ",".join(path.rsplit("/", 1)[1] for path in note["patches"])
-            base, patches = (sql_name("parquet", path) for path in (note["base"], f"{self.folder.path}/{{{names}}}"))
-            self.entry.define_view(_overlay_sql(note, base, patches))
+            self.entry.define_view(_view_sql(note))
         elif moved and self.entry.kind() == "TABLE":
             self.entry.move_to(note["base"])
         else:
@@ -320,6 +318,7 @@ class PartitionedTable(TableFolder):
         )
 
     def _point_catalog_at(self, schema: StructType, partitions: dict[str, str]) -> None:
+        self.folder.make_folder()
         self.entry.define_table(schema, self.folder.path, self.column)
         self.entry.add_partitions(self.column, partitions)
 
@@ -343,6 +342,10 @@ def _partition_name(value: object) -> str:
     return NULL_PARTITION if value is None else str(value)
 
 
+def _columns(note: Note) -> str:
+    return ", ".join(sql_name(column["name"]) for column in note["schema"]["fields"])
+
+
 def _same_key(note: Note) -> str:
     return " AND ".join(f"stored.{key} <=> newest.{key}" for key in map(sql_name, note["keys"]))
 
@@ -360,10 +363,17 @@ def _newest_patch_sql(note: Note, patches: str) -> str:
 
 def _overlay_sql(note: Note, base: str, patches: str) -> str:
     """The base rows whose key was never patched, and the newest rows of the patched keys."""
-    columns = ", ".join(sql_name(column["name"]) for column in note["schema"]["fields"])
-    keys = ", ".join(map(sql_name, note["keys"]))
+    columns, keys = _columns(note), ", ".join(map(sql_name, note["keys"]))
     return f"""
         SELECT {columns} FROM {base} stored
         ANTI JOIN (SELECT DISTINCT {keys} FROM {patches}) newest ON {_same_key(note)}
         UNION ALL
         SELECT {columns} FROM ({_newest_patch_sql(note, patches)}) WHERE NOT _deleted"""
+
+
+def _view_sql(note: Note) -> str:
+    """The overlay for readers who know only the table's name."""
+    patches = " UNION ALL ".join(
+        f"SELECT {_columns(note)}, _patch, _deleted FROM {sql_name('parquet', path)}" for path in note["patches"]
+    )
+    return f"WITH patches AS ({patches}) {_overlay_sql(note, sql_name('parquet', note['base']), 'patches')}"
