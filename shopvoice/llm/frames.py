@@ -1,6 +1,7 @@
 """DataFrame helpers: carrying a caller's columns through an operator, and joining on hot keys."""
 
 from collections.abc import Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,17 +9,20 @@ from pyspark.sql import functions as F
 from shopvoice.functions.expressions import sql_name
 from shopvoice.operators.joins import match
 
+_CARRIED = "carried_"
+
 
 def carry(rows: DataFrame, **working: Column) -> DataFrame:
-    """The ``working`` columns beside a struct ``row`` of the input's, so that no name can clash."""
-    whole = F.struct(*(F.col(sql_name(name)) for name in rows.columns))
-    return rows.select(whole.alias("row"), *(value.alias(name) for name, value in working.items()))
+    """The ``working`` columns beside the input's, which travel under names that cannot clash or need quoting."""
+    carried = (F.col(sql_name(name)).alias(_CARRIED + quote(name).replace(".", "%2E")) for name in rows.columns)
+    return rows.select(*carried, *(value.alias(name) for name, value in working.items()))
 
 
 def restore(carried: DataFrame, **results: Column) -> DataFrame:
     """Undo :func:`carry` and add the ``results``, each in the place of an input column of its name."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in carried.schema["row"].dataType.names}
-    columns |= {name.lower(): value.alias(name) for name, value in results.items()}
+    names = (name for name in carried.columns if name.startswith(_CARRIED))
+    inputs = [(unquote(name.removeprefix(_CARRIED)), F.col(name)) for name in names]
+    columns = {name.lower(): value.alias(name) for name, value in [*inputs, *results.items()]}
     return carried.select(*columns.values())
 
 

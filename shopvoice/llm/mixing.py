@@ -77,7 +77,7 @@ def mix_sources(
         multiplier=pa.array([duals[name].multiplier for name in names], pa.float64()),
         runs=pa.array([math.ceil(source.rows / _ROWS_PER_RUN) for source in sources], pa.int64()),
     ).withColumns({"rate": _rate(max_copies, tilt), "run": F.xxhash64("source", F.pmod("draw", "runs"))})
-    rounded = _round_rates(rated.select("row", "size", "source_size", "target", "rate", "run", "draw"), max_copies)
+    rounded = _round_rates(rated.drop("source", "multiplier", "runs"), max_copies)
     return restore(rounded, **{name: F.col(name) for name in ("size", "source_size", "target", "rate", "copies")})
 
 
