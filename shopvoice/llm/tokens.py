@@ -1,7 +1,9 @@
 """Token ids from a file of the ``tokenizers`` library, computed in tasks."""
 
 import os
-from collections.abc import Iterator
+import re
+import string
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -14,8 +16,9 @@ from shopvoice.llm.texts import binary_array, flat, portions
 _PORTION_BYTES = 2 << 20
 _CACHED_WORDS = 800_000
 _CACHED_WORD_BYTES = 64
-_WORDS_PER_CALL = 2048
-_PROBE_WORDS = ("It's", " 12", " of", " the", "  Words,\n\nand", " \u00e9t\u00e9", " (b)", " .")
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_LATIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+_PROBE_WORDS = ("It", "'s", " 12", " of", " YouTube", "  Word", ",", "\n\nand", " \u00c9t\u00e9", " (e", ".g", ".)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,31 +50,41 @@ class Vocabulary:
 
 
 class _Encoder:
-    """Asks the tokenizer once per distinct word, which is several times faster than once per text.
+    """Asks the tokenizer once per distinct word, which is many times faster than once per text.
 
-    A word runs from one space that follows something other than white space to the next. Tokenizers that
-    split at spaces give the same ids either way; one that does not is found out and gets whole texts.
+    Words are cut where white space begins, and where punctuation follows a letter. A word of Latin letters
+    alone goes straight to the tokenizer's model, spelt as its normalizer and pre-tokenizer spell each letter.
+    A tokenizer for which either step would change the ids is found out by a probe, and gets whole texts.
     """
 
     def __init__(self, definition: str, end_id: int, dtype: np.dtype):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._dtype = dtype
+        self._model, self._dtype = self._tokenizer.model, dtype
         self._end = np.array([end_id], dtype).tobytes()
         self._cache: dict[bytes, bytes] = {}
-        whole, *words = self._tokenize([text.encode() for text in ("".join(_PROBE_WORDS), *_PROBE_WORDS)])
-        self._by_word = whole == b"".join(words)
+        self._spelling = {ord(letter): self._spelt(letter) for letter in _LATIN_LETTERS}
+        self._spelling[ord(" ")] = self._spelt(" a").removesuffix(self._spelt("a"))
+
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._is_letter = _byte_test(string.ascii_letters)
+        self._is_mark = _byte_test(set(string.punctuation).difference(*added))
+        survive_cuts = not any(token.isalpha() or token.split() != [token] for token in added)
+        probed = [one for word in _PROBE_WORDS for one in self._word_ids(word)]
+        self._by_word = survive_cuts and probed == self._text_ids("".join(_PROBE_WORDS))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts = np.zeros(len(data), bool)
         starts[offsets[:-1][np.diff(offsets) > 0]] = True
         if self._by_word:
-            starts[_word_gaps(data)] = True
+            marks = np.flatnonzero(self._is_mark[data[1:]])
+            starts[marks[self._is_letter[data[marks]]] + 1] = starts[_word_gaps(data)] = True
         # An empty word after each text stands for the end id.
         cuts = np.sort(np.concatenate([np.flatnonzero(starts), offsets[1:], offsets[-1:]]), kind="stable")
         words = binary_array(data, cuts).dictionary_encode()
-        ids, word_offsets = flat(pa.array(self._look_up(words.dictionary.to_pylist()), pa.binary()).take(words.indices))
+        known = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, word_offsets = flat(pa.array(known, pa.binary()).take(words.indices))
         ends = word_offsets[np.flatnonzero(np.diff(cuts) == 0) + 1]
         return ids.view(self._dtype), np.append(0, ends // self._dtype.itemsize)
 
@@ -80,29 +93,36 @@ class _Encoder:
             self._cache = {word: self._cache[word] for word in words if word in self._cache}
         self._cache[b""] = self._end
         known = list(map(self._cache.get, words))
-        missing = [at for at, ids in enumerate(known) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            part = missing[start : start + _WORDS_PER_CALL]
-            for at, ids in zip(part, self._tokenize([words[at] for at in part]), strict=True):
-                known[at] = ids
-                if len(words[at]) <= _CACHED_WORD_BYTES:
-                    self._cache[words[at]] = ids
+        encode = self._word_ids if self._by_word else self._text_ids
+        for at in [at for at, ids in enumerate(known) if ids is None]:
+            known[at] = np.array(encode(words[at].decode(errors="replace")), self._dtype).tobytes()
+            if len(words[at]) <= _CACHED_WORD_BYTES:
+                self._cache[words[at]] = known[at]
         return known
 
-    def _tokenize(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        lists = pa.array(
-            [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)],
-            pa.list_(pa.uint32()),
-        )
-        return binary_array(lists.values.to_numpy().astype(self._dtype), lists.offsets.to_numpy()).to_pylist()
+    def _word_ids(self, word: str) -> list[int]:
+        if _LATIN_WORD.fullmatch(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._spelling))]
+        return self._text_ids(word)
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _spelt(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+
+
+def _byte_test(characters: Iterable[str]) -> np.ndarray:
+    return np.isin(np.arange(256), [ord(character) for character in characters])
 
 
 def _word_gaps(data: np.ndarray) -> np.ndarray:
-    """The spaces that surely follow something other than white space.
+    """The spaces and line feeds that surely follow something other than white space.
 
     Outside ASCII, all white space in UTF-8 is two bytes that start with C2, or three that start with E1 to E3.
     """
-    spaces = np.flatnonzero(data[3:] == 0x20) + 3
+    spaces = np.flatnonzero((data[3:] == 0x20) | (data[3:] == 0x0A)) + 3
     last, second, third = (data[spaces - back] for back in (1, 2, 3))
     return spaces[(last > 0x20) & ((last < 0x80) | ((second != 0xC2) & ((third < 0xE1) | (third > 0xE3))))]
