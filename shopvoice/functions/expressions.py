@@ -28,6 +28,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def row_digest(*columns: ColumnOrName) -> Column:
+    """Sixteen bytes that stand for these values, nulls included, where shuffling the values would cost more."""
+    return F.unhex(F.md5(F.to_json(F.array(*(as_column(value).cast("string") for value in columns)))))
+
+
 def pick(options: Sequence[str], position: Column) -> Column:
     """The option at a position counted from 1; null for a null position."""
     return F.get(F.lit(list(options)), position.cast("int") - 1)

@@ -25,8 +25,8 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def unapplied_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    """Each order's winning change, unless it or a later one is among those already ``applied``."""
-    newest = applied.groupBy(*KEY).agg(F.max(change_version()).alias("_applied"))
+    """Each order's winning change, unless it or a later one is the order's row in ``applied``."""
+    newest = applied.select(*KEY, change_version().alias("_applied"))
     compared = latest_changes(changes).join(newest, KEY, "left")
     return compared.where(F.col("_applied").isNull() | (change_version() > F.col("_applied"))).drop("_applied")
 

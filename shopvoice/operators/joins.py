@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _REPEATS_PER_CHUNK = 10_000
-# 16 MB of bits. With ten million wanted keys, about one other key in a hundred gets through.
-_SIEVE_WORDS = 1 << 21
 
 
 def match(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -27,21 +25,6 @@ def match(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*theirs.values())
 
 
-def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Every row whose key is in ``wanted``, and few others, without shuffling ``rows``.
-
-    The keys become a Bloom filter. It is safe to broadcast because it has a fixed number of words,
-    however many keys there are; with too many, it merely lets more rows through.
-    """
-    hashed = F.xxhash64(*wanted.columns)
-    word = F.pmod(hashed, F.lit(_SIEVE_WORDS))
-    places = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (32, 40, 48))
-    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    marks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(marks), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "semi")
-
-
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, with nulls in the columns that a frame lacks."""
     combined = frames[0]

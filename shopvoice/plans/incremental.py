@@ -1,8 +1,8 @@
 """Applying change logs to the stored layers without rebuilding them.
 
-A batch writes only the orders and customers that it touches. Batches may come in any order and any
-number of times: every applied change is remembered, so an older one can neither overwrite a newer one
-nor bring back a deleted order.
+A batch recomputes only the orders and customers that it touches. Batches may come in any order and any
+number of times: each order's newest applied change is remembered, so an older one can neither overwrite
+it nor bring back a deleted order.
 """
 
 from __future__ import annotations
@@ -25,10 +25,12 @@ from shopvoice.schemas import (
 )
 from shopvoice.sources.conform import conform
 from shopvoice.sources.namespace import Namespace
+from shopvoice.sources.scratch import Stage, staging
 
 OUTDATED = "outdated_customers"
 
 _CUSTOMER = ["customer_id"]
+_VERSION = [*log.KEY, "changed_at", "change_id"]
 
 
 def apply_change_batch(
@@ -36,51 +38,47 @@ def apply_change_batch(
     order_changes: DataFrame | None = None,
     review_changes: DataFrame | None = None,
     enrich: Enricher = WordListEnricher(),
+    *,
+    update_customers: bool = True,
 ) -> int:
     """Merge one batch into bronze and into whichever later layers the namespace holds.
 
     Returns the number of changes that took effect. Each table switches over in one step, and a batch
-    counts as applied only once all have, so after a failure the same call finishes the work.
+    counts as applied only once all have, so after a failure the same call finishes the work. With
+    ``update_customers`` off, silver and gold are left to the next refresh.
     """
     offered = [(BRONZE_ORDERS, order_changes, ORDER_CHANGES), (BRONZE_REVIEWS, review_changes, REVIEW_CHANGES)]
-    batches = [_Batch(namespace, name, conform(rows, schema)) for name, rows, schema in offered if rows is not None]
-    batches = [batch for batch in batches if batch.size]
-    if not batches:
-        return 0
-    has_customers = namespace.table(SILVER).exists()
-    if has_customers:
-        # Noted before the merges, which erase who a moved or deleted row belonged to.
-        namespace.table(OUTDATED).merge(stack(*(batch.customers() for batch in batches)).distinct(), _CUSTOMER)
-    for batch in batches:
-        batch.bronze.merge(batch.upserts, log.KEY, deleted=batch.deletes)
-        if batch.name == BRONZE_REVIEWS and namespace.table(ENRICHED).exists():
-            _update_enriched(namespace, batch, enrich)
-    if has_customers:
-        _update_customers(namespace)
-    for batch in batches:
-        batch.mark_applied()
+    with staging(namespace.spark) as stage:
+        given = [(name, conform(rows, schema)) for name, rows, schema in offered if rows is not None]
+        batches = [batch for name, rows in given if (batch := _Batch(namespace, name, rows, stage)).size]
+        has_customers = batches and update_customers and namespace.table(SILVER).exists()
+        if has_customers:
+            _note_outdated(namespace, batches)
+        for batch in batches:
+            batch.bronze.merge(batch.upserts, log.KEY, deleted=batch.deletes)
+            if batch.name == BRONZE_REVIEWS and namespace.table(ENRICHED).exists():
+                _update_enriched(namespace, batch, enrich)
+        if has_customers:
+            _update_customers(namespace)
+        for batch in batches:
+            batch.mark_applied()
     return sum(batch.size for batch in batches)
 
 
 class _Batch:
     """The changes to one bronze table that have not been applied to it yet."""
 
-    def __init__(self, namespace: Namespace, name: str, changes: DataFrame):
+    def __init__(self, namespace: Namespace, name: str, changes: DataFrame, stage: Stage):
         self.name = name
         self.bronze = namespace.table(name)
-        self._applied = namespace.partitioned(f"{name}_applied_changes")
+        self._applied = namespace.table(f"{name}_applied_changes")
         # A full reload of the bronze table makes the changes applied before it irrelevant.
-        load = f"load {self.bronze.load}"
-        if self._applied.label != load:
-            self._applied.reset(changes.schema, label=load)
-        if self._applied.partitions():
-            applied = self._applied.read_matching(changes.select(log.KEY).distinct(), exact=False)
-            pending = log.unapplied_changes(changes, applied)
-        else:
-            pending = log.latest_changes(changes)
-        self._files = self._applied.write(pending)
-        self.size = self._files.rows
-        self.changes = self._files.read(namespace.spark)
+        self._load = self.bronze.load
+        if self._applied.label != self._load:
+            self._applied.reset(changes.select(_VERSION).schema, label=self._load)
+        pending = stage.write(log.unapplied_changes(changes, self._applied.read()))
+        self.size = pending.rows
+        self.changes = pending.read(namespace.spark)
         self.upserts, self.deletes = log.upserts(self.changes), log.deletes(self.changes)
 
     def customers(self) -> DataFrame:
@@ -89,14 +87,21 @@ class _Batch:
         return stack(current.select(_CUSTOMER), self.upserts.select(_CUSTOMER))
 
     def mark_applied(self) -> None:
-        self._applied.append(self._files)
+        self._applied.merge(self.changes.select(_VERSION), log.KEY, label=self._load)
+
+
+def _note_outdated(namespace: Namespace, batches: list[_Batch]) -> None:
+    """Done before the merges, which erase who a moved or deleted row belonged to."""
+    outdated = namespace.table(OUTDATED)
+    left_over = [outdated.read()] if outdated.exists() else []
+    outdated.replace(stack(*left_over, *(batch.customers() for batch in batches)).distinct())
 
 
 def _update_enriched(namespace: Namespace, batch: _Batch, enrich: Enricher) -> None:
     """A review whose text is unchanged keeps its stored answers."""
     table = namespace.table(ENRICHED)
     same_text = [*log.KEY, "review_text"]
-    stored = table.read_matching(batch.upserts.select(log.KEY), exact=False)
+    stored = table.read_matching(batch.upserts.select(log.KEY))
     answers = stored.select(*same_text, *ENRICHMENT.names).dropDuplicates(same_text)
     table.merge(enrich_missing(match(batch.upserts, answers, same_text), enrich), log.KEY, deleted=batch.deletes)
 
@@ -104,9 +109,9 @@ def _update_enriched(namespace: Namespace, batch: _Batch, enrich: Enricher) -> N
 def _update_customers(namespace: Namespace) -> None:
     """Recompute the outdated customers from their rows; one who has no order left is removed."""
     outdated, silver, gold = namespace.read(OUTDATED), namespace.table(SILVER), namespace.table(GOLD)
-    summary = customers.customer_summary(namespace.table(BRONZE_ORDERS).read_matching(outdated, exact=False))
-    silver.merge(match(summary, outdated, _CUSTOMER, "semi"), _CUSTOMER, deleted=outdated)
+    summary = customers.customer_summary(namespace.table(BRONZE_ORDERS).read_matching(outdated))
+    silver.merge(summary, _CUSTOMER, deleted=outdated)
     if gold.exists():
-        reviews = namespace.table(ENRICHED).read_matching(outdated, exact=False)
+        reviews = namespace.table(ENRICHED).read_matching(outdated)
         gold.merge(customers.customer_analytics(silver.read_matching(outdated), reviews), _CUSTOMER, deleted=outdated)
     namespace.table(OUTDATED).reset(outdated.schema)

@@ -13,7 +13,7 @@ from shopvoice import schemas
 from shopvoice.sources.feeds import is_accepted, parse_order_lines, parse_review_lines, read_lines
 from shopvoice.sources.namespace import Namespace
 from shopvoice.sources.parquet import Files
-from shopvoice.sources.tables import TableFolder
+from shopvoice.sources.tables import StoredTable
 
 QUARANTINE_COLUMNS = [*schemas.FEED_LINES.names, "reason"]
 
@@ -44,7 +44,7 @@ def ingest(
     return {feed.table: accepted.rows, feed.quarantine: rejected.rows}
 
 
-def write_lines(table: TableFolder, parsed: DataFrame, columns: Sequence[str]) -> tuple[Files, Files]:
+def write_lines(table: StoredTable, parsed: DataFrame, columns: Sequence[str]) -> tuple[Files, Files]:
     """Write ``columns`` of the accepted lines, and the rejected lines whole, in one pass."""
     rows = parsed.withColumn("raw_line", F.when(~is_accepted(), F.col("raw_line")))
     accepted, rejected = table.write_apart(rows, is_accepted())

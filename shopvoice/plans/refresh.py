@@ -1,8 +1,9 @@
 """Rebuilding every layer in one run.
 
 Stages run in order, each from the tables stored before it. A failed stage stops the run and leaves
-its own table as it was. Every table records the ``run_id`` that wrote it, in the same step that
-publishes it; calling a refresh again with that id carries on after the last stage that finished.
+its own table as it was. Every table records the run that wrote it, in the same step that publishes it.
+Calling a refresh with the ``run_id`` of a run that stopped carries on after the last stage that finished;
+once a run is complete, its id starts a new one.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shopvoice.models.inference import Model
+from shopvoice.models.inference import PROMPTS_PER_TASK, Model
 from shopvoice.models.registry import OFFLINE
 from shopvoice.operators.enrichment import Enricher, WordListEnricher
 from shopvoice.operators.outreach import CUSTOMERS_PER_RUN, MIN_NEGATIVE_REVIEWS
 from shopvoice.plans import layers
-from shopvoice.plans.ingest import ORDER_FEED, REVIEW_FEED, ingest
+from shopvoice.plans.ingest import ORDER_FEED, REVIEW_FEED, Feed, ingest
+from shopvoice.plans.runs import run_label
 from shopvoice.schemas import BRONZE_ORDERS, BRONZE_REVIEWS, DRAFTS, ENRICHED, GOLD, ORDERS, REVIEWS, SILVER
 from shopvoice.sources import synthetic
 from shopvoice.sources.conform import conform
@@ -34,6 +36,7 @@ class RefreshOptions:
     draft_model: str | Model = OFFLINE
     min_negative: int = MIN_NEGATIVE_REVIEWS
     draft_limit: int | None = CUSTOMERS_PER_RUN
+    prompts_per_task: int = PROMPTS_PER_TASK
     overwrite_schema: bool = False
     run_id: str | None = None
 
@@ -77,16 +80,16 @@ def refresh_from_files(
 ) -> RefreshReport:
     """A full refresh from CSV order files and JSON review files. The report counts rejected lines too."""
     folders = [(ORDER_FEED, order_folder), (REVIEW_FEED, review_folder)]
-    loads = {
-        feed.table: partial(ingest, namespace, feed, folder, overwrite_schema=options.overwrite_schema)
-        for feed, folder in folders
-    }
-    report = _run(namespace, loads, options)
-    rejected = {feed.quarantine: namespace.table(feed.quarantine).row_count for feed, _ in folders}
+
+    def load(feed: Feed, folder: str, label: str | None) -> int:
+        return ingest(namespace, feed, folder, overwrite_schema=options.overwrite_schema, label=label)[feed.table]
+
+    report = _run(namespace, {feed.table: partial(load, feed, folder) for feed, folder in folders}, options)
+    rejected = {feed.quarantine: namespace.read(feed.quarantine).count() for feed, _ in folders}
     return RefreshReport({**report.rows, **rejected}, report.skipped)
 
 
-def _run(namespace: Namespace, loads: Mapping[str, Callable[..., object]], options: RefreshOptions) -> RefreshReport:
+def _run(namespace: Namespace, loads: Mapping[str, Callable[..., int]], options: RefreshOptions) -> RefreshReport:
     stages = {
         **loads,
         SILVER: partial(layers.build_silver, namespace, overwrite_schema=options.overwrite_schema),
@@ -98,17 +101,17 @@ def _run(namespace: Namespace, loads: Mapping[str, Callable[..., object]], optio
             options.draft_model,
             min_negative=options.min_negative,
             limit=options.draft_limit,
+            prompts_per_task=options.prompts_per_task,
         ),
     }
     report = RefreshReport({}, [])
-    resuming = options.run_id is not None
+    label = options.run_id and run_label(options.run_id, namespace.table(BRONZE_ORDERS), namespace.table(DRAFTS))
+    resuming = label is not None
     for name, build in stages.items():
         table = namespace.table(name)
-        resuming = resuming and table.label == options.run_id
+        resuming = resuming and table.label == label
         if resuming:
             report.skipped.append(name)
-        else:
-            build(label=options.run_id)
-        report.rows[name] = table.row_count
+        report.rows[name] = table.read().count() if resuming else build(label=label)
         log.info("%s: %d rows%s", table.name, report.rows[name], " (already built)" if resuming else "")
     return report

@@ -128,4 +128,4 @@ def synthetic_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inputs_as_found(data: Dataset) -> tuple[DataFrame, DataFrame]:
-    return data.read_as_found(BRONZE_ORDERS), data.read_as_found(BRONZE_REVIEWS, for_text_work=True)
+    return data.read_as_found(BRONZE_ORDERS), data.read_as_found(BRONZE_REVIEWS)

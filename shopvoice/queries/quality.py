@@ -46,7 +46,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word lists' sentiment and category against human judgements, as two confusion tables."""
     data = Dataset(spark, data_dir)
-    return quality.label_agreement(data.read("review_labels", for_text_work=True), word_lists(data))
+    return quality.label_agreement(data.review_labels(), word_lists(data))
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from shopvoice.plans import layers
 from shopvoice.queries.common import namespace_over, review_sentiments, word_lists
 from shopvoice.schemas import BRONZE_ORDERS, BRONZE_REVIEWS, GOLD, SILVER
 from shopvoice.sources.dataset import Dataset
-from shopvoice.sources.namespace import BATCH, Namespace
+from shopvoice.sources.namespace import Namespace
+from shopvoice.sources.tables import BATCH
 from shopvoice.streaming import aggregates, complaints, ingest
 from shopvoice.streaming.sources import replay
 

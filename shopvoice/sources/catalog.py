@@ -1,70 +1,122 @@
-"""Catalog entries that make stored folders readable by name.
-
-Entries are external tables or views, so changing or dropping one never touches data.
-"""
+"""Pointing a name in the catalog at a folder. Entries are external tables, so changing one never touches data."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from shopvoice.functions.expressions import sql_name, sql_string
+from shopvoice.sources.parquet import PARQUET, Buckets, nullable
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_OWNED = "Maintained by shopvoice"
+
+@dataclass(frozen=True)
+class Layout:
+    """All that ``CREATE TABLE`` says about a table, apart from where it lies."""
+
+    schema: StructType
+    format: str = PARQUET
+    partition_column: str | None = None
+    buckets: Buckets | None = None
+
+    def definition(self, folder: str) -> str:
+        """What follows the name in ``CREATE TABLE``."""
+        columns = ", ".join(f"{sql_name(column.name)} {column.dataType.simpleString()}" for column in self.schema)
+        clauses = [f"({columns}) USING {sql_name(self.format)}"]
+        if self.partition_column:
+            clauses.append(f"PARTITIONED BY ({sql_name(self.partition_column)})")
+        if self.buckets:
+            keys = ", ".join(map(sql_name, self.buckets.columns))
+            clauses.append(f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets.count} BUCKETS")
+        return " ".join([*clauses, f"LOCATION {sql_string(folder)}"])
+
+
+@dataclass(frozen=True)
+class Description:
+    layout: Layout
+    folder: str
+    is_external: bool
 
 
 class CatalogEntry:
-    def __init__(self, spark: SparkSession, qualified_name: str):
+    def __init__(self, spark: SparkSession, *name_parts: str):
         self._spark = spark
-        self.name = qualified_name
+        self._parts = name_parts
+        self.name = sql_name(*name_parts)
 
     def exists(self) -> bool:
         return self._spark.catalog.tableExists(self.name)
 
-    def define_table(self, schema: StructType, folder: str, partition_column: str | None = None) -> None:
-        self._drop("TABLE", "VIEW")
-        columns = ", ".join(f"{sql_name(column.name)} {column.dataType.simpleString()}" for column in schema)
-        partitioning = f"PARTITIONED BY ({sql_name(partition_column)})" if partition_column else ""
-        self._spark.sql(
-            f"CREATE TABLE {self.name} ({columns}) USING parquet {partitioning} "
-            f"LOCATION {sql_string(folder)} COMMENT '{_OWNED}'"
+    def describe(self) -> Description:
+        found = json.loads(self._spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
+        if found["type"] == "VIEW":
+            raise ValueError(f"{self.name} is a view; choose another name for the table")
+        keys = tuple(found.get("bucket_columns", ()))
+        layout = Layout(
+            nullable(self._spark.table(self.name).schema),
+            found["provider"].lower(),
+            next(iter(found.get("partition_columns", ())), None),
+            Buckets(int(found["num_buckets"]), keys) if keys else None,
         )
+        return Description(layout, found["location"], found["type"] == "EXTERNAL")
 
-    def define_view(self, query: str) -> None:
-        self._drop("TABLE")
-        self._spark.sql(f"CREATE OR REPLACE VIEW {self.name} COMMENT '{_OWNED}' AS {query}")
-
-    def move_to(self, folder: str) -> None:
-        """Switch the table to another folder in one step."""
-        self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(folder)}")
+    def sibling(self, purpose: str) -> CatalogEntry:
+        """An unused name in the same schema."""
+        return CatalogEntry(self._spark, *self._parts[:-1], f"{self._parts[-1]}_{purpose}_{uuid4().hex[:8]}")
 
-    def add_partitions(self, column: str, folders: Mapping[str, str]) -> None:
-        clauses = [f"{_partition(column, value)} LOCATION {sql_string(path)}" for value, path in folders.items()]
-        if clauses:
-            self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(clauses)}")
+    def create(self, definition: str) -> None:
+        self._spark.sql(f"CREATE TABLE {self.name} {definition}")
+        if "PARTITIONED BY" in definition:
+            self.alter("RECOVER PARTITIONS")
 
-    def move_partition(self, column: str, value: str, folder: str) -> None:
-        self.add_partitions(column, {value: folder})
-        self._spark.sql(f"ALTER TABLE {self.name} {_partition(column, value)} SET LOCATION {sql_string(folder)}")
+    def alter(self, change: str) -> None:
+        self._spark.sql(f"ALTER TABLE {self.name} {change}")
 
-    def kind(self) -> str | None:
-        """``TABLE``, ``VIEW`` or ``None``. Raises if somebody else's table has the name."""
-        if not self.exists():
-            return None
-        found = self._spark.catalog.getTable(self.name)
-        if found.description != _OWNED:
-            raise ValueError(f"{self.name} exists and was not made by this library; choose another name")
-        return "VIEW" if found.tableType == "VIEW" else "TABLE"
+    def drop(self) -> None:
+        self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
-    def _drop(self, *kinds: str) -> None:
-        kind = self.kind()
-        if kind in kinds:
-            self._spark.sql(f"DROP {kind} {self.name}")
+    def point_at(self, layout: Layout, folder: str) -> None:
+        """Make the name mean this folder. If that fails, it means what it did before.
 
-
-def _partition(column: str, value: str) -> str:
+        With the same layout this is a single statement. Otherwise a new table is made and takes over the
+        name. A managed table that had the name is left under another one, since dropping it deletes its files.
+        """
+        if not self.exists():
+            self.create(layout.definition(folder))
+            return
+        old = self.describe()
+        if old.is_external and old.layout == layout and not layout.partition_column:
+            self.alter(f"SET LOCATION {sql_string(folder)}")
+            return
+        new, replaced = self.sibling("new"), self.sibling("replaced")
+        try:
+            new.create(layout.definition(folder))
+            self._rename(replaced)
+            new._rename(self)
+        except BaseException:
+            if not self.exists():
+                replaced._rename(self)
+            new.drop()
+            raise
+        if old.is_external:
+            replaced.drop()
+
+    def move_partition(self, partition: str, folder: str) -> None:
+        """Add a partition, given as in :func:`partition_clause`, or switch it to another folder."""
+        self.alter(f"ADD IF NOT EXISTS {partition} LOCATION {sql_string(folder)}")
+        self.alter(f"{partition} SET LOCATION {sql_string(folder)}")
+
+    def partitions(self) -> list[str]:
+        return [row[0].partition("=")[2] for row in self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+
+    def _rename(self, target: CatalogEntry) -> None:
+        self.alter(f"RENAME TO {sql_name(*target._parts[1:])}")
+
+
+def partition_clause(column: str, value: str) -> str:
     return f"PARTITION ({sql_name(column)} = {'NULL' if value == NULL_PARTITION else sql_string(value)})"

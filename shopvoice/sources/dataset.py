@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from shopvoice import schemas
 from shopvoice.functions.lexicon import Lexicon
 from shopvoice.sources.files import Location
-from shopvoice.sources.parquet import Files, read_parquet
+from shopvoice.sources.parquet import Files, for_text_work, read_parquet
 
 MAX_LOOKUP_ROWS = 100_000
 
@@ -20,6 +20,7 @@ _SCHEMAS = {
     "order_changes": schemas.ORDER_CHANGES,
     "review_changes": schemas.REVIEW_CHANGES,
     "review_labels": schemas.REVIEW_LABELS,
+    "outreach_log": schemas.SENT_EMAILS,
     "documents": schemas.DOCUMENTS,
     "product_list": schemas.PRODUCT_LIST,
     "review_templates": schemas.REVIEW_TEMPLATES,
@@ -43,19 +44,22 @@ class Dataset:
         """The table as files that a namespace can adopt without copying them."""
         return Files(self.path(table), self.schema(table))
 
-    def read(self, table: str, *, for_text_work: bool = False) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
         """A known table in its declared schema."""
-        return read_parquet(self.spark, self.path(table), self.schema(table), for_text_work=for_text_work)
+        return read_parquet(self.spark, self.path(table), self.schema(table))
 
-    def read_as_found(self, table: str, *, for_text_work: bool = False) -> DataFrame:
+    def read_as_found(self, table: str) -> DataFrame:
         """Any table, in whatever schema its files have."""
-        return read_parquet(self.spark, self.path(table), for_text_work=for_text_work)
+        return read_parquet(self.spark, self.path(table))
 
     def orders(self) -> DataFrame:
         return self.read(schemas.BRONZE_ORDERS)
 
     def reviews(self) -> DataFrame:
-        return self.read(schemas.BRONZE_REVIEWS, for_text_work=True)
+        return for_text_work(self.read(schemas.BRONZE_REVIEWS))
+
+    def review_labels(self) -> DataFrame:
+        return for_text_work(self.read("review_labels"))
 
     def lexicon(self, *, words: bool = True, cues: bool = True) -> Lexicon:
         """The word lists; a job that needs only one of the two tables need not have the other."""

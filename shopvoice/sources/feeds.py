@@ -8,39 +8,56 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from shopvoice.functions.dates import days, parse_moment
 from shopvoice.functions.expressions import computed_once
 from shopvoice.schemas import FEED_LINES, ORDERS, REVIEWS
-from shopvoice.sources.parquet import read_parquet
+from shopvoice.sources.parquet import for_text_work, read_parquet
 
 LATE_AFTER_DAYS = 7
 
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(ORDERS) - 1}}}\z"
 _AMOUNT = r"\A-?[0-9]{1,9}(\.[0-9]{1,2})?\z"
+_REVIEW_MEMBERS = ", ".join(f"{name}: variant" for name in [*REVIEWS.names, "_seal"])
+_SEALED_REVIEW = f"struct<list: array<struct<{_REVIEW_MEMBERS}>>, _damaged: string>"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_damaged",
+}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a folder of text files, or of a ``.parquet`` archive of such lines."""
     if is_archive(path):
-        return read_parquet(spark, path, FEED_LINES, for_text_work=True)
-    return text_lines(spark.read, path)
+        return for_text_work(read_parquet(spark, path, FEED_LINES))
+    return _as_feed(spark.read.text(path), F.lit(None), F.col("value"))
 
 
 def is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Text files as feed lines. A line is received when its file was last written; it has no id."""
-    return reader.text(folder).select(
-        F.lit(None).cast("long").alias("line_id"),
+def numbered_lines(reader: DataStreamReader, folder: str) -> DataFrame:
+    """Landing text files as feed lines, each with an id made from its file and line number.
+
+    Spark tells line numbers only within a file that is read whole, so each file must fit a task's memory.
+    """
+    body = F.regexp_replace("value", r"\A\uFEFF|(?:\r\n|\r|\n)\z", "")
+    files = reader.text(folder, wholetext=True).where(F.col("value") != "")
+    lines = files.select("_metadata", F.posexplode(F.split(body, r"\r\n|\r|\n")).alias("number", "line"))
+    return _as_feed(lines, F.xxhash64("_metadata.file_path", "number"), F.col("line"))
+
+
+def _as_feed(lines: DataFrame, line_id: Column, text: Column) -> DataFrame:
+    """A line is received when its file was last written."""
+    return lines.select(
+        line_id.cast("long").alias("line_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        F.col("value").alias("raw_line"),
+        text.alias("raw_line"),
     )
 
 
@@ -72,18 +89,20 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     """Add the five review fields and ``reason``, which is null for an accepted line.
 
     A line is exactly one JSON object in which each review member is absent, null or a string. Other
-    members are ignored.
+    members are ignored. Names may repeat, and of a repeated review member the last one counts.
     """
     line = F.col("raw_line")
     # Spark's parser ignores whatever follows the first value. Parsing the line as the first element
     # of a list, followed by its own hash, shows whether it was one value and nothing else.
     seal = F.xxhash64(line)
-    sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]")))
-    parsed = lines.withColumn("_json", computed_once(sealed))
-    is_object = line.rlike(r"\A[ \t\r\n]*+\{") & F.try_variant_get("_json", "$[1]", "long").eqNullSafe(seal)
+    sealed = F.concat(F.lit('{"list":['), line, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    parsed = lines.withColumn("_json", computed_once(F.from_json(sealed, _SEALED_REVIEW, _STRICT_JSON)))
+    review, following = (F.get("_json.list", position) for position in (0, 1))
+    is_sealed = F.col("_json._damaged").isNull() & following["_seal"].try_cast("long").eqNullSafe(seal)
+    is_object = line.rlike(r"\A[ \t\r\n]*+\{") & is_sealed
 
     def member(name: str, kind: str) -> Column:
-        return F.try_variant_get("_json", f"$[0].{name}", kind)
+        return review[name].try_cast(kind)
 
     text = {name: member(name, "string") for name in REVIEWS.names}
     reason = F.when(line.isNull() | (line == ""), "empty line").when(~is_object, "not one JSON object")

@@ -29,23 +29,16 @@ class Location:
             return self._neighbour._files
         return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def absolute(self) -> Location:
         return Location(self.spark, self._files.makeQualified(self._path).toString(), self)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def file_size(self) -> int | None:
-        """The size in bytes, or ``None`` if this is not a single file."""
-        return self._files.getFileStatus(self._path).getLen() if self._files.isFile(self._path) else None
-
-    def total_size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
-
-    def file_count(self) -> int:
-        return self._files.getContentSummary(self._path).getFileCount()
-
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if it is missing."""
         if not self.exists():
@@ -62,14 +55,17 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create this file so that readers see all of it or nothing."""
-        draft = Location(self.spark, f"{self.path}.{uuid4().hex}.tmp", self)
-        stream = self._files.create(draft._path, False)
+    def write_text(self, text: str) -> None:
+        stream = self._files.create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create this file so that readers see all of it or nothing."""
+        draft = Location(self.spark, f"{self.path}.{uuid4().hex}.tmp", self)
+        draft.write_text(text)
         if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(f"{self.path} was created by another writer")
 

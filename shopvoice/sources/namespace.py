@@ -2,42 +2,62 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopvoice.functions.expressions import sql_name, sql_string
+from shopvoice.sources.catalog import CatalogEntry
 from shopvoice.sources.files import Location
+from shopvoice.sources.parquet import PARQUET
 from shopvoice.sources.scratch import scratch_folder
-from shopvoice.sources.tables import NOTES, PartitionedTable, Table, newest_note
+from shopvoice.sources.tables import BATCH, PartitionedTable, StoredTable, Table, register_again
 
-BATCH = "batch"
 SESSION_CATALOG = "spark_catalog"
 
+# The folder with a table's bare name is where the catalog would keep a managed table of that name.
+_VERSIONS = ".versions"
+
 
 class Namespace:
-    """Opens a namespace, creating it if it is missing.
+    """Opens a namespace whose tables are written in ``format``, creating it if it is missing.
+
+    ``location`` defaults to the schema's folder in the catalog. The session's current schema is never changed.
 
-    ``location`` defaults to the schema's folder in the catalog. Tables that an earlier process left
-    there are entered into the catalog again. The session's current schema is never changed.
+    With ``keep_definitions``, tables that an earlier process left there are entered into the catalog again.
+    A persistent metastore needs none of that. Without it and without a ``location``, replacing tables uses
+    only SQL and the DataFrame API, as a remote session requires.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str | None = None, catalog: str = SESSION_CATALOG):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        location: str | None = None,
+        catalog: str = SESSION_CATALOG,
+        *,
+        format: str = PARQUET,
+        keep_definitions: bool = True,
+    ):
         self.spark = spark
         self._parts = (catalog, name)
-        self._tables: dict[str, Table | PartitionedTable] = {}
+        self._options = (format.lower(), keep_definitions)
+        self._tables: dict[str, StoredTable] = {}
         if location is None:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}")
             self.folder = Location(spark, spark.catalog.getDatabase(self.name).locationUri)
         else:
             self.folder = Location(spark, location).absolute()
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION {sql_string(self.folder.path)}")
-        self._open_stored_tables()
+        for table in self._written_names() if keep_definitions else ():
+            register_again(self.folder / (table + _VERSIONS), self._entry(table))
 
     @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> Namespace:
-        """A new, empty namespace in the cluster's shared folder."""
-        return cls(spark, f"{purpose}_{uuid4().hex[:12]}", scratch_folder(spark, purpose).path)
+    def scratch(cls, spark: SparkSession, purpose: str, format: str = PARQUET) -> Namespace:
+        """A new, empty namespace in the cluster's shared folder, for this process alone."""
+        folder = scratch_folder(spark, purpose).path
+        return cls(spark, f"{purpose}_{uuid4().hex[:12]}", folder, format=format, keep_definitions=False)
 
     @property
     def name(self) -> str:
@@ -51,7 +71,16 @@ class Namespace:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a stored table of either kind."""
-        return (self._tables.get(name) or self.table(name)).read()
+        return (self._tables.get(name) or self._new(name, Table)).read()
+
+    def stored_tables(self) -> dict[str, StoredTable]:
+        """The tables that have been written here, by name. Those of other tools are not among them."""
+        found = {}
+        for name in sorted({*self._written_names(), *self._tables}):
+            if self._entry(name).exists() and (table := self._entry(name).describe()).is_external:
+                column = table.layout.partition_column
+                found[name] = self.partitioned(name, column) if column else self.table(name)
+        return found
 
     def sql(self, query: str, **parameters: object) -> DataFrame:
         """Run a query in which this namespace's tables need no qualifier."""
@@ -72,30 +101,39 @@ class Namespace:
         return (self.folder / "_checkpoints" / job).path
 
     def unused_folders(self) -> list[str]:
-        """Data folders that no table reads any more.
+        """Data folders that no table reads any more. They stay until expired, as running queries may read them."""
+        in_use, tables = self._folder_names_in_use(), self.stored_tables().values()
+        return [folder.path for table in tables for folder in table.versions() if folder.name not in in_use]
 
-        The library leaves them in place, since running queries may still read them. Expire them with
-        the storage's own tools while no job is writing.
+    def expire(self, keep_versions: int = 0) -> None:
+        """Remove the unused folders that were written through this object, but for each table's newest few.
+
+        The library never deletes what another run wrote. :meth:`unused_folders` lists those, to be expired
+        with the storage's own tools while no job is writing.
         """
-        stored = [table for table in self._tables.values() if table.exists()]
-        in_use = {path for table in stored for path in table.folders_in_use()}
-        in_use |= {path.rsplit("/", 1)[0] for path in in_use}
-        written = [(table.folder / name).path for table in stored for name in table.folder.names() if name != NOTES]
-        return [path for path in written if path not in in_use]
+        in_use = self._folder_names_in_use()
+        for table in self._tables.values():
+            table.expire(in_use, keep_versions)
 
-    def _open(self, name: str, kind: type, *arguments: str):
-        if not name or "/" in name or name.startswith((".", "_")):
+    def _folder_names_in_use(self) -> set[str]:
+        """Over all tables, since a quarantine reads from the folder of the table that it belongs to."""
+        return set().union(*(table.folder_names_in_use() for table in self.stored_tables().values()))
+
+    def _written_names(self) -> list[str]:
+        return [name.removesuffix(_VERSIONS) for name in self.folder.names() if name.endswith(_VERSIONS)]
+
+    def _entry(self, name: str) -> CatalogEntry:
+        return CatalogEntry(self.spark, *self._parts, name)
+
+    def _new(self, name: str, kind: type, *arguments: str):
+        if not re.fullmatch(r"[A-Za-z0-9]\w*", name, re.ASCII):
             raise ValueError(f"{name!r} cannot name a table")
+        return kind(self.folder / (name + _VERSIONS), self._entry(name), *self._options, *arguments)
+
+    def _open(self, name: str, kind: type, *arguments: str):
         if name not in self._tables:
-            self._tables[name] = kind(self.folder / name, sql_name(*self._parts, name), *arguments)
+            self._tables[name] = self._new(name, kind, *arguments)
         table = self._tables[name]
         if not isinstance(table, kind):
             raise TypeError(f"{table.name} is a {type(table).__name__}, not a {kind.__name__}")
         return table
-
-    def _open_stored_tables(self) -> None:
-        for name in self.folder.names():
-            if note := newest_note(self.folder / name):
-                table = self.partitioned(name, note["column"]) if "column" in note else self.table(name)
-                if not table.entry.exists():
-                    table.register()

@@ -1,4 +1,4 @@
-"""Reading and writing Parquet folders."""
+"""Reading and writing folders of data files, which are Parquet unless another format is named."""
 
 from __future__ import annotations
 
@@ -10,74 +10,93 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from shopvoice.sources.files import Location, NewFolder
+from shopvoice.sources.files import NewFolder
 
-_ROW_GROUP_BYTES = 32 << 20
-_TEXT_BYTES_PER_TASK = 256 << 10
+PARQUET = "parquet"
+TEXT_PARTITIONS_SETTING = "spark.shopvoice.text.partitions"
 
 
 @dataclass(frozen=True)
 class Files:
-    """Parquet data that is already written, and what was measured on the way."""
+    """Data that is already written, and what was measured on the way."""
 
     path: str
     schema: StructType
     rows: int | None = None
     metrics: dict[str, Any] = field(default_factory=dict)
+    format: str = PARQUET
 
     def select(self, columns: Sequence[str]) -> Files:
         return replace(self, schema=StructType([self.schema[name] for name in columns]))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_parquet(spark, self.path, self.schema)
+        return spark.read.schema(self.schema).load(self.path, self.format)
 
 
-def read_parquet(
-    spark: SparkSession, path: str, schema: StructType | None = None, *, for_text_work: bool = False
-) -> DataFrame:
-    """Read a file or folder, with the declared schema if there is one.
+@dataclass(frozen=True)
+class Buckets:
+    count: int
+    columns: tuple[str, ...]
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """The rows with each bucket in one task, so that writing them makes one file per bucket."""
+        return rows.repartition(self.count, *self.columns)
 
-    Only one task can read a row group. ``for_text_work`` first spreads a file that is likely to have
-    fewer of them than there are cores. Larger inputs split by themselves and are never shuffled.
-    """
-    rows = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
-    size = Location(spark, path).file_size() if for_text_work else None
-    cores = spark.sparkContext.defaultParallelism
-    if size is None or size > cores * _ROW_GROUP_BYTES:
-        return rows
-    tasks = min(cores, size // _TEXT_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 else rows
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a file or folder, with the declared schema if there is one."""
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
-def write_parquet(
-    rows: DataFrame, folder: NewFolder, *, partition_by: Sequence[str] = (), **metrics: Column
+
+def for_text_work(rows: DataFrame) -> DataFrame:
+    """Spread rows over as many tasks as ``spark.shopvoice.text.partitions`` says; by default leave them.
+
+    Only one task can read a row group, so the setting helps with inputs that have fewer than there are cores.
+    """
+    tasks = rows.sparkSession.conf.get(TEXT_PARTITIONS_SETTING, None)
+    return rows if tasks is None else rows.repartition(int(tasks))
+
+
+def write_files(
+    rows: DataFrame,
+    folder: NewFolder,
+    *,
+    format: str = PARQUET,
+    partition_by: Sequence[str] = (),
+    buckets: tuple[Buckets, str] | None = None,
+    **metrics: Column,
 ) -> Files:
     """Write the rows in one pass that also counts them and evaluates the aggregates in ``metrics``.
 
-    A write that fails leaves nothing behind.
+    ``buckets`` come with an unused table name to write them under. A write that fails leaves nothing behind.
     """
     observed = Observation()
     measures = [value.alias(name) for name, value in {**metrics, "rows": F.count(F.lit(1))}.items()]
+    writer = rows.observe(observed, *measures).write.format(format).partitionBy(*partition_by)
     try:
-        rows.observe(observed, *measures).write.partitionBy(*partition_by).parquet(folder.path)
+        if buckets is None:
+            writer.save(folder.path)
+        else:
+            spec, table = buckets
+            writer.bucketBy(spec.count, *spec.columns).sortBy(*spec.columns).saveAsTable(table, path=folder.path)
     except Exception:
         folder.discard()
         raise
     measured = observed.get
-    return Files(folder.path, nullable(rows.schema), measured.pop("rows"), measured)
+    return Files(folder.path, nullable(rows.schema), measured.pop("rows"), measured, format)
 
 
-def write_apart(rows: DataFrame, accepted: Column, folder: NewFolder) -> tuple[Files, Files]:
+def write_apart(rows: DataFrame, accepted: Column, folder: NewFolder, format: str = PARQUET) -> tuple[Files, Files]:
     """Write the rows that meet a condition and the rest to two folders, in a single pass."""
     flagged = rows.withColumn("accepted", accepted.eqNullSafe(True))
-    written = write_parquet(flagged, folder, partition_by=["accepted"], kept=F.count_if("accepted"))
+    written = write_files(flagged, folder, format=format, partition_by=["accepted"], kept=F.count_if("accepted"))
     kept = written.metrics["kept"]
 
     def side(flag: str, count: int) -> Files:
         part = folder / f"accepted={flag}"
         if count == 0:
             part.make_folder()
-        return Files(part.path, nullable(rows.schema), count)
+        return Files(part.path, nullable(rows.schema), count, format=format)
 
     return side("true", kept), side("false", written.rows - kept)
 

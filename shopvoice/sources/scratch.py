@@ -9,10 +9,12 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from shopvoice.sources.files import Location, NewFolder
-from shopvoice.sources.parquet import Files, write_parquet
+from shopvoice.sources.parquet import Files, write_files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_intermediates: list[NewFolder] = []
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -32,8 +34,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return a scan of them, for results that are used several times."""
-    spark = rows.sparkSession
-    return write_parquet(rows, scratch_folder(spark, "rows")).read(spark)
+    return write_intermediate(rows).read(rows.sparkSession)
+
+
+def write_intermediate(rows: DataFrame, **metrics: Column) -> Files:
+    """Write rows to the shared folder, where they stay until :func:`discard_intermediates` is called."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    _intermediates.append(folder)
+    return write_files(rows, folder, **metrics)
+
+
+def discard_intermediates() -> None:
+    """Remove the intermediate results that this process wrote. DataFrames that read them stop working."""
+    while _intermediates:
+        _intermediates.pop().discard()
 
 
 class Stage:
@@ -43,7 +57,7 @@ class Stage:
         self._folder = folder
 
     def write(self, rows: DataFrame, **metrics: Column) -> Files:
-        return write_parquet(rows, NewFolder(self._folder, "rows"), **metrics)
+        return write_files(rows, NewFolder(self._folder, "rows"), **metrics)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         return self.write(rows).read(self._folder.spark)

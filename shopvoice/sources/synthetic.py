@@ -18,18 +18,17 @@ ORDERS_PER_CUSTOMER = 10
 
 _ROWS_PER_TASK = 5_000_000
 
-# An invented catalogue and invented reviews, for a demo that needs no input at all.
+# A catalogue and reviews for a demo that needs no input at all. There is a review for every category in
+# every sentiment, so that each cell of the demo's reports has rows.
 DEMO_PRODUCTS = ("Desk Lamp", "Travel Kettle", "HDMI-4K Cable", "Monitor Arm", "Portable Speaker", "Label Printer")
-DEMO_TEMPLATES = (
-    "Delivery was quick and I love the {product}. The parcel came a day early.",
-    "My {product} broke within a week. I am disappointed with the build.",
-    "The {product} is fair for the price. It costs about what others do.",
-    "The {product} was defective out of the box. Terrible finish, too.",
-    "Excellent {product} with a sturdy build. I would recommend it.",
-    "The {product} is of ordinary quality. It does the job.",
-    "Support was unhelpful about my {product}. The agent was rude and never replied.",
-    "This {product} is great! It exceeded what I hoped for.",
+_DEMO_SUBJECTS = (
+    "the casing of the {product}",
+    "the tracking page for my {product}",
+    "the helpdesk article on the {product}",
+    "the spring discount on the {product}",
 )
+_DEMO_REMARKS = ("My flatmate calls {} superb.", "I made a note of {} for later.", "By any measure {} is dreadful.")
+DEMO_TEMPLATES = tuple(remark.format(subject) for subject in _DEMO_SUBJECTS for remark in _DEMO_REMARKS)
 
 
 def generate_orders(

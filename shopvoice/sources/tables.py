@@ -1,52 +1,56 @@
-"""Parquet tables that a failed write cannot damage.
+"""Ordinary catalog tables that a failed write cannot damage.
 
 Spark's own overwrite deletes a table before it writes the new rows. Here every write goes to a new
-folder instead, and only a finished write is published: the catalog entry is pointed at it and a small
-note records which folders now make up the table. The notes let a later process carry on even
-without a persistent metastore. A table takes one writer at a time.
+folder, and the table is pointed at it once it is finished. The catalog alone says what a table holds,
+so any SQL user reads the same rows as the library. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from typing import Any, Self
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from shopvoice.functions.expressions import sql_name
-from shopvoice.operators.joins import match, sieve
-from shopvoice.sources.catalog import NULL_PARTITION, CatalogEntry
+from shopvoice.operators.joins import match, stack
+from shopvoice.sources.catalog import NULL_PARTITION, CatalogEntry, Layout, partition_clause
 from shopvoice.sources.files import Location, NewFolder
-from shopvoice.sources.parquet import Files, nullable, read_parquet, write_apart, write_parquet
+from shopvoice.sources.parquet import Buckets, Files, nullable, write_apart, write_files
+from shopvoice.sources.scratch import staging
 
-NOTES = "_notes"
-MAX_PATCHES = 16
-# A smaller table is cheaper to shuffle than to sieve.
-SIEVE_FROM_BYTES = 256 << 20
+BATCH = "batch"
 
-_PATCH_COLUMNS = [StructField("_patch", IntegerType()), StructField("_deleted", BooleanType())]
+_DEFINITION = "_table.sql"
+_MOVED_PARTITIONS = "_partitions"
+_TAGS = "_tags.json"
 
 Content = DataFrame | Files
-Note = dict[str, Any]
 
 
 class SchemaChangeError(ValueError):
     """A write would change a table's columns, and the caller did not ask for that."""
 
 
-class TableFolder(ABC):
-    """A table's folder, its newest note and its catalog entry."""
+class StoredTable(ABC):
+    """A catalog table and the folder in which its versions are written.
 
-    def __init__(self, folder: Location, qualified_name: str):
+    With ``keep_definition``, its ``CREATE TABLE`` statement is saved there too; see :func:`register_again`.
+    """
+
+    def __init__(self, folder: Location, entry: CatalogEntry, format: str, keep_definition: bool):
         self.spark = folder.spark
         self.folder = folder
-        self.entry = CatalogEntry(self.spark, qualified_name)
-        self._version = _newest_version(folder)
-        self._note: Note | None = None
+        self.entry = entry
+        self._format = format
+        self._keep_definition = keep_definition
+        self._written: list[NewFolder] = []
 
     @property
     def name(self) -> str:
@@ -54,84 +58,140 @@ class TableFolder(ABC):
         return self.entry.name
 
     @property
-    def version(self) -> int:
-        """How many writes have been published."""
-        while _note_file(self.folder, self._version + 1).exists():
-            self._version, self._note = self._version + 1, None
-        return self._version
-
-    @property
-    def note(self) -> Note:
-        if self.version == 0:
-            raise LookupError(f"the table {self.name} has not been written yet")
-        if self._note is None:
-            self._note = json.loads(_note_file(self.folder, self._version).read_text())
-        return self._note
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self.note["schema"])
+    def location(self) -> str:
+        return self.entry.describe().folder
 
     @property
     def label(self) -> str | None:
         """What the last writer called its write. Jobs use it to skip work that is already done."""
-        return self.note["label"] if self.exists() else None
+        return self._tags().get("label") if self.exists() else None
 
     def exists(self) -> bool:
-        return self.version > 0
-
-    @abstractmethod
-    def read(self) -> DataFrame: ...
+        return self.entry.exists()
 
-    @abstractmethod
-    def reset(self, schema: StructType) -> None: ...
+    def read(self) -> DataFrame:
+        """The rows as they are now."""
+        if not self.exists():
+            raise LookupError(f"the table {self.name} has not been written yet")
+        return self.spark.table(self.name)
 
-    def read_matching(self, wanted: DataFrame, *, exact: bool = True) -> DataFrame:
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``wanted`` in all its columns; null equals null.
 
-        A large table is sieved as it is scanned, so that a batch shuffles its own keys' rows and not
-        the whole history. Without ``exact`` a few other rows may come along, and no row is shuffled
-        for the match: use that to aggregate first and match the totals afterwards.
+        If the table is bucketed by those columns, only ``wanted`` is shuffled.
         """
-        if self._size() < SIEVE_FROM_BYTES:
-            return match(self.read(), wanted, wanted.columns, "semi")
-        sieved = self._read_sieved(wanted)
-        return match(sieved, wanted, wanted.columns, "semi") if exact else sieved
+        return self._join(wanted, "semi")
 
-    def ensure(self, schema: StructType) -> Self:
+    def ensure(self, schema: StructType, **options: object) -> Self:
         """This table, created empty if it has not been written yet."""
         if not self.exists():
-            self.reset(schema)
+            self.reset(schema, **options)
         return self
 
+    @abstractmethod
+    def reset(self, schema: StructType) -> None: ...
+
     def write(self, rows: DataFrame) -> Files:
         """Write rows into the table's folder without publishing them yet."""
-        return write_parquet(rows, self._new_folder())
+        return write_files(rows, self._new_folder(), format=self._format)
 
     def write_apart(self, rows: DataFrame, accepted: Column) -> tuple[Files, Files]:
         """Write rows for this table and rejects for another in one pass, publishing neither."""
-        return write_apart(rows, accepted, self._new_folder())
-
-    def _size(self) -> int:
-        return self.folder.total_size()
+        return write_apart(rows, accepted, self._new_folder(), self._format)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], **tags: object) -> int:
+        """Replace the rows by ``change`` of them, in the same layout and under the same label."""
+        layout = self.entry.describe().layout
+        return self._store(change(self.read()), layout, self._tags() | {"load": self.load} | tags)
+
+    def compact(self, rows_per_file: int) -> int:
+        """Rewrite the table in few files: one per bucket if it has buckets, else one per ``rows_per_file``."""
+        layout, tags = self.entry.describe().layout, {}
+        files = max(1, math.ceil(self.read().count() / rows_per_file))
+        if layout.partition_column == BATCH:
+            tags["compacted"] = max(map(int, self.entry.partitions()), default=-1)
+
+        def gathered(rows: DataFrame) -> DataFrame:
+            rows = rows.withColumn(BATCH, F.lit(tags["compacted"]).cast("long")) if tags else rows
+            if layout.buckets:
+                return layout.buckets.deal(rows)
+            if layout.partition_column and not tags:
+                return rows.repartitionByRange(files, layout.partition_column, F.xxhash64(*rows.columns))
+            return rows.repartition(files)
+
+        return self.rewrite(gathered, **tags)
 
-    def _read_sieved(self, wanted: DataFrame) -> DataFrame:
-        return sieve(self.read(), wanted)
+    @property
+    def load(self) -> str:
+        """Names the last full replacement. Merges and rewrites leave it unchanged."""
+        return self._tags().get("load") or self.location
+
+    def versions(self) -> list[Location]:
+        """Every folder that was written for this table, whether or not it is still read."""
+        return [self.folder / name for name in self.folder.names() if not name.startswith("_")]
+
+    def folder_names_in_use(self) -> set[str]:
+        """The names on the way to any of the table's files."""
+        return {name for path in [self.location, *self.read().inputFiles()] for name in path.split("/")}
+
+    def expire(self, in_use: set[str], keep: int = 0) -> None:
+        """Remove the folders that this object wrote and that are not ``in_use``, but for the newest ``keep``."""
+        unused = [folder for folder in self._written if folder.name not in in_use and folder.exists()]
+        for folder in unused[: max(0, len(unused) - keep)]:
+            folder.discard()
+
+    def _join(self, keys: DataFrame, how: str) -> DataFrame:
+        # Buckets serve only plain equality, so the rows with a null in their key are matched apart.
+        stored = self.read()
+        complete = reduce(and_, (F.col(name).isNotNull() for name in keys.columns))
+        with_nulls = match(stored.where(~complete), keys.where(~complete).distinct(), keys.columns, how)
+        return stack(stored.where(complete).join(keys, keys.columns, how), with_nulls).select(stored.columns)
 
     def _new_folder(self) -> NewFolder:
-        return NewFolder(self.folder, f"{self.version + 1:06d}")
+        self._written.append(NewFolder(self.folder, "version"))
+        return self._written[-1]
+
+    def _write(self, rows: DataFrame, layout: Layout, partitioned: bool = True) -> Files:
+        partition_by = [layout.partition_column] if partitioned and layout.partition_column else []
+        options = {"format": layout.format, "partition_by": partition_by}
+        if layout.buckets is None:
+            return write_files(rows, self._new_folder(), **options)
+        # Spark writes buckets only for a table, so the folder is one while it is written.
+        writing = self.entry.sibling("writing")
+        try:
+            return write_files(rows, self._new_folder(), buckets=(layout.buckets, writing.name), **options)
+        finally:
+            writing.drop()
+
+    def _store(self, rows: DataFrame, layout: Layout, tags: dict) -> int:
+        files = self._write(rows, layout)
+        self._publish(layout, files.path, tags)
+        return files.rows
 
-    def _files(self, content: Content) -> Files:
-        return content if isinstance(content, Files) else self.write(content)
+    def _publish(self, layout: Layout, folder: str, tags: dict) -> None:
+        """The tags lie with the data, so they change in the same step as the rows."""
+        if any(value is not None for value in tags.values()):
+            Location(self.spark, f"{folder}/{_TAGS}").write_text(json.dumps(tags))
+        self.entry.point_at(layout, folder)
+        if self._keep_definition:
+            (self.folder / _DEFINITION).write_text(layout.definition(folder))
+
+    def _tags(self) -> dict:
+        file = Location(self.spark, f"{self.location}/{_TAGS}")
+        return json.loads(file.read_text()) if file.exists() else {}
+
+    def _empty_folder(self) -> str:
+        folder = self._new_folder()
+        folder.make_folder()
+        return folder.path
 
-    def _record(self, note: Note) -> None:
-        _note_file(self.folder, self._version + 1).create_text(json.dumps(note))
-        self._version, self._note = self._version + 1, note
+    def _buckets(self, keys: Sequence[str]) -> Buckets:
+        return Buckets(int(self.spark.conf.get("spark.sql.shuffle.partitions")), tuple(keys))
 
     def _check_columns(self, offered: StructType, ignore: str | None = None) -> None:
         old, new = (
             {column.name: column.dataType.simpleString() for column in schema if column.name != ignore}
-            for schema in (self.schema, offered)
+            for schema in (self.read().schema, offered)
         )
         changes = [
             f"{name} would change from {old.get(name, 'missing')} to {new.get(name, 'missing')}"
@@ -142,238 +202,109 @@ class TableFolder(ABC):
             raise SchemaChangeError(f"{self.name}: {'; '.join(changes)}")
 
 
-class Table(TableFolder):
-    """A table that is replaced as a whole or merged into by key.
-
-    A merge writes only the changed keys, as a patch that reads lay over the base rows.
-    """
-
-    @property
-    def load(self) -> int:
-        """The version of the last full replacement. Merges leave it unchanged."""
-        return self.note["load"]
-
-    @property
-    def row_count(self) -> int:
-        known = None if self.note["patches"] else self.note["rows"]
-        return self.read().count() if known is None else known
-
-    def read(self, *, for_text_work: bool = False) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned DataFrame."""
-        base = read_parquet(self.spark, self.note["base"], self.schema, for_text_work=for_text_work)
-        return self._overlay(base, self._patches()) if self.note["patches"] else base
+class Table(StoredTable):
+    """A table that is replaced as a whole or merged into by key. What was read from it stays as it was."""
 
     def replace(self, content: Content, *, overwrite_schema: bool = False, label: str | None = None) -> int | None:
         """Replace all rows and return their number. The new rows may be read from this table.
 
-        Given :class:`Files`, the table adopts them where they are, without a copy.
+        Given :class:`Files`, the table adopts them where they are, without a copy. A table that another
+        tool made is taken over, whatever its format.
         """
         if self.exists() and not overwrite_schema:
             self._check_columns(content.schema)
-        return self._rebase(self._files(content), load=self.version + 1, label=label)
+        files = content if isinstance(content, Files) else self.write(content)
+        self._publish(Layout(nullable(files.schema), files.format), files.path, {"label": label})
+        return files.rows
 
-    def reset(self, schema: StructType) -> None:
+    def reset(self, schema: StructType, *, label: str | None = None) -> None:
         """Start again as an empty table of the given schema."""
-        folder = self._new_folder()
-        folder.make_folder()
-        self.replace(Files(folder.path, schema, 0), overwrite_schema=True)
+        self.replace(Files(self._empty_folder(), schema, 0, format=self._format), overwrite_schema=True, label=label)
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], *, deleted: DataFrame | None = None, label: str | None = None
     ) -> None:
         """Replace the stored rows of every key in ``rows`` by those rows. Null keys match each other.
 
-        Keys in ``deleted`` lose their stored rows too, whether or not ``rows`` brings new ones.
+        Keys in ``deleted`` lose their stored rows too, whether or not ``rows`` brings new ones. The first
+        merge buckets the table by ``keys``, into as many buckets as there are shuffle partitions. From then
+        on each bucket is copied to the new version past the changed keys, and only the batch is shuffled.
         """
-        if not self.exists():
-            self.replace(rows, label=label)
-            return
-        self._check_columns(rows.schema)
-        if self.note["rows"] == 0 and not self.note["patches"]:
-            self._rebase(self._files(rows), load=self.load, label=label)
-            return
-        if self.note["patches"] and self.note["keys"] != list(keys):
-            self.compact()
-        elif len(self.note["patches"]) >= MAX_PATCHES:
-            self._fold_patches()
-        patch = rows.withColumn("_deleted", F.lit(False))
-        if deleted is not None:
-            patch = patch.unionByName(deleted.select(*keys, F.lit(True).alias("_deleted")), allowMissingColumns=True)
-        written = self._files(patch.withColumn("_patch", F.lit(self.version + 1)))
-        patches = {**self.note["patches"], written.path: written.rows}
-        self._publish({**self.note, "patches": patches, "keys": list(keys), "label": label})
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder without patches."""
-        self._rebase(self._files(self.read()), load=self.load, label=self.label)
-
-    def folders_in_use(self) -> list[str]:
-        return [self.note["base"], *self.note["patches"]]
-
-    def register(self) -> None:
-        self._point_catalog_at(self.note, moved=False)
-
-    def _size(self) -> int:
-        return Location(self.spark, self.note["base"]).total_size()
-
-    def _read_sieved(self, wanted: DataFrame) -> DataFrame:
-        base = sieve(read_parquet(self.spark, self.note["base"], self.schema), wanted)
-        if not self.note["patches"]:
-            return base
-        # By any other column than its key, a patch row must stay to hide the row that it replaced.
-        by_key = wanted.columns == self.note["keys"]
-        return self._overlay(base, sieve(self._patches(), wanted) if by_key else self._patches())
-
-    def _overlay(self, base: DataFrame, patches: DataFrame) -> DataFrame:
-        return self.spark.sql(_overlay_sql(self.note, "{base}", "{patches}"), base=base, patches=patches)
-
-    def _rebase(self, files: Files, load: int, label: str | None) -> int | None:
-        base = {"schema": nullable(files.schema).jsonValue(), "base": files.path, "rows": files.rows}
-        self._publish({**base, "patches": {}, "keys": [], "load": load, "label": label})
-        return files.rows
-
-    def _fold_patches(self) -> None:
-        """Keep reads cheap. The base is rewritten only once the patches have grown to half its size."""
-        base_rows = self.note["rows"] or read_parquet(self.spark, self.note["base"], self.schema).count()
-        if 2 * sum(self.note["patches"].values()) >= base_rows:
-            self.compact()
-            return
-        newest = self.spark.sql(_newest_patch_sql(self.note, "{patches}"), patches=self._patches())
-        written = self._files(newest.withColumn("_patch", F.lit(self.version + 1)))
-        self._publish({**self.note, "patches": {written.path: written.rows}})
-
-    def _patches(self) -> DataFrame:
-        return self.spark.read.schema(StructType([*self.schema, *_PATCH_COLUMNS])).parquet(*self.note["patches"])
-
-    def _publish(self, note: Note) -> None:
-        self._point_catalog_at(note, moved=self.exists() and self.note["schema"] == note["schema"])
-        self._record(note)
-
-    def _point_catalog_at(self, note: Note, moved: bool) -> None:
-        if note["patches"]:
-            self.entry.define_view(_view_sql(note))
-        elif moved and self.entry.kind() == "TABLE":
-            self.entry.move_to(note["base"])
-        else:
-            self.entry.define_table(StructType.fromJson(note["schema"]), note["base"])
-
-
-class PartitionedTable(TableFolder):
+        self.ensure(rows.schema)._check_columns(rows.schema)
+        old = self.entry.describe().layout
+        buckets = old.buckets if old.buckets and old.buckets.columns == tuple(keys) else self._buckets(keys)
+        with staging(self.spark) as stage:
+            batch = stage.write(rows)
+            if not batch.rows and deleted is None and label is None:
+                return
+            new = batch.read(self.spark)
+            kept = self._join(stack(*(side.select(*keys) for side in (new, deleted) if side is not None)), "anti")
+            merged = stack(kept, buckets.deal(new)) if buckets == old.buckets else buckets.deal(stack(kept, new))
+            self._store(merged, Layout(old.schema, self._format, None, buckets), {"label": label, "load": self.load})
+
+
+class PartitionedTable(StoredTable):
     """A table with a folder per value of one date or integer column, each replaced on its own.
 
     Numbering the partitions by batch makes an append-only table in which a replayed batch replaces
-    its earlier self.
+    its earlier self. Compaction gathers all its batches under the newest number.
     """
 
-    def __init__(self, folder: Location, qualified_name: str, column: str):
-        super().__init__(folder, qualified_name)
+    def __init__(self, folder: Location, entry: CatalogEntry, format: str, keep_definition: bool, column: str):
+        super().__init__(folder, entry, format, keep_definition)
         self.column = column
 
-    def read(self) -> DataFrame:
-        """The rows, with the partition column last."""
-        return self.spark.table(self.name)
-
-    def partitions(self) -> dict[str, str]:
-        """The folder of each partition, by its value as text."""
-        return self.note["partitions"] if self.exists() else {}
+    def partitions(self) -> list[str]:
+        """The partitions' values as text."""
+        return self.entry.partitions() if self.exists() else []
 
     def has(self, value: object) -> bool:
         return _partition_name(value) in self.partitions()
 
     def replace(self, rows: DataFrame, *, label: str | None = None) -> int:
         """Replace all partitions, and the schema, by ``rows``; returns their number."""
-        folder = self._new_folder()
-        written = write_parquet(rows, folder, partition_by=[self.column])
-        prefix = f"{self.column}="
-        found = {name.removeprefix(prefix): (folder / name).path for name in folder.names() if name.startswith(prefix)}
-        self._define(rows.schema, found, label)
-        return written.rows
+        return self._store(rows, Layout(rows.schema, self._format, self.column), {"label": label})
 
-    def reset(self, schema: StructType, *, label: str | None = None) -> None:
+    def reset(self, schema: StructType, *, label: str | None = None, bucket_by: Sequence[str] = ()) -> None:
         """Start again as an empty table of the given schema, to which the batch number is added."""
-        self._define(StructType([*schema, StructField(self.column, LongType())]), {}, label)
+        numbered = StructType([*schema, StructField(self.column, LongType())])
+        layout = Layout(numbered, self._format, self.column, self._buckets(bucket_by) if bucket_by else None)
+        self._publish(layout, self._empty_folder(), {"label": label})
 
     def replace_partition(self, value: object, content: Content) -> int | None:
-        """Replace one partition by rows that lack the partition column; returns their number."""
+        """Replace one partition by rows that lack the partition column; returns their number.
+
+        A batch that was compacted is stored already, so its replay writes nothing.
+        """
         self._check_columns(content.schema, ignore=self.column)
-        files, name = self._files(content), _partition_name(value)
-        self.entry.move_partition(self.column, name, files.path)
-        self._record({**self.note, "partitions": {**self.partitions(), name: files.path}})
-        return files.rows
+        if self.column == BATCH and value <= self._tags().get("compacted", -1):
+            return 0
+        table, name = self.entry.describe(), _partition_name(value)
+        if isinstance(content, DataFrame):
+            buckets = table.layout.buckets
+            content = self._write(buckets.deal(content) if buckets else content, table.layout, partitioned=False)
+        self.entry.move_partition(partition_clause(self.column, name), content.path)
+        if self._keep_definition:
+            Location(self.spark, f"{table.folder}/{_MOVED_PARTITIONS}/{name}.txt").write_text(content.path)
+        return content.rows
 
     def append(self, content: Content) -> int | None:
         """Store the rows as the next batch."""
-        return self.replace_partition(len(self.partitions()), content)
-
-    def folders_in_use(self) -> list[str]:
-        return list(self.partitions().values())
+        newest = max([self._tags().get("compacted", -1), *map(int, self.partitions())])
+        return self.replace_partition(newest + 1, content)
 
-    def register(self) -> None:
-        self._point_catalog_at(self.schema, self.partitions())
-
-    def _define(self, schema: StructType, partitions: dict[str, str], label: str | None) -> None:
-        self._point_catalog_at(schema, partitions)
-        self._record(
-            {"schema": nullable(schema).jsonValue(), "column": self.column, "partitions": partitions, "label": label}
-        )
 
-    def _point_catalog_at(self, schema: StructType, partitions: dict[str, str]) -> None:
-        self.folder.make_folder()
-        self.entry.define_table(schema, self.folder.path, self.column)
-        self.entry.add_partitions(self.column, partitions)
-
-
-def newest_note(folder: Location) -> Note | None:
-    """What was last published in a folder, if it holds a table."""
-    version = _newest_version(folder)
-    return json.loads(_note_file(folder, version).read_text()) if version else None
-
-
-def _newest_version(folder: Location) -> int:
-    published = [name.removesuffix(".json") for name in (folder / NOTES).names() if name.endswith(".json")]
-    return max(map(int, published), default=0)
-
-
-def _note_file(folder: Location, version: int) -> Location:
-    return folder / NOTES / f"{version:06d}.json"
+def register_again(folder: Location, entry: CatalogEntry) -> None:
+    """Enter a table from its saved definition, for sessions whose catalog does not outlive the process."""
+    if not (folder / _DEFINITION).exists() or entry.exists():
+        return
+    entry.create((folder / _DEFINITION).read_text())
+    table = entry.describe()
+    moved = Location(folder.spark, f"{table.folder}/{_MOVED_PARTITIONS}")
+    for name in moved.names() if table.layout.partition_column else ():
+        partition = partition_clause(table.layout.partition_column, name.removesuffix(".txt"))
+        entry.move_partition(partition, (moved / name).read_text())
 
 
 def _partition_name(value: object) -> str:
     return NULL_PARTITION if value is None else str(value)
-
-
-def _columns(note: Note) -> str:
-    return ", ".join(sql_name(column["name"]) for column in note["schema"]["fields"])
-
-
-def _same_key(note: Note) -> str:
-    return " AND ".join(f"stored.{key} <=> newest.{key}" for key in map(sql_name, note["keys"]))
-
-
-def _newest_patch_sql(note: Note, patches: str) -> str:
-    """The patch rows that no later patch overrides."""
-    if len(note["patches"]) == 1:
-        return f"SELECT * FROM {patches}"
-    keys = ", ".join(map(sql_name, note["keys"]))
-    return f"""
-        SELECT * FROM {patches} stored
-        SEMI JOIN (SELECT {keys}, max(_patch) AS _patch FROM {patches} GROUP BY {keys}) newest
-        ON {_same_key(note)} AND stored._patch = newest._patch"""
-
-
-def _overlay_sql(note: Note, base: str, patches: str) -> str:
-    """The base rows whose key was never patched, and the newest rows of the patched keys."""
-    columns, keys = _columns(note), ", ".join(map(sql_name, note["keys"]))
-    return f"""
-        SELECT {columns} FROM {base} stored
-        ANTI JOIN (SELECT DISTINCT {keys} FROM {patches}) newest ON {_same_key(note)}
-        UNION ALL
-        SELECT {columns} FROM ({_newest_patch_sql(note, patches)}) WHERE NOT _deleted"""
-
-
-def _view_sql(note: Note) -> str:
-    """The overlay for readers who know only the table's name."""
-    patches = " UNION ALL ".join(
-        f"SELECT {_columns(note)}, _patch, _deleted FROM {sql_name('parquet', path)}" for path in note["patches"]
-    )
-    return f"WITH patches AS ({patches}) {_overlay_sql(note, sql_name('parquet', note['base']), 'patches')}"

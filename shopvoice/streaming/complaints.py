@@ -1,7 +1,7 @@
 """Streaming jobs whose results a late row can rewrite: alerts, episodes and order-review pairs.
 
 Spark's session windows and stream-stream joins need a watermark and drop what comes after it. These
-jobs keep their state in tables instead, and each batch redoes only the keys that it touches.
+jobs keep their state in tables bucketed by key instead, and each batch redoes only the keys that it touches.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from shopvoice.operators.enrichment import is_negative
 from shopvoice.operators.joins import stack
 from shopvoice.operators.outreach import MIN_NEGATIVE_REVIEWS, buyers
 from shopvoice.operators.ranks import top_per_group
-from shopvoice.sources.namespace import BATCH, Namespace
+from shopvoice.sources.namespace import Namespace
 from shopvoice.sources.scratch import staging
+from shopvoice.sources.tables import BATCH
 from shopvoice.streaming.runner import batch_label, start
 
 ALERTS = "outreach_alerts"
@@ -48,7 +49,8 @@ def raise_alerts(
     alerts = namespace.table(ALERTS).ensure(StructType.fromDDL(_ALERT))
     raised = namespace.partitioned(RAISED_ALERTS).ensure(StructType.fromDDL(_ALERT))
     known = namespace.table(f"{ALERTS}_customers")
-    known.replace(buyers(orders))
+    known.reset(buyers(orders).schema)
+    known.merge(buyers(orders), _CUSTOMER)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if counts.label == batch_label(batch_id):
@@ -109,13 +111,14 @@ def pair_orders_with_reviews(
         orders.select("order_id", "customer_id", "order_date").dropna(subset=["order_id", "order_date"]),
         enriched.select("order_id", "review_date", "sentiment").dropna(subset=["order_id", "review_date"]),
     )
-    seen = namespace.partitioned(PAIRING_INPUT).ensure(arrivals.schema)
+    seen = namespace.partitioned(PAIRING_INPUT).ensure(arrivals.schema, bucket_by=["order_id"])
     pairs = namespace.table(ORDER_REVIEW_PAIRS).ensure(arrivals.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         seen.replace_partition(batch_id, batch)
         touched = seen.read().where(F.col(BATCH) == batch_id).select("order_id").distinct()
-        rows = seen.read_matching(touched)
-        pairs.merge(timelines.pair_orders_with_reviews(rows, rows), ["order_id"])
+        with staging(namespace.spark) as stage:
+            rows = stage.keep(seen.read_matching(touched))
+            pairs.merge(timelines.pair_orders_with_reviews(rows, rows), ["order_id"])
 
     return start(namespace, ORDER_REVIEW_PAIRS, arrivals, store, every)

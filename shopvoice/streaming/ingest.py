@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,20 +54,14 @@ def _append_lines(
 def drop_redelivered_reviews(namespace: Namespace, reviews: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each review the first time it is seen. Reviews are the same only if all columns are.
 
-    The state holds a 32-byte fingerprint per review rather than its text.
+    Streaming deduplication has no step before its shuffle, so a flood of copies would reach one task. An
+    aggregate combines them first. A review is new if the batch that last saw it is also the first that did.
     """
     table = namespace.partitioned(DISTINCT_REVIEWS).ensure(REVIEWS)
-    whole_row = F.to_json(F.array(*(F.col(name).cast("string") for name in REVIEWS.names)))
-    marked = reviews.select(*REVIEWS.names, F.unhex(F.sha2(whole_row, 256)).alias("fingerprint"))
-
-    # Streaming deduplication has no step before its shuffle, so a flood of copies would reach one task.
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fingerprints = batch.column("fingerprint")
-            yield batch.take(pc.index_in(pc.unique(fingerprints), fingerprints))
+    stamped = reviews.withColumn("batch_time", F.current_timestamp())
+    sightings = stamped.groupBy(REVIEWS.names).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.replace_partition(batch_id, batch)
+        table.replace_partition(batch_id, batch.where("is_new").drop("is_new"))
 
-    unseen = marked.mapInArrow(thin_out, marked.schema).dropDuplicates(["fingerprint"]).drop("fingerprint")
-    return start(namespace, DISTINCT_REVIEWS, unseen, store, every)
+    return start(namespace, DISTINCT_REVIEWS, sightings, store, every, output_mode="update")

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from shopvoice.sources.feeds import text_lines
-from shopvoice.sources.files import Location
-from shopvoice.sources.parquet import Files, write_parquet
-from shopvoice.sources.scratch import scratch_folder
+from shopvoice.sources.feeds import numbered_lines
+from shopvoice.sources.parquet import Files
+from shopvoice.sources.scratch import write_intermediate
 
 REPLAY_BATCHES = 3
 
-_BYTES_PER_REPLAYED_FILE = 256 << 10
-
 
 def landed_tables(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -27,22 +22,19 @@ def landed_tables(
 
 def landed_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the CSV or JSON files that land in a folder."""
-    return text_lines(_reader(spark, files_per_batch), folder)
+    return numbered_lines(_reader(spark, files_per_batch), folder)
 
 
-def replay(spark: SparkSession, table: Files, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to fill a streaming job from history.
+def replay(
+    spark: SparkSession, table: Files, batches: int = REPLAY_BATCHES, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stored table as a stream of ``batches`` batches, to fill a streaming job from history.
 
-    A table of enough files is streamed where it is. A smaller one is first dealt into more files.
+    The table is first dealt into files of equal size, by default one per core for each batch.
     """
-    source = Location(spark, table.path)
-    size, files = source.file_size(), source.file_count()
-    if size is None and files > batches:
-        return landed_tables(spark, table.path, table.schema, math.ceil((files - 1) / batches))
-    cores = spark.sparkContext.defaultParallelism
-    per_batch = cores if size is None else max(1, min(cores, size // (batches * _BYTES_PER_REPLAYED_FILE)))
-    dealt = write_parquet(table.read(spark).repartition(batches * per_batch), scratch_folder(spark, "replay"))
-    return landed_tables(spark, dealt.path, table.schema, per_batch)
+    files_per_batch = files_per_batch or spark.sparkContext.defaultParallelism
+    dealt = write_intermediate(table.read(spark).repartition(batches * files_per_batch))
+    return landed_tables(spark, dealt.path, table.schema, files_per_batch)
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

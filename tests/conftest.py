@@ -8,10 +8,9 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import SparkSession
 
-from shopvoice.operators import joins
-from shopvoice.sources import tables
 from shopvoice.sources.namespace import Namespace
 from tests.odd_tables import odd_tables, write_tables
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -39,10 +38,10 @@ def namespace(spark: SparkSession, tmp_path: Path) -> Namespace:
 
 
 @pytest.fixture
-def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Read tables as large ones are read, through a sieve so coarse that unwanted rows get through."""
-    monkeypatch.setattr(tables, "SIEVE_FROM_BYTES", 0)
-    monkeypatch.setattr(joins, "_SIEVE_WORDS", 1)
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Join as large tables are joined, without a broadcast."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.fixture(scope="session")

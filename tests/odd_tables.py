@@ -92,6 +92,7 @@ _COLUMNS = {
     "order_changes": {**_CHANGE, **_ORDER},
     "review_changes": {**_CHANGE, **_REVIEW},
     "review_labels": {"label_id": _LONG, **dict.fromkeys(["order_id", "review_text", "sentiment", "category"], _TEXT)},
+    "outreach_log": {"email_id": _LONG, "customer_id": _TEXT, "sent_at": _TIME},
     "documents": {"doc_id": _LONG, "text": _TEXT},
     "orders": {"o_orderkey": _LONG, "o_custkey": _LONG, "o_orderdate": _TIME, "o_totalprice": pa.float64()},
     "product_list": {"product_no": _LONG, "product": _TEXT},
@@ -128,6 +129,7 @@ def odd_tables(size: int = 400, seed: int = 1) -> Tables:
             (key, draw.choice([-12345, -7, 0, 3, 42, 123456, None]), draw.moment(), draw.choice(prices))
             for key in range(size // 10)
         ],
+        "outreach_log": draw.with_repeats([(number, draw.customer(), draw.moment()) for number in range(size // 5)]),
         "product_list": list(enumerate(CATALOGUE)),
         "review_templates": list(enumerate(TEMPLATES)),
         "sentiment_words": WORDS,

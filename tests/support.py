@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from shopvoice.models.inference import Model
 from shopvoice.operators.enrichment import Enricher, WordListEnricher
 from shopvoice.sources.namespace import Namespace
+from shopvoice.sources.tables import StoredTable
 from tests.by_hand import LEXICON
 
 ENRICH = WordListEnricher(LEXICON)
@@ -122,6 +123,11 @@ def land(folder: Path, lines: Iterable[str]) -> Path:
     return path
 
 
+def files_of(table: StoredTable, condition: str) -> set[str]:
+    """The files that hold the table's rows that meet a condition."""
+    return set(column(table.read().where(condition), F.input_file_name()))
+
+
 def files_under(folder: Path) -> dict[Path, int]:
     """Each file with the time at which it was last written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -17,6 +17,7 @@ REVIEW_LINES = {
         ("O1", "C1", None, "Bad\né é", day(3))
     ),
     ' {"order_id": null, "product": "", "ORDER_ID": 1, "more": {"product": 2}} ': (None, None, "", None, None),
+    '{"order_id":"A","tag":1,"tag":{"x":1,"x":2},"order_id":"B","_seal":[]}': ("B", None, None, None, None),
     "{}": (None, None, None, None, None),
 }
 
@@ -45,6 +46,6 @@ def test_a_refresh_from_files_reports_accepted_and_rejected_lines(namespace, tmp
     land(tmp_path / "json", REVIEW_LINES)
     rows = refresh_from_files(namespace, str(tmp_path / "csv"), str(tmp_path / "json"), RefreshOptions(ENRICH)).rows
     tables = (BRONZE_ORDERS, REJECTED_ORDER_LINES, BRONZE_REVIEWS, REJECTED_REVIEW_LINES)
-    assert [rows[name] for name in tables] == [4, 1, 3, 0]
+    assert [rows[name] for name in tables] == [4, 1, 4, 0]
     assert ("C1", 2, 14.9, 7.45, day(67 + 2.5 / 24), 1, 1) in bag(namespace.read(GOLD))
     assert column(namespace.read(REJECTED_ORDER_LINES), "reason") == ["bad amount"]

@@ -13,7 +13,7 @@ from shopvoice.plans.refresh import RefreshOptions, demo_refresh, full_refresh
 from shopvoice.schemas import BRONZE_ORDERS, BRONZE_REVIEWS, DRAFTS, ENRICHED, GOLD, ORDERS, REVIEWS, SILVER
 from shopvoice.sources.conform import SchemaMismatchError, map_orders
 from tests import by_hand
-from tests.support import ENRICH, Calls, bag, broken, column, day, failing_on_call, frame, reopened
+from tests.support import ENRICH, Calls, bag, broken, column, day, failing_on_call, files_of, frame, reopened
 
 ORDER_ROWS = [
     ("O1", "A'", "Lamp", day(1), 10.00),
@@ -85,6 +85,9 @@ def test_a_stopped_run_is_finished_without_enriching_again(namespace, orders, re
     assert bag(later.read(GOLD)) == bag(GOLD_ROWS)
     assert len(calls.texts()) == 5
 
+    again = full_refresh(later, orders.where("customer_id = 'C'"), reviews, options)
+    assert (again.rows[BRONZE_ORDERS], again.rows[GOLD], again.skipped) == (3, 1, [])
+
 
 def test_tasks_that_die_after_their_work_and_are_retried_change_nothing(namespace, orders, reviews):
     def dying_once(batches):
@@ -127,6 +130,16 @@ def test_a_campaign_writes_once_and_tries_a_failed_draft_again(namespace, orders
     assert bag(log) == bag([("A'", 1, False), ("A'", 2, True)])
 
 
+def test_a_campaign_answers_undated_and_late_complaints(spark, namespace, orders):
+    undated, late = [("O3", "B", "Lamp", "Bad.", None)] * 3, [("O3", "B", "Lamp", "Bad.", day(5))] * 2
+    for rows, today in ((undated, date(2026, 3, 1)), (undated + late, date(2026, 6, 1))):
+        layers.load_bronze(namespace, orders, frame(spark, rows, REVIEWS))
+        layers.build_enriched(namespace, ENRICH)
+        campaign.run_outreach(namespace, today)
+    log = namespace.read(campaign.OUTREACH_LOG).select(F.month("contacted_on"), "negative_review_count")
+    assert bag(log) == bag([(3, 3), (6, 2)])
+
+
 def test_the_demo_needs_no_input(namespace):
     rows = demo_refresh(namespace).rows
     assert (rows[BRONZE_ORDERS], rows[SILVER], rows[GOLD], rows[DRAFTS]) == (500, 50, 50, 5)
@@ -153,11 +166,12 @@ def test_dates_and_numeric_keys_become_the_declared_types(spark):
 def test_a_backfill_enriches_and_rewrites_only_its_month(namespace, reviews, tmp_path):
     monthly.store_by_month(namespace, reviews.where("customer_id IS DISTINCT FROM 'C'"), ENRICH)
     table, calls = monthly.monthly_table(namespace), Calls(tmp_path)
-    before = table.partitions()
+    others = "review_month IS DISTINCT FROM DATE '2026-03-01'"
+    before = files_of(table, others)
     assert monthly.backfill_month(namespace, reviews, date(2026, 3, 16), calls.enricher()) == 2
     assert bag(table.read().drop("review_month")) == bag(map(by_hand.enriched, REVIEW_ROWS))
     assert calls.texts() == ["Rude staff."]
-    assert [month for month, folder in table.partitions().items() if folder != before[month]] == ["2026-03-01"]
+    assert files_of(table, others) == before
 
 
 def test_checks_set_doubtful_rows_aside_and_notice_a_stale_gold_table(namespace, orders, reviews):

@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from shopvoice.plans import layers
 from shopvoice.schemas import BRONZE_ORDERS, GOLD, ORDER_CHANGES, ORDERS, REVIEWS, SILVER
-from shopvoice.sources.namespace import BATCH, Namespace
+from shopvoice.sources.namespace import Namespace
+from shopvoice.sources.tables import BATCH
 from shopvoice.streaming import aggregates, complaints, ingest, runner
 from shopvoice.streaming.jobs import JOBS, Landings, start_job
 from shopvoice.streaming.sources import landed_lines, landed_tables
@@ -86,6 +87,7 @@ def test_landed_order_lines_are_loaded_once(spark, namespace, tmp_path, crash_an
     later = crash_and_restart(job)
     loaded = later.read(ingest.LANDED_ORDERS).select("order_id", "is_late")
     assert bag(loaded) == bag([("O1", True), ("O1", True), ("O2", False)])
+    assert len(set(column(later.read(ingest.LANDED_ORDERS), "line_id")) - {None}) == 3
     rejected = later.read(ingest.quarantine_of(ingest.LANDED_ORDERS)).select("raw_line", "reason")
     assert bag(rejected) == bag([("header", "not five well-formed fields"), ("O3,A,Lamp,,NaN", "bad amount")])
 

@@ -8,12 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shopvoice.sources import tables
+from shopvoice.sources.catalog import CatalogEntry
 from shopvoice.sources.files import Location
 from shopvoice.sources.namespace import Namespace
 from shopvoice.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder, staging
 from shopvoice.sources.tables import SchemaChangeError
-from tests.support import bag, broken, files_under, frame, reopened
+from tests.support import bag, broken, files_of, files_under, frame, plan_of, reopened
 
 PAIRS = "key string, value bigint"
 MONTHLY = "value bigint, month date"
@@ -64,8 +64,7 @@ def test_a_query_may_replace_the_table_that_it_reads(spark, namespace):
     assert spark.catalog.currentDatabase() == "default"
 
 
-def test_merges_agree_with_a_dictionary(spark, namespace, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
+def test_merges_agree_with_a_dictionary(spark, namespace):
     random, keys = Random(5), [None, "", *map(str, range(38))]
     expected = {key: [(key, 0)] * random.randint(1, 2) for key in keys}
     table = namespace.table("pairs")
@@ -77,16 +76,16 @@ def test_merges_agree_with_a_dictionary(spark, namespace, monkeypatch):
         table.merge(frame(spark, sum(new.values(), []), PAIRS), ["key"], deleted=deleted)
         expected |= dict.fromkeys(gone, []) | new
         assert_holds(table, sum(expected.values(), []))
-    table.compact()
+    table.compact(rows_per_file=100)
     assert_holds(table, sum(expected.values(), []))
 
 
 def test_a_merge_rewrites_no_stored_file(spark, namespace, tmp_path):
     table = namespace.table("pairs")
     table.replace(frame(spark, [("a", 1), ("b", 2)], PAIRS))
-    before, earlier = files_under(tmp_path), table.read()
+    before, earlier = files_under(Path(table.location.removeprefix("file:"))), table.read()
     table.merge(frame(spark, [("a", 3)], PAIRS), ["key"])
-    assert before.items() <= files_under(tmp_path).items()
+    assert before and before.items() <= files_under(tmp_path).items()
     assert bag(earlier) == bag([("a", 1), ("b", 2)])
 
 
@@ -100,40 +99,87 @@ def test_matching_rows_are_the_current_ones(spark, namespace, as_if_large):
     assert bag(table.read_matching(frame(spark, [(1,)], "value bigint"))) == bag([("b", 1), ("c", 1), (None, 1)])
 
 
+def test_stored_history_is_not_shuffled_once_it_is_bucketed(spark, namespace, as_if_large, monkeypatch):
+    table, plans = namespace.table("pairs"), []
+    table.merge(frame(spark, [(str(number), number) for number in range(50)], PAIRS), ["key"])
+    store = table._store
+    monkeypatch.setattr(table, "_store", lambda rows, *rest: plans.append(plan_of(rows)) or store(rows, *rest))
+    table.merge(frame(spark, [("7", 0)], PAIRS), ["key"])
+    plans.append(plan_of(table.read_matching(frame(spark, [("7",)], "key string"))))
+    for plan in plans:
+        above_the_history = plan.partition("Bucketed: true")[0]
+        assert "SortMergeJoin" in above_the_history and "Exchange" not in above_the_history
+
+
+@pytest.mark.parametrize("failing", ["SET LOCATION", "CREATE", "pairs_replaced", "pairs_new"])
+def test_a_failure_in_the_catalog_leaves_the_old_rows_under_the_name(spark, namespace, monkeypatch, failing):
+    table, alter = namespace.table("pairs"), CatalogEntry.alter
+    table.replace(frame(spark, [("a", 1)], PAIRS))
+
+    def unsteady(entry, change=None):
+        statement = f"{entry.name} {change}" if change else "CREATE"
+        if failing in statement and not ("pairs_replaced" in entry.name and "RENAME" in statement):
+            raise OSError("the metastore is away")
+        alter(entry, change)
+
+    monkeypatch.setattr(CatalogEntry, "alter", unsteady)
+    if failing == "CREATE":
+        monkeypatch.setattr(CatalogEntry, "create", lambda entry, _: unsteady(entry))
+    with pytest.raises(OSError, match="metastore is away"):
+        new = frame(spark, [("a", 2)], PAIRS)
+        table.replace(new) if failing == "SET LOCATION" else table.merge(new, ["key"])
+    assert_holds(table, [("a", 1)])
+    assert [row.tableName for row in spark.sql(f"SHOW TABLES IN {namespace.name}").collect()] == ["pairs"]
+
+
+def test_other_tools_tables_are_taken_over_without_reaching_for_files(spark, monkeypatch):
+    monkeypatch.setattr(Location, "_files", property(lambda _: pytest.fail("a remote session has no file system")))
+    namespace = Namespace(spark, "taken_over", format="ORC", keep_definitions=False)
+    spark.sql("CREATE TABLE taken_over.pairs USING json AS SELECT 'stale' AS key, 0L AS value")
+    namespace.table("pairs").replace(frame(spark, [("a\n\u00e9", 1)], PAIRS))
+    assert_holds(namespace.table("pairs"), [("a\n\u00e9", 1)])
+    assert namespace.table("pairs").entry.describe().layout.format == "orc"
+
+
 def test_one_partition_is_replaced_alone(spark, namespace):
     table = namespace.partitioned("monthly", "month")
     table.replace(frame(spark, [(1, MARCH), (2, APRIL), (3, None)], MONTHLY))
-    april = table.partitions()[str(APRIL)]
+    april = files_of(table, f"month = '{APRIL}'")
     table.replace_partition(MARCH, frame(spark, [(4,), (5,)], "value bigint"))
     table.replace_partition(None, frame(spark, [], "value bigint"))
     assert_holds(table, [(4, MARCH), (5, MARCH), (2, APRIL)])
-    assert table.partitions()[str(APRIL)] == april
+    assert files_of(table, f"month = '{APRIL}'") == april
 
 
 def test_another_process_finds_the_tables(spark, namespace):
     namespace.table("pairs").replace(frame(spark, [("a", 1), ("b", 2)], PAIRS))
     namespace.table("pairs").merge(frame(spark, [("a", 3)], PAIRS), ["key"], label="done")
     namespace.partitioned("monthly", "month").replace(frame(spark, [(1, MARCH), (3, None)], MONTHLY))
+    namespace.partitioned("monthly", "month").replace_partition(None, frame(spark, [(4,)], "value bigint"))
     later = reopened(namespace)
     assert later.table("pairs").label == "done"
     assert_holds(later.table("pairs"), [("a", 3), ("b", 2)])
-    assert_holds(later.partitioned("monthly", "month"), [(1, MARCH), (3, None)])
+    assert_holds(later.partitioned("monthly", "month"), [(1, MARCH), (4, None)])
 
 
-def test_somebody_elses_table_is_left_alone(spark, namespace):
+def test_a_view_is_left_alone(spark, namespace):
     spark.sql(f"CREATE VIEW {namespace.name}.pairs AS SELECT 1 AS theirs")
-    with pytest.raises(ValueError, match="not made by this library"):
-        namespace.table("pairs").replace(frame(spark, [("a", 1)], PAIRS))
+    with pytest.raises(ValueError, match="is a view"):
+        namespace.table("pairs").replace(frame(spark, [("a", 1)], PAIRS), overwrite_schema=True)
     assert bag(namespace.sql("SELECT * FROM pairs")) == bag([(1,)])
 
 
-def test_replaced_folders_are_listed_but_kept(spark, namespace):
-    table = namespace.table("pairs")
-    table.replace(frame(spark, [("a", 1)], PAIRS))
-    first = table.folders_in_use()
-    table.replace(frame(spark, [("b", 2)], PAIRS))
-    assert namespace.unused_folders() == first
-    assert Path(first[0].removeprefix("file:")).exists()
+def test_only_versions_from_the_same_run_are_expired(spark, namespace):
+    namespace.table("pairs").replace(frame(spark, [("a", 1)], PAIRS))
+    later = reopened(namespace)
+    from_the_earlier_run = later.table("pairs").location
+    for value in (2, 3, 4):
+        later.table("pairs").replace(frame(spark, [("a", value)], PAIRS))
+    later.expire(keep_versions=1)
+    assert len(later.unused_folders()) == 2
+    later.expire()
+    assert [Path(folder).name for folder in later.unused_folders()] == [Path(from_the_earlier_run).name]
+    assert_holds(later.table("pairs"), [("a", 4)])
 
 
 def test_folders_may_have_awkward_names(spark, tmp_path):
