@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopvoice.functions.expressions import computed_once
 from shopvoice.functions.text import render, single_spaced
 from shopvoice.models import prompts
-from shopvoice.models.inference import BATCH_SIZE, Model, generate
+from shopvoice.models.inference import BATCH_SIZE, PROMPTS_PER_TASK, Model, generate, spread
 from shopvoice.schemas import CATEGORIES, SENTIMENTS
 
 # Models like to wrap their JSON in prose or code fences.
@@ -33,6 +33,7 @@ class ModelEnricher:
     labels: Sequence[str] = CATEGORIES
     strict: bool = True
     batch_size: int = BATCH_SIZE
+    prompts_per_task: int = PROMPTS_PER_TASK
 
     def __call__(self, reviews: DataFrame) -> DataFrame:
         prompt = render(prompts.ANALYSIS, labels=F.lit(json.dumps(list(self.labels))))
@@ -45,7 +46,8 @@ class ModelEnricher:
         }
         unusable = F.greatest(*(value.isNull() for value in values.values()))
         checked = (
-            reviews.withColumn("_answer", generate(prompt, self.model, self.batch_size))
+            spread(reviews, self.prompts_per_task)
+            .withColumn("_answer", generate(prompt, self.model, self.batch_size))
             .withColumn("_parsed", computed_once(F.from_json(first_object, _REPLY_MEMBERS)))
             .withColumn(
                 "enrichment_error",

@@ -24,19 +24,3 @@ ANALYSIS = (
     "line and in your own words what the customer reports.\n"
     "Review: {review_text}"
 )
-
-CONDENSE = (
-    "Each line below is a remark from product reviews: + for praise, - for a complaint or ? if unsure, "
-    "then how often it was made, then the remark. Merge remarks that mean the same, adding up their "
-    "numbers. Answer in the same format, with only the {keep} most frequent lines of praise and as many "
-    "of complaint.\n"
-    "Remarks:\n{remarks}"
-)
-
-DIGEST = (
-    "Each line below is a remark from product reviews: + for praise, - for a complaint or ? if unsure, "
-    "then how often it was made, then the remark. Write one short paragraph on the product's main praise "
-    "and main complaints.\n"
-    "Product: {product}\n"
-    "Remarks:\n{remarks}"
-)

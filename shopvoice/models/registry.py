@@ -51,6 +51,13 @@ class ModelRegistry:
             return ServedModel(self.url, name, self.token_variable)
         return partial(_unavailable, name)
 
+    def language_model(self, name: str | None = None) -> Model:
+        """:meth:`get` for a job that a form letter cannot do. It raises at once if there is no such model."""
+        name = self.default_name if name is None else name
+        if name not in self.own and (name == OFFLINE or not self.url):
+            raise ModelError(f"this job needs a language model; set {URL_SETTING} and {NAME_SETTING}")
+        return self.get(name)
+
 
 def find_model(spark: SparkSession, model: str | Model) -> Model:
     """A model given by name or by its loader."""

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
-from shopvoice.models.inference import Answer, Ask
+from shopvoice.models.inference import Answer, Ask, ModelError
 
 _TRY_AGAIN = {408, 429, 500, 502, 503, 504}
+_CUT_OFF = {"length", "content_filter"}
 
 Transport = Callable[[str, bytes, Mapping[str, str], float], bytes]
 
@@ -29,7 +30,9 @@ class ServedModel:
     """Sends ``concurrency`` requests at a time from each task and waits out rate limits and cold starts.
 
     The access token is read on the executors from the environment variable ``token_variable``, so it
-    never appears in a plan or a log.
+    never appears in a plan or a log. A reply that was cut off at ``max_tokens`` is that prompt's error.
+    Once ``outage_after`` prompts in a row have used up their attempts, the task sends nothing more and
+    fails its other prompts at once.
     """
 
     url: str
@@ -38,7 +41,8 @@ class ServedModel:
     concurrency: int = 8
     attempts: int = 5
     first_wait_seconds: float = 1.0
-    timeout_seconds: float = 300.0
+    timeout_seconds: float = 120.0
+    outage_after: int = 8
     max_tokens: int = 400
     transport: Transport = post
 
@@ -47,11 +51,19 @@ class ServedModel:
         if self.token_variable:
             headers["Authorization"] = f"Bearer {os.environ[self.token_variable]}"
 
+        unanswered: list[Exception] = []
+
         def answer(prompt: str) -> Answer:
+            if len(unanswered) >= self.outage_after:
+                return ModelError("not sent, because the endpoint seems to be down")
             try:
-                return self._complete(prompt, headers)
+                reply = self._complete(prompt, headers)
             except Exception as failure:
+                if _may_pass(failure):
+                    unanswered.append(failure)
                 return failure
+            unanswered.clear()
+            return reply
 
         def ask(prompts: list[str]) -> list[Answer]:
             with ThreadPoolExecutor(self.concurrency) as pool:
@@ -66,10 +78,24 @@ class ServedModel:
         while True:
             try:
                 response = self.transport(self.url, body.encode(), headers, self.timeout_seconds)
-                return json.loads(response)["choices"][0]["message"]["content"]
+                break
             except OSError as failure:
-                is_final = isinstance(failure, HTTPError) and failure.code not in _TRY_AGAIN
-                if is_final or attempt >= self.attempts:
+                if not _may_pass(failure) or attempt >= self.attempts:
                     raise
-            time.sleep(self.first_wait_seconds * 2 ** (attempt - 1) * random.uniform(0.5, 1.5))
+                backoff = self.first_wait_seconds * 2 ** (attempt - 1) * random.uniform(0.5, 1.5)
+                time.sleep(max(backoff, min(_retry_after(failure), self.timeout_seconds)))
             attempt += 1
+        choice = json.loads(response)["choices"][0]
+        if choice.get("finish_reason") in _CUT_OFF:
+            raise ModelError(f"the reply was cut off ({choice['finish_reason']})")
+        return choice["message"]["content"]
+
+
+def _may_pass(failure: Exception) -> bool:
+    return failure.code in _TRY_AGAIN if isinstance(failure, HTTPError) else isinstance(failure, OSError)
+
+
+def _retry_after(failure: OSError) -> float:
+    """The seconds that the endpoint asks to be left alone."""
+    asked = (getattr(failure, "headers", None) or {}).get("Retry-After", "")
+    return float(asked) if asked.isdecimal() else 0.0

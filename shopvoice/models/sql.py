@@ -57,6 +57,8 @@ def register_model_text_functions(spark: SparkSession, models: ModelRegistry | N
     Each call is one prompt per row, so store the answers if they are needed twice. A failed call or an
     answer outside the allowed labels fails the query.
     """
+    models = models or ModelRegistry.from_session(spark)
+    models.language_model()
     register_model_functions(spark, models)
     before_labels, before_text, _ = map(sql_string, re.split(r"\{\w+\}", prompts.ANALYSIS))
     categories = f"array({sql_list(CATEGORIES)})"

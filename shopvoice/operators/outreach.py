@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopvoice.functions.dates import day_of
+from shopvoice.functions.dates import day_of, days, month_of
+from shopvoice.functions.expressions import ratio
 from shopvoice.functions.text import render
 from shopvoice.models import prompts
-from shopvoice.models.inference import Model, generate
+from shopvoice.models.inference import PROMPTS_PER_TASK, Model, generate, spread
 from shopvoice.operators.enrichment import is_negative
-from shopvoice.operators.joins import stack
+from shopvoice.operators.joins import match, stack
 from shopvoice.operators.ranks import top_per_group
 from shopvoice.schemas import NEGATIVE
 
@@ -66,25 +67,63 @@ def due_customers(
     min_negative: int = MIN_NEGATIVE_REVIEWS,
     quiet_days: int = QUIET_DAYS,
 ) -> DataFrame:
-    """Customers with ``min_negative`` negative reviews dated from their last contact until yesterday.
+    """Customers with ``min_negative`` negative reviews that no email has answered yet.
 
-    ``contacts`` has a ``customer_id`` and the date ``contacted_on``; those from today on are ignored.
-    Nobody is due until ``quiet_days`` after a contact.
+    Reviews count unless they are dated today or later, so undated and late ones do. ``answered`` is how
+    many an email of today would cover in all. ``contacts`` has that figure for each ``customer_id`` and date
+    ``contacted_on``; those from today on are ignored. Nobody is due until ``quiet_days`` after a contact.
     """
-    daily = (
-        _complaints(enriched)
-        .groupBy("customer_id", day_of("review_date").alias("day"))
-        .agg(F.count("*").alias("negatives"))
-        .where(F.col("day") < today)
-    )
+    known = _complaints(enriched).where(~(day_of("review_date") >= today).eqNullSafe(True))
+    counts = known.groupBy("customer_id").agg(F.count("*").alias("answered"))
+    unanswered = F.col("answered")
     if contacts is not None:
-        last = F.col("last_contact")
-        earlier = contacts.where(F.col("contacted_on") < today)
-        daily = daily.join(
-            earlier.groupBy("customer_id").agg(F.max("contacted_on").alias("last_contact")), "customer_id", "left"
-        ).where(last.isNull() | ((F.col("day") >= last) & (F.datediff(F.lit(today), last) >= quiet_days)))
-    counts = daily.groupBy("customer_id").agg(F.sum("negatives").alias("negative_review_count"))
-    return unhappy_customers(counts, min_negative).join(buyers(orders), "customer_id", "semi")
+        earlier = contacts.where(F.col("contacted_on") < today).groupBy("customer_id")
+        latest = earlier.agg(F.max(F.struct("contacted_on", "answered")).alias("last"))
+        is_quiet = (F.datediff(F.lit(today), "last.contacted_on") < quiet_days).eqNullSafe(True)
+        counts = counts.join(latest, "customer_id", "left").where(~is_quiet)
+        unanswered -= F.coalesce("last.answered", F.lit(0))
+    due = counts.select("customer_id", unanswered.alias("negative_review_count"), "answered")
+    return due.where(F.col("negative_review_count") >= min_negative).join(buyers(orders), "customer_id", "semi")
+
+
+def outreach_effect(
+    orders: DataFrame,
+    enriched: DataFrame,
+    emails: DataFrame,
+    min_negative: int = MIN_NEGATIVE_REVIEWS,
+    contact_days: int = 14,
+    follow_days: int = 30,
+) -> DataFrame:
+    """How often unhappy customers order again, by whether they were ``emailed``, per month and (null) overall.
+
+    A customer turns unhappy with their ``min_negative``-th dated negative review. An email counts within
+    ``contact_days`` of that, and an order in the ``follow_days`` after those. Only customers for whom the
+    orders reach that far are observed. Staff choose whom to write to, so this compares; it proves no cause.
+    """
+    dated = _complaints(enriched).select("customer_id", F.col("review_date").alias("since")).dropna()
+    unhappy = top_per_group(dated, ["customer_id"], ["since"], min_negative).where(F.col("rank") == min_negative)
+    placed = orders.select("customer_id", "order_date", F.lit(True).alias("is_order"))
+    events = stack(placed, emails.select("customer_id", "sent_at"))
+    since, ordered = F.col("since"), F.col("order_date")
+    contact_end, follow_end = since + days(contact_days), since + days(contact_days + follow_days)
+    customers = (
+        match(events.dropna(subset="customer_id"), unhappy, ["customer_id"], "inner")
+        .groupBy("customer_id", "since")
+        .agg(
+            F.max("is_order").alias("is_buyer"),
+            (F.count_if(F.col("sent_at").between(since, contact_end)) > 0).alias("emailed"),
+            (F.count_if((ordered > contact_end) & (ordered <= follow_end)) > 0).alias("reordered"),
+        )
+        .where("is_buyer")
+        .withColumns({"unhappy_month": month_of(since), "observed": follow_end <= orders.agg(F.max(ordered)).scalar()})
+    )
+    observed, reordered = F.count_if("observed"), F.count_if(F.col("observed") & F.col("reordered"))
+    return customers.groupingSets([["unhappy_month", "emailed"], ["emailed"]], "unhappy_month", "emailed").agg(
+        F.count("*").alias("customer_count"),
+        observed.alias("observed_count"),
+        reordered.alias("reorder_count"),
+        ratio(reordered, observed).alias("reorder_rate"),
+    )
 
 
 def effect_of_relabelling(
@@ -158,16 +197,18 @@ def with_personal_prompt(context: DataFrame) -> DataFrame:
     return context.withColumn("prompt", prompt)
 
 
-def draft_emails(requests: DataFrame, model: Model) -> DataFrame:
+def draft_emails(requests: DataFrame, model: Model, prompts_per_task: int = PROMPTS_PER_TASK) -> DataFrame:
     """Send each ``prompt`` to the model. Exactly one of ``draft_email`` and ``error`` is null."""
-    answered = requests.withColumn("_answer", generate("prompt", model))
+    answered = spread(requests, prompts_per_task).withColumn("_answer", generate("prompt", model))
     return answered.select(*requests.columns, F.col("_answer.reply").alias("draft_email"), "_answer.error")
 
 
-def draft_replies(enriched: DataFrame, model: Model, template: str = prompts.REPLY) -> DataFrame:
+def draft_replies(
+    enriched: DataFrame, model: Model, template: str = prompts.REPLY, prompts_per_task: int = PROMPTS_PER_TASK
+) -> DataFrame:
     """A drafted reply to each negative review. A review that cannot fill the template gets none."""
     requests = enriched.where(is_negative()).select("order_id", render(template).alias("prompt"))
-    return requests.withColumn("_answer", generate("prompt", model)).select("order_id", "prompt", "_answer.*")
+    return draft_emails(requests, model, prompts_per_task).withColumnRenamed("draft_email", "reply")
 
 
 def _complaints(enriched: DataFrame) -> DataFrame:

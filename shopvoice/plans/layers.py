@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shopvoice.models.inference import Model
+from shopvoice.models.inference import PROMPTS_PER_TASK, Model
 from shopvoice.models.registry import OFFLINE, find_model
 from shopvoice.operators import customers, outreach
 from shopvoice.operators.enrichment import Enricher
 from shopvoice.schemas import BRONZE_ORDERS, BRONZE_REVIEWS, DRAFTS, ENRICHED, GOLD, ORDERS, REVIEWS, SILVER
 from shopvoice.sources.conform import conform
 from shopvoice.sources.namespace import Namespace
+from shopvoice.sources.parquet import for_text_work
 
 
 def load_bronze(
@@ -29,7 +30,7 @@ def build_silver(namespace: Namespace, *, overwrite_schema: bool = False, label:
 
 
 def build_enriched(namespace: Namespace, enrich: Enricher, *, label: str | None = None) -> int:
-    enriched = enrich(namespace.table(BRONZE_REVIEWS).read(for_text_work=True))
+    enriched = enrich(for_text_work(namespace.read(BRONZE_REVIEWS)))
     return namespace.table(ENRICHED).replace(enriched, overwrite_schema=True, label=label)
 
 
@@ -39,6 +40,16 @@ def build_gold(namespace: Namespace, *, sentiments: str = ENRICHED, label: str |
     return namespace.table(GOLD).replace(gold, overwrite_schema=True, label=label)
 
 
+def build_layers(namespace: Namespace, orders: DataFrame, reviews: DataFrame, enrich: Enricher) -> dict[str, int]:
+    """Store bronze, silver, the enriched reviews and gold, each from the tables before it, and draft nothing."""
+    return {
+        **load_bronze(namespace, orders, reviews),
+        SILVER: build_silver(namespace),
+        ENRICHED: build_enriched(namespace, enrich),
+        GOLD: build_gold(namespace),
+    }
+
+
 def build_drafts(
     namespace: Namespace,
     model: str | Model = OFFLINE,
@@ -46,6 +57,7 @@ def build_drafts(
     gold: DataFrame | None = None,
     min_negative: int = outreach.MIN_NEGATIVE_REVIEWS,
     limit: int | None = outreach.CUSTOMERS_PER_RUN,
+    prompts_per_task: int = PROMPTS_PER_TASK,
     label: str | None = None,
 ) -> int:
     """Draft an email to the ``limit`` unhappiest customers, or with ``None`` to all who qualify.
@@ -54,5 +66,5 @@ def build_drafts(
     A draft that fails is stored with its error and stops nothing.
     """
     chosen = outreach.unhappy_customers(namespace.read(GOLD) if gold is None else gold, min_negative, limit)
-    drafts = outreach.draft_emails(outreach.with_email_prompt(chosen), find_model(namespace.spark, model))
+    drafts = outreach.draft_emails(outreach.with_email_prompt(chosen), find_model(namespace.spark, model), prompts_per_task)
     return namespace.table(DRAFTS).replace(drafts, overwrite_schema=True, label=label)

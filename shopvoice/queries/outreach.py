@@ -5,8 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from shopvoice.models.inference import spread
 from shopvoice.models.registry import OFFLINE, ModelRegistry, find_model
 from shopvoice.models.sql import register_model_functions
 from shopvoice.operators import outreach
@@ -61,22 +61,26 @@ def outreach_drafts_sql(spark: SparkSession, data_dir: str, model: str = OFFLINE
     """The same drafts, with the model called by name from plain SQL."""
     register_model_functions(spark)
     requests = outreach.with_email_prompt(outreach.unhappy_customers(gold(Dataset(spark, data_dir))))
-    return spark.sql(DRAFT_EMAILS, args={"model": model}, requests=requests)
-
+    table = Namespace.scratch(spark, "outreach_drafts_sql").table(DRAFTS)
+    table.replace(spark.sql(DRAFT_EMAILS, args={"model": model}, requests=spread(requests)))
+    return table.read()
 
-def outreach_drafts_served_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A personal email for each unhappy customer, written from their complaints by the session's text model.
 
-    ``model`` names what answered: the offline stand-in, unless the session names a served model.
-    """
-    data, models = Dataset(spark, data_dir), ModelRegistry.from_session(spark)
-    context = outreach.outreach_context(data.orders(), materialize(outreach.complaint_details(enriched_reviews(data))))
-    drafts = outreach.draft_emails(outreach.with_personal_prompt(context), models.get())
+def outreach_drafts_served_model(spark: SparkSession, data_dir: str, models: ModelRegistry | None = None) -> DataFrame:
+    """A personal email for each unhappy customer, written from their complaints by a language model."""
+    model = (models or ModelRegistry.from_session(spark)).language_model()
+    drafts = outreach.draft_emails(outreach.with_personal_prompt(outreach_context(spark, data_dir)), model)
     table = Namespace.scratch(spark, "personal_drafts").table(DRAFTS)
-    table.replace(drafts.drop("recent_summaries").withColumn("model", F.lit(models.default_name)))
+    table.replace(drafts.drop("recent_summaries"))
     return table.read()
 
 
+def outreach_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often unhappy customers order again, with and without an outreach email."""
+    data = Dataset(spark, data_dir)
+    return outreach.outreach_effect(data.orders(), review_sentiments(data), data.read("outreach_log"))
+
+
 def outreach_campaign(spark: SparkSession, data_dir: str, model: str = OFFLINE) -> DataFrame:
     """Whom three outreach runs write to, when each leaves out the complaints that were already answered."""
     data = Dataset(spark, data_dir)

@@ -34,14 +34,30 @@ REPLY_PROMPTS = f"""
 CAMPAIGN_CONTACTS = f"""
     WITH RECURSIVE runs(run, today) AS (VALUES (1, DATE '2026-04-01'), (2, DATE '2026-05-01'), (3, DATE '2026-07-01')),
     complaints AS MATERIALIZED (SELECT customer_id, review_date FROM {_COMPLAINTS}),
-    steps(run, customer_id, last_contact, written, negatives) AS (
-        SELECT DISTINCT 0, customer_id, DATE '0001-01-01', false, CAST(0 AS BIGINT) FROM complaints
+    steps(run, customer_id, last_contact, answered, written, negatives) AS (
+        SELECT DISTINCT 0, customer_id, DATE '0001-01-01', CAST(0 AS BIGINT), false, CAST(0 AS BIGINT) FROM complaints
         UNION ALL
-        SELECT run, customer_id, CASE WHEN due THEN today ELSE last_contact END, due, negatives
-        FROM (SELECT r.run, s.customer_id, today, last_contact,
-                     count(*) FILTER (review_date >= last_contact AND review_date < today) AS negatives,
-                     count(*) FILTER (review_date >= last_contact AND review_date < today) >= 2
-                         AND today - last_contact >= 45 AS due
-              FROM steps s JOIN runs r ON r.run = s.run + 1 JOIN complaints c ON c.customer_id = s.customer_id
-              GROUP BY r.run, s.customer_id, today, last_contact))
+        SELECT run, customer_id, if(due, today, last_contact), if(due, known, answered), due, known - answered
+        FROM (SELECT *, known - answered >= 2 AND today - last_contact >= 45 AS due
+              FROM (SELECT r.run, s.customer_id, today, last_contact, answered,
+                           count(*) FILTER (review_date IS NULL OR review_date < today) AS known
+                    FROM steps s JOIN runs r ON r.run = s.run + 1 JOIN complaints c ON c.customer_id = s.customer_id
+                    GROUP BY r.run, s.customer_id, today, last_contact, answered)))
     SELECT last_contact AS contacted_on, customer_id, negatives AS negative_review_count FROM steps WHERE written"""
+
+REORDERS_BY_CONTACT = f"""
+    WITH unhappy AS (
+        SELECT customer_id, list(review_date ORDER BY review_date)[2] AS since FROM {_COMPLAINTS}
+        WHERE review_date IS NOT NULL GROUP BY customer_id HAVING count(*) >= 2),
+    customers AS (
+        SELECT CAST(date_trunc('month', since) AS DATE) AS unhappy_month,
+               EXISTS (FROM outreach_log l WHERE l.customer_id = u.customer_id
+                       AND sent_at BETWEEN since AND since + INTERVAL 14 DAY) AS emailed,
+               since + INTERVAL 44 DAY <= (SELECT max(order_date) FROM bronze_orders) AS observed,
+               EXISTS (FROM bronze_orders o WHERE o.customer_id = u.customer_id
+                       AND order_date > since + INTERVAL 14 DAY AND order_date <= since + INTERVAL 44 DAY) AS reordered
+        FROM unhappy u)
+    SELECT unhappy_month, emailed, count(*) AS customer_count, count(*) FILTER (observed) AS observed_count,
+           count(*) FILTER (observed AND reordered) AS reorder_count,
+           reorder_count / nullif(observed_count, 0) AS reorder_rate
+    FROM customers GROUP BY GROUPING SETS ((unhappy_month, emailed), (emailed))"""

@@ -1,8 +1,12 @@
 """Model answers are saved as they come and never paid for twice. The reviews are made up."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
+from shopvoice.models.analysis import ModelEnricher
+from shopvoice.models.inference import ModelError
+from shopvoice.operators.outreach import draft_emails
 from shopvoice.plans import model_work
 from shopvoice.plans.model_work import CachedEnricher, draft_with_retries, enrich_in_portions
 from shopvoice.schemas import ENRICHED, REVIEWS
@@ -23,19 +27,39 @@ def test_each_distinct_text_is_enriched_once_across_runs(spark, namespace, tmp_p
     assert calls.texts() == ["", "Bad", "bad", "good"]
 
 
+def test_a_failed_text_loses_no_other_answer_and_is_sent_again(spark, namespace, tmp_path):
+    reply = '{"sentiment": "neutral", "category": "price", "summary": "Fine."}'
+    reviews, calls = frame(spark, reviews_saying("one", "two", "slow"), REVIEWS), Calls(tmp_path)
+    unsteady = calls.model(lambda prompt: TimeoutError("late") if prompt.endswith("slow") else reply)
+    with pytest.raises(ModelError, match="1 texts got no answer.*TimeoutError"):
+        CachedEnricher(namespace, ModelEnricher(unsteady)).learn(reviews)
+    assert CachedEnricher(namespace, ModelEnricher(unsteady, strict=False)).learn(reviews) == 0
+    healthy = CachedEnricher(namespace, ModelEnricher(calls.model(lambda _: reply)))
+    assert bag(healthy(reviews).select("category")) == {("price",): 3}
+    assert [prompt.rpartition(" ")[2] for prompt in calls.texts()] == ["one", "slow", "slow", "slow", "two"]
+
+
+def test_prompts_are_spread_over_tasks_by_their_number(spark):
+    def task_namer():
+        return lambda prompts: [str(TaskContext.get().partitionId())] * len(prompts)
+
+    requests = frame(spark, zip(map(str, range(60))), "prompt string").distinct()
+    per_task = bag(draft_emails(requests, task_namer, prompts_per_task=10).select("draft_email"))
+    assert len(per_task) == 6 and max(per_task.values()) == 10
+
+
 def test_a_restart_skips_the_saved_portions(spark, namespace, tmp_path):
     rows, calls = reviews_saying(*(f"bad {number % 7}" for number in range(40)), None), Calls(tmp_path)
     reviews = frame(spark, rows, REVIEWS).coalesce(2)
     with pytest.raises(PySparkException, match="out of order"):
-        enrich_in_portions(namespace, reviews, failing_on_call(3, calls.enricher()), "monday", portions=4)
+        enrich_in_portions(namespace, reviews, failing_on_call(3, calls.enricher()), "monday", rows_per_portion=11)
     assert not namespace.table(ENRICHED).exists()
 
     later, calls = reopened(namespace), Calls(tmp_path)
-    assert enrich_in_portions(later, broken(reviews), calls.enricher(), "monday", portions=4) == [2, 3]
+    assert enrich_in_portions(later, broken(reviews), calls.enricher(), "monday") == [2, 3]
     assert 0 < len(calls.texts()) < 25
     assert bag(later.read(ENRICHED)) == bag(map(by_hand.enriched, rows))
-    assert enrich_in_portions(later, reviews, calls.enricher(), "monday", portions=4) == []
-    assert enrich_in_portions(later, reviews.limit(0), calls.enricher(), "tuesday") == [0]
+    assert enrich_in_portions(later, reviews.limit(0), calls.enricher(), "monday") == [0]
     assert later.read(ENRICHED).isEmpty()
 
 
@@ -46,9 +70,8 @@ def test_only_failed_drafts_are_retried_even_after_a_stop(spark, namespace, tmp_
         return calls.model(lambda prompt: "draft" if attempt > int(prompt) else TimeoutError(f"attempt {attempt}"))
 
     models = [unsteady(attempt) for attempt in (1, 2, 3)]
-    draft_emails = model_work.draft_emails
     stopping = failing_on_call(2, lambda rows: rows)
-    monkeypatch.setattr(model_work, "draft_emails", lambda rows, model: draft_emails(stopping(rows), model))
+    monkeypatch.setattr(model_work, "draft_emails", lambda rows, *rest: draft_emails(stopping(rows), *rest))
     with pytest.raises(PySparkException, match="out of order"):
         draft_with_retries(namespace, requests, models, "monday")
 

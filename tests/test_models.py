@@ -1,15 +1,15 @@
 """Calling text models. Every prompt, reply and access token here is made up."""
 
 import json
-import re
+import sys
 from collections import Counter
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 
 from shopvoice.models.analysis import ModelEnricher
-from shopvoice.models.digest import product_digests
 from shopvoice.models.inference import ModelError, ModelSession, generate
 from shopvoice.models.offline import offline_model
 from shopvoice.models.registry import NAME_SETTING, URL_SETTING, ModelRegistry
@@ -20,6 +20,28 @@ from shopvoice.schemas import BRONZE_REVIEWS, CATEGORIES, SENTIMENTS
 from tests.odd_tables import odd_tables
 from tests.support import Calls, assert_matches_sql, bag, frame, run_sql, settings
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def by_length(review):
+    """Stands in for a language model's three answers."""
+    return SENTIMENTS[len(review) % 3], CATEGORIES[len(review) % 4], f"{len(review)} characters"
+
+
+def analysis(prompt):
+    return json.dumps(dict(zip(("sentiment", "category", "summary"), by_length(prompt.partition("\nReview: ")[2]))))
+
+
+def served(reply):
+    """A default model behind an in-process endpoint; ``reply`` gives a prompt's content and finish reason."""
+
+    def endpoint(url, body, headers, timeout):
+        content, reason = reply(json.loads(body)["messages"][0]["content"])
+        return json.dumps({"choices": [{"message": {"content": content}, "finish_reason": reason}]}).encode()
+
+    model = ServedModel("https://models.example", "large", transport=endpoint)
+    return ModelRegistry({"large": model}, default_name="large")
+
 
 def prompts(spark, values):
     return frame(spark, zip(values), "review_text string")
@@ -122,11 +144,13 @@ def test_a_models_labels_are_checked(spark, tmp_path):
 
 
 def test_a_model_can_answer_the_sql_text_functions(spark, tmp_path):
-    reviews = prompts(spark, ["The courier lost it. Awful!", "Cheap and 'great'", "", None])
-    register_model_text_functions(spark)
+    reviews = prompts(spark, ["The courier lost it. Awful", "Cheap and 'great'!", "", None])
+    models = served(lambda prompt: (analysis(prompt), "stop"))
+    register_model_text_functions(spark, models)
     statement = text.ENRICH_REVIEWS.replace(BRONZE_REVIEWS, "{reviews}")
-    assert bag(spark.sql(statement, reviews=reviews)) == bag(ModelEnricher(offline_model)(reviews))
-    assert [row.category for row in spark.sql(text.COMPLAINTS_BY_SUMMARY, reviews=reviews).collect()] == ["shipping"]
+    assert bag(spark.sql(statement, reviews=reviews)) == bag(ModelEnricher(models.get())(reviews))
+    complaints = spark.sql(text.COMPLAINTS_BY_SUMMARY, reviews=reviews)
+    assert bag(complaints) == bag([("customer service", "26 characters", 1)])
 
     furious = Calls(tmp_path).model(lambda prompt: '{"sentiment": "furious"}')
     register_model_text_functions(spark, ModelRegistry({"furious": furious}, default_name="furious"))
@@ -134,30 +158,14 @@ def test_a_model_can_answer_the_sql_text_functions(spark, tmp_path):
         spark.sql("SELECT ai_analyze_sentiment('meh')").collect()
 
 
-def test_digests_count_every_review_however_many_prompts_it_takes(spark, tmp_path):
-    asides = [f"Bad {a}{b}." for a in "abcdefghij" for b in "abcdefghij"]
-    lamp = [*["The hinge broke. I love it!"] * 7, *["the hinge BROKE"] * 2, *asides]
-    rows = [*(("Lamp", review) for review in lamp), ("Mug", "Great."), ("Mug", None), ("Pen", ""), (None, "Bad.")]
-    ask, calls = offline_model(), Calls(tmp_path)
-    model = calls.model(lambda prompt: ask([prompt])[0])
-    found = product_digests(frame(spark, rows, "product string, review_text string"), model, remarks_per_prompt=20)
-    digests = {row.product: row for row in found.collect()}
-    assert {name: row.review_count for name, row in digests.items()} == {"Lamp": 109, "Mug": 1, "Pen": 1}
-    assert digests["Lamp"].passes > 2 and digests["Mug"].passes == 1
-    assert 'praise: "I love it!" (7x). Main complaints: "the hinge BROKE" (9x)' in digests["Lamp"].digest
-    assert all(any(aside in prompt for prompt in calls.texts()) for aside in asides)
-    assert max(len(re.findall(r"(?m)^[-+?] \d", prompt)) for prompt in calls.texts()) <= 40
-
-
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
         (outreach.outreach_drafts, outreach_sql.UNHAPPIEST_CUSTOMERS),
         (outreach.outreach_drafts_all, outreach_sql.UNHAPPY_CUSTOMERS),
         (outreach.outreach_drafts_sql, outreach_sql.UNHAPPY_CUSTOMERS),
-        (outreach.outreach_drafts_served_model, outreach_sql.UNHAPPY_CUSTOMERS),
     ],
-    ids=["five", "all", "sql", "personal"],
+    ids=["five", "all", "sql"],
 )
 def test_each_unhappy_customer_gets_their_own_draft(spark, odd_dir, query, statement):
     drafts = query(spark, odd_dir).collect()
@@ -173,12 +181,43 @@ def test_each_negative_review_gets_a_reply_unless_a_value_is_missing(spark, odd_
     assert all(bool(row.reply) == (row.prompt is not None) for row in replies.collect())
 
 
-def test_the_model_enriches_every_review_and_digests_every_product(spark, odd_dir):
+def test_a_served_model_enriches_every_review(spark, odd_dir):
+    enriched = text.reviews_enriched_served_model(spark, odd_dir, served(lambda prompt: (analysis(prompt), "stop")))
     reviews = odd_tables()["bronze_reviews"]
-    enriched = text.reviews_enriched_served_model(spark, odd_dir).collect()
-    assert bag(row[:5] for row in enriched) == bag(reviews)
-    for row in enriched:
-        answered = {row.sentiment in SENTIMENTS, row.category in CATEGORIES, row.review_summary is not None}
-        assert answered == {row.review_text is not None}
-    written = Counter(product for _, _, product, review, _ in reviews if None not in (product, review))
-    assert bag(row[:2] for row in text.product_review_digest(spark, odd_dir).collect()) == bag(written.items())
+    assert bag(enriched) == bag((*row, *([None] * 3 if row[3] is None else by_length(row[3]))) for row in reviews)
+
+
+@pytest.mark.parametrize(
+    ("reply", "problem"), [(('{"sentiment": "furious"}', "stop"), "unusable reply"), (("{", "length"), "cut off")]
+)
+def test_a_bad_label_or_a_cut_reply_fails_the_served_enrichment(spark, odd_dir, reply, problem):
+    with pytest.raises(ModelError, match=problem):
+        text.reviews_enriched_served_model(spark, odd_dir, served(lambda prompt: reply))
+
+
+def test_a_served_model_writes_from_the_complaints_and_a_cut_draft_is_an_error(spark, odd_dir):
+    models = served(lambda prompt: (prompt, "length" if len(prompt) % 2 else "stop"))
+    drafts = outreach.outreach_drafts_served_model(spark, odd_dir, models).collect()
+    assert bag(row[:2] for row in drafts) == bag(run_sql(outreach_sql.UNHAPPY_CUSTOMERS, odd_dir)[1])
+    for row in drafts:
+        assert f"Main topic: {row.top_category}" in row.prompt
+        assert (row.draft_email, bool(row.error)) == ((None, True) if len(row.prompt) % 2 else (row.prompt, False))
+
+
+@pytest.mark.parametrize("query", [text.reviews_enriched_served_model, outreach.outreach_drafts_served_model])
+def test_the_served_jobs_refuse_to_run_without_a_language_model(spark, odd_dir, query):
+    with pytest.raises(ModelError, match="needs a language model"):
+        query(spark, odd_dir)
+
+
+def test_an_outage_ends_quickly_and_the_endpoint_may_say_when_to_retry(monkeypatch):
+    sent, waits = [], []
+    monkeypatch.setattr("time.sleep", waits.append)
+
+    def endpoint(url, body, headers, timeout):
+        sent.append(body)
+        raise HTTPError(url, 503, "down", {"Retry-After": "30"}, None)
+
+    model = ServedModel("https://models.example", "big", concurrency=1, attempts=2, outage_after=3, transport=endpoint)
+    assert all(isinstance(answer, Exception) for answer in model()(["prompt"] * 500))
+    assert len(sent) == 6 and waits == [30] * 3
