@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from shopvoice.functions.dates import day_of, timestamp
 from shopvoice.operators.enrichment import has_text, is_negative
 from shopvoice.operators.joins import stack
-from shopvoice.sources.parquet import write_parquet
-from shopvoice.sources.scratch import scratch_folder
+from shopvoice.sources.scratch import materialize
 
 HORIZON_DAYS = 60
 RECENT_DAYS = 30
 
-_LONGEST_SILENCE_DAYS = 365
 _PENALTY = 1e-3
+# A weak prior, which decides only where history shows one outcome or none: the silent days, orders, recent
+# orders, negative reviews and reviews of one customer who lapses and of one who stays.
+_PRIOR_CUSTOMERS = (((60, 1, 0, 2, 2), True), ((3, 8, 2, 0, 2), False))
 # Sums of doubles vary in their last digits from run to run; rounding keeps that out of the ranking.
 _DECIMALS = 5
 
@@ -33,7 +34,6 @@ def predict_lapses(orders: DataFrame, enriched: DataFrame, cutoff: date, horizon
 
     ``lapsed`` tells what the orders show for that time, to check the prediction against.
     """
-    spark = orders.sparkSession
     horizon = timedelta(days=horizon_days)
     reviews = enriched.where(has_text() & (F.col("review_date") < _midnight(cutoff)))
     events = stack(
@@ -45,12 +45,8 @@ def predict_lapses(orders: DataFrame, enriched: DataFrame, cutoff: date, horizon
         .agg(_as_of(cutoff - horizon, horizon).alias("then"), _as_of(cutoff, horizon).alias("now"))
         .dropna(subset="now")
     )
-    stored = write_parquet(histories, scratch_folder(spark, "histories"), outcomes=F.collect_set("then.lapsed"))
-    histories = stored.read(spark)
-    if len(stored.metrics["outcomes"]) == 2:
-        chance = _fitted_chance(histories.dropna(subset="then").select("then.*"), F.col("now.features"))
-    else:
-        chance = F.col("now.silent_days") / (F.col("now.silent_days") + horizon_days)
+    histories = materialize(histories)
+    chance = _fitted_chance(histories.dropna(subset="then").select("then.*"), F.col("now.features"))
     return histories.select("customer_id", chance.alias("lapse_probability"), "now.lapsed")
 
 
@@ -63,21 +59,22 @@ def _as_of(day: date, horizon: timedelta) -> Column:
     ordered, reviewed = (F.col(name) < _midnight(day) for name in ("order_date", "review_date"))
     silence = F.datediff(F.lit(day), day_of(F.max(F.when(ordered, F.col("order_date")))))
     negatives = F.count_if(reviewed & is_negative())
-    features = F.array(
-        F.log1p(F.least(silence, F.lit(_LONGEST_SILENCE_DAYS))),
-        F.log1p(F.count_if(ordered)),
-        F.log1p(orders_between(day - timedelta(days=RECENT_DAYS), day)),
-        F.log1p(negatives),
-        negatives / (F.count_if(reviewed) + 2),
-    )
+    recent = orders_between(day - timedelta(days=RECENT_DAYS), day)
+    features = _features(silence, F.count_if(ordered), recent, negatives, F.count_if(reviewed))
     lapsed = orders_between(day, day + horizon) == 0
-    known = F.struct(features.alias("features"), silence.alias("silent_days"), lapsed.alias("lapsed"))
+    known = F.struct(features.alias("features"), lapsed.alias("lapsed"))
     return F.when(silence.isNotNull(), known)
 
 
+def _features(silence: Column, orders: Column, recent: Column, negatives: Column, reviews: Column) -> Column:
+    return F.array(*map(F.log1p, (silence, orders, recent, negatives)), negatives / (reviews + 2))
+
+
 def _fitted_chance(examples: DataFrame, features: Column) -> Column:
     """Logistic regression on the examples, applied to ``features`` as a plain expression."""
     label = F.col("lapsed").cast("double").alias("label")
+    priors = [F.struct(_features(*map(F.lit, known)), F.lit(lapsed)) for known, lapsed in _PRIOR_CUSTOMERS]
+    examples = examples.union(examples.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*priors))))
     training = examples.select(array_to_vector("features").alias("features"), label)
     model = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY).fit(training)
     terms = (features[at] * round(float(weight), _DECIMALS) for at, weight in enumerate(model.coefficients))

@@ -39,7 +39,13 @@ def adjusted_product_scores(enriched: DataFrame, penalty: float = PENALTY, toler
     with staging(spark) as stage:
         written = stage.write(cells, mean=F.try_divide(F.sum("negative_count"), F.sum("review_count")))
         mean = written.metrics["mean"] or 0.0
-        solved = _solve(stage, written.read(spark), mean, penalty, tolerance * mean)
+        # Cached by customer, the cells are not shuffled again while Spark can broadcast the products.
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        placed = written.read(spark).repartition(partitions, "customer_id").persist()
+        try:
+            solved = _solve(stage, placed, mean, penalty, tolerance * mean)
+        finally:
+            placed.unpersist()
         share = (F.col("effect") + mean).alias("adjusted_share")
         return materialize(solved.select("product", "review_count", "negative_count", share))
 

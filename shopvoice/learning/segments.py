@@ -23,17 +23,20 @@ _AXES = ("orders", "spend", "dissatisfaction")
 _DECIMALS = 9
 
 
-def customer_segments(gold: DataFrame, segments: int = SEGMENTS, seed: int = 42, settled: float = 0.005) -> DataFrame:
+def customer_segments(
+    gold: DataFrame, segments: int = SEGMENTS, seed: int = 42, settled: float = 0.005, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Each customer's ``segment`` from 0 on, ordered by the segments' mean number of orders.
 
-    Refinement ends when a pass moves at most the share ``settled`` of the customers.
+    Refinement ends when a pass moves at most the share ``settled`` of the customers, and raises if
+    that takes more than ``max_passes``.
     """
     points, ranges = _standardised(materialize(_features(gold)))
     if ranges is None:
         return points.select("customer_id", F.lit(0).alias("segment"))
     centres = _best_on_grid(points, ranges, segments, np.random.default_rng(seed))
     earlier = None
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         means, moved = _refine(points, centres, earlier)
         if len(means) < segments and (outlier := _furthest_point(points, means)) is not None:
             centres, earlier = np.vstack([means, outlier]), None
@@ -41,6 +44,8 @@ def customer_segments(gold: DataFrame, segments: int = SEGMENTS, seed: int = 42,
             break
         else:
             centres, earlier = means, centres if len(means) == len(centres) else None
+    else:
+        raise RuntimeError(f"the segments did not settle in {max_passes} passes")
     return points.select("customer_id", _nearest(np.array(sorted(centres.tolist()))).alias("segment"))
 
 

@@ -1,7 +1,7 @@
 """Sentiment and category learned from hand-labelled reviews.
 
-The model is naive Bayes over the words and word pairs of a text. It trains in two passes over the
-labels, involves no randomness, and scores inside the JVM without a shuffle.
+The model is naive Bayes over the hashed words and word pairs of a text. It trains in two passes over
+the labels, involves no randomness, and scores inside the JVM without a shuffle.
 """
 
 from __future__ import annotations
@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 
 from shopvoice.functions.expressions import let, pick, ratio
 from shopvoice.functions.text import SUMMARY_WORDS, summarize, tokens
-from shopvoice.learning.vocabulary import fit_vocabulary
+from shopvoice.learning.vocabulary import fit_slots, hashed
 from shopvoice.schemas import CATEGORIES, SENTIMENTS
 from shopvoice.sources.files import Location
 
 HOLD_OUT_EVERY = 5
-MAX_VOCABULARY = 1 << 17
 
 _SMOOTHING = 0.5
 _LABELS_FILE = "_labels.json"
@@ -35,13 +34,13 @@ def is_held_out() -> Column:
 
 
 def with_terms(rows: DataFrame) -> DataFrame:
-    """Add ``_terms``: the words of ``review_text`` and each word with the one before it."""
+    """Add ``_terms``: the hashed words of ``review_text`` and each word with the one before it."""
 
     def words_and_pairs(words: Column) -> Column:
         def pair(word: Column, position: Column) -> Column:
             return F.concat_ws(" ", F.coalesce(F.get(words, position - 1), F.lit("^")), word)
 
-        return F.concat(words, F.transform(words, pair))
+        return hashed(F.concat(words, F.transform(words, pair)))
 
     return rows.withColumn("_terms", let(tokens(F.coalesce("review_text", F.lit(""))), words_and_pairs))
 
@@ -63,7 +62,7 @@ class TextClassifier:
         priors = judged.sparkSession.range(len(labels), numPartitions=1).select(F.array(F.lit("^")), "id")
         examples = examples.union(priors)
         stages = [
-            fit_vocabulary(examples, "_terms", "_features", MAX_VOCABULARY),
+            fit_slots(examples, "_terms", "_features"),
             NaiveBayes(
                 featuresCol="_features",
                 labelCol="_label",

@@ -2,67 +2,81 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, Normalizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopvoice.functions.expressions import pick
 from shopvoice.functions.lexicon import Lexicon
 from shopvoice.functions.text import sentences, tokens
-from shopvoice.learning.vocabulary import fit_vocabulary
 from shopvoice.operators.enrichment import is_negative, with_sentiment
-from shopvoice.sources.parquet import write_parquet
-from shopvoice.sources.scratch import scratch_folder
+from shopvoice.operators.ranks import top_per_group
+from shopvoice.sources.scratch import materialize, write_intermediate
 
 TOPICS = 12
-MAX_VOCABULARY = 20_000
+MAX_PASSES = 60
 
+_HASH_SLOTS = 1 << 15
 _NAMING_TERMS = 5
-_MAX_PASSES = 15
+_SETTLED = 0.01
+
+log = logging.getLogger(__name__)
 
 
-def complaint_topics(reviews: DataFrame, lexicon: Lexicon, topics: int = TOPICS, seed: int = 42) -> DataFrame:
+def complaint_topics(
+    reviews: DataFrame, lexicon: Lexicon, topics: int = TOPICS, seed: int = 42, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Each negative review with its ``topic`` and the ``topic_terms`` that name it.
 
-    Topics are k-means clusters of TF-IDF vectors, numbered from the largest. A review whose complaint
-    has no telling word gets a null topic.
+    Topics are k-means clusters of TF-IDF vectors over all terms, hashed, and are numbered from the largest.
+    A review whose complaint has no telling word gets a null topic. A warning is logged if the clusters
+    still move after ``max_passes``.
     """
-    spark = reviews.sparkSession
     negative = with_sentiment(reviews, lexicon).where(is_negative())
     terms = _complaint_terms(lexicon).alias("terms")
     described = negative.select("order_id", "customer_id", "product", "review_text", terms)
     has_terms = F.array_size("terms") > 0
-    stored = write_parquet(described, scratch_folder(spark, "complaints"), with_terms=F.count_if(has_terms))
-    described = stored.read(spark)
+    stored = write_intermediate(described, with_terms=F.count_if(has_terms))
+    described = stored.read(reviews.sparkSession)
     if not stored.metrics["with_terms"]:
         nothing = {"topic": F.lit(None).cast("int"), "topic_terms": F.lit(None).cast("string")}
         return described.withColumns(nothing).drop("terms")
 
-    examples = described.where(has_terms).select("terms")
     stages = [
-        fit_vocabulary(examples, "terms", "counts", MAX_VOCABULARY),
+        HashingTF(inputCol="terms", outputCol="counts", numFeatures=_HASH_SLOTS, binary=True),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=topics, seed=seed, maxIter=_MAX_PASSES, predictionCol="cluster"),
-    ]
-    model = Pipeline(stages=stages).fit(examples)
-    vocabulary, clusters = model.stages[0].vocabulary, model.stages[-1]
-    names = [
-        ", ".join(vocabulary[at] for at in (-centre).argsort(kind="stable")[:_NAMING_TERMS] if centre[at] > 0)
-        for centre in clusters.clusterCenters()
+        KMeans(k=topics, seed=seed, maxIter=max_passes, tol=_SETTLED, predictionCol="cluster"),
     ]
-    sizes = clusters.summary.clusterSizes
-    largest_first = sorted(range(len(names)), key=lambda cluster: (-sizes[cluster], names[cluster]))
+    model = Pipeline(stages=stages).fit(described.where(has_terms).select("terms"))
+    summary = model.stages[-1].summary
+    if summary.numIter >= max_passes:
+        log.warning("the complaint topics had not settled after %d passes", max_passes)
+    clustered = materialize(model.transform(described).select(*described.columns, "cluster"))
+    names, sizes = _topic_names(clustered, stored.metrics["with_terms"]), summary.clusterSizes
+    largest_first = sorted(range(len(sizes)), key=lambda cluster: (-sizes[cluster], names.get(cluster, "")))
     position = F.when(has_terms, F.array_position(F.lit(largest_first), F.col("cluster")))
-    return model.transform(described).select(
+    return clustered.select(
         *described.drop("terms").columns,
         (position - 1).cast("int").alias("topic"),
-        pick([names[cluster] for cluster in largest_first], position).alias("topic_terms"),
+        pick([names.get(cluster, "") for cluster in largest_first], position).alias("topic_terms"),
     )
 
 
+def _topic_names(clustered: DataFrame, reviews: int) -> dict[int, str]:
+    """The terms with the most TF-IDF weight in each cluster."""
+    counts = clustered.select("cluster", F.explode("terms").alias("term")).groupBy("cluster", "term").count()
+    rarity = F.log((reviews + 1) / (F.sum("count").over(Window.partitionBy("term")) + 1))
+    weighted = counts.withColumn("weight", F.col("count") * rarity).where(F.col("weight") > 0)
+    best = top_per_group(weighted, ["cluster"], [F.desc("weight"), "term"], _NAMING_TERMS)
+    name = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"], ", ")
+    return dict(best.groupBy("cluster").agg(name).collect())
+
+
 def _complaint_terms(lexicon: Lexicon) -> Column:
     """The words of a review's negative sentences, without stop words, numbers and the product's name."""
     stop_words = sorted({*StopWordsRemover.loadDefaultStopWords("english"), *lexicon.negators})

@@ -1,23 +1,24 @@
-"""Choosing the terms that a text model knows."""
+"""Turning terms into features of bounded width without dropping any."""
 
 from __future__ import annotations
 
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+HASH_SLOTS = 1 << 20
 
-def fit_vocabulary(rows: DataFrame, terms: str, output: str, size: int) -> CountVectorizerModel:
-    """A model that marks which of the ``size`` most widespread terms a row has.
 
-    ``CountVectorizer`` would break ties at the cut-off by arrival order, so the terms are chosen here.
+def hashed(terms: Column) -> Column:
+    """Each term's slot among ``HASH_SLOTS``. However many terms there are, each has one."""
+    return F.transform(terms, lambda term: F.pmod(F.xxhash64(term), F.lit(HASH_SLOTS)).cast("string"))
+
+
+def fit_slots(rows: DataFrame, slots: str, output: str) -> CountVectorizerModel:
+    """A model that marks which of the :func:`hashed` slots a row has, out of all that occur in ``rows``.
+
+    Unlike with ``HashingTF``, a slot that training never saw is no feature and so sways no prediction.
     """
-    chosen = (
-        rows.select(F.explode(F.array_distinct(terms)).alias("term"))
-        .groupBy("term")
-        .count()
-        .orderBy(F.desc("count"), "term")
-        .limit(size)
-    )
-    vectorizer = CountVectorizer(inputCol=terms, outputCol=output, vocabSize=size, binary=True)
-    return vectorizer.fit(chosen.select(F.array("term").alias(terms)))
+    used = rows.select(F.explode(slots).alias("slot")).distinct().repartition(1).sortWithinPartitions("slot")
+    vectorizer = CountVectorizer(inputCol=slots, outputCol=output, vocabSize=HASH_SLOTS, binary=True)
+    return vectorizer.fit(used.select(F.array("slot").alias(slots)))

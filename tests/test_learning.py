@@ -15,12 +15,12 @@ from shopvoice.learning.text_classifier import LearnedEnricher, TextClassifier,
 from shopvoice.plans import training
 from shopvoice.queries import learning
 from shopvoice.queries.common import gold, review_sentiments
-from shopvoice.schemas import CATEGORIES, REVIEW_LABELS, REVIEWS, SENTIMENTS
+from shopvoice.schemas import CATEGORIES, ORDERS, REVIEW_LABELS, REVIEWS, SENTIMENTS
 from shopvoice.sources.dataset import Dataset
 from tests import by_hand
 from tests.by_hand import LEXICON
 from tests.odd_tables import odd_tables
-from tests.support import bag, column, frame, reopened
+from tests.support import ENRICH, bag, column, day, frame, reopened
 
 ODD = odd_tables()
 GOLD_COLUMNS = "customer_id string, total_orders int, total_spend double, review_count int, negative_review_count int"
@@ -77,6 +77,31 @@ def test_learned_labels_depend_on_the_text_alone(spark, odd_dir):
         assert row.review_summary == by_hand.summary(row.review_text)
 
 
+def test_learned_labels_agree_with_held_out_judgements(spark, sample_dir):
+    answers = learning.reviews_enriched_learned(spark, sample_dir).select("review_text", "sentiment", "category")
+    answers = {row.review_text: row for row in answers.collect()}
+    judged = Dataset(spark, sample_dir).review_labels().where(is_held_out()).dropna(subset="review_text").collect()
+    for task, least in (("sentiment", 0.78), ("category", 0.75)):
+        known = [row for row in judged if row[task] and row.review_text in answers]
+        assert np.mean([answers[row.review_text][task] == row[task] for row in known]) >= least
+
+
+def test_a_term_seen_once_among_very_many_still_decides(spark):
+    filler = [" ".join(f"w{row}x{at}" for at in range(1000)) for row in range(70)]
+    rows = [*((text, label) for text in filler for label in SENTIMENTS), ("zzz", "negative"), ("aaa", "positive")]
+    judged = frame(spark, rows, "review_text string, sentiment string")
+    classifier = TextClassifier.train(judged, "sentiment", SENTIMENTS)
+    asked = frame(spark, [("aaa",), ("zzz",)], "review_text string")
+    assert column(classifier.predict(asked), "predicted") == ["positive", "negative"]
+
+
+def test_complaints_count_even_if_history_shows_one_outcome(spark):
+    orders = frame(spark, [(None, name, None, day(1), 1.0) for name in ("calm", "cross")], ORDERS)
+    reviews = ENRICH(frame(spark, [(None, "cross", None, "bad", day(2))] * 9, REVIEWS))
+    chances = dict(lapse.predict_lapses(orders, reviews, learning.LAPSE_CUTOFF).drop("lapsed").collect())
+    assert 0 < chances["calm"] < chances["cross"] < 1
+
+
 def test_the_preview_counts_both_kinds_of_label(spark, odd_dir):
     judged, reviews = frame(spark, ODD["review_labels"], REVIEW_LABELS), frame(spark, ODD["bronze_reviews"], REVIEWS)
     predicted = TextClassifier.train(judged.where(~is_held_out()), "sentiment", SENTIMENTS).predict(reviews).collect()
