@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from shopvoice.functions.dates import month_of
 from shopvoice.functions.draws import Draws
-from shopvoice.functions.expressions import ratio
+from shopvoice.functions.expressions import ratio, row_digest
 from shopvoice.operators.enrichment import has_text, is_negative
-from shopvoice.operators.joins import match
+from shopvoice.operators.joins import match, stack
 from shopvoice.operators.ranks import top_per_group
+from shopvoice.sources.scratch import materialize
 from shopvoice.sources.synthetic import DEFAULT_SEED
 
 # 2^14 registers: a sketch of at most 16 KB with a standard error of 0.8%.
@@ -87,23 +88,22 @@ def sampled_negative_share(
     """Each month's negative share, estimated from a sample; only the sample is given to ``label``.
 
     Every review has the chance ``rate``. Copies of a text are sampled together and in proportion, so
-    that a stock phrase cannot enter or miss the sample as a block, and are labelled once.
+    that a stock phrase cannot enter or miss the sample as a block, and are labelled once. The draw
+    shuffles only digests and counts, and texts are fetched for the drawn digests alone.
     """
     if not 0 < rate <= 1:
         raise ValueError("the sampling rate must lie between 0 and 1")
-    texts = (
-        reviews.where(has_text() & F.col("review_date").isNotNull())
-        .groupBy(month_of("review_date").alias("review_month"), "review_text")
-        .agg(F.count("*").alias("copies"))
-    )
-    luck = Draws(seed, "review_month", "review_text").fraction("sample")
-    drawn = texts.withColumn("sampled", F.floor(F.col("copies") * rate + luck))
-    labelled = label(drawn.withColumn("review_text", F.when(F.col("sampled") > 0, F.col("review_text"))))
-    negatives = F.sum(F.when(is_negative(), F.col("sampled")).otherwise(0))
-    return labelled.groupBy("review_month").agg(
+    dated = reviews.where(has_text() & F.col("review_date").isNotNull()).withColumn("digest", row_digest("review_text"))
+    counts = dated.groupBy(month_of("review_date").alias("review_month"), "digest").agg(F.count("*").alias("copies"))
+    luck = Draws(seed, "review_month", "digest").fraction("sample")
+    counts = materialize(counts.withColumn("sampled", F.floor(F.col("copies") * rate + luck)))
+    drawn = materialize(counts.where(F.col("sampled") > 0).drop("copies"))
+    texts = dated.join(drawn, "digest", "semi").select("digest", "review_text").distinct()
+    negative = label(texts).where(is_negative()).select("digest").join(drawn, "digest")
+    return stack(counts, negative.withColumnRenamed("sampled", "bad")).groupBy("review_month").agg(
         F.sum("copies").alias("review_count"),
         F.sum("sampled").alias("sampled_count"),
-        ratio(negatives, F.sum("sampled")).alias("negative_share"),
+        ratio(F.coalesce(F.sum("bad"), F.lit(0)), F.sum("sampled")).alias("negative_share"),
     )
 
 
@@ -111,18 +111,21 @@ def spot_check(enriched: DataFrame, size: int = 20, seed: int = DEFAULT_SEED) ->
     """A uniform sample of ``size`` reviews for each sentiment and category, without replacement.
 
     Every row gets a random waiting time and the earliest are taken. Identical rows are counted first,
-    and only the ``size`` earliest of their times are ever made.
+    and only the ``size`` earliest of their times are ever made. The draw shuffles only digests; the drawn
+    ones, ``size`` per pair of labels, are then broadcast to fetch their texts.
     """
     groups = ["sentiment", "category"]
-    distinct = enriched.where(has_text()).groupBy(*groups, "order_id", "review_text").agg(F.count("*").alias("copies"))
+    written = enriched.where(has_text()).withColumn("digest", row_digest("order_id", "review_text"))
+    distinct = materialize(written.groupBy(*groups, "digest").agg(F.count("*").alias("copies")))
 
     def add_wait(so_far: Column, copy: Column) -> Column:
         still_waiting = F.col("copies") - copy + 1
-        return so_far - F.log(Draws(seed, "order_id", "review_text", copy).fraction("wait")) / still_waiting
+        return so_far - F.log(Draws(seed, "digest", copy).fraction("wait")) / still_waiting
 
     timed = distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size))))).withColumn(
         "wait", F.aggregate(F.sequence(F.lit(1), F.col("copy")), F.lit(0.0), add_wait)
     )
     sizes = distinct.groupBy(*groups).agg(F.sum("copies").alias("group_size"))
-    chosen = top_per_group(timed, groups, ["wait", "order_id", "review_text"], size)
-    return match(chosen, sizes, groups, "inner").select(*groups, "group_size", "order_id", "review_text")
+    chosen = materialize(match(top_per_group(timed, groups, ["wait", "digest"], size), sizes, groups, "inner"))
+    texts = written.join(F.broadcast(chosen), "digest", "semi").select("digest", "order_id", "review_text").distinct()
+    return chosen.join(materialize(texts), "digest").select(*groups, "group_size", "order_id", "review_text")

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopvoice.functions import money
 from shopvoice.functions.dates import MICROS_PER_DAY, day_of, days, micros, month_of, period_of
 from shopvoice.functions.expressions import ratio
 from shopvoice.operators.enrichment import has_text, is_negative
 from shopvoice.operators.joins import repeat_rows, stack
 from shopvoice.operators.quality import REVIEW_LAG_DAYS
+from shopvoice.sources.scratch import materialize
 
 EPISODE_GAP_DAYS = 7
 
@@ -36,13 +38,37 @@ def review_lag_profile(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """For the customers who first ordered in a month: how many order in each later month, and what they spend.
+
+    Orders are summed per customer and month first, so a customer's window has one row per month.
+    """
+    monthly = (
+        orders.dropna(subset=["customer_id", "order_date"])
+        .groupBy("customer_id", month_of("order_date").alias("month"))
+        .agg(F.sum(money.to_cents("amount")).alias("cents"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    )
+    months_since = F.months_between("month", "cohort_month").cast("int")
+    active = monthly.groupBy("cohort_month", months_since.alias("months_since"))
+    size = F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
+    return active.agg(F.count("*").alias("active_customers"), F.sum("cents").alias("cents")).select(
+        "cohort_month",
+        "months_since",
+        size.alias("cohort_size"),
+        "active_customers",
+        ratio("active_customers", size).alias("retention"),
+        money.from_cents("cents").alias("revenue"),
+    )
+
+
 def repurchase_after_review(orders: DataFrame, enriched: DataFrame, within_days: int = 30) -> DataFrame:
     """Per month and sentiment: how often a review is followed by another order, and how soon.
 
     The next order is looked for inside the review's own day and then among the first orders of later
     days, so the work for a busy customer is split by day and reviews are never paired with orders.
     """
-    moments = (
+    moments = materialize(
         stack(
             orders.select("customer_id", F.col("order_date").alias("at"), F.col("order_date").alias("ordered")),
             enriched.where(has_text()).select("customer_id", F.col("review_date").alias("at"), "sentiment"),

@@ -67,3 +67,8 @@ def review_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many orders get a review and how long that takes."""
     data = Dataset(spark, data_dir)
     return timelines.review_lag_profile(data.orders(), data.read(BRONZE_REVIEWS))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new customers through the later months: how many still order, and what they spend."""
+    return timelines.cohort_retention(Dataset(spark, data_dir).orders())

@@ -103,3 +103,14 @@ REVIEW_LAGS = """
     LEFT JOIN (SELECT order_id, min(review_date) AS written FROM bronze_reviews GROUP BY order_id) r
     ON r.order_id = o.order_id
     WHERE ordered IS NOT NULL GROUP BY order_month"""
+
+MONTHLY_COHORTS = """
+    WITH dated AS (
+        SELECT customer_id, amount, CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+               min(order_month) OVER (PARTITION BY customer_id) AS cohort_month
+        FROM bronze_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+    sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM dated GROUP BY ALL)
+    SELECT cohort_month, CAST(date_diff('month', cohort_month, order_month) AS INTEGER) AS months_since, cohort_size,
+           count(DISTINCT customer_id) AS active_customers, active_customers / cohort_size AS retention,
+           CAST(sum(CAST(round(amount * 100) AS BIGINT)) AS DOUBLE) / 100 AS revenue
+    FROM dated JOIN sizes USING (cohort_month) GROUP BY cohort_month, order_month, cohort_size"""

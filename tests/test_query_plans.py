@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shopvoice.operators import joins
-from shopvoice.operators.joins import match, repeat_rows, sieve
-from shopvoice.queries import estimates, outreach, quality, reports, text
+from shopvoice.learning import product_effects
+from shopvoice.operators import estimates as sampling
+from shopvoice.operators.joins import match, repeat_rows
+from shopvoice.queries import estimates, learning, outreach, quality, reports, text
 from shopvoice.queries.common import enriched_reviews, gold
 from shopvoice.sources.dataset import Dataset
 from tests.support import bag, frame, plan_of, settings
@@ -75,13 +76,30 @@ def test_a_hot_key_is_split_even_against_a_grouped_lookup(spark):
         assert "skew=true" in plan_of(joined)
 
 
-def test_a_sieve_keeps_the_wanted_rows_and_few_others_without_shuffling_them(spark, monkeypatch):
-    monkeypatch.setattr(joins, "_SIEVE_WORDS", 1024)
-    with settings(spark, NO_BROADCAST):
-        sieved = sieve(spark.range(100_000), spark.range(5_000))
-        kept = {row.id for row in sieved.collect()}
-    assert kept >= set(range(5_000)) and len(kept) < 7_000
-    assert plan_of(sieved).count("Exchange hashpartitioning") == 1
+def test_repurchases_label_each_review_once(spark, odd_dir):
+    assert "lower(" not in plan_of(reports.repurchase_after_review(spark, odd_dir))
+
+
+def test_samples_are_drawn_without_shuffling_texts(spark, odd_dir, monkeypatch):
+    plans, store = [], sampling.materialize
+    monkeypatch.setattr(sampling, "materialize", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    for query in (estimates.approx_negative_share, estimates.review_spot_check):
+        plans.clear()
+        query(spark, odd_dir)
+        for plan in plans[:2]:
+            assert "review_text" not in "".join(re.findall(r"Exchange .*\n.*", plan))
+
+
+def test_a_step_of_the_product_scores_does_not_shuffle_the_cells(spark, odd_dir, monkeypatch):
+    plans, step = [], product_effects._through_customers
+
+    def noting(*arguments):
+        plans.append(plan_of(step(*arguments)))
+        return step(*arguments)
+
+    monkeypatch.setattr(product_effects, "_through_customers", noting)
+    learning.product_scores_adjusted(spark, odd_dir)
+    assert plans and not any("Exchange hashpartitioning(customer" in plan.partition("InMemory")[0] for plan in plans)
 
 
 def test_many_copies_of_a_row_are_made_by_many_tasks(spark):
