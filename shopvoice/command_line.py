@@ -16,12 +16,13 @@ from shopvoice.models.analysis import ModelEnricher
 from shopvoice.models.registry import ModelRegistry
 from shopvoice.operators.enrichment import Enricher, WordListEnricher
 from shopvoice.operators.outreach import CUSTOMERS_PER_RUN, MIN_NEGATIVE_REVIEWS
-from shopvoice.plans import campaign, cleaning, refresh, reports, training
+from shopvoice.plans import campaign, cleaning, maintenance, refresh, reports, training
 from shopvoice.plans.incremental import apply_change_batch
 from shopvoice.plans.model_work import CachedEnricher
 from shopvoice.sources.dataset import Dataset
 from shopvoice.sources.namespace import SESSION_CATALOG, Namespace
-from shopvoice.sources.parquet import read_parquet
+from shopvoice.sources.parquet import PARQUET, for_text_work, read_parquet
+from shopvoice.sources.scratch import discard_intermediates
 from shopvoice.sources.synthetic import DEFAULT_SEED, DEMO_ORDERS
 from shopvoice.streaming.jobs import JOBS, Landings, start_job
 
@@ -29,8 +30,9 @@ from shopvoice.streaming.jobs import JOBS, Landings, start_job
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     spark = SparkSession.builder.appName("shopvoice").getOrCreate()
-    namespace = Namespace(spark, arguments.namespace, arguments.location, arguments.catalog)
+    namespace = Namespace(spark, arguments.namespace, arguments.location, arguments.catalog, format=arguments.format)
     print(json.dumps(arguments.run(namespace, arguments)))
+    discard_intermediates()
 
 
 def _demo(namespace: Namespace, arguments: Arguments) -> dict:
@@ -39,7 +41,7 @@ def _demo(namespace: Namespace, arguments: Arguments) -> dict:
 
 def _refresh(namespace: Namespace, arguments: Arguments) -> dict:
     orders = read_parquet(namespace.spark, arguments.orders)
-    reviews = read_parquet(namespace.spark, arguments.reviews, for_text_work=True)
+    reviews = read_parquet(namespace.spark, arguments.reviews)
     return asdict(refresh.full_refresh(namespace, orders, reviews, _options(namespace, arguments)))
 
 
@@ -58,6 +60,16 @@ def _check(namespace: Namespace, _: Arguments) -> dict:
     return {"rows": {**cleaning.clean_orders(namespace), **cleaning.check_reviews(namespace)}}
 
 
+def _maintain(namespace: Namespace, arguments: Arguments) -> dict:
+    report = maintenance.maintain(namespace, arguments.rows_per_file)
+    return {"tables": [row.asDict() for row in report.collect()], "to_expire": namespace.unused_folders()}
+
+
+def _erase(namespace: Namespace, arguments: Arguments) -> dict:
+    report = maintenance.erase_customers(namespace, read_parquet(namespace.spark, arguments.customers))
+    return {"tables": [row.asDict() for row in report.collect()], "to_expire": namespace.unused_folders()}
+
+
 def _outreach(namespace: Namespace, arguments: Arguments) -> dict:
     model = ModelRegistry.from_session(namespace.spark).get(arguments.model)
     return {"drafts": campaign.run_outreach(namespace, arguments.day, model)}
@@ -75,7 +87,7 @@ def _stream(namespace: Namespace, arguments: Arguments) -> dict:
 
 
 def _train(namespace: Namespace, arguments: Arguments) -> dict:
-    judged = read_parquet(namespace.spark, arguments.labels, for_text_work=True)
+    judged = for_text_work(read_parquet(namespace.spark, arguments.labels))
     accuracy = {}
     for task in training.TASKS:
         training.evaluate_classifier(namespace, judged, task, training.train_classifier(namespace, judged, task))
@@ -100,7 +112,7 @@ def _enricher(namespace: Namespace, arguments: Arguments, cached: bool = True) -
     if arguments.enrich_with == "model":
         models = ModelRegistry.from_session(namespace.spark)
         name = arguments.model or models.default_name
-        enrich = ModelEnricher(models.get(name))
+        enrich = ModelEnricher(models.language_model(name))
         return CachedEnricher.for_model(namespace, enrich, name) if cached else enrich
     return WordListEnricher(Dataset(namespace.spark, arguments.words).lexicon() if arguments.words else ENGLISH)
 
@@ -110,6 +122,7 @@ def _parser() -> ArgumentParser:
     target.add_argument("namespace", help="the catalog schema that holds the tables; created if missing")
     target.add_argument("--catalog", default=SESSION_CATALOG, help="a catalog that the session already knows")
     target.add_argument("--location", help="its folder; by default the catalog chooses")
+    target.add_argument("--format", default=PARQUET, help="the storage format of the tables that are written")
 
     enriching = ArgumentParser(add_help=False, parents=[target])
     enriching.add_argument("--enrich-with", choices=["words", "trained", "model"], default="words")
@@ -151,6 +164,10 @@ def _parser() -> ArgumentParser:
     report = command("report", _report, target, "build the report tables from the stored layers")
     report.add_argument("--only", nargs="+", choices=reports.REPORTS)
     command("check", _check, target, "reconcile gold with bronze and set doubtful rows aside")
+    maintain = command("maintain", _maintain, target, "compact every table and list the folders to expire")
+    maintain.add_argument("--rows-per-file", type=int, default=maintenance.ROWS_PER_FILE)
+    erase = command("erase", _erase, target, "remove customers from every table and list the folders to expire")
+    erase.add_argument("--customers", required=True, metavar="PATH", help="Parquet with a customer_id column")
     train = command("train", _train, target, "learn sentiment and category from labelled reviews")
     train.add_argument("--labels", required=True, metavar="PATH")
     return parser
