@@ -5,7 +5,7 @@ import pytest
 
 from shopvoice.llm.fingerprints import fingerprint, likeness, phrase_signatures, phrases
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import frame
+from tests.support import column, frame
 
 
 def phrases_of(*texts):
@@ -28,7 +28,8 @@ def test_a_name_stands_for_one_text_and_neighbours_do_not_matter():
     for text in (prose(4, 3000), "ab" * 500 + "a" * 300, "xy"):
         found = phrases_of(text)
         assert found == phrases_of(text[0] * 3, "", prose(5, 9), text)
-        assert len({(name, text[start : start + length]) for start, length, name in found}) == len({p[2] for p in found})
+        meanings = {(name, text[start : start + length]) for start, length, name in found}
+        assert len(meanings) == len({name for name, _ in meanings})
         assert max(length for _, length, _ in found) == len(text)
 
 
@@ -36,7 +37,7 @@ def test_likeness_follows_the_shared_share(spark):
     text, other = prose(6, 1000), prose(7, 1000)
     versions = [text, "Preface. " + text, text[:3000] + other[:3000], other, "", None]
     pairs = frame(spark, [(text, version) for version in versions] + [(None, ""), ("a", "b")], "one string, two string")
-    same, shifted, half, *rest = (row[0] for row in pairs.select(likeness(fingerprint("one"), fingerprint("two"))).collect())
+    same, shifted, half, *rest = column(pairs, likeness(fingerprint("one"), fingerprint("two")))
     assert same == 1 and shifted > 0.9 and 0.15 < half < 0.55
     assert rest == pytest.approx([0, 0, 0, 1, 0], abs=0.1)
 
@@ -51,7 +52,8 @@ def test_odd_texts_have_equal_fingerprints_only_when_equal(spark):
 
 def test_shared_signatures_locate_a_shared_passage(spark):
     passage = prose(8, 120)
-    rows = [(1, prose(9, 70) + passage, "s"), (2, passage + prose(10, 90), "s"), (3, prose(11, 200), "s"), (4, None, "s")]
+    texts = [prose(9, 70) + passage, passage + prose(10, 90), prose(11, 200), None]
+    rows = [(doc_id, text, "s") for doc_id, text in enumerate(texts, start=1)]
     found = phrase_signatures(documents(spark, rows)).collect()
     shared = [(a, b) for a in found for b in found if a.signature == b.signature and a.doc_id < b.doc_id]
     assert {(a.doc_id, b.doc_id, a.start - b.start) for a, b in shared} == {(1, 2, len(prose(9, 70)))}

@@ -46,7 +46,7 @@ def test_rates_are_tilted_exponentially_and_copies_meet_the_targets(spark, tilt)
 
 def test_partitioning_does_not_change_the_mix(spark):
     rows = frame(spark, sized_rows(), SIZES)
-    one, many = (mix_sources(docs, queries.rotating_weights, "size") for docs in (rows.coalesce(1), rows.repartition(7)))
+    one, many = (mix_sources(rows.repartition(parts), queries.rotating_weights, "size") for parts in (1, 7))
     assert bag(one) == bag(many)
 
 

@@ -73,6 +73,7 @@ def test_the_training_sample_is_bounded(spark, monkeypatch):
 
 def test_held_out_sample_documents_are_classified_well(spark, sample_dirs):
     labels = spark.read.parquet(str(sample_dirs / "sf0.1" / "labels.parquet"))
-    held_out = queries.quality_scores(spark, str(sample_dirs / "sf0.1")).where("held_out").join(labels, "doc_id").collect()
+    scores = queries.quality_scores(spark, str(sample_dirs / "sf0.1"))
+    held_out = scores.where("held_out").join(labels, "doc_id").collect()
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in held_out if row.quality == label]) > 0.98

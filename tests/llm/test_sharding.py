@@ -20,7 +20,8 @@ def has_gapless_slots(rows):
 
 def test_lopsided_keys_are_sorted_into_shards_within_the_tolerance(spark, tmp_path):
     random = Random(2)
-    keys = [-(2**63), 2**63 - 1, *range(10**12, 10**12 + 3000), *(random.getrandbits(bits % 62 + 1) for bits in range(2000))]
+    keys = [-(2**63), 2**63 - 1, *range(10**12, 10**12 + 3000)]
+    keys += [random.getrandbits(bits % 62 + 1) for bits in range(2000)]
     rows = frame(spark, [(key, random.randint(1, 60)) for key in set(keys)], "id bigint, size bigint")
     sharded = assign_shards(rows, 5, "id", "size", tolerance=0.002)
     found = sorted(sharded.collect(), key=lambda row: (row.shard, row.slot))
@@ -33,7 +34,7 @@ def test_lopsided_keys_are_sorted_into_shards_within_the_tolerance(spark, tmp_pa
 
 
 def test_no_range_holds_more_than_a_tasks_share(spark):
-    ranges = key_ranges(spark.range(16_000).select((F.col("id") ** 3).cast("long").alias("key"), F.lit(1).alias("size")))
+    ranges = key_ranges(spark.range(16_000).selectExpr("id * id * id AS key", "1 AS size"))
     assert sum(part.rows for part in ranges) == 16_000 and max(part.rows for part in ranges) <= 1000
 
 

@@ -182,4 +182,5 @@ def test_the_sample_documents_are_digested_as_the_tokenizer_encodes_them(spark,
     encoded = {doc_id: ids_of(text, BYTE_LEVEL, 0) for doc_id, text in texts.items()}
     pieces = queries.packed_windows(spark, data_dir).collect()
     assert all(p.ids_crc32 == checksum(encoded[p.doc_id][p.start : p.start + p.length]) for p in pieces)
-    assert sum(p.length for p in pieces) == sum(map(len, encoded.values())) > 0.98 * 1024 * len(windows_of(pieces, 1024))
+    total = sum(map(len, encoded.values()))
+    assert sum(p.length for p in pieces) == total > 0.98 * 1024 * len(windows_of(pieces, 1024))
