@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _REPEATS_PER_CHUNK = 10_000
@@ -25,6 +27,15 @@ def match(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*theirs.values())
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left :func:`match` in which a row with a null in its key finds nothing, and so skips the shuffle."""
+    return stack(match(rows.where(has_no_null(keys)), lookup, keys), rows.where(~has_no_null(keys)))
+
+
+def has_no_null(columns: Sequence[str]) -> Column:
+    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, with nulls in the columns that a frame lacks."""
     combined = frames[0]

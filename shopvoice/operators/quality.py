@@ -12,7 +12,7 @@ from shopvoice.functions.dates import days, period_of, timestamp
 from shopvoice.functions.expressions import ratio
 from shopvoice.functions.text import is_blank
 from shopvoice.operators.enrichment import Enricher, has_text, is_negative
-from shopvoice.operators.joins import match, stack
+from shopvoice.operators.joins import look_up, match, stack
 from shopvoice.schemas import BRONZE_ORDERS, BRONZE_REVIEWS, ORDERS, REVIEWS
 from shopvoice.sources.feeds import is_accepted, is_late
 
@@ -153,7 +153,7 @@ def fit_reviews(reviews: DataFrame, orders: DataFrame, lag_days: tuple[int, int]
         "_order_dates", lambda ordered: F.col("review_date").between(ordered + days(shortest), ordered + days(longest))
     )
     status = F.when(in_time, OK).when(F.col("_order_dates").isNotNull(), "bad_date")
-    return match(reviews, dates, _ORDER_KEY).withColumn("status", status).drop("_order_dates")
+    return look_up(reviews, dates, _ORDER_KEY).withColumn("status", status).drop("_order_dates")
 
 
 def explain_misfits(misfits: DataFrame, orders: DataFrame) -> DataFrame:
@@ -168,7 +168,7 @@ def explain_misfits(misfits: DataFrame, orders: DataFrame) -> DataFrame:
         .when(F.col("_owned").isNull(), "other_customer")
         .otherwise("other_product")
     )
-    looked_up = match(match(misfits, known, ["order_id"]), owned, ["order_id", "customer_id"])
+    looked_up = look_up(look_up(misfits, known, ["order_id"]), owned, ["order_id", "customer_id"])
     return looked_up.withColumn("status", F.coalesce("status", reason)).drop("_known", "_owned")
 
 

@@ -66,5 +66,6 @@ def build_drafts(
     A draft that fails is stored with its error and stops nothing.
     """
     chosen = outreach.unhappy_customers(namespace.read(GOLD) if gold is None else gold, min_negative, limit)
-    drafts = outreach.draft_emails(outreach.with_email_prompt(chosen), find_model(namespace.spark, model), prompts_per_task)
+    requests = outreach.with_email_prompt(chosen)
+    drafts = outreach.draft_emails(requests, find_model(namespace.spark, model), prompts_per_task)
     return namespace.table(DRAFTS).replace(drafts, overwrite_schema=True, label=label)

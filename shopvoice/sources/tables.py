@@ -11,21 +11,20 @@ import json
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shopvoice.operators.joins import match, stack
+from shopvoice.operators.joins import has_no_null, match, stack
 from shopvoice.sources.catalog import NULL_PARTITION, CatalogEntry, Layout, partition_clause
 from shopvoice.sources.files import Location, NewFolder
 from shopvoice.sources.parquet import Buckets, Files, nullable, write_apart, write_files
 from shopvoice.sources.scratch import staging
 
 BATCH = "batch"
+MERGED_VERSIONS_KEPT = 4
 
 _DEFINITION = "_table.sql"
 _MOVED_PARTITIONS = "_partitions"
@@ -143,7 +142,7 @@ class StoredTable(ABC):
     def _join(self, keys: DataFrame, how: str) -> DataFrame:
         # Buckets serve only plain equality, so the rows with a null in their key are matched apart.
         stored = self.read()
-        complete = reduce(and_, (F.col(name).isNotNull() for name in keys.columns))
+        complete = has_no_null(keys.columns)
         with_nulls = match(stored.where(~complete), keys.where(~complete).distinct(), keys.columns, how)
         return stack(stored.where(complete).join(keys, keys.columns, how), with_nulls).select(stored.columns)
 
@@ -203,7 +202,11 @@ class StoredTable(ABC):
 
 
 class Table(StoredTable):
-    """A table that is replaced as a whole or merged into by key. What was read from it stays as it was."""
+    """A table that is replaced as a whole or merged into by key. Later writes do not change what was read."""
+
+    def __init__(self, folder: Location, entry: CatalogEntry, format: str, keep_definition: bool):
+        super().__init__(folder, entry, format, keep_definition)
+        self._merged: list[NewFolder] = []
 
     def replace(self, content: Content, *, overwrite_schema: bool = False, label: str | None = None) -> int | None:
         """Replace all rows and return their number. The new rows may be read from this table.
@@ -229,6 +232,7 @@ class Table(StoredTable):
         Keys in ``deleted`` lose their stored rows too, whether or not ``rows`` brings new ones. The first
         merge buckets the table by ``keys``, into as many buckets as there are shuffle partitions. From then
         on each bucket is copied to the new version past the changed keys, and only the batch is shuffled.
+        Of the versions that this object merges, it keeps the last ``MERGED_VERSIONS_KEPT`` for running readers.
         """
         self.ensure(rows.schema)._check_columns(rows.schema)
         old = self.entry.describe().layout
@@ -241,6 +245,9 @@ class Table(StoredTable):
             kept = self._join(stack(*(side.select(*keys) for side in (new, deleted) if side is not None)), "anti")
             merged = stack(kept, buckets.deal(new)) if buckets == old.buckets else buckets.deal(stack(kept, new))
             self._store(merged, Layout(old.schema, self._format, None, buckets), {"label": label, "load": self.load})
+        self._merged.append(self._written[-1])
+        if len(self._merged) > MERGED_VERSIONS_KEPT:
+            self._merged.pop(0).discard()
 
 
 class PartitionedTable(StoredTable):

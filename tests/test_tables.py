@@ -12,7 +12,7 @@ from shopvoice.sources.catalog import CatalogEntry
 from shopvoice.sources.files import Location
 from shopvoice.sources.namespace import Namespace
 from shopvoice.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder, staging
-from shopvoice.sources.tables import SchemaChangeError
+from shopvoice.sources.tables import MERGED_VERSIONS_KEPT, SchemaChangeError
 from tests.support import bag, broken, files_of, files_under, frame, plan_of, reopened
 
 PAIRS = "key string, value bigint"
@@ -76,6 +76,7 @@ def test_merges_agree_with_a_dictionary(spark, namespace):
         table.merge(frame(spark, sum(new.values(), []), PAIRS), ["key"], deleted=deleted)
         expected |= dict.fromkeys(gone, []) | new
         assert_holds(table, sum(expected.values(), []))
+    assert len(table.versions()) == 1 + MERGED_VERSIONS_KEPT
     table.compact(rows_per_file=100)
     assert_holds(table, sum(expected.values(), []))
 
