@@ -22,9 +22,10 @@ HORIZON_DAYS = 60
 RECENT_DAYS = 30
 
 _PENALTY = 1e-3
-# A weak prior, which decides only where history shows one outcome or none: the silent days, orders, recent
-# orders, negative reviews and reviews of one customer who lapses and of one who stays.
-_PRIOR_CUSTOMERS = (((60, 1, 0, 2, 2), True), ((3, 8, 2, 0, 2), False))
+# A weak prior that keeps the fit finite where history shows one outcome or none: the features of a typical
+# customer, who is as likely to lapse as not, and that chance when each feature in turn is higher by one.
+_TYPICAL_FEATURES = (3.0, 1.5, 0.5, 0.5, 0.2)
+_CHANCE_WHEN_HIGHER = (0.7, 0.4, 0.4, 0.6, 0.6)
 # Sums of doubles vary in their last digits from run to run; rounding keeps that out of the ranking.
 _DECIMALS = 5
 
@@ -60,22 +61,22 @@ def _as_of(day: date, horizon: timedelta) -> Column:
     silence = F.datediff(F.lit(day), day_of(F.max(F.when(ordered, F.col("order_date")))))
     negatives = F.count_if(reviewed & is_negative())
     recent = orders_between(day - timedelta(days=RECENT_DAYS), day)
-    features = _features(silence, F.count_if(ordered), recent, negatives, F.count_if(reviewed))
+    counts = (silence, F.count_if(ordered), recent, negatives)
+    features = F.array(*map(F.log1p, counts), negatives / (F.count_if(reviewed) + 2))
     lapsed = orders_between(day, day + horizon) == 0
     known = F.struct(features.alias("features"), lapsed.alias("lapsed"))
     return F.when(silence.isNotNull(), known)
 
 
-def _features(silence: Column, orders: Column, recent: Column, negatives: Column, reviews: Column) -> Column:
-    return F.array(*map(F.log1p, (silence, orders, recent, negatives)), negatives / (reviews + 2))
-
-
 def _fitted_chance(examples: DataFrame, features: Column) -> Column:
     """Logistic regression on the examples, applied to ``features`` as a plain expression."""
-    label = F.col("lapsed").cast("double").alias("label")
-    priors = [F.struct(_features(*map(F.lit, known)), F.lit(lapsed)) for known, lapsed in _PRIOR_CUSTOMERS]
-    examples = examples.union(examples.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*priors))))
-    training = examples.select(array_to_vector("features").alias("features"), label)
+    prior = [(list(_TYPICAL_FEATURES), 0.5)]
+    for raised, chance in enumerate(_CHANCE_WHEN_HIGHER):
+        prior.append(([value + (at == raised) for at, value in enumerate(_TYPICAL_FEATURES)], chance))
+    prior_rows = F.inline(F.array(*(F.struct(F.lit(values), F.lit(chance)) for values, chance in prior)))
+    labelled = examples.select("features", F.col("lapsed").cast("double").alias("label"))
+    training = labelled.union(examples.sparkSession.range(1, numPartitions=1).select(prior_rows))
+    training = training.withColumn("features", array_to_vector("features"))
     model = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY).fit(training)
     terms = (features[at] * round(float(weight), _DECIMALS) for at, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, _DECIMALS)))))
