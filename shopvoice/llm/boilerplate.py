@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shopvoice.functions.expressions import ColumnOrName, as_column, computed_once
 from shopvoice.llm.frames import Salts, carry, restore
 from shopvoice.llm.texts import or_empty
+from shopvoice.operators.joins import match
 from shopvoice.sources.scratch import materialize
 
 BOILERPLATE_RATIO = 0.05
@@ -34,7 +35,10 @@ def drop_boilerplate(
         raise ValueError("the boilerplate ratio is a share from 0 to 1")
     pages = carry(docs, site=as_column(site), text=F.col("text").cast("string"))
     sites = materialize(_site_boilerplate(pages, ratio, min_pages))
-    joined = Salts(sites, "site").attach(pages, sites.drop("rows"), F.xxhash64("text"))
+    salts = Salts(sites, "site")
+    # Stored, the lists have a size that Spark knows before it starts to shuffle the texts.
+    lists = materialize(salts.replicate(sites.drop("rows")))
+    joined = match(salts.spread(pages, F.xxhash64("text")), lists, ["site", "salt"])
     split = joined.withColumn("lines", F.split("text", "\n")).withColumn("keys", computed_once(_keys(F.col("lines"))))
     found = split.withColumn("found", computed_once(F.array_intersect("keys", "boilerplate")))
 
