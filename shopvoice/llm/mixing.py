@@ -50,8 +50,8 @@ def mix_sources(
     are ordered by a hash of ``seed`` and ``doc_id``, so reruns agree under any partitioning.
 
     A null ``source`` is a source. A null or negative size is 0, and such a document gets no copies.
-    Repeated rows and rows without an id are documents of their own. The driver holds one row per source,
-    and refuses more than ``MAX_SOURCES``.
+    Repeated rows and rows without an id are documents of their own. One row per source is collected,
+    and it refuses more than ``MAX_SOURCES``.
     """
     sized = carry(
         docs,

@@ -63,7 +63,7 @@ def candidate_tasks(
 ) -> tuple[DataFrame, DataFrame] | None:
     """The queries and the rows that each task needs, or ``None`` if either side is empty.
 
-    The driver sees at most ``MAX_PIVOTS`` vectors, and ``k + 3`` numbers for each of their cells.
+    Spark's driver sees at most ``MAX_PIVOTS`` vectors, and ``k + 3`` numbers for each of their cells.
     """
     count, longest, width = rows.agg(F.count("*"), F.max(_squared_length()), F.max(F.size("vector"))).first()
     if not count or queries.isEmpty():

@@ -74,7 +74,7 @@ def train_quality_model(
 
     It is fitted on a sample of whole labelled documents, drawn by a hash of the text: at most
     ``max_documents`` and ``max_bytes``, and none over a tenth of those bytes. Executors encode the passages,
-    and the driver holds about twice ``max_bytes`` of vectors. Row order and partitioning do not matter.
+    and vectors of about ``max_bytes`` are collected. Row order and partitioning do not matter.
 
     Null labels and null ids are ignored. Equal texts are one example, labelled with the mean of their labels.
     """

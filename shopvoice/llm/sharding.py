@@ -77,7 +77,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def key_ranges(sizes: DataFrame, shards: int = 1, tolerance: float = 0.0) -> list[KeyRange]:
     """Ranges that cover every ``key``: fine around the splitters, and elsewhere small enough for a task.
 
-    Each pass counts rows and ``size`` exactly between all probes. The driver sees only those counts, a
+    Each pass counts rows and ``size`` exactly between all probes. Only those counts are collected, a
     few per shuffle partition and per shard. Refining at least halves a range, so the passes end.
     """
     tasks = _RANGES_PER_PARTITION * shuffle_partitions(sizes)
