@@ -5,10 +5,11 @@ import shutil
 from uuid import uuid4
 
 from shopvoice.command_line import main
+from shopvoice.models.registry import ModelRegistry
 from shopvoice.plans.reports import REPORTS
 from shopvoice.queries import changes_sql, reports_sql
 from shopvoice.schemas import BRONZE_ORDERS, DRAFTS, ENRICHED, GOLD
-from tests.support import assert_matches_sql, land
+from tests.support import Calls, assert_matches_sql, frame, land
 
 
 def commands(tmp_path, capsys):
@@ -44,15 +45,23 @@ def test_train_and_use_the_models(spark, odd_dir, tmp_path, capsys):
     assert run("demo", "--size", 30, "--enrich-with", "trained")["rows"][BRONZE_ORDERS] == 30
 
 
-def test_files_enriched_by_a_text_model_and_a_repeated_run(spark, tmp_path, capsys):
-    _, run = commands(tmp_path, capsys)
-    # Made-up feed lines.
+def test_files_enriched_by_a_text_model_a_repeated_run_and_upkeep(spark, tmp_path, capsys, monkeypatch):
+    name, run = commands(tmp_path, capsys)
+    # A made-up reply and made-up feed lines.
+    calls, reply = Calls(tmp_path), '{"sentiment": "negative", "category": "price", "summary": "Cross."}'
+    models = ModelRegistry({"stub": calls.model(lambda _: reply)}, default_name="stub")
+    monkeypatch.setattr(ModelRegistry, "from_session", lambda _: models)
     land(tmp_path / "csv", ["O1,A,Lamp,2026-01-01,1"])
     land(tmp_path / "json", ['{"customer_id": "A", "review_text": "Awful."}'] * 2)
     options = "--orders", tmp_path / "csv", "--reviews", tmp_path / "json", "--enrich-with", "model", "--run-id", "one"
     first, second = run("refresh-files", *options), run("refresh-files", *options)
     assert (first["rows"][ENRICHED], first["rows"][DRAFTS], first["skipped"]) == (2, 1, [])
-    assert second["rows"] == first["rows"] and len(second["skipped"]) == 6
+    assert second == first and sum(prompt.endswith("Awful.") for prompt in calls.texts()) == 1
+
+    assert all(table["rows_before"] == table["rows_after"] for table in run("maintain")["tables"])
+    frame(spark, [("A",)], "customer_id string").write.parquet(str(tmp_path / "requests"))
+    assert run("erase", "--customers", tmp_path / "requests")["to_expire"]
+    assert spark.table(f"{name}.{GOLD}").isEmpty()
 
 
 def test_a_stream_of_review_changes(spark, odd_dir, tmp_path, capsys):
