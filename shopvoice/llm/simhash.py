@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopvoice.functions.expressions import ColumnOrName
 from shopvoice.llm.components import smallest_reachable
-from shopvoice.llm.frames import Salts, carry, restore
+from shopvoice.llm.frames import Salts, carry, long_array, restore, shuffle_partitions
 from shopvoice.llm.texts import utf8
 from shopvoice.operators.joins import match, stack
 from shopvoice.sources.scratch import Stage, materialize, staging
@@ -86,23 +86,23 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int, max_bucket: int,
     A bucket of more than ``max_bucket`` is never gathered: it is covered again on the bits in which its
     members can still differ. Those halve each time, and 16 of them allow only ``MAX_BUCKET`` members.
     """
-    members, links = distinct.select("fingerprint", F.lit(0).cast("long").alias("mask")), []
-    masks = [0]
-    while masks:
-        finer = [(mask, _signed(sub)) for mask in masks for sub in covering_masks(max_distance, mask)]
-        table = distinct.sparkSession.createDataFrame(pa.table(list(zip(*finer, strict=True)), ["mask", "finer"]))
-        bucketed = members.join(F.broadcast(table), "mask").select(
-            "fingerprint", F.col("finer").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("finer")).alias("key")
-        )
+    # Spark sizes tasks by the fingerprints, but each of them is about to become a row per mask.
+    partitions, links = shuffle_partitions(distinct), []
+    members = distinct.select("fingerprint", long_array(_signed(covering_masks(max_distance))).alias("masks"))
+    while True:
+        masked = members.repartition(partitions, "fingerprint").select("fingerprint", F.explode("masks").alias("mask"))
+        bucketed = masked.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
         # With this few free bits a bucket is small whatever the limit, and covering could not split it.
         divisible = 64 - F.bit_count("mask") > max_distance
         sizes = bucketed.groupBy("mask", "key").count()
         crowded = stage.keep(sizes.where((F.col("count") > max_bucket) & divisible).drop("count"))
         links.append(_bucket_links(match(bucketed, crowded, ["mask", "key"], "anti"), max_distance))
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
-        if masks:
-            members = stage.keep(match(bucketed, crowded, ["mask", "key"], "semi").drop("key").distinct())
-    return stack(*links)
+        if not masks:
+            return stack(*links)
+        finer = pa.table({"mask": masks, "masks": [_signed(covering_masks(max_distance, mask)) for mask in masks]})
+        members = stage.keep(match(bucketed, crowded, ["mask", "key"], "semi").drop("key").distinct())
+        members = members.join(F.broadcast(distinct.sparkSession.createDataFrame(finer)), "mask")
 
 
 def _groups(prints: DataFrame, first: Column, max_distance: int, max_bucket: int) -> DataFrame:
@@ -134,8 +134,8 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes), bitorder="little"), "little", signed=True)
 
 
-def _signed(mask: int) -> int:
-    return (mask + (1 << 63)) % (1 << 64) - (1 << 63)
+def _signed(masks: list[int]) -> list[int]:
+    return [(mask + (1 << 63)) % (1 << 64) - (1 << 63) for mask in masks]
 
 
 def _bucket_links(bucketed: DataFrame, max_distance: int) -> DataFrame:
