@@ -58,12 +58,17 @@ def drop_near_copies(
     """One row of each group of :func:`near_copy_groups`, with all its columns: the one with the smallest id.
 
     Null ids come last, a hash of the text decides between rows of one id, and of repeated rows one stays.
+    The rows to leave out are stored first, so Spark shuffles the texts only if that list is too large to broadcast.
     """
     identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(utf8("text")).alias("content"))
     prints = materialize(docs.select(identity.alias("identity"), simhash("text", shingle_words).alias("fingerprint")))
-    keepers = _groups(prints, F.min("identity"), max_distance, max_bucket).where("is_root").select("first")
-    kept = carry(docs, identity=identity).join(keepers, F.col("identity") == F.col("first"), "semi")
-    return restore(kept.dropDuplicates(["identity"]))
+    groups = _groups(prints, F.min("identity"), max_distance, max_bucket)
+    keepers = groups.where("is_root").select(F.col("first").alias("identity"), F.lit(True).alias("stays"))
+    judged = prints.groupBy("identity").count().join(keepers, "identity", "left")
+    surplus = materialize(judged.where(F.col("stays").isNull() | (F.col("count") > 1)).drop("count"))
+    rows = carry(docs, identity=identity)
+    repeated = rows.join(materialize(surplus.where("stays")), "identity", "semi").dropDuplicates(["identity"])
+    return restore(rows.join(surplus, "identity", "anti").unionByName(repeated))
 
 
 def covering_masks(max_distance: int, fixed: int = 0) -> list[int]:
