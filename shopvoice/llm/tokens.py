@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -47,6 +48,7 @@ class Vocabulary:
             state["encoder"] = _Encoder(state["definition"], self._end_id, self.dtype)
         for rows, data, offsets in portions(texts, _PORTION_BYTES):
             yield rows, *state["encoder"].encode(data, offsets)
+            pa.default_memory_pool().release_unused()
 
 
 class _Encoder:
@@ -62,8 +64,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model, self._dtype = self._tokenizer.model, dtype
-        self._end = np.array([end_id], dtype).tobytes()
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = pa.record_batch({"word": [b""], "ids": [np.array([end_id], dtype).tobytes()]})
         self._spelling = {ord(letter): self._spelt(letter) for letter in _LATIN_LETTERS}
         self._spelling[ord(" ")] = self._spelt(" a").removesuffix(self._spelt("a"))
 
@@ -83,22 +84,25 @@ class _Encoder:
         # An empty word after each text stands for the end id.
         cuts = np.sort(np.concatenate([np.flatnonzero(starts), offsets[1:], offsets[-1:]]), kind="stable")
         words = binary_array(data, cuts).dictionary_encode()
-        known = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_offsets = flat(pa.array(known, pa.binary()).take(words.indices))
+        ids, word_offsets = flat(self._look_up(words.dictionary).take(words.indices))
         ends = word_offsets[np.flatnonzero(np.diff(cuts) == 0) + 1]
         return ids.view(self._dtype), np.append(0, ends // self._dtype.itemsize)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._cache) > _CACHED_WORDS:
-            self._cache = {word: self._cache[word] for word in words if word in self._cache}
-        self._cache[b""] = self._end
-        known = list(map(self._cache.get, words))
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each distinct word. The cache is columnar, as Python objects take several times the memory."""
+        found = pc.index_in(self._cache["word"], value_set=words)
+        known, known_at = self._cache.filter(found.is_valid()), found.drop_null().to_numpy()
+        new_at = np.delete(np.arange(len(words)), known_at)
+        new = self._encoded(words.take(new_at))
+        short = new.filter(pc.less_equal(pc.binary_length(new["word"]), _CACHED_WORD_BYTES))
+        self._cache = pa.concat_batches([known if len(self._cache) > _CACHED_WORDS else self._cache, short])
+        return pa.concat_arrays([known["ids"], new["ids"]]).take(np.argsort(np.append(known_at, new_at)))
+
+    def _encoded(self, words: pa.Array) -> pa.RecordBatch:
         encode = self._word_ids if self._by_word else self._text_ids
-        for at in [at for at, ids in enumerate(known) if ids is None]:
-            known[at] = np.array(encode(words[at].decode(errors="replace")), self._dtype).tobytes()
-            if len(words[at]) <= _CACHED_WORD_BYTES:
-                self._cache[words[at]] = known[at]
-        return known
+        spelt = (word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False))
+        ids = [np.array(encode(word), self._dtype).tobytes() for word in spelt]
+        return pa.record_batch({"word": words, "ids": pa.array(ids, pa.binary())})
 
     def _word_ids(self, word: str) -> list[int]:
         if _LATIN_WORD.fullmatch(word):
