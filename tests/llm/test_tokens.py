@@ -18,6 +18,7 @@ from shopvoice.llm import queries, tokens
 from shopvoice.llm.checksums import crc32c
 from shopvoice.llm.packing import difference, fit, pack_documents, training_windows
 from shopvoice.llm.records import read_index, read_records, read_shuffled, write_records
+from shopvoice.llm.texts import flat
 from shopvoice.llm.tokens import Vocabulary, tokenizer_file
 from tests.llm.corpus import AWKWARD_TEXTS, documents, odd_rows
 from tests.support import bag
@@ -184,3 +185,12 @@ def test_the_sample_documents_are_digested_as_the_tokenizer_encodes_them(spark,
     assert all(p.ids_crc32 == checksum(encoded[p.doc_id][p.start : p.start + p.length]) for p in pieces)
     total = sum(map(len, encoded.values()))
     assert sum(p.length for p in pieces) == total > 0.98 * 1024 * len(windows_of(pieces, 1024))
+
+
+def test_ids_are_unchanged_when_the_word_cache_overflows(monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHED_WORDS", 3)
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    encoder = tokens._Encoder(library.to_str(), 0, np.dtype("<u2"))
+    for text in ["one two three four five", "", "five six two", "x" * 100 + " two", "one two three four five"]:
+        ids, _ = encoder.encode(*flat(pa.array([text.encode()])))
+        assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 0]
