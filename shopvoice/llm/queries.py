@@ -8,7 +8,7 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopvoice.llm.boilerplate import BOILERPLATE_RATIO, MIN_PAGES, drop_boilerplate
+from shopvoice.llm.boilerplate import BOILERPLATE_RATIO, MIN_BODY_CHARS, MIN_PAGES, drop_boilerplate
 from shopvoice.llm.mixing import Source, mix_sources
 from shopvoice.llm.neighbours import quantize, top_inner_products
 from shopvoice.llm.packing import pack_documents
@@ -37,10 +37,22 @@ WITH lines AS (
     FROM documents, unnest(string_split(coalesce(text, ''), chr(10))) WITH ORDINALITY AS parts(line, place)
 ), sites AS (
     SELECT source, count(DISTINCT page) AS pages FROM lines GROUP BY source
+), counted AS (
+    SELECT own.*, pages, count(*) OVER (PARTITION BY own.source, key) AS containing
+    FROM (SELECT DISTINCT source, page, key FROM lines WHERE key <> '') own
+    JOIN sites ON own.source IS NOT DISTINCT FROM sites.source
+), marked AS (
+    SELECT *, containing >= {MIN_PAGES} AND containing / pages > {BOILERPLATE_RATIO}::DOUBLE AS repeated,
+        repeated AND 2 * containing > pages AS template
+    FROM counted
+), measured AS (
+    SELECT *, sum(if(template, 0, length(key))) OVER whole AS body,
+        sum(if(repeated AND NOT template, length(key), 0)) OVER whole AS shared
+    FROM marked WINDOW whole AS (PARTITION BY source, page)
 ), boilerplate AS (
-    SELECT lines.source, key FROM lines JOIN sites ON lines.source IS NOT DISTINCT FROM sites.source
-    WHERE key <> '' GROUP BY lines.source, key, pages
-    HAVING count(DISTINCT page) >= {MIN_PAGES} AND count(DISTINCT page) / pages > {BOILERPLATE_RATIO}::DOUBLE
+    SELECT source, key FROM measured WHERE template OR shared < {MIN_BODY_CHARS} OR 2 * shared <= body
+    GROUP BY source, key, pages
+    HAVING count(*) >= {MIN_PAGES} AND count(*) / pages > {BOILERPLATE_RATIO}::DOUBLE
 ), cleaned AS (
     SELECT doc_id, count(boilerplate.key) AS removed,
         coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (boilerplate.key IS NULL), '') AS kept
