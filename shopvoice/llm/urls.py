@@ -2,6 +2,8 @@
 
 Trust flows from trusted hosts to those that they link to (TrustRank; Gyongyi and others, 2004). Distrust
 flows from blocked hosts back to those that link to them (Anti-TrustRank; Krishnan and Raj, 2006).
+Distrust is divided among all who link to a host, so it fades in a large link farm. Exposure does not: it is
+the chance that a walk along a host's own links leads to a blocked one.
 """
 
 import math
@@ -15,10 +17,11 @@ from pyspark.sql import functions as F
 from shopvoice.functions.expressions import ColumnOrName, as_column
 from shopvoice.llm.frames import Salts, carry, restore, shuffle_partitions
 from shopvoice.llm.texts import or_empty
-from shopvoice.operators.joins import stack
+from shopvoice.operators.joins import match, stack
 from shopvoice.sources.scratch import materialize, staging
 
 ALLOW, BLOCK = "allow", "block"
+_EXPOSED = "exposed"
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 _PARENT_DOMAIN = r"^[^.]+\.([^.]+\..+)$"
@@ -44,7 +47,8 @@ class Rule:
 class Propagation:
     """A walk goes on with the chance ``damping``, and is followed until less than ``tolerance`` of it is left.
 
-    A host is blocked if its distrust exceeds its trust by ``threshold``. A seed starts with ``1 - damping``.
+    A seed starts with ``1 - damping``. No host with an exposure under ``threshold`` is blocked; by default,
+    one reaches it with a quarter of its links going straight to blocked seeds.
     """
 
     damping: float = 0.6
@@ -65,11 +69,12 @@ def path(url: ColumnOrName) -> Column:
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule], seeds: DataFrame | None = None, propagation: Propagation = Propagation()
 ) -> DataFrame:
-    """Every page with its ``host``, ``path``, ``rule`` and ``verdict``, and its host's ``trust`` and ``distrust``.
+    """Every page with its ``host``, ``path``, ``rule`` and ``verdict``, and its host's scores.
 
     The longest fitting rule decides, a block before an allow of the same length. Other pages get their
-    host's verdict from :func:`host_reputation`. A host is a seed if rules allow, or block, over half its
-    pages. ``seeds`` may add more as (``host``, ``verdict``), such as a blocklist of any size.
+    host's verdict from :func:`host_reputation`, which also gives ``trust``, ``distrust`` and ``exposure``.
+    A host is a seed if rules allow, or block, over half its pages. ``seeds`` may add more as (``host``,
+    ``verdict``), such as a blocklist of any size.
 
     A null or malformed ``url`` has an empty host and path, no reputation, and is allowed. Null ``html`` has
     no links. Repeated rows are each judged and returned. The HTML is read once and reduced to host pairs.
@@ -94,6 +99,7 @@ def judge_urls(
         verdict=F.coalesce(verdict, "host_verdict", F.lit(ALLOW)),
         trust=F.coalesce("trust", F.lit(0.0)),
         distrust=F.coalesce("distrust", F.lit(0.0)),
+        exposure=F.coalesce("exposure", F.lit(0.0)),
     )
 
 
@@ -114,36 +120,54 @@ def domain_links(hosts: DataFrame) -> DataFrame:
 
 
 def host_reputation(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
-    """The ``trust``, ``distrust`` and ``host_verdict`` of each host that a seed reaches.
+    """The ``trust``, ``distrust``, ``exposure`` and ``host_verdict`` of each host that a seed reaches.
 
-    Both scores are personalised PageRank: trust from the seeds to allow along the links, and distrust from
-    the seeds to block against them. A walk ends at a host without links. Repeated links count once; links
-    of a host to itself and null or empty hosts are ignored.
+    The first two are personalised PageRank: trust from the seeds to allow along the links, and distrust from
+    the seeds to block against them. Exposure is the chance that the first seed met on a walk from the host
+    is a blocked one. A walk ends at a host without links. Repeated links count once; links of a host to
+    itself and null or empty hosts are ignored.
+
+    A host whose exposure reaches the threshold is blocked, unless its trust matches both its distrust and
+    ``1 - damping`` times its exposure, which stands for the distrust that it would not share with other hosts.
     """
     distinct = links.where((F.col("source") != F.col("target")) & (F.col("source") != "") & (F.col("target") != ""))
 
     def node(name: str, verdict: Column) -> Column:
         return F.struct(F.col(name).alias("host"), verdict.alias("verdict"))
 
-    directions = [
-        F.struct(node(start, F.lit(verdict)).alias("node"), node(end, F.lit(verdict)).alias("next"))
-        for verdict, start, end in ((ALLOW, "source", "target"), (BLOCK, "target", "source"))
-    ]
-    edges = distinct.select("source", "target").distinct().select(F.inline(F.array(*directions)))
-    starts = seeds.where(F.col("host") != "").select(node("host", F.col("verdict")).alias("node")).distinct()
+    def walk(pairs: DataFrame, verdict: str, start: str, end: str, divider: Column) -> DataFrame:
+        ends = (node(start, F.lit(verdict)).alias("node"), node(end, F.lit(verdict)).alias("next"))
+        return pairs.select(*ends, divider.alias("divider"))
+
+    pairs = materialize(distinct.select("source", "target").distinct())
+    known = seeds.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
+    unseeded = match(pairs, known.select(F.col("host").alias("source")), ["source"], "left_anti")
+    outgoing, incoming = node("source", F.lit(ALLOW)), node("target", F.lit(BLOCK))
+    edges = stack(
+        walk(pairs, ALLOW, "source", "target", outgoing),
+        walk(pairs, BLOCK, "target", "source", incoming),
+        walk(unseeded, _EXPOSED, "target", "source", outgoing),
+    )
+    walkers = stack(known, known.where(F.col("verdict") == BLOCK).withColumn("verdict", F.lit(_EXPOSED)))
+    starts = walkers.select(node("host", F.col("verdict")).alias("node")).distinct()
     visits = _personalised_pagerank(edges, starts, propagation)
 
     def score(verdict: str) -> Column:
         return F.round(F.sum(F.when(F.col("node.verdict") == verdict, F.col("mass")).otherwise(0.0)), 9)
 
-    scores = visits.groupBy("node.host").agg(score(ALLOW).alias("trust"), score(BLOCK).alias("distrust"))
-    blocked = F.col("distrust") - F.col("trust") >= propagation.threshold
-    return materialize(scores.withColumn("host_verdict", F.when(blocked, BLOCK).otherwise(ALLOW)))
+    scores = visits.groupBy("node.host").agg(
+        score(ALLOW).alias("trust"), score(BLOCK).alias("distrust"), score(_EXPOSED).alias("unshared")
+    )
+    exposure = F.round(F.col("unshared") / (1 - propagation.damping), 9)
+    blocked = (exposure >= propagation.threshold) & (F.greatest("distrust", "unshared") > F.col("trust"))
+    judged = scores.withColumns({"exposure": exposure, "host_verdict": F.when(blocked, BLOCK).otherwise(ALLOW)})
+    return materialize(judged.drop("unshared"))
 
 
 def _personalised_pagerank(edges: DataFrame, starts: DataFrame, propagation: Propagation) -> DataFrame:
     """The ``mass`` that walks from ``starts`` leave at each ``node``.
 
+    An edge passes its node's mass on to ``next``, divided by the number of edges that leave its ``divider``.
     The edges are salted and partitioned once, so a step shuffles only the mass still moving. Every step is
     written to the shared folder, and the cached edges can be read again from there.
     """
@@ -154,7 +178,10 @@ def _personalised_pagerank(edges: DataFrame, starts: DataFrame, propagation: Pro
         edges = stage.keep(edges)
         degrees = stage.keep(edges.groupBy("node").agg(F.count("*").alias("rows")))
         salts = Salts(degrees, "node")
-        weighted = stage.keep(salts.spread(salts.attach(edges, degrees, F.xxhash64("next")), F.xxhash64("next")))
+        by_divider = edges.select(F.col("node").alias("origin"), "next", F.col("divider").alias("node"))
+        divided = salts.attach(by_divider, degrees, F.xxhash64("origin", "next"))
+        by_origin = divided.select(F.col("origin").alias("node"), "next", "rows")
+        weighted = stage.keep(salts.spread(by_origin, F.xxhash64("next")))
         keys = ["node", "salt"]
         placed = weighted.repartition(shuffle_partitions(edges), *keys).sortWithinPartitions(*keys).persist()
         try:
