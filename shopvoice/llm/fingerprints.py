@@ -29,6 +29,10 @@ def fingerprint(text: ColumnOrName, size: int = SKETCH_SIZE, min_bytes: int = MI
 
     All levels take part, from phrases of ``min_bytes`` up to the text itself. Equal texts have equal
     fingerprints, and a null or empty text has the empty one. Compare them with :func:`likeness`.
+
+    The sketch does not grow with the text, so it seldom holds a phrase of a short passage in a long one.
+    Short passages that long texts share need :func:`phrase_signatures`, with a ``min_bytes`` of about a tenth
+    of the passage: its edges are parsed differently in each text, so only its shorter phrases are shared.
     """
 
     def sketch(texts: pa.Array) -> pa.Array:

@@ -50,6 +50,18 @@ def test_odd_texts_have_equal_fingerprints_only_when_equal(spark):
     assert documents(spark, []).select(fingerprint("text")).collect() == []
 
 
+def test_signatures_find_a_short_passage_in_long_texts_that_are_not_alike(spark):
+    passage = prose(12, 50)
+    texts = [f"{prose(seed, 10_000)} {passage} {prose(seed + 1, 10_000)}" for seed in (13, 15)]
+    pair = frame(spark, [tuple(texts)], "one string, other string")
+    assert column(pair, likeness(fingerprint("one"), fingerprint("other")))[0] < 0.1
+    docs = documents(spark, [(at, text, "s") for at, text in enumerate(texts)])
+    found = phrase_signatures(docs, min_bytes=len(passage) // 10).collect()
+    others = {row.signature for row in found if row.doc_id == 1}
+    shared = [texts[0][row.start :][: row.length] for row in found if row.doc_id == 0 and row.signature in others]
+    assert any(phrase in passage for phrase in shared)
+
+
 def test_shared_signatures_locate_a_shared_passage(spark):
     passage = prose(8, 120)
     texts = [prose(9, 70) + passage, passage + prose(10, 90), prose(11, 200), None]
