@@ -27,8 +27,12 @@ def total(amount: ColumnOrName) -> Column:
 
 def mean(amount: ColumnOrName) -> Column:
     """Aggregate: the exact mean of the non-null amounts to the cent, halves away from zero."""
-    cents, count = F.sum(to_cents(amount)), F.nullif(F.count(amount), F.lit(0))
-    size = F.call_function("div", 2 * F.abs(cents) + count, 2 * count)
+    return share_of(F.sum(to_cents(amount)), F.count(amount))
+
+
+def share_of(cents: Column, count: Column) -> Column:
+    """One of ``count`` equal shares of ``cents`` as an amount, halves away from zero; null for no shares."""
+    size = F.call_function("div", 2 * F.abs(cents) + count, 2 * F.nullif(count, F.lit(0)))
     return from_cents(F.when(cents < 0, -size).otherwise(size))
 
 

@@ -1,18 +1,24 @@
 """Applying change logs to the stored layers without rebuilding them.
 
-A batch recomputes only the orders and customers that it touches. Batches may come in any order and any
-number of times: each order's newest applied change is remembered, so an older one can neither overwrite
-it nor bring back a deleted order.
+A batch rewrites only the key ranges that it touches, and adds its signed differences to each customer's
+totals. Batches may come in any order and any number of times: each order's newest applied change is
+remembered, so an older one can neither overwrite it nor bring back a deleted order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopvoice.operators import changes as log
-from shopvoice.operators import customers
+from shopvoice.operators import totals
 from shopvoice.operators.enrichment import Enricher, WordListEnricher, enrich_missing
-from shopvoice.operators.joins import match, stack
+from shopvoice.operators.joins import match
+from shopvoice.plans.erasure import without_erased
 from shopvoice.schemas import (
     BRONZE_ORDERS,
     BRONZE_REVIEWS,
@@ -26,11 +32,16 @@ from shopvoice.schemas import (
 from shopvoice.sources.conform import conform
 from shopvoice.sources.namespace import Namespace
 from shopvoice.sources.scratch import Stage, staging
+from shopvoice.sources.tables import Table
+from shopvoice.sources.threads import side_by_side
 
+TOTALS = "customer_totals"
 OUTDATED = "outdated_customers"
 
-_CUSTOMER = ["customer_id"]
 _VERSION = [*log.KEY, "changed_at", "change_id"]
+# The tables that the totals count, and the layers that follow from the totals.
+_COUNTED = {BRONZE_ORDERS: totals.order_differences, ENRICHED: totals.review_differences}
+_DERIVED = {SILVER: totals.as_summary, GOLD: totals.as_analytics}
 
 
 def apply_change_batch(
@@ -43,75 +54,126 @@ def apply_change_batch(
 ) -> int:
     """Merge one batch into bronze and into whichever later layers the namespace holds.
 
-    Returns the number of changes that took effect. Each table switches over in one step, and a batch
+    Returns the number of changes that took effect. Each table changes wholly or not at all, and a batch
     counts as applied only once all have, so after a failure the same call finishes the work. With
-    ``update_customers`` off, silver and gold are left to the next refresh.
+    ``update_customers`` off, silver and gold are left to the next refresh. An upsert for a customer
+    who was erased acts as a delete.
+
+    No history is aggregated, but for two cases: the latest date is looked up again for a customer whose
+    latest order is taken back, and :func:`count_totals` runs if something else has written the tables.
     """
     offered = [(BRONZE_ORDERS, order_changes, ORDER_CHANGES), (BRONZE_REVIEWS, review_changes, REVIEW_CHANGES)]
-    with staging(namespace.spark) as stage:
-        given = [(name, conform(rows, schema)) for name, rows, schema in offered if rows is not None]
-        batches = [batch for name, rows in given if (batch := _Batch(namespace, name, rows, stage)).size]
+    given = [(name, conform(rows, schema)) for name, rows, schema in offered if rows is not None]
+    spark = namespace.spark
+    with staging(spark) as stage:
+        opened = side_by_side(spark, (partial(_Batch, namespace, name, rows, stage) for name, rows in given))
+        batches = [batch for batch in opened if batch.size]
+        edits = [edit for batch in batches for edit in batch.edits(enrich)]
         has_customers = batches and update_customers and namespace.table(SILVER).exists()
         if has_customers:
-            _note_outdated(namespace, batches)
-        for batch in batches:
-            batch.bronze.merge(batch.upserts, log.KEY, deleted=batch.deletes)
-            if batch.name == BRONZE_REVIEWS and namespace.table(ENRICHED).exists():
-                _update_enriched(namespace, batch, enrich)
+            count_totals(namespace)
+            _note_differences(namespace, edits)
+        side_by_side(spark, (edit.merge for edit in edits))
         if has_customers:
-            _update_customers(namespace)
-        for batch in batches:
-            batch.mark_applied()
+            _update_customers(namespace, stage)
+        side_by_side(spark, (batch.mark_applied for batch in batches))
     return sum(batch.size for batch in batches)
 
 
+def count_totals(namespace: Namespace) -> None:
+    """Count every customer's totals from the stored orders and enriched reviews, unless they are current.
+
+    Call it after a refresh to spare the first batch that work.
+    """
+    table, label = namespace.table(TOTALS), _counted_versions(namespace)
+    if table.label != label:
+        counted = (_COUNTED[name](stored.read()) for name, stored in _existing(namespace, _COUNTED).items())
+        table.replace(totals.settled(totals.add_up(*counted)), label=label, keys=totals.CUSTOMER)
+
+
+@dataclass(frozen=True)
+class _Edit:
+    """The ``rows`` that take the place of all that a table has under ``keys``."""
+
+    table: Table
+    keys: DataFrame
+    rows: DataFrame
+    differences_of: Callable[[DataFrame, int], DataFrame] | None
+
+    def differences(self) -> list[DataFrame]:
+        if self.differences_of is None:
+            return []
+        replaced = self.table.read_matching(self.keys)
+        return [self.differences_of(replaced, totals.TAKEN_BACK), self.differences_of(self.rows, totals.ADDED)]
+
+    def merge(self) -> None:
+        self.table.merge(self.rows, log.KEY, deleted=self.keys)
+
+
 class _Batch:
     """The changes to one bronze table that have not been applied to it yet."""
 
     def __init__(self, namespace: Namespace, name: str, changes: DataFrame, stage: Stage):
-        self.name = name
-        self.bronze = namespace.table(name)
+        self._namespace, self._name, self._stage = namespace, name, stage
         self._applied = namespace.table(f"{name}_applied_changes")
         # A full reload of the bronze table makes the changes applied before it irrelevant.
-        self._load = self.bronze.load
+        self._load = namespace.table(name).load
         if self._applied.label != self._load:
             self._applied.reset(changes.select(_VERSION).schema, label=self._load)
-        pending = stage.write(log.unapplied_changes(changes, self._applied.read()))
+        pending = stage.write(log.unapplied_changes(changes, self._applied.read_matching(changes.select(log.KEY))))
         self.size = pending.rows
-        self.changes = pending.read(namespace.spark)
-        self.upserts, self.deletes = log.upserts(self.changes), log.deletes(self.changes)
+        self._changes = pending.read(namespace.spark)
 
-    def customers(self) -> DataFrame:
-        """Who owns the changed rows now, and who will afterwards."""
-        current = self.bronze.read_matching(self.changes.select(log.KEY))
-        return stack(current.select(_CUSTOMER), self.upserts.select(_CUSTOMER))
+    def edits(self, enrich: Enricher) -> list[_Edit]:
+        keys, upserts = self._changes.select(log.KEY), without_erased(self._namespace, log.upserts(self._changes))
+        new_rows = {self._name: upserts}
+        if self._name == BRONZE_REVIEWS and self._namespace.table(ENRICHED).exists():
+            new_rows[ENRICHED] = self._enriched(upserts, enrich)
+        return [_Edit(self._namespace.table(name), keys, rows, _COUNTED.get(name)) for name, rows in new_rows.items()]
 
     def mark_applied(self) -> None:
-        self._applied.merge(self.changes.select(_VERSION), log.KEY, label=self._load)
+        self._applied.merge(self._changes.select(_VERSION), log.KEY, label=self._load)
 
+    def _enriched(self, reviews: DataFrame, enrich: Enricher) -> DataFrame:
+        """A review whose text is unchanged keeps its stored answers."""
+        same_text = [*log.KEY, "review_text"]
+        stored = self._namespace.table(ENRICHED).read_matching(reviews.select(log.KEY))
+        answers = stored.select(*same_text, *ENRICHMENT.names).dropDuplicates(same_text)
+        return self._stage.keep(enrich_missing(match(reviews, answers, same_text), enrich))
 
-def _note_outdated(namespace: Namespace, batches: list[_Batch]) -> None:
-    """Done before the merges, which erase who a moved or deleted row belonged to."""
+
+def _note_differences(namespace: Namespace, edits: list[_Edit]) -> None:
+    """Done before the merges, which erase who a moved or deleted row belonged to.
+
+    The customers of a batch that failed stay noted, so that their silver and gold rows are written next time.
+    """
     outdated = namespace.table(OUTDATED)
-    left_over = [outdated.read()] if outdated.exists() else []
-    outdated.replace(stack(*left_over, *(batch.customers() for batch in batches)).distinct())
-
-
-def _update_enriched(namespace: Namespace, batch: _Batch, enrich: Enricher) -> None:
-    """A review whose text is unchanged keeps its stored answers."""
-    table = namespace.table(ENRICHED)
-    same_text = [*log.KEY, "review_text"]
-    stored = table.read_matching(batch.upserts.select(log.KEY))
-    answers = stored.select(*same_text, *ENRICHMENT.names).dropDuplicates(same_text)
-    table.merge(enrich_missing(match(batch.upserts, answers, same_text), enrich), log.KEY, deleted=batch.deletes)
-
-
-def _update_customers(namespace: Namespace) -> None:
-    """Recompute the outdated customers from their rows; one who has no order left is removed."""
-    outdated, silver, gold = namespace.read(OUTDATED), namespace.table(SILVER), namespace.table(GOLD)
-    summary = customers.customer_summary(namespace.table(BRONZE_ORDERS).read_matching(outdated))
-    silver.merge(summary, _CUSTOMER, deleted=outdated)
-    if gold.exists():
-        reviews = namespace.table(ENRICHED).read_matching(outdated)
-        gold.merge(customers.customer_analytics(silver.read_matching(outdated), reviews), _CUSTOMER, deleted=outdated)
-    namespace.table(OUTDATED).reset(outdated.schema)
+    left_over = [totals.no_differences(outdated.read())] if outdated.exists() else []
+    outdated.replace(totals.net_differences(*left_over, *(rows for edit in edits for rows in edit.differences())))
+
+
+def _update_customers(namespace: Namespace, stage: Stage) -> None:
+    """Add the noted differences to the totals. A customer who has no order left leaves silver and gold."""
+    differences, table = namespace.read(OUTDATED), namespace.table(TOTALS)
+    customers = differences.select(totals.CUSTOMER)
+    has_lost = totals.has_lost_last_date()
+    added = stage.write(totals.add_up(table.read_matching(customers), differences), lost=F.count_if(has_lost))
+    updated = added.read(namespace.spark)
+    if added.metrics["lost"]:
+        lost = stage.keep(updated.where(has_lost).select(totals.CUSTOMER))
+        updated = stage.keep(totals.with_last_dates(updated, lost, namespace.read(BRONZE_ORDERS)))
+
+    def merge(target: Table, rows: DataFrame, label: str | None = None) -> Callable[[], int]:
+        return partial(target.merge, rows, totals.CUSTOMER, deleted=customers, label=label)
+
+    layers = [merge(layer, _DERIVED[name](updated)) for name, layer in _existing(namespace, _DERIVED).items()]
+    side_by_side(namespace.spark, [merge(table, totals.settled(updated), _counted_versions(namespace)), *layers])
+    namespace.table(OUTDATED).reset(differences.schema)
+
+
+def _counted_versions(namespace: Namespace) -> str:
+    return " ".join(table.recover().folder for table in _existing(namespace, _COUNTED).values())
+
+
+def _existing(namespace: Namespace, names: dict) -> dict[str, Table]:
+    return {name: namespace.table(name) for name in names if namespace.table(name).exists()}

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopvoice import schemas
+from shopvoice.plans.erasure import without_erased
 from shopvoice.sources.feeds import is_accepted, parse_order_lines, parse_review_lines, read_lines
 from shopvoice.sources.namespace import Namespace
 from shopvoice.sources.parquet import Files
 from shopvoice.sources.tables import StoredTable
 
-QUARANTINE_COLUMNS = [*schemas.FEED_LINES.names, "reason"]
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -38,7 +37,8 @@ def ingest(
     Returns the rows written to each of the two.
     """
     bronze, quarantine = namespace.table(feed.table), namespace.table(feed.quarantine)
-    accepted, rejected = write_lines(bronze, feed.parse(read_lines(namespace.spark, path)), feed.schema.names)
+    parsed = without_erased(namespace, feed.parse(read_lines(namespace.spark, path)))
+    accepted, rejected = write_lines(bronze, parsed, feed.schema.names)
     quarantine.replace(rejected, overwrite_schema=True)
     bronze.replace(accepted, overwrite_schema=overwrite_schema, label=label)
     return {feed.table: accepted.rows, feed.quarantine: rejected.rows}
@@ -48,4 +48,4 @@ def write_lines(table: StoredTable, parsed: DataFrame, columns: Sequence[str]) -
     """Write ``columns`` of the accepted lines, and the rejected lines whole, in one pass."""
     rows = parsed.withColumn("raw_line", F.when(~is_accepted(), F.col("raw_line")))
     accepted, rejected = table.write_apart(rows, is_accepted())
-    return accepted.select(columns), rejected.select(QUARANTINE_COLUMNS)
+    return accepted.select(columns), rejected.select(schemas.REJECTED_LINES.names)

@@ -8,6 +8,7 @@ from shopvoice.models.inference import PROMPTS_PER_TASK, Model
 from shopvoice.models.registry import OFFLINE, find_model
 from shopvoice.operators import customers, outreach
 from shopvoice.operators.enrichment import Enricher
+from shopvoice.plans.erasure import without_erased
 from shopvoice.schemas import BRONZE_ORDERS, BRONZE_REVIEWS, DRAFTS, ENRICHED, GOLD, ORDERS, REVIEWS, SILVER
 from shopvoice.sources.conform import conform
 from shopvoice.sources.namespace import Namespace
@@ -17,10 +18,11 @@ from shopvoice.sources.parquet import for_text_work
 def load_bronze(
     namespace: Namespace, orders: DataFrame, reviews: DataFrame, *, overwrite_schema: bool = False
 ) -> dict[str, int]:
-    """Store both inputs as they are. Both are checked against the declared schemas before any write."""
+    """Store both inputs as they are, but for erased customers. Their schemas are checked before any write."""
     checked = {BRONZE_ORDERS: conform(orders, ORDERS), BRONZE_REVIEWS: conform(reviews, REVIEWS)}
     return {
-        name: namespace.table(name).replace(rows, overwrite_schema=overwrite_schema) for name, rows in checked.items()
+        name: namespace.table(name).replace(without_erased(namespace, rows), overwrite_schema=overwrite_schema)
+        for name, rows in checked.items()
     }
 
 

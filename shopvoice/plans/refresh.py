@@ -20,6 +20,7 @@ from shopvoice.models.registry import OFFLINE
 from shopvoice.operators.enrichment import Enricher, WordListEnricher
 from shopvoice.operators.outreach import CUSTOMERS_PER_RUN, MIN_NEGATIVE_REVIEWS
 from shopvoice.plans import layers
+from shopvoice.plans.erasure import without_erased
 from shopvoice.plans.ingest import ORDER_FEED, REVIEW_FEED, Feed, ingest
 from shopvoice.plans.runs import run_label
 from shopvoice.schemas import BRONZE_ORDERS, BRONZE_REVIEWS, DRAFTS, ENRICHED, GOLD, ORDERS, REVIEWS, SILVER
@@ -54,11 +55,12 @@ def full_refresh(
 ) -> RefreshReport:
     """Store the orders and reviews, then build silver, the enriched reviews, gold and the drafts."""
     inputs = {BRONZE_ORDERS: conform(orders, ORDERS), BRONZE_REVIEWS: conform(reviews, REVIEWS)}
-    loads = {
-        name: partial(namespace.table(name).replace, rows, overwrite_schema=options.overwrite_schema)
-        for name, rows in inputs.items()
-    }
-    return _run(namespace, loads, options)
+
+    def load(name: str, label: str | None) -> int:
+        rows = without_erased(namespace, inputs[name])
+        return namespace.table(name).replace(rows, overwrite_schema=options.overwrite_schema, label=label)
+
+    return _run(namespace, {name: partial(load, name) for name in inputs}, options)
 
 
 def demo_refresh(

@@ -36,7 +36,7 @@ def reviews_enriched_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_analytics_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored gold table after both change logs; only the customers they touch are recomputed."""
+    """The stored gold table after both change logs; their signed differences are added to each customer's totals."""
     data = Dataset(spark, data_dir)
     namespace, enrich = namespace_over(data, "incremental_gold", BRONZE_ORDERS, BRONZE_REVIEWS), word_lists(data)
     layers.build_silver(namespace)

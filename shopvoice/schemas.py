@@ -28,6 +28,7 @@ ORDER_CHANGES = _schema(*CHANGE_HEADER, *ORDERS)
 REVIEW_CHANGES = _schema(*CHANGE_HEADER, *REVIEWS)
 
 FEED_LINES = _schema(line_id=_LONG, file_name=_TEXT, received_at=_TIME, raw_line=_TEXT)
+REJECTED_LINES = _schema(*FEED_LINES, reason=_TEXT)
 REVIEW_LABELS = _schema(label_id=_LONG, order_id=_TEXT, review_text=_TEXT, sentiment=_TEXT, category=_TEXT)
 SENT_EMAILS = _schema(email_id=_LONG, customer_id=_TEXT, sent_at=_TIME)
 DOCUMENTS = _schema(doc_id=_LONG, text=_TEXT)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -10,9 +11,18 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from shopvoice.functions.expressions import sql_name, sql_string
-from shopvoice.sources.parquet import PARQUET, Buckets, nullable
+from shopvoice.sources.parquet import PARQUET, nullable
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+REPLACED = "replaced"
+
+
+@dataclass(frozen=True)
+class Definition:
+    """What follows the name in ``CREATE TABLE``, and the folder of each :func:`partition_clause`."""
+
+    clauses: str
+    partitions: Mapping[str, str]
 
 
 @dataclass(frozen=True)
@@ -22,18 +32,15 @@ class Layout:
     schema: StructType
     format: str = PARQUET
     partition_column: str | None = None
-    buckets: Buckets | None = None
 
-    def definition(self, folder: str) -> str:
-        """What follows the name in ``CREATE TABLE``."""
+    def definition(self, folder: str, partitions: Mapping[str, str]) -> Definition:
+        """The table in ``folder``, with the given folder for each partition value."""
         columns = ", ".join(f"{sql_name(column.name)} {column.dataType.simpleString()}" for column in self.schema)
         clauses = [f"({columns}) USING {sql_name(self.format)}"]
         if self.partition_column:
             clauses.append(f"PARTITIONED BY ({sql_name(self.partition_column)})")
-        if self.buckets:
-            keys = ", ".join(map(sql_name, self.buckets.columns))
-            clauses.append(f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets.count} BUCKETS")
-        return " ".join([*clauses, f"LOCATION {sql_string(folder)}"])
+        placed = {partition_clause(self.partition_column, value): path for value, path in partitions.items()}
+        return Definition(" ".join([*clauses, f"LOCATION {sql_string(folder)}"]), placed)
 
 
 @dataclass(frozen=True)
@@ -41,6 +48,7 @@ class Description:
     layout: Layout
     folder: str
     is_external: bool
+    properties: Mapping[str, str]
 
 
 class CatalogEntry:
@@ -53,26 +61,23 @@ class CatalogEntry:
         return self._spark.catalog.tableExists(self.name)
 
     def describe(self) -> Description:
-        found = json.loads(self._spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0])
+        found = self._details()
         if found["type"] == "VIEW":
             raise ValueError(f"{self.name} is a view; choose another name for the table")
-        keys = tuple(found.get("bucket_columns", ()))
         layout = Layout(
             nullable(self._spark.table(self.name).schema),
             found["provider"].lower(),
             next(iter(found.get("partition_columns", ())), None),
-            Buckets(int(found["num_buckets"]), keys) if keys else None,
         )
-        return Description(layout, found["location"], found["type"] == "EXTERNAL")
+        return Description(layout, found["location"], found["type"] == "EXTERNAL", found.get("table_properties", {}))
 
     def sibling(self, purpose: str) -> CatalogEntry:
         """An unused name in the same schema."""
         return CatalogEntry(self._spark, *self._parts[:-1], f"{self._parts[-1]}_{purpose}_{uuid4().hex[:8]}")
 
-    def create(self, definition: str) -> None:
-        self._spark.sql(f"CREATE TABLE {self.name} {definition}")
-        if "PARTITIONED BY" in definition:
-            self.alter("RECOVER PARTITIONS")
+    def create(self, definition: Definition) -> None:
+        self._spark.sql(f"CREATE TABLE {self.name} {definition.clauses}")
+        self.add_partitions(definition.partitions)
 
     def alter(self, change: str) -> None:
         self._spark.sql(f"ALTER TABLE {self.name} {change}")
@@ -80,22 +85,23 @@ class CatalogEntry:
     def drop(self) -> None:
         self._spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
-    def point_at(self, layout: Layout, folder: str) -> None:
+    def point_at(self, layout: Layout, folder: str, partitions: Mapping[str, str]) -> None:
         """Make the name mean this folder. If that fails, it means what it did before.
 
-        With the same layout this is a single statement. Otherwise a new table is made and takes over the
-        name. A managed table that had the name is left under another one, since dropping it deletes its files.
+        With the same layout and no partitions this is a single statement. Otherwise a new table is made and takes
+        over the name. A managed table that had the name is left under another one, since dropping it deletes its files.
         """
+        definition = layout.definition(folder, partitions)
         if not self.exists():
-            self.create(layout.definition(folder))
+            self.create(definition)
             return
         old = self.describe()
         if old.is_external and old.layout == layout and not layout.partition_column:
-            self.alter(f"SET LOCATION {sql_string(folder)}")
+            self.move(folder)
             return
-        new, replaced = self.sibling("new"), self.sibling("replaced")
+        new, replaced = self.sibling("new"), self.sibling(REPLACED)
         try:
-            new.create(layout.definition(folder))
+            new.create(definition)
             self._rename(replaced)
             new._rename(self)
         except BaseException:
@@ -106,14 +112,28 @@ class CatalogEntry:
         if old.is_external:
             replaced.drop()
 
-    def move_partition(self, partition: str, folder: str) -> None:
-        """Add a partition, given as in :func:`partition_clause`, or switch it to another folder."""
-        self.alter(f"ADD IF NOT EXISTS {partition} LOCATION {sql_string(folder)}")
+    def move(self, folder: str, partition: str = "") -> None:
+        """Switch the table, or the partition of a :func:`partition_clause`, to another folder."""
         self.alter(f"{partition} SET LOCATION {sql_string(folder)}")
 
+    def add_partitions(self, folders: Mapping[str, str]) -> None:
+        """Add each :func:`partition_clause` that the table lacks, with its folder."""
+        if folders:
+            placed = (f"{partition} LOCATION {sql_string(folder)}" for partition, folder in folders.items())
+            self.alter(f"ADD IF NOT EXISTS {' '.join(placed)}")
+
+    def set_property(self, name: str, value: str) -> None:
+        self.alter(f"SET TBLPROPERTIES ({sql_string(name)} = {sql_string(value)})")
+
     def partitions(self) -> list[str]:
         return [row[0].partition("=")[2] for row in self._spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
 
+    def partition_folders(self, column: str) -> dict[str, str]:
+        return {value: self._details(partition_clause(column, value))["location"] for value in self.partitions()}
+
+    def _details(self, partition: str = "") -> dict:
+        return json.loads(self._spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {partition} AS JSON").collect()[0][0])
+
     def _rename(self, target: CatalogEntry) -> None:
         self.alter(f"RENAME TO {sql_name(*target._parts[1:])}")
 

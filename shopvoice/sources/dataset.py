@@ -32,7 +32,7 @@ _SCHEMAS = {
 class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._folder = Location(spark, str(folder)).absolute()
+        self._folder = Location(spark, str(folder))
 
     def path(self, table: str) -> str:
         return (self._folder / f"{table}.parquet").path
@@ -42,7 +42,7 @@ class Dataset:
 
     def files(self, table: str) -> Files:
         """The table as files that a namespace can adopt without copying them."""
-        return Files(self.path(table), self.schema(table))
+        return Files(Location(self.spark, self.path(table)).absolute().path, self.schema(table))
 
     def read(self, table: str) -> DataFrame:
         """A known table in its declared schema."""

@@ -6,7 +6,7 @@ do not understand; here each line is either typed exactly or kept unchanged with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -17,6 +17,7 @@ from shopvoice.sources.parquet import for_text_work, read_parquet
 
 LATE_AFTER_DAYS = 7
 
+_BLOCK = "file_block"
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){{{len(ORDERS) - 1}}}\z"
 _AMOUNT = r"\A-?[0-9]{1,9}(\.[0-9]{1,2})?\z"
@@ -33,32 +34,52 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a folder of text files, or of a ``.parquet`` archive of such lines."""
     if is_archive(path):
         return for_text_work(read_parquet(spark, path, FEED_LINES))
-    return _as_feed(spark.read.text(path), F.lit(None), F.col("value"))
+    return spark.read.text(path).select(_feed_columns())
 
 
 def is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def numbered_lines(reader: DataStreamReader, folder: str) -> DataFrame:
-    """Landing text files as feed lines, each with an id made from its file and line number.
+def lines_in_blocks(reader: DataStreamReader | DataFrameReader, folder: str) -> DataFrame:
+    """Text files as feed lines that :func:`with_line_ids` completes. Many tasks read a large file, a block each."""
+    # With this separator a line keeps its carriage return, and so takes exactly one byte more in the file.
+    lines = reader.text(folder, lineSep="\n")
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start").alias(_BLOCK)
+    return lines.select(*_feed_columns(), block)
 
-    Spark tells line numbers only within a file that is read whole, so each file must fit a task's memory.
-    """
-    body = F.regexp_replace("value", r"\A\uFEFF|(?:\r\n|\r|\n)\z", "")
-    files = reader.text(folder, wholetext=True).where(F.col("value") != "")
-    lines = files.select("_metadata", F.posexplode(F.split(body, r"\r\n|\r|\n")).alias("number", "line"))
-    return _as_feed(lines, F.xxhash64("_metadata.file_path", "number"), F.col("line"))
 
+def with_line_ids(batch: DataFrame) -> DataFrame:
+    """Give each of :func:`lines_in_blocks` an id from its file and its byte offset. Other lines have theirs.
 
-def _as_feed(lines: DataFrame, line_id: Column, text: Column) -> DataFrame:
+    A line's offset is the bytes of the blocks before its own, plus those of the lines before it in its block.
+    It does not depend on where the blocks begin, so a restart on another cluster gives the same ids. The batch
+    must be as it was read, and no task holds more than a block, or a few numbers for each block of a file.
+    """
+    if _BLOCK not in batch.columns:
+        return batch
+    size = F.octet_length("raw_line").cast("long") + 1
+    in_file = Window.partitionBy(f"{_BLOCK}.file_path").orderBy(f"{_BLOCK}.file_block_start")
+    blocks = batch.groupBy(_BLOCK).agg(F.sum(size).alias("bytes"))
+    starts = blocks.select(_BLOCK, (F.sum("bytes").over(in_file) - F.col("bytes")).alias("start"))
+    in_block = Window.partitionBy(_BLOCK).orderBy("arrival").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = batch.withColumn("arrival", F.monotonically_increasing_id())
+    placed = ordered.withColumn("inside", F.sum(size).over(in_block) - size).join(starts, _BLOCK)
+    # A carriage return ends a line too, alone or before a line feed.
+    parts = F.posexplode(F.split(F.regexp_replace("raw_line", r"\r\z", ""), "\r")).alias("part", "line")
+    line_id = F.xxhash64(f"{_BLOCK}.file_path", F.col("start") + F.col("inside"), "part")
+    numbered = placed.select("*", parts).withColumns({"line_id": line_id, "raw_line": F.col("line")})
+    return numbered.select(FEED_LINES.names)
+
+
+def _feed_columns() -> list[Column]:
     """A line is received when its file was last written."""
-    return lines.select(
-        line_id.cast("long").alias("line_id"),
+    return [
+        F.lit(None).cast("long").alias("line_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        text.alias("raw_line"),
-    )
+        F.col("value").alias("raw_line"),
+    ]
 
 
 def parse_order_lines(lines: DataFrame) -> DataFrame:

@@ -62,19 +62,31 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create_text(self, text: str) -> OwnLocation:
         """Create this file so that readers see all of it or nothing."""
         draft = Location(self.spark, f"{self.path}.{uuid4().hex}.tmp", self)
         draft.write_text(text)
-        if self.exists() or not self._files.rename(draft._path, self._path):
-            raise FileExistsError(f"{self.path} was created by another writer")
+        draft.rename(self)
+        return OwnLocation(self.spark, self.path, self)
 
+    def rename(self, target: Location) -> None:
+        """Give this file a name that is not taken; nothing is ever replaced."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(f"{target.path} was created by another writer")
 
-class NewFolder(Location):
-    """A folder under a name that nobody else uses, and so the only kind that may be discarded."""
 
-    def __init__(self, parent: Location, prefix: str):
-        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex[:12]}", parent)
+class OwnLocation(Location):
+    """A file or folder that this process made, and so the only kind that may be discarded."""
+
+    def __truediv__(self, name: str) -> OwnLocation:
+        return OwnLocation(self.spark, f"{self.path}/{name}", self)
 
     def discard(self) -> None:
         self._files.delete(self._path, True)
+
+
+class NewFolder(OwnLocation):
+    """A folder under a name that nobody else uses."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex[:12]}", parent)

@@ -8,16 +8,19 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from shopvoice.functions.expressions import sql_name, sql_string
-from shopvoice.sources.catalog import CatalogEntry
+from shopvoice.sources.catalog import REPLACED, CatalogEntry
+from shopvoice.sources.definitions import SavedDefinitions
 from shopvoice.sources.files import Location
+from shopvoice.sources.key_ranges import RANGE
 from shopvoice.sources.parquet import PARQUET
 from shopvoice.sources.scratch import scratch_folder
-from shopvoice.sources.tables import BATCH, PartitionedTable, StoredTable, Table, register_again
+from shopvoice.sources.tables import BATCH, PartitionedTable, StoredTable, Table
 
 SESSION_CATALOG = "spark_catalog"
 
 # The folder with a table's bare name is where the catalog would keep a managed table of that name.
 _VERSIONS = ".versions"
+_SET_ASIDE = rf"_{REPLACED}_[0-9a-f]{{8}}$"
 
 
 class Namespace:
@@ -51,7 +54,9 @@ class Namespace:
             self.folder = Location(spark, location).absolute()
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION {sql_string(self.folder.path)}")
         for table in self._written_names() if keep_definitions else ():
-            register_again(self.folder / (table + _VERSIONS), self._entry(table))
+            entry = self._entry(table)
+            if not entry.exists() and (saved := SavedDefinitions(self.folder / (table + _VERSIONS)).newest()):
+                entry.create(saved)
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str, format: str = PARQUET) -> Namespace:
@@ -79,7 +84,7 @@ class Namespace:
         for name in sorted({*self._written_names(), *self._tables}):
             if self._entry(name).exists() and (table := self._entry(name).describe()).is_external:
                 column = table.layout.partition_column
-                found[name] = self.partitioned(name, column) if column else self.table(name)
+                found[name] = self.table(name) if column in (None, RANGE) else self.partitioned(name, column)
         return found
 
     def sql(self, query: str, **parameters: object) -> DataFrame:
@@ -101,9 +106,14 @@ class Namespace:
         return (self.folder / "_checkpoints" / job).path
 
     def unused_folders(self) -> list[str]:
-        """Data folders that no table reads any more. They stay until expired, as running queries may read them."""
-        in_use, tables = self._folder_names_in_use(), self.stored_tables().values()
-        return [folder.path for table in tables for folder in table.versions() if folder.name not in in_use]
+        """The folders of rows that no table shows: replaced or unfinished writes, and tables that were taken over.
+
+        They stay until expired, as running queries may read them and a stopped job may carry on with them.
+        """
+        in_use, tables = self._folders_in_use(), (self._new(name, Table) for name in self._written_names())
+        unused = [folder.path for table in tables for folder in table.unused_folders(in_use)]
+        managed = Location(self.spark, self.spark.catalog.getDatabase(self.name).locationUri)
+        return unused + [(managed / name).path for name in managed.names() if re.search(_SET_ASIDE, name)]
 
     def expire(self, keep_versions: int = 0) -> None:
         """Remove the unused folders that were written through this object, but for each table's newest few.
@@ -111,13 +121,13 @@ class Namespace:
         The library never deletes what another run wrote. :meth:`unused_folders` lists those, to be expired
         with the storage's own tools while no job is writing.
         """
-        in_use = self._folder_names_in_use()
+        in_use = self._folders_in_use()
         for table in self._tables.values():
             table.expire(in_use, keep_versions)
 
-    def _folder_names_in_use(self) -> set[str]:
+    def _folders_in_use(self) -> set[str]:
         """Over all tables, since a quarantine reads from the folder of the table that it belongs to."""
-        return set().union(*(table.folder_names_in_use() for table in self.stored_tables().values()))
+        return set().union(*(table.folders_in_use() for table in self.stored_tables().values()))
 
     def _written_names(self) -> list[str]:
         return [name.removesuffix(_VERSIONS) for name in self.folder.names() if name.endswith(_VERSIONS)]

@@ -33,16 +33,6 @@ class Files:
         return spark.read.schema(self.schema).load(self.path, self.format)
 
 
-@dataclass(frozen=True)
-class Buckets:
-    count: int
-    columns: tuple[str, ...]
-
-    def deal(self, rows: DataFrame) -> DataFrame:
-        """The rows with each bucket in one task, so that writing them makes one file per bucket."""
-        return rows.repartition(self.count, *self.columns)
-
-
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a file or folder, with the declared schema if there is one."""
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
@@ -58,27 +48,17 @@ def for_text_work(rows: DataFrame) -> DataFrame:
 
 
 def write_files(
-    rows: DataFrame,
-    folder: NewFolder,
-    *,
-    format: str = PARQUET,
-    partition_by: Sequence[str] = (),
-    buckets: tuple[Buckets, str] | None = None,
-    **metrics: Column,
+    rows: DataFrame, folder: NewFolder, *, format: str = PARQUET, partition_by: Sequence[str] = (), **metrics: Column
 ) -> Files:
     """Write the rows in one pass that also counts them and evaluates the aggregates in ``metrics``.
 
-    ``buckets`` come with an unused table name to write them under. A write that fails leaves nothing behind.
+    A write that fails leaves nothing behind.
     """
     observed = Observation()
     measures = [value.alias(name) for name, value in {**metrics, "rows": F.count(F.lit(1))}.items()]
     writer = rows.observe(observed, *measures).write.format(format).partitionBy(*partition_by)
     try:
-        if buckets is None:
-            writer.save(folder.path)
-        else:
-            spec, table = buckets
-            writer.bucketBy(spec.count, *spec.columns).sortBy(*spec.columns).saveAsTable(table, path=folder.path)
+        writer.save(folder.path)
     except Exception:
         folder.discard()
         raise

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -50,6 +51,13 @@ def discard_intermediates() -> None:
         _intermediates.pop().discard()
 
 
+def leftover_intermediates(spark: SparkSession) -> list[str]:
+    """The intermediate results of other processes in the shared folder: left by a crash, or still in use."""
+    folder, own = shared_folder(spark), {folder.name for folder in _intermediates}
+    names = (name for name in folder.names() if re.fullmatch("(rows|stage)-[0-9a-f]{12}", name))
+    return [(folder / name).path for name in names if name not in own]
+
+
 class Stage:
     """Intermediate results that are removed when the work that needs them ends."""
 

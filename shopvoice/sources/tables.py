@@ -1,8 +1,8 @@
 """Ordinary catalog tables that a failed write cannot damage.
 
 Spark's own overwrite deletes a table before it writes the new rows. Here every write goes to a new
-folder, and the table is pointed at it once it is finished. The catalog alone says what a table holds,
-so any SQL user reads the same rows as the library. A table takes one writer at a time.
+folder, and the table or its partitions are pointed at it once it is finished. The catalog alone says what
+a table holds, so any SQL user reads the same rows as the library. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,25 +10,32 @@ from __future__ import annotations
 import json
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
+from hashlib import sha256
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shopvoice.operators.joins import has_no_null, match, stack
-from shopvoice.sources.catalog import NULL_PARTITION, CatalogEntry, Layout, partition_clause
-from shopvoice.sources.files import Location, NewFolder
-from shopvoice.sources.parquet import Buckets, Files, nullable, write_apart, write_files
+from shopvoice.operators.joins import match, stack
+from shopvoice.sources.catalog import NULL_PARTITION, CatalogEntry, Definition, Description, Layout, partition_clause
+from shopvoice.sources.definitions import SavedDefinitions
+from shopvoice.sources.drafts import Draft
+from shopvoice.sources.files import Location, NewFolder, OwnLocation
+from shopvoice.sources.key_ranges import RANGE, KeyRanges, in_ranges
+from shopvoice.sources.parquet import Files, nullable, write_apart, write_files
 from shopvoice.sources.scratch import staging
+from shopvoice.sources.threads import side_by_side
 
 BATCH = "batch"
 MERGED_VERSIONS_KEPT = 4
 
-_DEFINITION = "_table.sql"
-_MOVED_PARTITIONS = "_partitions"
 _TAGS = "_tags.json"
+_SWITCHING_TO = "shopvoice.switching_to"
+_IS_NEW = "_is_new"
 
 Content = DataFrame | Files
 
@@ -37,10 +44,20 @@ class SchemaChangeError(ValueError):
     """A write would change a table's columns, and the caller did not ask for that."""
 
 
+@dataclass(frozen=True)
+class _Version:
+    """A finished write that nobody reads yet. ``partitions`` gives the folder of each partition value."""
+
+    layout: Layout
+    folder: str
+    partitions: Mapping[str, str]
+    rows: int | None = None
+
+
 class StoredTable(ABC):
     """A catalog table and the folder in which its versions are written.
 
-    With ``keep_definition``, its ``CREATE TABLE`` statement is saved there too; see :func:`register_again`.
+    With ``keep_definition``, what the catalog knows of it is saved there too; see :class:`SavedDefinitions`.
     """
 
     def __init__(self, folder: Location, entry: CatalogEntry, format: str, keep_definition: bool):
@@ -48,8 +65,8 @@ class StoredTable(ABC):
         self.folder = folder
         self.entry = entry
         self._format = format
-        self._keep_definition = keep_definition
-        self._written: list[NewFolder] = []
+        self._definitions = SavedDefinitions(folder) if keep_definition else None
+        self._written: dict[str, NewFolder] = {}
 
     @property
     def name(self) -> str:
@@ -63,7 +80,12 @@ class StoredTable(ABC):
     @property
     def label(self) -> str | None:
         """What the last writer called its write. Jobs use it to skip work that is already done."""
-        return self._tags().get("label") if self.exists() else None
+        return self._tags(self.location).get("label") if self.exists() else None
+
+    @property
+    def load(self) -> str:
+        """Names the last full replacement. Merges and rewrites leave it unchanged."""
+        return self._tags(self.location)["load"]
 
     def exists(self) -> bool:
         return self.entry.exists()
@@ -72,19 +94,12 @@ class StoredTable(ABC):
         """The rows as they are now."""
         if not self.exists():
             raise LookupError(f"the table {self.name} has not been written yet")
-        return self.spark.table(self.name)
-
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``wanted`` in all its columns; null equals null.
-
-        If the table is bucketed by those columns, only ``wanted`` is shuffled.
-        """
-        return self._join(wanted, "semi")
+        return self.spark.table(self.name).drop(RANGE)
 
-    def ensure(self, schema: StructType, **options: object) -> Self:
+    def ensure(self, schema: StructType) -> Self:
         """This table, created empty if it has not been written yet."""
         if not self.exists():
-            self.reset(schema, **options)
+            self.reset(schema)
         return self
 
     @abstractmethod
@@ -92,102 +107,103 @@ class StoredTable(ABC):
 
     def write(self, rows: DataFrame) -> Files:
         """Write rows into the table's folder without publishing them yet."""
-        return write_files(rows, self._new_folder(), format=self._format)
+        return write_files(rows, self._new_folder(), format=self._format_of_parts())
 
     def write_apart(self, rows: DataFrame, accepted: Column) -> tuple[Files, Files]:
         """Write rows for this table and rejects for another in one pass, publishing neither."""
-        return write_apart(rows, accepted, self._new_folder(), self._format)
+        return write_apart(rows, accepted, self._new_folder(), self._format_of_parts())
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], **tags: object) -> int:
-        """Replace the rows by ``change`` of them, in the same layout and under the same label."""
-        layout = self.entry.describe().layout
-        return self._store(change(self.read()), layout, self._tags() | {"load": self.load} | tags)
+        """Replace the rows by ``change`` of them, in the same layout and under the same label.
 
-    def compact(self, rows_per_file: int) -> int:
-        """Rewrite the table in few files: one per bucket if it has buckets, else one per ``rows_per_file``."""
-        layout, tags = self.entry.describe().layout, {}
-        files = max(1, math.ceil(self.read().count() / rows_per_file))
-        if layout.partition_column == BATCH:
-            tags["compacted"] = max(map(int, self.entry.partitions()), default=-1)
-
-        def gathered(rows: DataFrame) -> DataFrame:
-            rows = rows.withColumn(BATCH, F.lit(tags["compacted"]).cast("long")) if tags else rows
-            if layout.buckets:
-                return layout.buckets.deal(rows)
-            if layout.partition_column and not tags:
-                return rows.repartitionByRange(files, layout.partition_column, F.xxhash64(*rows.columns))
-            return rows.repartition(files)
-
-        return self.rewrite(gathered, **tags)
+        ``change`` sees the partition column too, and may drop or reorder rows but not alter their keys.
+        """
+        table = self.entry.describe()
+        version = self._write(change(self.spark.table(self.name)), table.layout)
+        return self._publish(version, self._tags(table.folder) | tags)
 
-    @property
-    def load(self) -> str:
-        """Names the last full replacement. Merges and rewrites leave it unchanged."""
-        return self._tags().get("load") or self.location
+    def compact(self, rows_per_file: int) -> int:
+        """Rewrite the table in files of about ``rows_per_file``, unless it has as few already; returns its rows."""
+        per_file = self.spark.table(self.name).groupBy(F.col("_metadata.file_path")).count()
+        rows, files = per_file.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        needed = max(1, math.ceil(rows / rows_per_file))
+        column = self.entry.describe().layout.partition_column
+        partitions = self.entry.partitions() if column else []
+        if column == BATCH and (len(partitions) > 1 or files > needed):
+            newest = max(map(int, partitions))
+            number = F.lit(newest).cast("long")
+            return self.rewrite(lambda found: found.withColumn(BATCH, number).repartition(needed), compacted=newest)
+        if files < needed + max(1, len(partitions)):
+            return rows
+        if column:
+            return self.rewrite(lambda found: found.repartitionByRange(needed, column, F.xxhash64(*found.columns)))
+        return self.rewrite(lambda found: found.repartition(needed))
 
     def versions(self) -> list[Location]:
         """Every folder that was written for this table, whether or not it is still read."""
         return [self.folder / name for name in self.folder.names() if not name.startswith("_")]
 
-    def folder_names_in_use(self) -> set[str]:
-        """The names on the way to any of the table's files."""
-        return {name for path in [self.location, *self.read().inputFiles()] for name in path.split("/")}
+    def folders_in_use(self) -> set[str]:
+        """The folders of the table and of its partitions, each as its last name, its parent's, and both."""
+        table = self.entry.describe()
+        paths = [table.folder, *self._partition_folders(table).values()]
+        ends = (path.split("/")[-2:] for path in paths)
+        return {name for end in ends for name in (*end, "/".join(end))}
 
-    def expire(self, in_use: set[str], keep: int = 0) -> None:
-        """Remove the folders that this object wrote and that are not ``in_use``, but for the newest ``keep``."""
-        unused = [folder for folder in self._written if folder.name not in in_use and folder.exists()]
-        for folder in unused[: max(0, len(unused) - keep)]:
-            folder.discard()
-
-    def _join(self, keys: DataFrame, how: str) -> DataFrame:
-        # Buckets serve only plain equality, so the rows with a null in their key are matched apart.
-        stored = self.read()
-        complete = has_no_null(keys.columns)
-        with_nulls = match(stored.where(~complete), keys.where(~complete).distinct(), keys.columns, how)
-        return stack(stored.where(complete).join(keys, keys.columns, how), with_nulls).select(stored.columns)
+    def unused_folders(self, in_use: set[str]) -> list[Location]:
+        """The versions that are not ``in_use``, and the replaced partitions inside those that are."""
+        return [folder for version in self.versions() for folder in _unused_parts(version, in_use)]
 
-    def _new_folder(self) -> NewFolder:
-        self._written.append(NewFolder(self.folder, "version"))
-        return self._written[-1]
-
-    def _write(self, rows: DataFrame, layout: Layout, partitioned: bool = True) -> Files:
-        partition_by = [layout.partition_column] if partitioned and layout.partition_column else []
-        options = {"format": layout.format, "partition_by": partition_by}
-        if layout.buckets is None:
-            return write_files(rows, self._new_folder(), **options)
-        # Spark writes buckets only for a table, so the folder is one while it is written.
-        writing = self.entry.sibling("writing")
-        try:
-            return write_files(rows, self._new_folder(), buckets=(layout.buckets, writing.name), **options)
-        finally:
-            writing.drop()
+    def expire(self, in_use: set[str], keep: int = 0) -> None:
+        """Remove the :meth:`unused_folders` that this object wrote, but for those of the newest ``keep`` versions."""
+        own = (_unused_parts(version, in_use) for version in self._written.values() if version.exists())
+        unused = list(filter(None, own))
+        for folders in unused[: max(0, len(unused) - keep)]:
+            for folder in folders:
+                folder.discard()
 
-    def _store(self, rows: DataFrame, layout: Layout, tags: dict) -> int:
-        files = self._write(rows, layout)
-        self._publish(layout, files.path, tags)
-        return files.rows
+    def _format_of_parts(self) -> str:
+        return self._format
 
-    def _publish(self, layout: Layout, folder: str, tags: dict) -> None:
-        """The tags lie with the data, so they change in the same step as the rows."""
-        if any(value is not None for value in tags.values()):
-            Location(self.spark, f"{folder}/{_TAGS}").write_text(json.dumps(tags))
-        self.entry.point_at(layout, folder)
-        if self._keep_definition:
-            (self.folder / _DEFINITION).write_text(layout.definition(folder))
+    def _partition_folders(self, table: Description) -> Mapping[str, str]:
+        column = table.layout.partition_column
+        return self.entry.partition_folders(column) if column else {}
 
-    def _tags(self) -> dict:
-        file = Location(self.spark, f"{self.location}/{_TAGS}")
-        return json.loads(file.read_text()) if file.exists() else {}
+    def _new_folder(self) -> NewFolder:
+        folder = NewFolder(self.folder, "version")
+        self._written[folder.name] = folder
+        return folder
 
     def _empty_folder(self) -> str:
         folder = self._new_folder()
         folder.make_folder()
         return folder.path
 
-    def _buckets(self, keys: Sequence[str]) -> Buckets:
-        return Buckets(int(self.spark.conf.get("spark.sql.shuffle.partitions")), tuple(keys))
+    def _write(self, rows: DataFrame, layout: Layout) -> _Version:
+        columns = [layout.partition_column] if layout.partition_column else []
+        values = (F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in columns)
+        found = {"values": F.collect_set(value) for value in values}
+        files = write_files(rows, self._new_folder(), format=layout.format, partition_by=columns, **found)
+        partitions = {value: f"{files.path}/{columns[0]}={value}" for value in files.metrics.get("values", ())}
+        return _Version(layout, files.path, partitions, files.rows)
 
-    def _check_columns(self, offered: StructType, ignore: str | None = None) -> None:
+    def _publish(self, version: _Version, tags: dict, switch: Callable[[], None] | None = None) -> int | None:
+        """The tags lie with the data, so they change in the same step as the rows."""
+        if any(value is not None for value in tags.values()):
+            Location(self.spark, f"{version.folder}/{_TAGS}").write_text(json.dumps(tags))
+        if switch:
+            switch()
+        else:
+            self.entry.point_at(version.layout, version.folder, version.partitions)
+        if self._definitions:
+            self._definitions.save(version.layout.definition(version.folder, version.partitions))
+        return version.rows
+
+    def _tags(self, folder: str) -> dict:
+        file = Location(self.spark, f"{folder}/{_TAGS}")
+        return {"load": folder} | (json.loads(file.read_text()) if file.exists() else {})
+
+    def _check_columns(self, offered: StructType, ignore: str = RANGE) -> None:
         old, new = (
             {column.name: column.dataType.simpleString() for column in schema if column.name != ignore}
             for schema in (self.read().schema, offered)
@@ -202,23 +218,41 @@ class StoredTable(ABC):
 
 
 class Table(StoredTable):
-    """A table that is replaced as a whole or merged into by key. Later writes do not change what was read."""
+    """A table that is replaced as a whole or merged into by key.
+
+    One that is merged into has an ordinary catalog partition for each of its :class:`KeyRanges`. SQL users see
+    the partition column ``key_range`` after the others; :meth:`read` leaves it out.
+    """
 
     def __init__(self, folder: Location, entry: CatalogEntry, format: str, keep_definition: bool):
         super().__init__(folder, entry, format, keep_definition)
-        self._merged: list[NewFolder] = []
+        self._replaced: list[list[OwnLocation]] = []
 
-    def replace(self, content: Content, *, overwrite_schema: bool = False, label: str | None = None) -> int | None:
+    def replace(
+        self, content: Content, *, overwrite_schema: bool = False, label: str | None = None, keys: Sequence[str] = ()
+    ) -> int | None:
         """Replace all rows and return their number. The new rows may be read from this table.
 
         Given :class:`Files`, the table adopts them where they are, without a copy. A table that another
-        tool made is taken over, whatever its format.
+        tool made is taken over, whatever its format. With ``keys``, the rows are stored in ranges at once,
+        which spares the first merge by those keys that work.
         """
         if self.exists() and not overwrite_schema:
             self._check_columns(content.schema)
-        files = content if isinstance(content, Files) else self.write(content)
-        self._publish(Layout(nullable(files.schema), files.format), files.path, {"label": label})
-        return files.rows
+        if not keys:
+            files = content if isinstance(content, Files) else self.write(content.drop(RANGE))
+            version = _Version(Layout(nullable(files.schema), files.format), files.path, {}, files.rows)
+            return self._publish(version, {"label": label})
+        with staging(self.spark) as stage:
+            files = content if isinstance(content, Files) else stage.write(content.drop(RANGE))
+            rows = files.read(self.spark)
+            ranges = KeyRanges.single(rows.schema, keys, rows.count() if files.rows is None else files.rows)
+            version, tags = self._write_ranges(rows, ranges, {}, self._format)
+            return self._publish(version, tags | {"label": label})
+
+    def draft(self, label: str) -> Draft:
+        """The version that is being written in parts under this label, for :meth:`replace` to adopt in the end."""
+        return Draft(self.folder / f"version-{sha256(label.encode()).hexdigest()[:12]}", self._format)
 
     def reset(self, schema: StructType, *, label: str | None = None) -> None:
         """Start again as an empty table of the given schema."""
@@ -226,28 +260,120 @@ class Table(StoredTable):
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], *, deleted: DataFrame | None = None, label: str | None = None
-    ) -> None:
-        """Replace the stored rows of every key in ``rows`` by those rows. Null keys match each other.
+    ) -> int:
+        """Replace the stored rows of every key in ``rows`` by those rows; returns how many rows that wrote.
 
-        Keys in ``deleted`` lose their stored rows too, whether or not ``rows`` brings new ones. The first
-        merge buckets the table by ``keys``, into as many buckets as there are shuffle partitions. From then
-        on each bucket is copied to the new version past the changed keys, and only the batch is shuffled.
-        Of the versions that this object merges, it keeps the last ``MERGED_VERSIONS_KEPT`` for running readers.
+        Null keys match each other. Keys in ``deleted`` lose their stored rows too, whether or not ``rows``
+        brings new ones. Only the ranges that hold one of these keys are read, written anew and switched; a
+        table that has no ranges of ``keys`` yet is cut into them once. The table keeps its format.
+
+        A merge that fails is undone. A query that is planned during the switch sees each key either before
+        or after it. Of the versions that this object merges, it keeps the last ``MERGED_VERSIONS_KEPT`` readable.
         """
         self.ensure(rows.schema)._check_columns(rows.schema)
-        old = self.entry.describe().layout
-        buckets = old.buckets if old.buckets and old.buckets.columns == tuple(keys) else self._buckets(keys)
         with staging(self.spark) as stage:
-            batch = stage.write(rows)
-            if not batch.rows and deleted is None and label is None:
-                return
-            new = batch.read(self.spark)
-            kept = self._join(stack(*(side.select(*keys) for side in (new, deleted) if side is not None)), "anti")
-            merged = stack(kept, buckets.deal(new)) if buckets == old.buckets else buckets.deal(stack(kept, new))
-            self._store(merged, Layout(old.schema, self._format, None, buckets), {"label": label, "load": self.load})
-        self._merged.append(self._written[-1])
-        if len(self._merged) > MERGED_VERSIONS_KEPT:
-            self._merged.pop(0).discard()
+            gone = [] if deleted is None else [deleted.select(*keys)]
+            batch = stage.write(stack(rows.withColumn(_IS_NEW, F.lit(True)), *gone))
+            return self._merge(batch.read(self.spark), list(keys), label) if batch.rows or label else 0
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """For the table's writer: the rows that agree with a row of ``wanted`` in all its columns, nulls included.
+
+        If the table has ranges of those columns, only the ranges that ``wanted`` falls into are read. Finding
+        them runs ``wanted`` once more, so it should be stored.
+        """
+        ranges, stored = _ranges_in(self._tags(self.recover().folder), wanted.columns), self.spark.table(self.name)
+        if ranges and len(ranges.sizes) > 1:
+            stored = in_ranges(stored, ranges.rows_per_range(wanted))
+        return match(stored.drop(RANGE), wanted.distinct(), wanted.columns, "semi")
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], **tags: object) -> int:
+        table = self.recover()
+        if table.layout.partition_column != RANGE:
+            return super().rewrite(change, **tags)
+        old, placed = self._tags(table.folder), change(self.spark.table(self.name))
+        version, new = self._write_placed(placed, KeyRanges(**old["ranges"]), {}, table.layout)
+        return self._publish(version, old | new | tags)
+
+    def recover(self) -> Description:
+        """Undo a merge whose writer died while it switched partitions. Every later write does this first."""
+        table = self.entry.describe()
+        target = table.properties.get(_SWITCHING_TO)
+        if target and target != table.folder.rpartition("/")[2]:
+            before, after = (self._tags(folder)["folders"] for folder in (table.folder, (self.folder / target).path))
+            self._move_ranges({start: folder for start, folder in before.items() if after[start] != folder})
+            self.entry.set_property(_SWITCHING_TO, "")
+        return table
+
+    def _merge(self, batch: DataFrame, keys: list[str], label: str | None) -> int:
+        table, stored = self.recover(), self.spark.table(self.name)
+        old = self._tags(table.folder)
+        ranges = _ranges_in(old, keys)
+        folders = old["folders"] if ranges else {}
+        ranges = ranges or KeyRanges.single(stored.schema, keys, stored.count())
+        added = ranges.rows_per_range(batch, _IS_NEW)
+
+        touched = (in_ranges(stored, added) if folders else stored).drop(RANGE)
+        kept = match(touched, batch.select(keys).distinct(), keys, "anti")
+        merged = kept.unionByName(batch.where(F.col(_IS_NEW)).drop(_IS_NEW, RANGE))
+        untouched = {start: folder for start, folder in folders.items() if start not in added}
+        version, tags = self._write_ranges(merged, ranges.grown(added), untouched, table.layout.format)
+
+        has_same_ranges = version.partitions.keys() == folders.keys()
+        switch = partial(self._switch, version, list(added)) if has_same_ranges else None
+        self._publish(version, tags | {"label": label, "load": old["load"]}, switch)
+        self._retire(list(folders.values()), version)
+        return version.rows
+
+    def _write_ranges(
+        self, rows: DataFrame, ranges: KeyRanges, untouched: Mapping[str, str], format: str
+    ) -> tuple[_Version, dict]:
+        """Write all ranges but the ``untouched``. A rebalance shares a range with a hot key among tasks."""
+        ranges = ranges.split(ranges.sizes.keys() - untouched.keys(), rows)
+        placed = rows.withColumn(RANGE, ranges.range_of_row()).hint("rebalance", RANGE)
+        return self._write_placed(placed, ranges, untouched, Layout(nullable(placed.schema), format, RANGE))
+
+    def _write_placed(
+        self, placed: DataFrame, ranges: KeyRanges, untouched: Mapping[str, str], layout: Layout
+    ) -> tuple[_Version, dict]:
+        written = self._write(placed, layout)
+        folders = {start: f"{written.folder}/{RANGE}={start}" for start in ranges.sizes if start not in untouched}
+        for emptied in folders.keys() - written.partitions.keys():
+            Location(self.spark, folders[emptied], self.folder).make_folder()
+        version = _Version(layout, written.folder, {**untouched, **folders}, written.rows)
+        return version, {"ranges": asdict(ranges.rescaled(folders, written.rows)), "folders": version.partitions}
+
+    def _switch(self, version: _Version, starts: Sequence[str]) -> None:
+        """The catalog moves one partition at a time. Moving the table itself marks them all as done."""
+        try:
+            self.entry.set_property(_SWITCHING_TO, version.folder.rpartition("/")[2])
+            self._move_ranges({start: version.partitions[start] for start in starts})
+            self.entry.move(version.folder)
+        except BaseException:
+            self.recover()
+            raise
+
+    def _move_ranges(self, folders: Mapping[str, str]) -> None:
+        moves = (partial(self.entry.move, folder, partition_clause(RANGE, start)) for start, folder in folders.items())
+        side_by_side(self.spark, moves)
+
+    def _retire(self, earlier: Sequence[str], version: _Version) -> None:
+        """Of the ``earlier`` folders, queue for removal those that this object wrote and that are now replaced."""
+        current = {tuple(path.split("/")[-2:]) for path in version.partitions.values()}
+        still_read = {name for name, _ in current}
+        replaced: dict[str, OwnLocation] = {}
+        for parent, name in {tuple(path.split("/")[-2:]) for path in earlier} - current:
+            if name.startswith(f"{RANGE}=") and parent in self._written:
+                folder = self._written[parent] / name if parent in still_read else self._written[parent]
+                replaced[folder.path] = folder
+        self._replaced.append(list(replaced.values()))
+        if len(self._replaced) >= MERGED_VERSIONS_KEPT:
+            for folder in self._replaced.pop(0):
+                folder.discard()
+                self._written.pop(folder.name, None)
+
+    def _partition_folders(self, table: Description) -> Mapping[str, str]:
+        return self._tags(table.folder).get("folders", {})
 
 
 class PartitionedTable(StoredTable):
@@ -270,13 +396,12 @@ class PartitionedTable(StoredTable):
 
     def replace(self, rows: DataFrame, *, label: str | None = None) -> int:
         """Replace all partitions, and the schema, by ``rows``; returns their number."""
-        return self._store(rows, Layout(rows.schema, self._format, self.column), {"label": label})
+        return self._publish(self._write(rows, Layout(rows.schema, self._format, self.column)), {"label": label})
 
-    def reset(self, schema: StructType, *, label: str | None = None, bucket_by: Sequence[str] = ()) -> None:
+    def reset(self, schema: StructType, *, label: str | None = None) -> None:
         """Start again as an empty table of the given schema, to which the batch number is added."""
-        numbered = StructType([*schema, StructField(self.column, LongType())])
-        layout = Layout(numbered, self._format, self.column, self._buckets(bucket_by) if bucket_by else None)
-        self._publish(layout, self._empty_folder(), {"label": label})
+        layout = Layout(StructType([*schema, StructField(self.column, LongType())]), self._format, self.column)
+        self._publish(_Version(layout, self._empty_folder(), {}), {"label": label})
 
     def replace_partition(self, value: object, content: Content) -> int | None:
         """Replace one partition by rows that lack the partition column; returns their number.
@@ -284,33 +409,37 @@ class PartitionedTable(StoredTable):
         A batch that was compacted is stored already, so its replay writes nothing.
         """
         self._check_columns(content.schema, ignore=self.column)
-        if self.column == BATCH and value <= self._tags().get("compacted", -1):
+        table, partition = self.entry.describe(), partition_clause(self.column, _partition_name(value))
+        if self.column == BATCH and value <= self._tags(table.folder).get("compacted", -1):
             return 0
-        table, name = self.entry.describe(), _partition_name(value)
         if isinstance(content, DataFrame):
-            buckets = table.layout.buckets
-            content = self._write(buckets.deal(content) if buckets else content, table.layout, partitioned=False)
-        self.entry.move_partition(partition_clause(self.column, name), content.path)
-        if self._keep_definition:
-            Location(self.spark, f"{table.folder}/{_MOVED_PARTITIONS}/{name}.txt").write_text(content.path)
+            content = self.write(content)
+        self.entry.add_partitions({partition: content.path})
+        self.entry.move(content.path, partition)
+        if self._definitions:
+            saved = self._definitions.newest() or table.layout.definition(table.folder, self._partition_folders(table))
+            self._definitions.save(Definition(saved.clauses, {**saved.partitions, partition: content.path}))
         return content.rows
 
     def append(self, content: Content) -> int | None:
         """Store the rows as the next batch."""
-        newest = max([self._tags().get("compacted", -1), *map(int, self.partitions())])
+        newest = max([self._tags(self.location).get("compacted", -1), *map(int, self.partitions())])
         return self.replace_partition(newest + 1, content)
 
+    def _format_of_parts(self) -> str:
+        """A new partition must be in the format of the others, whatever the namespace was opened with."""
+        return self.entry.describe().layout.format if self.exists() else self._format
+
+
+def _ranges_in(tags: dict, keys: Sequence[str]) -> KeyRanges | None:
+    """The ranges that the tags describe, if they are ranges of these keys."""
+    return KeyRanges(**tags["ranges"]) if tags.get("ranges", {}).get("keys") == list(keys) else None
+
 
-def register_again(folder: Location, entry: CatalogEntry) -> None:
-    """Enter a table from its saved definition, for sessions whose catalog does not outlive the process."""
-    if not (folder / _DEFINITION).exists() or entry.exists():
-        return
-    entry.create((folder / _DEFINITION).read_text())
-    table = entry.describe()
-    moved = Location(folder.spark, f"{table.folder}/{_MOVED_PARTITIONS}")
-    for name in moved.names() if table.layout.partition_column else ():
-        partition = partition_clause(table.layout.partition_column, name.removesuffix(".txt"))
-        entry.move_partition(partition, (moved / name).read_text())
+def _unused_parts(version: Location, in_use: set[str]) -> list:
+    if version.name not in in_use:
+        return [version]
+    return [version / name for name in version.names() if "=" in name and f"{version.name}/{name}" not in in_use]
 
 
 def _partition_name(value: object) -> str:

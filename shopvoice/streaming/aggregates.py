@@ -1,29 +1,36 @@
-"""Streaming totals. Spark keeps them as state; each batch merges only the rows that changed."""
+"""Streaming totals. Each batch merges only the rows that it changes.
+
+Windows are Spark's own state. A customer's totals are kept in a table instead, where an erasure reaches them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopvoice.functions.expressions import ratio
+from shopvoice.operators import totals
 from shopvoice.operators.complaints import review_totals
-from shopvoice.operators.customers import customer_summary, order_measures
-from shopvoice.operators.enrichment import Enricher, has_text, is_negative
+from shopvoice.operators.enrichment import Enricher, has_text
 from shopvoice.operators.joins import stack
+from shopvoice.plans.erasure import without_erased
 from shopvoice.plans.incremental import apply_change_batch
 from shopvoice.schemas import GOLD, SILVER
 from shopvoice.sources.namespace import Namespace
-from shopvoice.streaming.runner import start
+from shopvoice.sources.scratch import staging
+from shopvoice.sources.threads import side_by_side
+from shopvoice.streaming.runner import batch_label, start
 
 SENTIMENT_WINDOWS = "sentiment_windows"
 
 
 def maintain_summary(namespace: Namespace, orders: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep silver equal to the summary of all orders that the stream has brought."""
-    return _merge_updates(namespace, SILVER, customer_summary(orders), ["customer_id"], every)
+    return _add_differences(namespace, SILVER, totals.order_differences(orders), totals.as_summary, every)
 
 
 def maintain_analytics(
@@ -31,20 +38,10 @@ def maintain_analytics(
 ) -> StreamingQuery:
     """Keep gold current from a stream of orders and a stream of reviews with their sentiment.
 
-    Both feed one total per customer, so reviews that come before the first order wait in the state.
+    Both feed one total per customer, so reviews that come before the first order wait there.
     """
-    events = stack(
-        orders.withColumn("is_order", F.lit(True)),
-        enriched.dropna(subset="customer_id").select("customer_id", F.col("order_id").alias("reviewed"), "sentiment"),
-    )
-    totals = events.groupBy("customer_id").agg(
-        *order_measures(),
-        F.count("reviewed").alias("review_count"),
-        F.count_if(is_negative()).alias("negative_review_count"),
-        F.count("is_order").alias("order_rows"),
-    )
-    gold = totals.where(F.col("order_rows") > 0).drop("order_rows")
-    return _merge_updates(namespace, GOLD, gold, ["customer_id"], every)
+    differences = stack(totals.order_differences(orders), totals.review_differences(enriched))
+    return _add_differences(namespace, GOLD, differences, totals.as_analytics, every)
 
 
 def maintain_sentiment_windows(
@@ -63,7 +60,12 @@ def maintain_sentiment_windows(
             ratio("negative_count", "review_count").alias("negative_share"),
         )
     )
-    return _merge_updates(namespace, SENTIMENT_WINDOWS, windows, ["window_start", "category"], every)
+    table = namespace.table(SENTIMENT_WINDOWS).ensure(windows.schema)
+
+    def store(changed: DataFrame, _: int) -> None:
+        table.merge(changed, ["window_start", "category"])
+
+    return start(namespace, SENTIMENT_WINDOWS, windows, store, every, output_mode="update")
 
 
 def follow_order_changes(namespace: Namespace, changes: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -82,8 +84,20 @@ def follow_review_changes(
     return start(namespace, "review_changes", changes, store, every)
 
 
-def _merge_updates(
-    namespace: Namespace, name: str, totals: DataFrame, keys: Sequence[str], every: str | None
+def _add_differences(
+    namespace: Namespace, name: str, differences: DataFrame, shown: Callable[[DataFrame], DataFrame], every: str | None
 ) -> StreamingQuery:
-    table = namespace.table(name).ensure(totals.schema)
-    return start(namespace, name, totals, lambda changed, _: table.merge(changed, keys), every, output_mode="update")
+    """The totals' label says whether they include a batch; the layer is set from them either way."""
+    running = namespace.table(f"{name}_totals").ensure(totals.settled(differences).schema)
+    layer = namespace.table(name).ensure(shown(differences).schema)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        label = batch_label(batch_id)
+        with staging(namespace.spark) as stage:
+            added = stage.keep(without_erased(namespace, totals.add_up(batch)))
+            stored, is_counted = running.read_matching(added.select(totals.CUSTOMER)), running.label == label
+            updated = stage.keep(stored if is_counted else totals.settled(totals.add_up(stored, added)))
+            count = partial(running.merge, updated, totals.CUSTOMER, label=label)
+            side_by_side(namespace.spark, [count, partial(layer.merge, shown(updated), totals.CUSTOMER)])
+
+    return start(namespace, name, differences, store, every)

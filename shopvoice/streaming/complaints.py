@@ -1,11 +1,13 @@
 """Streaming jobs whose results a late row can rewrite: alerts, episodes and order-review pairs.
 
 Spark's session windows and stream-stream joins need a watermark and drop what comes after it. These
-jobs keep their state in tables bucketed by key instead, and each batch redoes only the keys that it touches.
+jobs keep their state in tables with key ranges instead, and each batch redoes only the keys that it touches.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,9 +18,10 @@ from shopvoice.operators.enrichment import is_negative
 from shopvoice.operators.joins import stack
 from shopvoice.operators.outreach import MIN_NEGATIVE_REVIEWS, buyers
 from shopvoice.operators.ranks import top_per_group
+from shopvoice.plans.erasure import without_erased
 from shopvoice.sources.namespace import Namespace
 from shopvoice.sources.scratch import staging
-from shopvoice.sources.tables import BATCH
+from shopvoice.sources.threads import side_by_side
 from shopvoice.streaming.runner import batch_label, start
 
 ALERTS = "outreach_alerts"
@@ -28,7 +31,7 @@ EPISODES = "complaint_episodes"
 ORDER_REVIEW_PAIRS = "order_review_pairs"
 PAIRING_INPUT = "order_review_pairs_input"
 
-_CUSTOMER = ["customer_id"]
+_CUSTOMER, _ORDER = ["customer_id"], ["order_id"]
 _ALERT = "customer_id string, negative_review_count bigint, qualified_at timestamp_ntz"
 _COUNT = "customer_id string, negative_review_count bigint, earliest array<timestamp_ntz>, counted_before bigint"
 
@@ -49,8 +52,7 @@ def raise_alerts(
     alerts = namespace.table(ALERTS).ensure(StructType.fromDDL(_ALERT))
     raised = namespace.partitioned(RAISED_ALERTS).ensure(StructType.fromDDL(_ALERT))
     known = namespace.table(f"{ALERTS}_customers")
-    known.reset(buyers(orders).schema)
-    known.merge(buyers(orders), _CUSTOMER)
+    known.replace(without_erased(namespace, buyers(orders)), keys=_CUSTOMER)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if counts.label == batch_label(batch_id):
@@ -96,7 +98,7 @@ def maintain_episodes(
         if table.label == batch_label(batch_id):
             return
         with staging(namespace.spark) as stage:
-            new = stage.keep(timelines.complaint_days(batch))
+            new = stage.keep(without_erased(namespace, timelines.complaint_days(batch)))
             earlier = table.read_matching(new.select(_CUSTOMER))
             table.merge(timelines.join_episodes(stack(earlier, new), gap_days), _CUSTOMER, label=batch_label(batch_id))
 
@@ -108,17 +110,19 @@ def pair_orders_with_reviews(
 ) -> StreamingQuery:
     """Keep each order row with the reviews that follow it in time, or with nulls until one does."""
     arrivals = stack(
-        orders.select("order_id", "customer_id", "order_date").dropna(subset=["order_id", "order_date"]),
-        enriched.select("order_id", "review_date", "sentiment").dropna(subset=["order_id", "review_date"]),
+        orders.select(*_ORDER, *_CUSTOMER, "order_date").dropna(subset=["order_id", "order_date"]),
+        enriched.select(*_ORDER, *_CUSTOMER, "review_date", "sentiment").dropna(subset=["order_id", "review_date"]),
     )
-    seen = namespace.partitioned(PAIRING_INPUT).ensure(arrivals.schema, bucket_by=["order_id"])
+    seen = namespace.table(PAIRING_INPUT).ensure(arrivals.schema)
     pairs = namespace.table(ORDER_REVIEW_PAIRS).ensure(arrivals.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        seen.replace_partition(batch_id, batch)
-        touched = seen.read().where(F.col(BATCH) == batch_id).select("order_id").distinct()
+        label = batch_label(batch_id)
         with staging(namespace.spark) as stage:
-            rows = stage.keep(seen.read_matching(touched))
-            pairs.merge(timelines.pair_orders_with_reviews(rows, rows), ["order_id"])
+            new = stage.keep(without_erased(namespace, batch))
+            earlier = seen.read_matching(new.select(_ORDER))
+            rows = stage.keep(earlier if seen.label == label else stack(earlier, new))
+            pair = partial(pairs.merge, timelines.pair_orders_with_reviews(rows, rows), _ORDER)
+            side_by_side(namespace.spark, [partial(seen.merge, rows, _ORDER, label=label), pair])
 
     return start(namespace, ORDER_REVIEW_PAIRS, arrivals, store, every)

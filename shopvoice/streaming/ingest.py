@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from shopvoice.operators.enrichment import Enricher
-from shopvoice.plans.ingest import QUARANTINE_COLUMNS, write_lines
-from shopvoice.schemas import ENRICHMENT, ORDERS, REVIEWS
-from shopvoice.sources.feeds import is_accepted, is_late, parse_order_lines, parse_review_lines
+from shopvoice.plans.erasure import without_erased
+from shopvoice.plans.ingest import write_lines
+from shopvoice.schemas import ENRICHMENT, FEED_LINES, ORDERS, REJECTED_LINES, REVIEWS
+from shopvoice.sources.feeds import is_accepted, is_late, parse_order_lines, parse_review_lines, with_line_ids
 from shopvoice.sources.namespace import Namespace
 from shopvoice.streaming.runner import start
 
@@ -24,44 +28,61 @@ def quarantine_of(table: str) -> str:
 
 def ingest_orders(namespace: Namespace, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each accepted CSV line once, marked if it came late, and quarantine the others."""
-    parsed = parse_order_lines(lines).withColumn("is_late", is_late("order_date"))
-    return _append_lines(namespace, LANDED_ORDERS, parsed, ["line_id", *ORDERS.names, "is_late"], every)
+
+    def parse(batch: DataFrame) -> DataFrame:
+        return without_erased(namespace, parse_order_lines(batch)).withColumn("is_late", is_late("order_date"))
+
+    columns = [*ORDERS, StructField("is_late", BooleanType())]
+    return _append_lines(namespace, LANDED_ORDERS, lines, parse, columns, every)
 
 
 def enrich_reviews(
     namespace: Namespace, lines: DataFrame, enrich: Enricher, every: str | None = None
 ) -> StreamingQuery:
-    """Append each accepted JSON line once, enriched, and quarantine the others without enriching them."""
-    parsed = parse_review_lines(lines).withColumn("review_text", F.when(is_accepted(), F.col("review_text")))
-    columns = ["line_id", *REVIEWS.names, *ENRICHMENT.names]
-    return _append_lines(namespace, LANDED_ENRICHED, enrich(parsed), columns, every)
+    """Append each accepted JSON line once, enriched, and quarantine the others without enriching them.
+
+    The enricher is given each batch as a table, so it can spread its prompts or look in a cache.
+    """
+
+    def parse(batch: DataFrame) -> DataFrame:
+        reviews = without_erased(namespace, parse_review_lines(batch))
+        return enrich(reviews.withColumn("review_text", F.when(is_accepted(), F.col("review_text"))))
+
+    return _append_lines(namespace, LANDED_ENRICHED, lines, parse, [*REVIEWS, *ENRICHMENT], every)
 
 
 def _append_lines(
-    namespace: Namespace, name: str, parsed: DataFrame, columns: list[str], every: str | None
+    namespace: Namespace,
+    name: str,
+    lines: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    columns: list[StructField],
+    every: str | None,
 ) -> StreamingQuery:
-    table = namespace.partitioned(name).ensure(parsed.select(columns).schema)
-    quarantine = namespace.partitioned(quarantine_of(name)).ensure(parsed.select(QUARANTINE_COLUMNS).schema)
+    schema = StructType([FEED_LINES["line_id"], *columns])
+    table = namespace.partitioned(name).ensure(schema)
+    quarantine = namespace.partitioned(quarantine_of(name)).ensure(REJECTED_LINES)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = write_lines(table, batch, columns)
+        accepted, rejected = write_lines(table, parse(with_line_ids(batch)), schema.names)
         quarantine.replace_partition(batch_id, rejected)
         table.replace_partition(batch_id, accepted)
 
-    return start(namespace, name, parsed, store, every)
+    return start(namespace, name, lines, store, every)
 
 
 def drop_redelivered_reviews(namespace: Namespace, reviews: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each review the first time it is seen. Reviews are the same only if all columns are.
 
-    Streaming deduplication has no step before its shuffle, so a flood of copies would reach one task. An
-    aggregate combines them first. A review is new if the batch that last saw it is also the first that did.
+    The state holds SHA-256 digests and no review. Streaming deduplication has no step before its shuffle, so
+    a flood of copies would reach one task; it therefore runs first among the rows that one task has read.
     """
     table = namespace.partitioned(DISTINCT_REVIEWS).ensure(REVIEWS)
-    stamped = reviews.withColumn("batch_time", F.current_timestamp())
-    sightings = stamped.groupBy(REVIEWS.names).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    digest = F.unhex(F.sha2(F.to_json(F.array(*(F.col(name).cast("string") for name in REVIEWS.names))), 256))
+    marked = reviews.withColumns({"digest": digest, "reader": F.spark_partition_id()})
+    new = marked.dropDuplicates(["digest", "reader"]).dropDuplicates(["digest"]).select(REVIEWS.names)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.replace_partition(batch_id, batch.where("is_new").drop("is_new"))
+        table.replace_partition(batch_id, table.write(without_erased(namespace, batch)))
 
-    return start(namespace, DISTINCT_REVIEWS, sightings, store, every, output_mode="update")
+    return start(namespace, DISTINCT_REVIEWS, new, store, every)

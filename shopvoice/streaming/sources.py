@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from shopvoice.sources.feeds import numbered_lines
+from shopvoice.sources.feeds import lines_in_blocks
 from shopvoice.sources.parquet import Files
 from shopvoice.sources.scratch import write_intermediate
 
@@ -21,8 +21,8 @@ def landed_tables(
 
 
 def landed_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the CSV or JSON files that land in a folder."""
-    return numbered_lines(_reader(spark, files_per_batch), folder)
+    """The lines of the CSV or JSON files that land in a folder. A job gives each batch of them its ids."""
+    return lines_in_blocks(_reader(spark, files_per_batch), folder)
 
 
 def replay(

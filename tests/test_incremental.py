@@ -1,13 +1,18 @@
 """Change logs, against applying them one row at a time."""
 
+from itertools import count
+from random import Random
+
 import pytest
 from pyspark.errors import PySparkException
 
+from shopvoice.operators import totals
 from shopvoice.operators.customers import customer_analytics, customer_summary
 from shopvoice.plans import incremental, layers
 from shopvoice.plans.incremental import apply_change_batch
 from shopvoice.plans.refresh import RefreshOptions, full_refresh
 from shopvoice.schemas import BRONZE_ORDERS, ENRICHED, GOLD, ORDER_CHANGES, ORDERS, REVIEW_CHANGES, REVIEWS, SILVER
+from shopvoice.sources import key_ranges
 from tests import by_hand
 from tests.odd_tables import odd_tables
 from tests.support import ENRICH, Calls, bag, column, day, failing_on_call, frame, reopened
@@ -42,7 +47,7 @@ def test_a_batch_that_fails_halfway_is_finished_by_the_same_call(spark, namespac
     logs = frame(spark, TABLES["order_changes"], ORDER_CHANGES), frame(spark, TABLES["review_changes"], REVIEW_CHANGES)
     full_refresh(namespace, frame(spark, orders, ORDERS), frame(spark, reviews, REVIEWS), RefreshOptions(ENRICH))
     gold_before = bag(namespace.read(GOLD))
-    monkeypatch.setattr(incremental.customers, "customer_analytics", failing_on_call(1, customer_analytics))
+    monkeypatch.setitem(incremental._DERIVED, GOLD, failing_on_call(1, totals.as_analytics))
     with pytest.raises(PySparkException, match="out of order"):
         apply_change_batch(namespace, *logs, ENRICH)
     assert bag(namespace.read(GOLD)) == gold_before
@@ -55,23 +60,64 @@ def test_a_batch_that_fails_halfway_is_finished_by_the_same_call(spark, namespac
     assert bag(later.read(GOLD)) == bag(customer_analytics(silver, ENRICH(frame(spark, new_reviews, REVIEWS))))
 
 
-def test_only_touched_customers_are_recomputed_and_emptied_ones_removed(spark, namespace, monkeypatch):
-    orders = [(f"O{number}", customer, "Lamp", day(number), 1.0) for number, customer in enumerate("AABC", start=1)]
+def test_history_is_read_only_when_a_latest_order_is_taken_back(spark, namespace, monkeypatch):
+    orders = [(f"O{number}", customer, "Lamp", day(number), 1.0) for number, customer in enumerate("AAABC", start=1)]
     namespace.table(BRONZE_ORDERS).replace(frame(spark, orders, ORDERS))
     layers.build_silver(namespace)
-    summed = []
+    incremental.count_totals(namespace)
+    summed, looked_up, look_up = [], [], totals.with_last_dates
 
-    def noting(rows):
+    def noting_rows(rows, *sign):
         summed.extend(column(rows, "order_id"))
-        return customer_summary(rows)
+        return totals.order_differences(rows, *sign)
+
+    def noting_customers(updated, lost, history):
+        looked_up.extend(column(lost, "customer_id"))
+        return look_up(updated, lost, history)
+
+    monkeypatch.setitem(incremental._COUNTED, BRONZE_ORDERS, noting_rows)
+    monkeypatch.setattr(totals, "with_last_dates", noting_customers)
+    new, repriced = upsert(1, "O9", "C", "Lamp", day(2), None), upsert(2, "O3", "A", "Lamp", day(3), 4.0)
+    assert apply_change_batch(namespace, frame(spark, [new, repriced, delete(3, "O4")], ORDER_CHANGES)) == 3
+    assert bag(namespace.read(SILVER)) == bag([("A", 3, 6.0, 2.0, day(3)), ("C", 2, 1.0, 1.0, day(5))])
+    assert sorted(summed) == ["O3", "O3", "O4", "O9"] and looked_up == []
 
-    monkeypatch.setattr(incremental.customers, "customer_summary", noting)
-    log = [upsert(1, "O2", None, "Lamp", day(9), 2.0), delete(2, "O3")]
-    assert apply_change_batch(namespace, frame(spark, log, ORDER_CHANGES)) == 2
+    summed.clear()
+    apply_change_batch(namespace, frame(spark, [upsert(4, "O3", None, "Lamp", day(9), 2.0)], ORDER_CHANGES))
     assert bag(namespace.read(SILVER)) == bag(
-        [("A", 1, 1.0, 1.0, day(1)), ("C", 1, 1.0, 1.0, day(4)), (None, 1, 2.0, 2.0, day(9))]
+        [("A", 2, 2.0, 1.0, day(2)), ("C", 2, 1.0, 1.0, day(5)), (None, 1, 2.0, 2.0, day(9))]
     )
-    assert sorted(summed) == ["O1", "O2"]
+    assert summed == ["O3", "O3"] and looked_up == ["A"]
+
+
+def test_gold_equals_a_rebuild_after_every_batch_of_random_changes(spark, namespace, monkeypatch):
+    monkeypatch.setattr(key_ranges, "MIN_ROWS_PER_RANGE", 12)
+    random, numbers = Random(11), count(1)
+
+    def owner():
+        return random.choice([None, "hot", "hot", "hot", *map(str, range(25))])
+
+    def order(order_id):
+        return order_id, owner(), "Lamp", random.choice([None, *map(day, range(4))]), random.choice([None, 0.01, -2.5])
+
+    def review(order_id):
+        # Made-up reviews.
+        return order_id, owner(), "Lamp", random.choice([None, "bad", "good"]), None
+
+    def changes(row):
+        ids = ((next(numbers), f"O{random.randrange(60)}") for _ in range(25))
+        return [upsert(number, *row(key)) if random.random() < 0.6 else delete(number, key) for number, key in ids]
+
+    orders, reviews = ([row(None), *(row(f"O{number % 45}") for number in range(50))] for row in (order, review))
+    layers.build_layers(namespace, frame(spark, orders, ORDERS), frame(spark, reviews, REVIEWS), ENRICH)
+    for _ in range(3):
+        order_log, review_log = changes(order), changes(review)
+        logs = frame(spark, order_log, ORDER_CHANGES), frame(spark, review_log, REVIEW_CHANGES)
+        apply_change_batch(namespace, *logs, ENRICH)
+        orders, reviews = by_hand.changed(orders, order_log), by_hand.changed(reviews, review_log)
+        silver = customer_summary(frame(spark, orders, ORDERS))
+        assert bag(namespace.read(SILVER)) == bag(silver)
+        assert bag(namespace.read(GOLD)) == bag(customer_analytics(silver, ENRICH(frame(spark, reviews, REVIEWS))))
 
 
 def test_unchanged_texts_are_not_enriched_again(spark, namespace, tmp_path):

@@ -1,13 +1,17 @@
 """Streaming jobs across stops, crashes and late rows. The reviews and feed lines are made up."""
 
+import gzip
 import os
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shopvoice.plans import layers
 from shopvoice.schemas import BRONZE_ORDERS, GOLD, ORDER_CHANGES, ORDERS, REVIEWS, SILVER
+from shopvoice.sources.feeds import lines_in_blocks, with_line_ids
 from shopvoice.sources.namespace import Namespace
 from shopvoice.sources.tables import BATCH
 from shopvoice.streaming import aggregates, complaints, ingest, runner
@@ -92,6 +96,31 @@ def test_landed_order_lines_are_loaded_once(spark, namespace, tmp_path, crash_an
     assert bag(rejected) == bag([("header", "not five well-formed fields"), ("O3,A,Lamp,,NaN", "bad amount")])
 
 
+def test_a_large_file_is_read_by_many_tasks_and_its_ids_do_not_depend_on_how_many(spark, namespace, tmp_path):
+    lines = [f"O{number % 50},Zoë{'x' * (number % 70)},Lamp,,1" if number % 40 else "" for number in range(400)]
+    ended = [line + ("\r\n" if number % 3 else "\n") for number, line in enumerate(lines)]
+    (folder := tmp_path / "csv").mkdir()
+    (folder / "large.txt").write_bytes(("\ufeff" + "".join(ended) + "O1,A,Mug,,1\rO2,A,Mug,,2").encode())
+    (folder / "packed.txt.gz").write_bytes(gzip.compress(b"O3,A,Pen,,3\n"))
+    offsets = [0, *accumulate(len(line.encode()) for line in ended)]
+    places = [(offset, 0, line) for offset, line in zip(offsets, [*lines, "O1,A,Mug,,1"])]
+    places.append((offsets[-1], 1, "O2,A,Mug,,2"))
+    expected = frame(spark, places, "offset bigint, part int, raw_line string").select(
+        F.xxhash64(F.lit(f"file:{folder}/large.txt"), "offset", "part"), "raw_line"
+    )
+    for block_bytes, tasks in (("1m", 1), ("997", 20), ("64", 300)):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+            read = lines_in_blocks(spark.read, str(folder / "large.txt"))
+            assert read.rdd.getNumPartitions() >= tasks
+            assert bag(with_line_ids(read).select("line_id", "raw_line")) == bag(expected)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        ingest.ingest_orders(namespace, landed_lines(spark, str(folder))).awaitTermination()
+    loaded = namespace.read(ingest.LANDED_ORDERS)
+    assert set(column(loaded.where("product <> 'Pen'"), "line_id")) == {key for key, line in bag(expected) if line}
+    assert loaded.count() == 393
+
+
 def test_a_file_that_lands_with_an_old_date_is_not_skipped(namespace, tmp_path):
     landings = Landings(namespace, order_folder=str(tmp_path / "csv"))
     land(tmp_path / "csv", ["O1,A,Lamp,,1"])
@@ -117,7 +146,7 @@ def test_landed_review_lines_are_enriched_once(spark, tmp_path, crash_and_restar
     assert column(later.read(ingest.quarantine_of(ingest.LANDED_ENRICHED)), "reason") == ["order_id is not a string"]
 
 
-def test_redelivered_reviews_are_remembered_across_restarts(namespace, reviews, crash_and_restart):
+def test_redelivered_reviews_are_remembered_across_restarts(spark, namespace, reviews, crash_and_restart):
     def job(opened):
         return ingest.drop_redelivered_reviews(opened, reviews.stream())
 
@@ -127,6 +156,9 @@ def test_redelivered_reviews_are_remembered_across_restarts(namespace, reviews,
     second = [review("O1", "A", 1, "Bad"), review("", "A", None)]
     reviews.drop(*first, *second)
     assert bag(crash_and_restart(job).read(ingest.DISTINCT_REVIEWS).drop(BATCH)) == bag([*first, *second])
+    for step in (0, 1):
+        state = spark.read.load(namespace.checkpoint(ingest.DISTINCT_REVIEWS), "statestore", operatorId=step)
+        assert set(state.select("key.*").columns) <= {"digest", "reader"}
 
 
 def test_late_orders_count_and_never_move_the_last_date_back(namespace, orders, crash_and_restart):

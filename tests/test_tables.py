@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from shopvoice.sources.catalog import CatalogEntry
 from shopvoice.sources.files import Location
+from shopvoice.sources.key_ranges import RANGE
 from shopvoice.sources.namespace import Namespace
 from shopvoice.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder, staging
 from shopvoice.sources.tables import MERGED_VERSIONS_KEPT, SchemaChangeError
-from tests.support import bag, broken, files_of, files_under, frame, plan_of, reopened
+from tests.support import bag, broken, files_of, files_under, frame, reopened
 
 PAIRS = "key string, value bigint"
 MONTHLY = "value bigint, month date"
@@ -22,7 +23,7 @@ MARCH, APRIL = date(2026, 3, 1), date(2026, 4, 1)
 
 def assert_holds(table, rows):
     """The table has these rows, whether it is read through the library or by its name."""
-    assert bag(table.read()) == bag(table.spark.table(table.name)) == bag(rows)
+    assert bag(table.read()) == bag(table.spark.table(table.name).drop(RANGE)) == bag(rows)
 
 
 def test_replacing_appends_nothing_and_reports_the_rows(spark, namespace):
@@ -100,18 +101,6 @@ def test_matching_rows_are_the_current_ones(spark, namespace, as_if_large):
     assert bag(table.read_matching(frame(spark, [(1,)], "value bigint"))) == bag([("b", 1), ("c", 1), (None, 1)])
 
 
-def test_stored_history_is_not_shuffled_once_it_is_bucketed(spark, namespace, as_if_large, monkeypatch):
-    table, plans = namespace.table("pairs"), []
-    table.merge(frame(spark, [(str(number), number) for number in range(50)], PAIRS), ["key"])
-    store = table._store
-    monkeypatch.setattr(table, "_store", lambda rows, *rest: plans.append(plan_of(rows)) or store(rows, *rest))
-    table.merge(frame(spark, [("7", 0)], PAIRS), ["key"])
-    plans.append(plan_of(table.read_matching(frame(spark, [("7",)], "key string"))))
-    for plan in plans:
-        above_the_history = plan.partition("Bucketed: true")[0]
-        assert "SortMergeJoin" in above_the_history and "Exchange" not in above_the_history
-
-
 @pytest.mark.parametrize("failing", ["SET LOCATION", "CREATE", "pairs_replaced", "pairs_new"])
 def test_a_failure_in_the_catalog_leaves_the_old_rows_under_the_name(spark, namespace, monkeypatch, failing):
     table, alter = namespace.table("pairs"), CatalogEntry.alter
@@ -163,6 +152,29 @@ def test_another_process_finds_the_tables(spark, namespace):
     assert_holds(later.partitioned("monthly", "month"), [(1, MARCH), (4, None)])
 
 
+def test_a_definition_that_was_cut_short_locks_nobody_out(spark, namespace, tmp_path):
+    namespace.table("pairs").replace(frame(spark, [("a", 1)], PAIRS))
+    newest = max(tmp_path.rglob("_definitions/*.json"))
+    # Made up: what a crash leaves on a store that cannot rename in one step.
+    newest.with_name(f"{int(newest.stem) + 1:012d}.json").write_text(newest.read_text()[:20])
+    later = reopened(namespace)
+    assert_holds(later.table("pairs"), [("a", 1)])
+    later.table("pairs").replace(frame(spark, [("a", 2)], PAIRS))
+    assert_holds(reopened(namespace).table("pairs"), [("a", 2)])
+
+
+def test_merges_and_appends_keep_the_format_of_the_table(spark, tmp_path):
+    in_orc, rows = Namespace(spark, "in_orc", str(tmp_path), format="orc"), frame(spark, [("a", 1)], PAIRS)
+    in_orc.table("pairs").replace(rows)
+    in_orc.partitioned("log").ensure(rows.schema)
+    later = reopened(in_orc)
+    later.table("pairs").merge(frame(spark, [("b", 2)], PAIRS), ["key"])
+    later.partitioned("log").append(rows)
+    assert_holds(later.table("pairs"), [("a", 1), ("b", 2)])
+    assert_holds(later.partitioned("log"), [("a", 1, 0)])
+    assert later.table("pairs").entry.describe().layout.format == "orc" and not list(tmp_path.rglob("*.parquet"))
+
+
 def test_a_view_is_left_alone(spark, namespace):
     spark.sql(f"CREATE VIEW {namespace.name}.pairs AS SELECT 1 AS theirs")
     with pytest.raises(ValueError, match="is a view"):
