@@ -19,6 +19,7 @@ from shopvoice.schemas import CATEGORIES, SENTIMENTS
 JSON_OBJECT = r"(?s)\{.*\}"
 
 _REPLY_MEMBERS = "sentiment string, category string, summary string"
+_AROUND_A_LABEL = " \t\r\n.\"'`*"
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class ModelEnricher:
         }
         unusable = F.greatest(*(value.isNull() for value in values.values()))
         checked = (
-            spread(reviews, self.prompts_per_task)
+            spread(reviews, self.model, self.prompts_per_task)
             .withColumn("_answer", generate(prompt, self.model, self.batch_size))
             .withColumn("_parsed", computed_once(F.from_json(first_object, _REPLY_MEMBERS)))
             .withColumn(
@@ -58,6 +59,17 @@ class ModelEnricher:
         answers = [F.when(problem.isNull(), value).otherwise(instead).alias(name) for name, value in values.items()]
         return checked.select(*reviews.columns, *answers, *([] if self.strict else [problem]))
 
+    def label(self, reviews: DataFrame, task: str) -> DataFrame:
+        """This enricher as a ``Labeller``: a shorter prompt asks for the one label. A failure fails the job."""
+        labels = {"sentiment": SENTIMENTS, "category": self.labels}[task]
+        prompt = render(prompts.ONE_LABEL, task=F.lit(task), labels=F.lit(json.dumps(list(labels))))
+        requests = spread(reviews, self.model, self.prompts_per_task)
+        answered = requests.withColumn("_answer", generate(prompt, self.model, self.batch_size))
+        named = _allowed(F.btrim("_answer.reply", F.lit(_AROUND_A_LABEL)), labels)
+        problem = F.coalesce("_answer.error", F.concat(F.lit("unusable reply: "), "_answer.reply"))
+        label = F.coalesce(named, F.when(problem.isNotNull(), F.raise_error(problem)))
+        return answered.select(*reviews.columns, label.alias(task))
+
 
 def _allowed(answer: Column, labels: Sequence[str]) -> Column:
     """The label that the answer names, whatever its case; null if it names none."""

@@ -18,6 +18,11 @@ PERSONAL_OUTREACH = (
 
 REPLY = "Reply to {customer_id} about {product}: {review_text}"
 
+ONE_LABEL = (
+    "Read the product review below. Answer with its {task}, which is one of {labels}, and with nothing else.\n"
+    "Review: {review_text}"
+)
+
 ANALYSIS = (
     "Read the product review below. Answer with one JSON object and nothing else. Its members: "
     '"sentiment" is positive, neutral or negative; "category" is one of {labels}; "summary" says in one '

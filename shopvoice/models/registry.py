@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from shopvoice.models.inference import Ask, Model, ModelError
 from shopvoice.models.offline import offline_model
+from shopvoice.models.quota import SENDERS, LimitedModel, Quota
 from shopvoice.models.served import ServedModel
 
 OFFLINE = "offline"
@@ -17,6 +18,8 @@ OFFLINE = "offline"
 URL_SETTING = "spark.shopvoice.model.url"
 NAME_SETTING = "spark.shopvoice.model.name"
 TOKEN_VARIABLE_SETTING = "spark.shopvoice.model.tokenVariable"
+RATE_SETTING = "spark.shopvoice.model.requestsPerSecond"
+SENDERS_SETTING = "spark.shopvoice.model.senders"
 
 
 @dataclass(frozen=True)
@@ -24,21 +27,24 @@ class ModelRegistry:
     """The caller's ``own`` models, the offline one, and whatever the endpoint at ``url`` serves.
 
     An unknown name is not an error yet: it gives a model that fails each prompt, so a job that only
-    drafts emails can finish and report it.
+    drafts emails can finish and report it. Each served model keeps to the ``quota``, if there is one.
     """
 
     own: Mapping[str, Model] = field(default_factory=dict)
     url: str | None = None
     token_variable: str | None = None
     default_name: str = OFFLINE
+    quota: Quota | None = None
 
     @classmethod
     def from_session(cls, spark: SparkSession, own: Mapping[str, Model] | None = None) -> ModelRegistry:
+        rate = spark.conf.get(RATE_SETTING, None)
         return cls(
             own=own or {},
             url=spark.conf.get(URL_SETTING, None),
             token_variable=spark.conf.get(TOKEN_VARIABLE_SETTING, None),
             default_name=spark.conf.get(NAME_SETTING, OFFLINE),
+            quota=Quota(float(rate), int(spark.conf.get(SENDERS_SETTING, str(SENDERS)))) if rate else None,
         )
 
     def get(self, name: str | None = None) -> Model:
@@ -48,7 +54,8 @@ class ModelRegistry:
         if name == OFFLINE:
             return offline_model
         if self.url:
-            return ServedModel(self.url, name, self.token_variable)
+            served = ServedModel(self.url, name, self.token_variable)
+            return LimitedModel(served, self.quota) if self.quota else served
         return partial(_unavailable, name)
 
     def language_model(self, name: str | None = None) -> Model:

@@ -8,7 +8,7 @@ import random
 import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
@@ -71,6 +71,15 @@ class ServedModel:
 
         return ask
 
+    def paced(self, wait: Callable[[], None]) -> ServedModel:
+        """The same model, calling ``wait`` before every request that it sends, repeated ones included."""
+
+        def transport(*request: object) -> bytes:
+            wait()
+            return self.transport(*request)
+
+        return replace(self, transport=transport)
+
     def _complete(self, prompt: str, headers: Mapping[str, str]) -> str:
         messages = [{"role": "user", "content": prompt}]
         body = json.dumps({"model": self.name, "messages": messages, "temperature": 0, "max_tokens": self.max_tokens})

@@ -199,7 +199,7 @@ def with_personal_prompt(context: DataFrame) -> DataFrame:
 
 def draft_emails(requests: DataFrame, model: Model, prompts_per_task: int = PROMPTS_PER_TASK) -> DataFrame:
     """Send each ``prompt`` to the model. Exactly one of ``draft_email`` and ``error`` is null."""
-    answered = spread(requests, prompts_per_task).withColumn("_answer", generate("prompt", model))
+    answered = spread(requests, model, prompts_per_task).withColumn("_answer", generate("prompt", model))
     return answered.select(*requests.columns, F.col("_answer.reply").alias("draft_email"), "_answer.error")
 
 

@@ -62,7 +62,8 @@ def outreach_drafts_sql(spark: SparkSession, data_dir: str, model: str = OFFLINE
     register_model_functions(spark)
     requests = outreach.with_email_prompt(outreach.unhappy_customers(gold(Dataset(spark, data_dir))))
     table = Namespace.scratch(spark, "outreach_drafts_sql").table(DRAFTS)
-    table.replace(spark.sql(DRAFT_EMAILS, args={"model": model}, requests=spread(requests)))
+    in_tasks = spread(requests, ModelRegistry.from_session(spark).get(model))
+    table.replace(spark.sql(DRAFT_EMAILS, args={"model": model}, requests=in_tasks))
     return table.read()
 
 

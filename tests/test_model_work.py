@@ -3,15 +3,16 @@
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from shopvoice.models.analysis import ModelEnricher
 from shopvoice.models.inference import ModelError
 from shopvoice.operators.outreach import draft_emails
 from shopvoice.plans import model_work
-from shopvoice.plans.model_work import CachedEnricher, draft_with_retries, enrich_in_portions
+from shopvoice.plans.model_work import CachedEnricher, build_in_portions, draft_with_retries, enrich_in_portions
 from shopvoice.schemas import ENRICHED, REVIEWS
 from tests import by_hand
-from tests.support import Calls, bag, broken, failing_on_call, frame, reopened
+from tests.support import Calls, bag, broken, column, failing_on_call, frame, reopened
 
 
 def reviews_saying(*texts):
@@ -63,6 +64,17 @@ def test_a_restart_skips_the_saved_portions(spark, namespace, tmp_path):
     assert later.read(ENRICHED).isEmpty()
 
 
+def test_many_tasks_work_on_a_portion_and_their_files_become_the_table(spark, namespace, tmp_path):
+    def naming_tasks(portion):
+        return portion.withColumn("task", F.spark_partition_id())
+
+    assert build_in_portions(namespace, "done", spark.range(400), naming_tasks, "monday", 200) == [0, 1]
+    assert len(set(column(namespace.read("done"), "task"))) == spark.sparkContext.defaultParallelism
+    written = [str(path) for path in (tmp_path / "tables" / "done.versions").rglob("part-*.parquet")]
+    assert sorted(column(spark.read.parquet(*written), "id")) == list(range(400))
+    assert reopened(namespace).read("done").count() == 400
+
+
 def test_only_failed_drafts_are_retried_even_after_a_stop(spark, namespace, tmp_path, monkeypatch):
     requests, calls = frame(spark, [("0",), ("1",), ("2",), ("3",)], "prompt string"), Calls(tmp_path)
 
