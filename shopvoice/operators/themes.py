@@ -29,7 +29,7 @@ def product_themes(reviews: DataFrame, lexicon: Lexicon = ENGLISH, labels: Seque
     """Per product, ``sentiment`` and ``theme``: its ``reviews``, ``sentences`` and ``wordings``, and a ``quote``.
 
     Every sentence counts once. Its theme is the first thing that it names, such as ``battery``, or else its
-    category or ``general``. A sentence without an opinion word takes the sentiment of its review. Wordings
+    category or ``general``. Its sentiment is its own, so praise in a bad review is no complaint. Wordings
     differ in more than case, punctuation and numbers, and the quote is the commonest one that is short.
     """
     things = sorted({cue for label in labels for cue in lexicon.cues.get(label, ())} - set(lexicon.sentiment_words))
@@ -42,15 +42,13 @@ def product_themes(reviews: DataFrame, lexicon: Lexicon = ENGLISH, labels: Seque
         return lexicon.score_tokens(tokens(F.regexp_replace(sentence, _BEFORE_CONTRAST, "")))
 
     def placed(sentence: Column, score: Column) -> Column:
-        sentiment = sentiment_of(F.when(score != 0, score).otherwise(F.col("overall")))
         words = F.array_except(tokens(sentence), F.col("own_name"))
-        return F.struct(sentiment.alias("sentiment"), let(words, theme_of).alias("theme"))
+        return F.struct(sentiment_of(score).alias("sentiment"), let(words, theme_of).alias("theme"))
 
     said = (
         reviews.dropna(subset=["product", "review_text"])
         .select("product", F.filter(sentences("review_text"), lambda part: ~is_blank(part)).alias("parts"))
         .withColumns({"own_name": tokens("product"), "scores": F.transform("parts", score_of)})
-        .withColumn("overall", computed_once(F.aggregate("scores", F.lit(0).cast("long"), lambda a, b: a + b)))
         .withColumn("places", computed_once(F.zip_with("parts", "scores", placed)))
         .select("product", "places", F.posexplode("parts").alias("position", "sentence"))
         .withColumn("place", F.col("places")[F.col("position")])

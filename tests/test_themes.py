@@ -1,17 +1,21 @@
 """Themes and digests of products. The reviews are made up."""
 
+import re
 from collections import Counter
 
+from shopvoice.functions.lexicon import ENGLISH
 from shopvoice.operators.themes import product_digests, product_themes
 from shopvoice.queries import text
+from shopvoice.sources.dataset import Dataset
+from tests import by_hand
 from tests.odd_tables import odd_tables
-from tests.support import bag, frame
+from tests.support import bag, column, frame
 
-HINGE = [f"Awful. The hinge {how} {when}." for how in ("snapped", "gave way", "wobbles") for when in ("now", "again")]
+HINGE = [f"Awful. The hinge {how} {when}." for how in ("cracked", "broke off", "failed") for when in ("now", "again")]
 LAMP = [
     *HINGE,
     *["Late delivery!"] * 40,
-    *["My old one broke, but this one keeps going. I love it."] * 9,
+    *["My old one broke, but this one is sturdy. I love it."] * 9,
     "Great battery. A great battery, truly. ",
     "",
 ]
@@ -21,13 +25,19 @@ ROWS = [*(("Screen Lamp", review) for review in LAMP), ("Mug", None), ("Pen", "
 def test_a_defect_in_many_wordings_goes_before_a_stock_phrase(spark):
     found = product_digests(frame(spark, ROWS, "product string, review_text string"), per_side=2)
     praise = 'battery in 1 of them ("Great battery."); product quality in 9 of them ("My old one broke, but this'
-    complaints = 'hinge in 6 of them ("The hinge wobbles now."); delivery in 40 of them ("Late delivery!").'
+    complaints = 'hinge in 6 of them ("The hinge failed now."); delivery in 40 of them ("Late delivery!").'
     digests = {row.product: row for row in found.collect()}
     assert digests["Screen Lamp"].digest.startswith(f"Reviews of Screen Lamp: 57. Main praise: {praise}")
     assert digests["Screen Lamp"].digest.endswith(f"Main complaints: {complaints}")
     assert digests["Pen"].digest == "Reviews of Pen: 1. Main praise: none. Main complaints: none."
 
 
+def test_only_sentences_that_complain_themselves_are_quoted_as_complaints(spark, sample_dirs):
+    reviews = Dataset(spark, str(sample_dirs / "sf0.01")).reviews()
+    quotes = column(product_themes(reviews).where("sentiment = 'negative'"), "quote")
+    assert quotes and all(by_hand.score(re.split(r"(?i)\bbut\b", quote)[-1], ENGLISH) < 0 for quote in quotes)
+
+
 def test_every_sentence_is_counted(spark):
     themes = product_themes(frame(spark, ROWS, "product string, review_text string")).collect()
     assert sum(row.sentences for row in themes) == 2 * 6 + 40 + 2 * 9 + 2
