@@ -6,19 +6,23 @@ import json
 from argparse import ArgumentParser
 from argparse import Namespace as Arguments
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
+from functools import cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from shopvoice.functions.lexicon import ENGLISH
+from shopvoice.functions.lexicon import ENGLISH, Lexicon
+from shopvoice.learning.certainty import ERROR_TARGET
+from shopvoice.learning.self_taught import SelfTaughtEnricher
 from shopvoice.models.analysis import ModelEnricher
 from shopvoice.models.registry import ModelRegistry
 from shopvoice.operators.enrichment import Enricher, WordListEnricher
 from shopvoice.operators.outreach import CUSTOMERS_PER_RUN, MIN_NEGATIVE_REVIEWS
-from shopvoice.plans import campaign, cleaning, maintenance, refresh, reports, training
+from shopvoice.plans import campaign, cascade, cleaning, erasure, labelling, maintenance, refresh, reports, training
 from shopvoice.plans.incremental import apply_change_batch
 from shopvoice.plans.model_work import CachedEnricher
+from shopvoice.schemas import BRONZE_REVIEWS, CATEGORIES
 from shopvoice.sources.dataset import Dataset
 from shopvoice.sources.namespace import SESSION_CATALOG, Namespace
 from shopvoice.sources.parquet import PARQUET, for_text_work, read_parquet
@@ -61,13 +65,16 @@ def _check(namespace: Namespace, _: Arguments) -> dict:
 
 
 def _maintain(namespace: Namespace, arguments: Arguments) -> dict:
-    report = maintenance.maintain(namespace, arguments.rows_per_file)
-    return {"tables": [row.asDict() for row in report.collect()], "to_expire": namespace.unused_folders()}
+    return _upkeep(namespace, maintenance.maintain(namespace, arguments.rows_per_file))
 
 
 def _erase(namespace: Namespace, arguments: Arguments) -> dict:
-    report = maintenance.erase_customers(namespace, read_parquet(namespace.spark, arguments.customers))
-    return {"tables": [row.asDict() for row in report.collect()], "to_expire": namespace.unused_folders()}
+    return _upkeep(namespace, erasure.erase_customers(namespace, read_parquet(namespace.spark, arguments.customers)))
+
+
+def _upkeep(namespace: Namespace, report: DataFrame) -> dict:
+    left = maintenance.left_to_delete(namespace)
+    return {"tables": _listed(report), "complete": not left, "to_expire": left}
 
 
 def _outreach(namespace: Namespace, arguments: Arguments) -> dict:
@@ -80,21 +87,53 @@ def _report(namespace: Namespace, arguments: Arguments) -> dict:
 
 
 def _stream(namespace: Namespace, arguments: Arguments) -> dict:
-    landings = Landings(namespace, arguments.orders, arguments.reviews, _enricher(namespace, arguments, cached=False))
-    query = start_job(arguments.job, landings, arguments.every)
+    enrich = _enricher(namespace, arguments, for_stream=True)
+    query = start_job(arguments.job, Landings(namespace, arguments.orders, arguments.reviews, enrich), arguments.every)
     query.awaitTermination()
     return {"last_batch": query.lastProgress and query.lastProgress.batchId}
 
 
 def _train(namespace: Namespace, arguments: Arguments) -> dict:
-    judged = for_text_work(read_parquet(namespace.spark, arguments.labels))
-    accuracy = {}
+    judged, accuracy = _judged(namespace, arguments), {}
     for task in training.TASKS:
         training.evaluate_classifier(namespace, judged, task, training.train_classifier(namespace, judged, task))
         accuracy[task] = dict(namespace.read(training.accuracy_table(task)).select("actual", "accuracy").collect())
     return {"accuracy": accuracy}
 
 
+def _categorize(namespace: Namespace, arguments: Arguments) -> dict:
+    labelling.classify_by_names(namespace, arguments.names, _judged(namespace, arguments))
+    return _label_counts(namespace, arguments, labelling.NAMED_CATEGORIES, "category")
+
+
+def _teach_sentiment(namespace: Namespace, arguments: Arguments) -> dict:
+    labelling.teach_sentiment(namespace, _lexicon(namespace, arguments), _judged(namespace, arguments))
+    return _label_counts(namespace, arguments, labelling.TAUGHT_SENTIMENTS, "sentiment")
+
+
+def _cascade(namespace: Namespace, arguments: Arguments) -> dict:
+    model = ModelEnricher(ModelRegistry.from_session(namespace.spark).language_model(arguments.model))
+    cascade.label_in_cascade(namespace, _judged(namespace, arguments), model.label, arguments.error_target)
+    return {"tasks": _listed(namespace.read(cascade.SAVINGS))}
+
+
+def _label_counts(namespace: Namespace, arguments: Arguments, table: str, task: str) -> dict:
+    agreement = _listed(namespace.read(labelling.agreement_table(table))) if arguments.labels else None
+    return {"reviews": dict(namespace.read(table).groupBy(task).count().dropna().collect()), "agreement": agreement}
+
+
+def _listed(report: DataFrame) -> list[dict]:
+    return [row.asDict() for row in report.collect()]
+
+
+def _judged(namespace: Namespace, arguments: Arguments) -> DataFrame | None:
+    return for_text_work(read_parquet(namespace.spark, arguments.labels)) if arguments.labels else None
+
+
+def _lexicon(namespace: Namespace, arguments: Arguments) -> Lexicon:
+    return Dataset(namespace.spark, arguments.words).lexicon() if arguments.words else ENGLISH
+
+
 def _options(namespace: Namespace, arguments: Arguments) -> refresh.RefreshOptions:
     return refresh.RefreshOptions(
         enrich=_enricher(namespace, arguments),
@@ -106,15 +145,24 @@ def _options(namespace: Namespace, arguments: Arguments) -> refresh.RefreshOptio
     )
 
 
-def _enricher(namespace: Namespace, arguments: Arguments, cached: bool = True) -> Enricher:
+def _enricher(namespace: Namespace, arguments: Arguments, for_stream: bool = False) -> Enricher:
     if arguments.enrich_with == "trained":
         return training.learned_enricher(namespace)
     if arguments.enrich_with == "model":
         models = ModelRegistry.from_session(namespace.spark)
         name = arguments.model or models.default_name
         enrich = ModelEnricher(models.language_model(name))
-        return CachedEnricher.for_model(namespace, enrich, name) if cached else enrich
-    return WordListEnricher(Dataset(namespace.spark, arguments.words).lexicon() if arguments.words else ENGLISH)
+        return enrich if for_stream else CachedEnricher.for_model(namespace, enrich, name)
+    if arguments.enrich_with == "words":
+        return WordListEnricher(_lexicon(namespace, arguments))
+
+    @cache
+    def self_taught() -> Enricher:
+        """Learned at its first use, when a refresh has stored the reviews."""
+        learned = SelfTaughtEnricher.learn(namespace.read(BRONZE_REVIEWS), _lexicon(namespace, arguments))
+        return replace(learned, rarity=None) if for_stream else learned
+
+    return lambda reviews: self_taught()(reviews)
 
 
 def _parser() -> ArgumentParser:
@@ -125,7 +173,7 @@ def _parser() -> ArgumentParser:
     target.add_argument("--format", default=PARQUET, help="the storage format of the tables that are written")
 
     enriching = ArgumentParser(add_help=False, parents=[target])
-    enriching.add_argument("--enrich-with", choices=["words", "trained", "model"], default="words")
+    enriching.add_argument("--enrich-with", choices=["words", "self-taught", "trained", "model"], default="words")
     enriching.add_argument("--words", help="a folder with sentiment_words.parquet and category_cues.parquet")
     enriching.add_argument("--model", help="the text model's name; by default the session's")
 
@@ -169,5 +217,13 @@ def _parser() -> ArgumentParser:
     erase = command("erase", _erase, target, "remove customers from every table and list the folders to expire")
     erase.add_argument("--customers", required=True, metavar="PATH", help="Parquet with a customer_id column")
     train = command("train", _train, target, "learn sentiment and category from labelled reviews")
-    train.add_argument("--labels", required=True, metavar="PATH")
+    categorize = command("categorize", _categorize, target, "sort the reviews into categories that you only name")
+    categorize.add_argument("--names", nargs="+", default=CATEGORIES)
+    teach = command("teach-sentiment", _teach_sentiment, target, "learn sentiment from a word list and the reviews")
+    teach.add_argument("--words", help="a folder with sentiment_words.parquet and category_cues.parquet")
+    thrifty = command("cascade", _cascade, target, "label locally, and ask the text model only about uncertain reviews")
+    thrifty.add_argument("--error-target", type=float, default=ERROR_TARGET)
+    thrifty.add_argument("--model", help="the text model's name; by default the session's")
+    for learner in (train, categorize, teach, thrifty):
+        learner.add_argument("--labels", required=learner in (train, thrifty), metavar="PATH", help="judged reviews")
     return parser

@@ -16,6 +16,9 @@ from shopvoice.schemas import CATEGORIES, ENRICHMENT, NEGATIVE, SENTIMENTS
 Enricher = Callable[[DataFrame], DataFrame]
 """Adds ``sentiment``, ``category`` and ``review_summary`` to any rows that have a ``review_text``."""
 
+Labeller = Callable[[DataFrame, str], DataFrame]
+"""Adds only the named one of ``sentiment`` and ``category`` to such rows."""
+
 
 @dataclass(frozen=True)
 class WordListEnricher:
@@ -36,6 +39,12 @@ class WordListEnricher:
             .drop("_tokens")
         )
 
+    def label(self, reviews: DataFrame, task: str) -> DataFrame:
+        """This enricher as a ``Labeller``."""
+        text = F.col("review_text")
+        answers = {"sentiment": self.lexicon.sentiment(text), "category": self.lexicon.classify(text, self.labels)}
+        return reviews.withColumn(task, answers[task])
+
 
 def enrich_missing(reviews: DataFrame, enrich: Enricher) -> DataFrame:
     """Enrich the rows whose ``sentiment`` is null. The enricher never sees the others' texts."""

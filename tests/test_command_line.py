@@ -9,6 +9,7 @@ from shopvoice.models.registry import ModelRegistry
 from shopvoice.plans.reports import REPORTS
 from shopvoice.queries import changes_sql, reports_sql
 from shopvoice.schemas import BRONZE_ORDERS, DRAFTS, ENRICHED, GOLD
+from shopvoice.sources.key_ranges import RANGE
 from tests.support import Calls, assert_matches_sql, frame, land
 
 
@@ -36,7 +37,7 @@ def test_refresh_check_report_and_apply_changes(spark, odd_dir, tmp_path, capsys
     assert list(written) == list(REPORTS) and all(written.values())
     assert_matches_sql(spark.table(f"{name}.product_analytics"), reports_sql.PRODUCT_FIGURES, odd_dir)
     assert run("apply-changes", *inputs("order_changes", "review_changes"))["applied"] > 0
-    assert_matches_sql(spark.table(f"{name}.{GOLD}"), changes_sql.ANALYTICS_AFTER_CHANGES, odd_dir)
+    assert_matches_sql(spark.table(f"{name}.{GOLD}").drop(RANGE), changes_sql.ANALYTICS_AFTER_CHANGES, odd_dir)
 
 
 def test_train_and_use_the_models(spark, odd_dir, tmp_path, capsys):
@@ -45,6 +46,18 @@ def test_train_and_use_the_models(spark, odd_dir, tmp_path, capsys):
     assert run("demo", "--size", 30, "--enrich-with", "trained")["rows"][BRONZE_ORDERS] == 30
 
 
+def test_labels_are_learned_from_the_stored_reviews(spark, odd_dir, tmp_path, capsys, monkeypatch):
+    _, run = commands(tmp_path, capsys)
+    judged = "--labels", f"{odd_dir}/review_labels.parquet"
+    reviews = run("demo", "--size", 60, "--enrich-with", "self-taught")["rows"][ENRICHED]
+    assert sum(run("categorize", "--names", "parcel", "money")["reviews"].values()) == reviews
+    assert {row["model"] for row in run("teach-sentiment", *judged)["agreement"]} == {"word list", "learned"}
+    # Made-up replies.
+    model = Calls(tmp_path).model(lambda prompt: "neutral" if "its sentiment" in prompt else "price")
+    monkeypatch.setattr(ModelRegistry, "from_session", lambda _: ModelRegistry({"stub": model}))
+    assert [task["review_count"] for task in run("cascade", *judged, "--model", "stub")["tasks"]] == [reviews] * 2
+
+
 def test_files_enriched_by_a_text_model_a_repeated_run_and_upkeep(spark, tmp_path, capsys, monkeypatch):
     name, run = commands(tmp_path, capsys)
     # A made-up reply and made-up feed lines.
@@ -60,7 +73,8 @@ def test_files_enriched_by_a_text_model_a_repeated_run_and_upkeep(spark, tmp_pat
 
     assert all(table["rows_before"] == table["rows_after"] for table in run("maintain")["tables"])
     frame(spark, [("A",)], "customer_id string").write.parquet(str(tmp_path / "requests"))
-    assert run("erase", "--customers", tmp_path / "requests")["to_expire"]
+    erased = run("erase", "--customers", tmp_path / "requests")
+    assert erased["to_expire"] and not erased["complete"]
     assert spark.table(f"{name}.{GOLD}").isEmpty()
 
 
@@ -72,4 +86,4 @@ def test_a_stream_of_review_changes(spark, odd_dir, tmp_path, capsys):
     shutil.copy(f"{odd_dir}/review_changes.parquet", tmp_path / "landing")
     options = "--job", "review-changes", "--reviews", tmp_path / "landing", "--words", odd_dir
     assert run("stream", *options) == {"last_batch": 0}
-    assert_matches_sql(spark.table(f"{name}.{ENRICHED}"), changes_sql.ENRICHED_AFTER_CHANGES, odd_dir)
+    assert_matches_sql(spark.table(f"{name}.{ENRICHED}").drop(RANGE), changes_sql.ENRICHED_AFTER_CHANGES, odd_dir)
