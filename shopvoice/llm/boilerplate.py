@@ -12,7 +12,7 @@ from shopvoice.sources.scratch import materialize
 # A site's notices come in several wordings, each of which may stand on under 1% of its pages.
 BOILERPLATE_RATIO = 0.005
 MIN_PAGES = 3
-MIN_BODY_CHARS = 200
+NEAR_COPY_SHARE = 0.8
 _BLANKS = " \t\r"
 
 
@@ -30,12 +30,13 @@ def drop_boilerplate(
     a page does not become its own boilerplate by being crawled often. A null text is an empty page and
     stays null. A page of nothing but boilerplate is kept with an empty text.
 
-    Near copies do not count towards a line, so that a group of them keeps its body. A page is taken for one
-    if such repeated lines make up most of its characters, and ``MIN_BODY_CHARS`` at least. Lines on over half
-    of the site's pages are its template: they are left out of that measure, and all pages count towards them.
+    The near copies that hold a line count as one page too, so that a group of them keeps its body. A page is
+    one if ``NEAR_COPY_SHARE`` of its lines are repeated ones; the lengths of lines and pages play no part. Lines
+    on over half of the site's pages are its template: they are left out of that share, and always go.
 
-    Only 64-bit line hashes and lengths are shuffled for the counts. Large sites are salted when their lists
-    are joined back, and Spark shuffles the texts only if the lists are too large to broadcast.
+    No rows give no rows. Other columns pass through, but for one called ``lines_removed``. A task holds a few
+    times its longest text. Only 64-bit line hashes are shuffled for the counts. Large sites are salted when their
+    lists are joined back, and Spark shuffles the texts only if the lists are too large to broadcast.
     """
     if not 0 <= ratio <= 1:
         raise ValueError("the boilerplate ratio is a share from 0 to 1")
@@ -56,13 +57,10 @@ def drop_boilerplate(
     return restore(cleaned, text=F.array_join("kept", "\n"), lines_removed=removed)
 
 
-def _trimmed(lines: Column) -> Column:
-    return F.transform(lines, lambda line: F.btrim(line, F.lit(_BLANKS)))
-
-
 def _keys(lines: Column) -> Column:
     """A hash per line; null for a blank one."""
-    return F.transform(_trimmed(lines), lambda line: F.when(line != "", F.xxhash64(line)))
+    trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(_BLANKS)))
+    return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
 def _site_boilerplate(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
@@ -71,21 +69,18 @@ def _site_boilerplate(pages: DataFrame, ratio: float, min_pages: int) -> DataFra
     Fewer lines than ``1 / ratio`` times those of the site's average page can pass, which bounds the list.
     """
     text = or_empty("text")
-    lines = F.transform(
-        F.array_remove(F.array_distinct(_trimmed(F.split(text, "\n"))), ""),
-        lambda line: F.struct(F.xxhash64(line).alias("key"), F.length(line).alias("chars")),
-    )
+    lines = F.array_compact(F.array_distinct(_keys(F.split(text, "\n"))))
     distinct = materialize(
         pages.groupBy("site", F.xxhash64(text).alias("page"), lines.alias("lines")).agg(F.count("*").alias("rows"))
     )
     totals = materialize(distinct.groupBy("site").agg(F.count("*").alias("pages"), F.sum("rows").alias("rows")))
     salts = Salts(totals, "site")
 
-    def common(counted: DataFrame, keys: str) -> DataFrame:
+    def common(counted: DataFrame, keys: str, containing: Column) -> DataFrame:
         counts = (
-            counted.select("site", F.explode(keys).alias("key"))
+            counted.withColumn("key", F.explode(keys))
             .groupBy("site", "key")
-            .agg(F.count("*").alias("containing"))
+            .agg(containing.alias("containing"))
             .where(F.col("containing") >= min_pages)
         )
         sized = salts.attach(counts, totals.drop("rows"), F.col("key"))
@@ -93,28 +88,22 @@ def _site_boilerplate(pages: DataFrame, ratio: float, min_pages: int) -> DataFra
 
     in_template = F.when(2 * F.col("containing") > F.col("pages"), F.col("key"))
     candidates = materialize(
-        common(distinct, "lines.key")
+        common(distinct, "lines", F.count("*"))
         .groupBy("site")
         .agg(F.collect_list("key").alias("repeated"), F.collect_list(in_template).alias("template"))
     )
-    originals = _without_near_copies(salts.attach(distinct, candidates, F.col("page")))
+    marked = _with_near_copies_marked(salts.attach(distinct, candidates, F.col("page")))
+    different_pages = F.count_if(~F.col("is_near_copy")) + F.max(F.col("is_near_copy").cast("int"))
     lists = stack(
-        common(originals, "found").select("site", "key"),
+        common(marked, "found", different_pages).select("site", "key"),
         candidates.select("site", F.explode("template").alias("key")),
         totals.drop("pages"),
     )
     return lists.groupBy("site").agg(F.sum("rows").alias("rows"), F.collect_set("key").alias("boilerplate"))
 
 
-def _without_near_copies(pages: DataFrame) -> DataFrame:
-    """The pages that are no near copies, each with the ``repeated`` lines ``found`` on it beside the ``template``."""
-    body = F.filter("lines", lambda line: ~F.array_contains("template", line["key"]))
-    found = pages.withColumn("body", computed_once(body)).withColumn(
-        "found", computed_once(F.array_intersect("body.key", "repeated"))
-    )
-
-    def chars(lines: Column) -> Column:
-        return F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + line["chars"])
-
-    shared = chars(F.filter("body", lambda line: F.array_contains("found", line["key"])))
-    return found.where((shared < MIN_BODY_CHARS) | (2 * shared <= chars(F.col("body"))))
+def _with_near_copies_marked(pages: DataFrame) -> DataFrame:
+    """Add the ``repeated`` lines ``found`` on each page beside the ``template``, and whether it ``is_near_copy``."""
+    body = pages.withColumn("body", computed_once(F.array_except("lines", "template")))
+    found = body.withColumn("found", computed_once(F.array_intersect("body", "repeated")))
+    return found.withColumn("is_near_copy", F.try_divide(F.size("found"), F.size("body")) >= NEAR_COPY_SHARE)
