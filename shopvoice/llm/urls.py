@@ -23,7 +23,7 @@ from shopvoice.sources.scratch import materialize, staging
 ALLOW, BLOCK = "allow", "block"
 _EXPOSED = "exposed"
 _URL = r"://([^/?#]*)([^?#]*)"
-_LINK = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
+_LINK = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?(//[^?#"'\s<>]+)"""
 _PARENT_DOMAIN = r"^[^.]+\.([^.]+\..+)$"
 
 
@@ -73,22 +73,27 @@ def judge_urls(
 
     The longest fitting rule decides, a block before an allow of the same length. Other pages get their
     host's verdict from :func:`host_reputation`, which also gives ``trust``, ``distrust`` and ``exposure``.
-    A host is a seed if rules allow, or block, over half its pages. ``seeds`` may add more as (``host``,
-    ``verdict``), such as a blocklist of any size.
+    A host is a seed if rules allow, or block, over half its pages, or if it has none, over half the links to it.
+    ``seeds`` may add more as (``host``, ``verdict``), such as a blocklist of any size.
 
     A null or malformed ``url`` has an empty host and path, no reputation, and is allowed. Null ``html`` has
-    no links. Repeated rows are each judged and returned. The HTML is read once and reduced to host pairs.
+    no links. Repeated rows are each judged and returned, no rows give none, and other columns pass through
+    unless a result has their name. The HTML is read once and reduced to host pairs.
     """
     located = carry(pages, host=host("url"), path=path("url"), html=F.col("html"))
     ruled = located.withColumn("rule", _first_fitting(rules))
     verdict = F.col("rule.verdict")
-    counts = (F.count_if(verdict == name).alias(name) for name in (ALLOW, BLOCK))
-    hosts = materialize(ruled.groupBy("host").agg(F.count("*").alias("rows"), *counts))
+    counts = [F.count("*").alias("rows"), *(F.count_if(verdict == name).alias(name) for name in (ALLOW, BLOCK))]
+    hosts = materialize(ruled.groupBy("host").agg(*counts))
+    linked = page_links(located).withColumn("rule", _first_fitting(rules))
+    pairs = materialize(linked.groupBy("source", "host").agg(*counts))
+    targets = pairs.groupBy("host").agg(*(F.sum(name).alias(name) for name in ("rows", ALLOW, BLOCK)))
     majority = F.coalesce(*(F.when(2 * F.col(name) > F.col("rows"), name) for name in (ALLOW, BLOCK)))
-    decided = hosts.select("host", majority.alias("verdict")).dropna()
+    decided = stack(hosts, targets.join(hosts, "host", "anti")).select("host", majority.alias("verdict")).dropna()
     given = [] if seeds is None else [seeds.select(_lower("host").alias("host"), "verdict")]
-    links = stack(page_links(located), domain_links(hosts))
-    reputation = host_reputation(links, stack(decided, *given), propagation)
+    known = materialize(stack(decided, *given))
+    links = stack(pairs.select("source", F.col("host").alias("target")), domain_links(hosts, known))
+    reputation = host_reputation(links, known, propagation)
 
     judged = Salts(hosts, "host").attach(ruled.drop("html"), reputation, F.xxhash64("path"))
     return restore(
@@ -104,19 +109,20 @@ def judge_urls(
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """A ``source`` and ``target`` host for the absolute links in the ``html`` of each ``host``'s pages."""
-    targets = F.array_distinct(F.regexp_extract_all(or_empty("html"), F.lit(_LINK), 1))
-    links = pages.select(F.col("host").alias("source"), F.explode(targets).alias("target"))
-    return links.withColumn("target", _lower("target"))
+    """For the absolute links in the ``html`` of each ``host``'s pages: that ``source``, their ``host`` and ``path``."""
+    links = F.array_distinct(F.regexp_extract_all(or_empty("html"), F.lit(_LINK), 1))
+    found = pages.select(F.col("host").alias("source"), F.explode(links).alias("link"))
+    url = F.concat(F.lit(":"), "link")
+    return found.select("source", host(url).alias("host"), F.greatest(path(url), F.lit("/")).alias("path"))
 
 
-def domain_links(hosts: DataFrame) -> DataFrame:
-    """Links both ways between each ``host`` and its parent domain, so that a new subdomain is like its siblings.
+def domain_links(hosts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """A link from each ``host`` to its parent domain if that is a seed, so that a new subdomain takes after it.
 
-    A top-level domain is nobody's parent.
+    None leads back, so nothing passes between siblings such as two sites under ``co.uk``.
     """
-    pairs = hosts.select("host", F.regexp_extract("host", _PARENT_DOMAIN, 1).alias("parent"))
-    return stack(pairs.toDF("source", "target"), pairs.toDF("target", "source"))
+    pairs = hosts.select(F.col("host").alias("source"), F.regexp_extract("host", _PARENT_DOMAIN, 1).alias("target"))
+    return match(pairs, seeds.select(F.col("host").alias("target")), ["target"], "semi")
 
 
 def host_reputation(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
