@@ -1,11 +1,14 @@
 """Preparing a text corpus for language-model training. Nothing else in the library depends on this package.
 
 ``quality``       scores documents with attention over their passages
+``toxicity``      scores abuse with a weighted lexicon that sees through disguised spellings
 ``urls``          judges URLs by rules, and by trust that spreads along links
 ``boilerplate``   drops the lines that a site repeats across its pages
 ``simhash``       groups near copies, missing no pair within the bit distance
 ``fingerprints``  names phrases so that equal passages get equal names wherever they stand
 ``neighbours``    finds exact top-k inner products
+``negatives``     mines hard negatives for contrastive training
+``search``        ranks documents for text queries by BM25
 ``mixing``        repeats and thins documents until sources meet their target weights
 ``sharding``      sorts rows into shards of equal bytes
 ``packing``       fills training windows with little padding

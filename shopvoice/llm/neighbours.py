@@ -14,26 +14,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopvoice.functions.expressions import ColumnOrName
 from shopvoice.llm.frames import long_array, shuffle_partitions
-from shopvoice.llm.texts import places
+from shopvoice.llm.vectors import NEVER, as_matrix, checked, inner_products, steps, usable_vectors
 from shopvoice.operators.ranks import top_per_group
 from shopvoice.sources.scratch import materialize
 
 MAX_PIVOTS = 1024
-# No inner product of two vectors below this squared length overflows a long.
-_MAX_SQUARED_LENGTH = 9e18
 _ROUNDING_SLACK = 1e-6
 _ROWS_PER_STEP = 512
 _ANSWERS = "query_id long, vec_id long, score long"
 
 
-def quantize(vector: ColumnOrName, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component; null if one is null, not finite, or too large for a long."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.when(F.forall(scaled, lambda x: F.abs(x) < 2.0**62), F.transform(scaled, lambda x: F.floor(x)))
-
-
 def top_inner_products(queries: DataFrame, rows: DataFrame, k: int, vectors_per_task: int = 8192) -> DataFrame:
     """Each query's ``k`` best rows: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, ties to the smaller id.
 
@@ -42,12 +33,13 @@ def top_inner_products(queries: DataFrame, rows: DataFrame, k: int, vectors_per_
     with as many rows, however many share a cell. Clustered vectors are pruned well; where no bound holds,
     as for uniformly random vectors, this becomes a blocked comparison of all queries with all rows.
 
-    Rows with a null id, vector or component take no part, nor do vectors so long that a score could overflow.
-    Of the rows that share an id, the one with the smallest vector counts. Missing components are zeros.
+    Rows with a null id, vector or component take no part, and all others do, however long. An answer whose
+    score overflows a long is an error. Of the rows that share an id, the one with the smallest vector counts.
+    Missing components are zeros, other columns are ignored, and an empty input gives no rows.
     """
     if k < 1:
         raise ValueError("k is at least 1")
-    queries, rows = materialize(_usable(queries)), materialize(_usable(rows))
+    queries, rows = materialize(usable_vectors(queries)), materialize(usable_vectors(rows))
     tasks = candidate_tasks(queries, rows, k, vectors_per_task)
     if tasks is None:
         answers = rows.sparkSession.createDataFrame([], _ANSWERS)
@@ -55,7 +47,7 @@ def top_inner_products(queries: DataFrame, rows: DataFrame, k: int, vectors_per_
         asked, offered = (side.groupBy("group", "query_part", "row_part") for side in tasks)
         answers = asked.cogroup(offered).applyInArrow(lambda left, right: _best(left, right, k), _ANSWERS)
     ranked = top_per_group(answers, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    return ranked.select("query_id", "rank", "vec_id", checked("score"))
 
 
 def candidate_tasks(
@@ -75,7 +67,7 @@ def candidate_tasks(
     groups = _Groups.plan(sphere, asked, cells, k, vectors_per_task)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in _steps(batch)):
+        for part in (part for batch in batches for part in steps(batch, _ROWS_PER_STEP)):
             needed, group = np.nonzero(groups.needing(sphere.distances(part["vector"], as_queries=False)))
             yield part.take(needed).append_column("group", pa.array(group, pa.int32()))
 
@@ -104,10 +96,10 @@ class _Sphere:
 
     @classmethod
     def around(cls, vectors: pa.Array, width: int, radius: float) -> "_Sphere":
-        return cls(width, radius, np.unique(_lift(_matrix(vectors, width) / radius), axis=0))
+        return cls(width, radius, np.unique(_lift(as_matrix(vectors, width) / radius), axis=0))
 
     def distances(self, vectors: pa.Array, as_queries: bool) -> np.ndarray:
-        points = _matrix(vectors, self.width) / self.radius
+        points = as_matrix(vectors, self.width) / self.radius
         if as_queries:
             lengths = np.linalg.norm(points, axis=1, keepdims=True)
             return _distances(np.pad(points / np.where(lengths, lengths, 1), ((0, 0), (0, 1))), self.pivots)
@@ -157,15 +149,9 @@ def _squared_length() -> Column:
     return F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    whole = typed.where(F.col("vec_id").isNotNull() & (_squared_length() < _MAX_SQUARED_LENGTH))
-    return whole.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-
-
 def _with_cells(rows: DataFrame, sphere: _Sphere, as_queries: bool) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in _steps(batch)):
+        for part in (part for batch in batches for part in steps(batch, _ROWS_PER_STEP)):
             distances = sphere.distances(part["vector"], as_queries)
             placed = part.append_column("cell", pa.array(distances.argmin(axis=1), pa.int32()))
             yield placed.append_column("distance", pa.array(distances.min(axis=1)))
@@ -190,18 +176,6 @@ def _tour(between: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return np.array(tour)
 
 
-def _steps(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, _ROWS_PER_STEP) for start in range(0, len(batch), _ROWS_PER_STEP))
-
-
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """The vectors as rows of ``width`` integers. Components beyond that only ever meet zeros."""
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(width, lengths.max())), np.int64)
-    matrix[np.repeat(np.arange(len(vectors)), lengths), places(lengths)] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
-
-
 def _lift(points: np.ndarray) -> np.ndarray:
     return np.column_stack([points, np.sqrt(np.maximum(0, 1 - (points**2).sum(axis=1)))])
 
@@ -217,20 +191,13 @@ def _best(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     if len(queries) and len(rows):
         rows = rows.sort_by("vec_id")
         ids, vectors = rows["vec_id"].to_numpy(), rows["vector"].combine_chunks()
-        candidates = _matrix(vectors, int(vectors.value_lengths().to_numpy().max()))
-        for part in (part for batch in queries.to_batches() for part in _steps(batch)):
-            asking, never = part["vec_id"].to_numpy(), np.iinfo(np.int64).min
-            scores = _products(_matrix(part["vector"], candidates.shape[1]), candidates)
-            scores[asking[:, None] == ids] = never
+        candidates = as_matrix(vectors)
+        for part in (part for batch in queries.to_batches() for part in steps(batch, _ROWS_PER_STEP)):
+            asking = part["vec_id"].to_numpy()
+            scores = inner_products(as_matrix(part["vector"], candidates.shape[1]), candidates)
+            scores[asking[:, None] == ids] = NEVER
             for _ in range(min(k, len(ids))):
                 best = np.arange(len(asking)), scores.argmax(axis=1)
-                found.append(np.stack([asking, ids[best[1]], scores[best]])[:, scores[best] != never])
-                scores[best] = never
+                found.append(np.stack([asking, ids[best[1]], scores[best]])[:, scores[best] != NEVER])
+                scores[best] = NEVER
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
-
-
-def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact inner products. Doubles are much faster, and exact while no sum can pass 2**53."""
-    if float(np.abs(left).sum(axis=1).max()) * float(np.abs(right).max(initial=0)) < 2**53:
-        return (left.astype(float) @ right.T.astype(float)).astype(np.int64)
-    return left @ right.T

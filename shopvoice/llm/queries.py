@@ -8,17 +8,22 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopvoice.llm.boilerplate import BOILERPLATE_RATIO, MIN_BODY_CHARS, MIN_PAGES, drop_boilerplate
+from shopvoice.llm.boilerplate import drop_boilerplate
+from shopvoice.llm.fingerprints import fingerprint
 from shopvoice.llm.mixing import Source, mix_sources
-from shopvoice.llm.neighbours import quantize, top_inner_products
+from shopvoice.llm.negatives import mine_hard_negatives
+from shopvoice.llm.neighbours import top_inner_products
 from shopvoice.llm.packing import pack_documents
 from shopvoice.llm.quality import KEEP_FROM, QualityModel, train_quality_model
 from shopvoice.llm.records import read_records, write_records
+from shopvoice.llm.search import SearchIndex
 from shopvoice.llm.sharding import assign_shards
 from shopvoice.llm.simhash import near_copy_groups
 from shopvoice.llm.texts import utf8, word_count
 from shopvoice.llm.tokens import Vocabulary, tokenizer_file
+from shopvoice.llm.toxicity import TOXIC_FROM, learn_toxic_lexicon
 from shopvoice.llm.urls import ALLOW, BLOCK, Rule, judge_urls
+from shopvoice.llm.vectors import quantize
 from shopvoice.sources.dataset import Dataset
 from shopvoice.sources.scratch import materialize, scratch_folder
 
@@ -30,51 +35,7 @@ URL_RULES = (
     Rule(BLOCK, "example.com", "/de/"),
     Rule(ALLOW, "org", "/fr/"),
 )
-
-TEXTS_WITHOUT_BOILERPLATE_SQL = f"""
-WITH lines AS (
-    SELECT doc_id, source, coalesce(text, '') AS page, line, place, trim(line, E' \\t\\r') AS key
-    FROM documents, unnest(string_split(coalesce(text, ''), chr(10))) WITH ORDINALITY AS parts(line, place)
-), sites AS (
-    SELECT source, count(DISTINCT page) AS pages FROM lines GROUP BY source
-), counted AS (
-    SELECT own.*, pages, count(*) OVER (PARTITION BY own.source, key) AS containing
-    FROM (SELECT DISTINCT source, page, key FROM lines WHERE key <> '') own
-    JOIN sites ON own.source IS NOT DISTINCT FROM sites.source
-), marked AS (
-    SELECT *, containing >= {MIN_PAGES} AND containing / pages > {BOILERPLATE_RATIO}::DOUBLE AS repeated,
-        repeated AND 2 * containing > pages AS template
-    FROM counted
-), measured AS (
-    SELECT *, sum(if(template, 0, length(key))) OVER whole AS body,
-        sum(if(repeated AND NOT template, length(key), 0)) OVER whole AS shared
-    FROM marked WINDOW whole AS (PARTITION BY source, page)
-), boilerplate AS (
-    SELECT source, key FROM measured WHERE template OR shared < {MIN_BODY_CHARS} OR 2 * shared <= body
-    GROUP BY source, key, pages
-    HAVING count(*) >= {MIN_PAGES} AND count(*) / pages > {BOILERPLATE_RATIO}::DOUBLE
-), cleaned AS (
-    SELECT doc_id, count(boilerplate.key) AS removed,
-        coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (boilerplate.key IS NULL), '') AS kept
-    FROM lines LEFT JOIN boilerplate
-        ON lines.source IS NOT DISTINCT FROM boilerplate.source AND lines.key = boilerplate.key
-    GROUP BY doc_id
-)
-SELECT doc_id, source, CASE WHEN text IS NOT NULL THEN kept END AS text, removed::INTEGER AS lines_removed
-FROM documents JOIN cleaned USING (doc_id)
-"""
-
-TOP_INNER_PRODUCTS_SQL = """
-WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector FROM embeddings
-    WHERE len(embedding) = len(list_filter(embedding, lambda x: isfinite(x)))
-), scores AS (
-    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
-    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0
-)
-SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score
-FROM scores QUALIFY rank <= 5
-"""
+DOCUMENTS_PER_ITEM = 50
 
 
 def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +68,11 @@ def packed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, from the phrase names of its whole text."""
+    return documents(spark, data_dir).select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id among its near copies."""
     groups = near_copy_groups(documents(spark, data_dir))
@@ -125,13 +91,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block each page, by ``URL_RULES`` or else by the reputation of its host."""
     judged = judge_urls(Dataset(spark, data_dir).read_as_found("pages"), URL_RULES)
-    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust", "exposure")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product, at 256 steps per unit."""
-    embeddings = Dataset(spark, data_dir).read_as_found("embeddings")
-    vectors = embeddings.select("vec_id", quantize("embedding").alias("vector"))
+    vectors = embeddings(spark, data_dir).select("vec_id", quantize("embedding").alias("vector"))
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5)
 
 
@@ -142,10 +107,39 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and the terms behind it, by a lexicon learned from four fifths of the labels."""
+    docs, held_out = documents(spark, data_dir), _held_out(fold=0, folds=5)
+    lexicon = learn_toxic_lexicon(docs, Dataset(spark, data_dir).read_as_found("labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    scored = lexicon.score(docs.select("doc_id", "text"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "terms")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, its five best positives and up to ten hard negatives for each."""
+    return hard_negatives_of(embeddings(spark, data_dir))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best by BM25, where its leaked copies would be."""
+    items = Dataset(spark, data_dir).read_as_found("benchmark")
+    return SearchIndex.build(documents(spark, data_dir)).with_pairs(items).search(items, DOCUMENTS_PER_ITEM)
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).read_as_found("documents")
 
 
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).read_as_found("embeddings")
+
+
+def hard_negatives_of(labelled: DataFrame) -> DataFrame:
+    vectors = labelled.select("vec_id", quantize("embedding").alias("vector"), "label")
+    return mine_hard_negatives(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
 def rotating_weights(sources: list[Source]) -> list[int]:
     """1, 2, 3, 1, 2, 3 and so on."""
     return list(islice(cycle((1, 2, 3)), len(sources)))
@@ -163,5 +157,5 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
     return pack_documents(docs, vocabulary, WINDOW_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
-def _held_out() -> Column:
-    return (F.crc32(utf8("doc_id")) % 4).eqNullSafe(2)
+def _held_out(fold: int = 2, folds: int = 4) -> Column:
+    return (F.crc32(utf8("doc_id")) % folds).eqNullSafe(fold)
