@@ -71,12 +71,12 @@ def apply_change_batch(
         edits = [edit for batch in batches for edit in batch.edits(enrich)]
         has_customers = batches and update_customers and namespace.table(SILVER).exists()
         if has_customers:
-            count_totals(namespace)
-            _note_differences(namespace, edits)
-        side_by_side(spark, (edit.merge for edit in edits))
+            side_by_side(spark, [partial(count_totals, namespace), partial(_note_differences, namespace, edits)])
+        switches = side_by_side(spark, (step.prepare for step in [*edits, *batches]))
+        side_by_side(spark, switches[: len(edits)])
         if has_customers:
             _update_customers(namespace, stage)
-        side_by_side(spark, (batch.mark_applied for batch in batches))
+        side_by_side(spark, switches[len(edits) :])
     return sum(batch.size for batch in batches)
 
 
@@ -106,8 +106,8 @@ class _Edit:
         replaced = self.table.read_matching(self.keys)
         return [self.differences_of(replaced, totals.TAKEN_BACK), self.differences_of(self.rows, totals.ADDED)]
 
-    def merge(self) -> None:
-        self.table.merge(self.rows, log.KEY, deleted=self.keys)
+    def prepare(self) -> Callable[[], int]:
+        return self.table.prepare_merge(self.rows, log.KEY, deleted=self.keys)
 
 
 class _Batch:
@@ -131,8 +131,9 @@ class _Batch:
             new_rows[ENRICHED] = self._enriched(upserts, enrich)
         return [_Edit(self._namespace.table(name), keys, rows, _COUNTED.get(name)) for name, rows in new_rows.items()]
 
-    def mark_applied(self) -> None:
-        self._applied.merge(self._changes.select(_VERSION), log.KEY, label=self._load)
+    def prepare(self) -> Callable[[], int]:
+        """The call that marks the changes as applied."""
+        return self._applied.prepare_merge(self._changes.select(_VERSION), log.KEY, label=self._load)
 
     def _enriched(self, reviews: DataFrame, enrich: Enricher) -> DataFrame:
         """A review whose text is unchanged keeps its stored answers."""

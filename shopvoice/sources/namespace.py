@@ -141,9 +141,7 @@ class Namespace:
         return kind(self.folder / (name + _VERSIONS), self._entry(name), *self._options, *arguments)
 
     def _open(self, name: str, kind: type, *arguments: str):
-        if name not in self._tables:
-            self._tables[name] = self._new(name, kind, *arguments)
-        table = self._tables[name]
+        table = self._tables.setdefault(name, self._new(name, kind, *arguments))
         if not isinstance(table, kind):
             raise TypeError(f"{table.name} is a {type(table).__name__}, not a {kind.__name__}")
         return table

@@ -270,11 +270,24 @@ class Table(StoredTable):
         A merge that fails is undone. A query that is planned during the switch sees each key either before
         or after it. Of the versions that this object merges, it keeps the last ``MERGED_VERSIONS_KEPT`` readable.
         """
+        return self.prepare_merge(rows, keys, deleted=deleted, label=label)()
+
+    def prepare_merge(
+        self, rows: DataFrame, keys: Sequence[str], *, deleted: DataFrame | None = None, label: str | None = None
+    ) -> Callable[[], int]:
+        """Write the ranges of a :meth:`merge`, and return the call that switches the table to them.
+
+        A job can so write several tables side by side, and change none unless all writes succeed.
+        """
         self.ensure(rows.schema)._check_columns(rows.schema)
         with staging(self.spark) as stage:
             gone = [] if deleted is None else [deleted.select(*keys)]
             batch = stage.write(stack(rows.withColumn(_IS_NEW, F.lit(True)), *gone))
-            return self._merge(batch.read(self.spark), list(keys), label) if batch.rows or label else 0
+            return self._write_merge(batch.read(self.spark), list(keys), label) if batch.rows or label else lambda: 0
+
+    def ranges(self, keys: Sequence[str]) -> KeyRanges | None:
+        """The table's ranges, if it is cut into ranges of these keys."""
+        return _ranges_in(self._tags(self.location), keys)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """For the table's writer: the rows that agree with a row of ``wanted`` in all its columns, nulls included.
@@ -305,7 +318,7 @@ class Table(StoredTable):
             self.entry.set_property(_SWITCHING_TO, "")
         return table
 
-    def _merge(self, batch: DataFrame, keys: list[str], label: str | None) -> int:
+    def _write_merge(self, batch: DataFrame, keys: list[str], label: str | None) -> Callable[[], int]:
         table, stored = self.recover(), self.spark.table(self.name)
         old = self._tags(table.folder)
         ranges = _ranges_in(old, keys)
@@ -319,11 +332,16 @@ class Table(StoredTable):
         untouched = {start: folder for start, folder in folders.items() if start not in added}
         version, tags = self._write_ranges(merged, ranges.grown(added), untouched, table.layout.format)
 
-        has_same_ranges = version.partitions.keys() == folders.keys()
-        switch = partial(self._switch, version, list(added)) if has_same_ranges else None
-        self._publish(version, tags | {"label": label, "load": old["load"]}, switch)
-        self._retire(list(folders.values()), version)
-        return version.rows
+        def finish() -> int:
+            if self.location != table.folder:
+                raise RuntimeError(f"{self.name} was written by someone else during a merge")
+            has_same_ranges = version.partitions.keys() == folders.keys()
+            switch = partial(self._switch, version, list(added)) if has_same_ranges else None
+            self._publish(version, tags | {"label": label, "load": old["load"]}, switch)
+            self._retire(list(folders.values()), version)
+            return version.rows
+
+        return finish
 
     def _write_ranges(
         self, rows: DataFrame, ranges: KeyRanges, untouched: Mapping[str, str], format: str
