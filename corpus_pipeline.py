@@ -1,8 +1,8 @@
 """From raw documents to packed training windows: quality, boilerplate, near copies, mixing and packing.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given. Nulls, empty texts and repeated rows are
-treated as the operators in :mod:`shopvoice.llm` describe, and no documents give no windows.
+tables. All but the last return the columns that they were given, whatever those are called. Every stage reads
+whole texts, holding one at a time in memory, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,29 +18,44 @@ from shopvoice.sources.scratch import materialize, staging
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the folder's labelled documents rejects."""
+    """Drop the documents that a classifier trained on the folder's labelled documents rejects.
+
+    Each row is judged alone on its whole text, a null text as the empty one. Without labels all stay.
+    """
     return queries.quality_model(spark, sf_dir).keep_good(docs)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's boilerplate lines out of its texts, and recount ``n_chars``. Every row stays."""
+    """Take each source's boilerplate lines out of its texts, and recount ``n_chars``.
+
+    Every row stays, even if nothing is left of its text. A null text stays null, and null is a source.
+    """
     cleaned = drop_boilerplate(carry(docs, source=F.col("source"), text=F.col("text")), "source")
     return restore(cleaned, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Null ids come last, and of repeated rows one stays. Null, empty and blank texts are copies of each other.
+    """
     return drop_near_copies(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until the sources have their weights. Copies keep their ``doc_id``."""
+    """Repeat and leave out documents until the sources have their weights. Copies keep their ``doc_id``.
+
+    Null is a source, a text without words is left out, and repeated rows are each repeated alike.
+    """
     sized = carry(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=word_count("text"))
     return restore(repeat_documents(mix_sources(sized, queries.rotating_weights, "size")))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and return their pieces, with token ids, placed in training windows."""
+    """Tokenise the documents and return their pieces, with token ids, placed in training windows.
+
+    A null or empty text is just the end id, a long one spans many windows, and repeated rows are each packed.
+    """
     return queries.pack_for_training(docs)
 
 

@@ -61,7 +61,8 @@ def phrase_signatures(docs: DataFrame, min_bytes: int = 64) -> DataFrame:
     """Each phrase of ``min_bytes`` or more: ``doc_id``, ``level``, ``start`` and ``length`` in bytes, ``signature``.
 
     Grouping by ``signature`` finds the passages that documents share, and where. A null, empty or shorter
-    text has no rows; repeated rows and rows without an id are parsed like all others.
+    text has no rows, nor has an empty table; repeated rows and rows without an id are parsed like all others.
+    Other columns are not read. A text is parsed whole, which takes memory in proportion to its length.
     """
 
     def parse_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

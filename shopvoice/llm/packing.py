@@ -37,7 +37,8 @@ def pack_documents(
     Texts are tokenised once, and only ids are shuffled. The result is the same after any task retry.
 
     A null or empty text is just the end id. Repeated rows and rows without a ``doc_id`` are packed like
-    all others. Other columns are not read.
+    all others, and no rows give no pieces. Other columns are not read. A text is tokenised whole, which takes
+    memory in proportion to its length.
     """
     if capacity < 1 or not 0 <= max_padding < 1:
         raise ValueError("a window holds at least one token, and padding is a share below 1")

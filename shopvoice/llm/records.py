@@ -49,7 +49,8 @@ def write_records(docs: DataFrame, vocabulary: Vocabulary, folder: str, files: i
     executors may be lost at any time. The folder must be one that PyArrow can reach from every executor.
 
     A null or empty text is just the end id. Rows without an id come first, and rows that share one are all
-    written, ordered by text. Other columns are not read. An empty table gives an empty manifest.
+    written, ordered by text. Other columns are not read. An empty table gives an empty manifest. A text is
+    tokenised whole, which takes memory in proportion to its length.
     """
     target = Location(docs.sparkSession, folder).absolute()
     if target.names():

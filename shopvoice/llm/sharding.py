@@ -42,7 +42,9 @@ def assign_shards(
     task, so slots are numbered in parallel however few shards there are.
 
     Null keys come first, and a null or negative size is 0. Rows with equal keys, such as repeated rows,
-    share a shard and have adjacent slots. Shards may be empty if there are few rows.
+    share a shard and have adjacent slots, ordered by size and then by a hash of all their values; one task
+    numbers them, so choose a key that few rows share. Shards may be empty if there are few rows, and no rows
+    give none. Other columns pass through, but for those called ``shard`` or ``slot``.
     """
     if shards < 1:
         raise ValueError("there is at least one shard")
@@ -61,7 +63,8 @@ def assign_shards(
     first_slots = [rows_below[at] - rows_below[shard_starts[shard]] for at, shard in enumerate(shard_of)]
 
     placed = keyed.withColumn("range", range_number([part.low for part in ranges]))
-    inside = F.row_number().over(Window.partitionBy("range").orderBy("key", "size")) - 1
+    content = F.xxhash64(*(F.col(name).cast("string") for name in keyed.columns))
+    inside = F.row_number().over(Window.partitionBy("range").orderBy("key", "size", content)) - 1
     return restore(
         placed,
         shard=F.get(long_array(shard_of), F.col("range")).cast("int"),

@@ -45,6 +45,7 @@ def near_copy_groups(
 
     Texts without words have fingerprint 0 and are linked like any other. Repeated rows are returned as
     often as they came. A row without an id takes its group's, which is null only if no member has one.
+    No rows give none, and other columns are not read. A task holds the words of its longest text as a list.
     """
     prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     groups = _groups(prints, F.min("doc_id"), max_distance, max_bucket)

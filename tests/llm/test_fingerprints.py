@@ -1,10 +1,13 @@
 """Locally consistent parsing. The texts are made up."""
 
+from itertools import groupby, pairwise
+
 import numpy as np
 import pytest
 
+from shopvoice.llm import queries
 from shopvoice.llm.fingerprints import fingerprint, likeness, phrase_signatures, phrases
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import AWKWARD_TEXTS, documents, odd_rows, prose
 from tests.support import column, frame
 
 
@@ -15,6 +18,45 @@ def phrases_of(*texts):
     return {phrase for level in found for phrase in level if phrase[0] >= 0}
 
 
+def mixed(value):
+    """SplitMix64."""
+    value = (value + 0x9E3779B97F4A7C15) % 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value ^ value >> 31
+
+
+def parsed_by_hand(text):
+    """The phrases of one text as (start, length, name), one list at a time."""
+    level, found = [(at, 1, mixed(byte)) for at, byte in enumerate(text.encode())], set()
+
+    def merged(groups, name_of):
+        for group in groups:
+            phrase = group[0][0], sum(part[1] for part in group), mixed(name_of([part[2] for part in group]))
+            found.update([phrase] if len(group) > 1 else [])
+            yield phrase if len(group) > 1 else group[0]
+
+    def tossed(left, own):
+        bit = 0 if left is None else next(bit for bit in range(64) if (left ^ own) >> bit & 1)
+        return 2 * bit + (own >> bit & 1)
+
+    while len(level) > 1:
+        runs = [list(run) for _, run in groupby(level, lambda phrase: phrase[2])]
+        level = list(merged(runs, lambda names: names[0] + len(names)))
+        colours = [name for _, _, name in level]
+        for _ in range(4):
+            colours = [tossed(*pair) for pair in pairwise([None, *colours])]
+        peaks = [at for at in range(2, len(level) - 1) if colours[at - 1] < colours[at] > colours[at + 1]]
+        blocks = [level[start:stop] for start, stop in pairwise([0, *peaks, len(level)])]
+        level = list(merged(blocks, lambda names: sum(name * (mixed(256 + at) | 1) for at, name in enumerate(names))))
+    return found
+
+
+def test_the_parse_agrees_with_plain_python():
+    for text in [*filter(None, AWKWARD_TEXTS), prose(6, 800), "ab" * 99 + "aab" * 50]:
+        assert phrases_of("before", text) == parsed_by_hand(text)
+
+
 @pytest.mark.parametrize("offset", [1, 2, 3, 17, 1000])
 def test_a_passage_keeps_its_interior_phrases_at_any_offset(offset):
     passage, before = prose(1, 2000), prose(2, 500)[:offset]
@@ -69,3 +111,10 @@ def test_shared_signatures_locate_a_shared_passage(spark):
     found = phrase_signatures(documents(spark, rows)).collect()
     shared = [(a, b) for a in found for b in found if a.signature == b.signature and a.doc_id < b.doc_id]
     assert {(a.doc_id, b.doc_id, a.start - b.start) for a, b in shared} == {(1, 2, len(prose(9, 70)))}
+
+
+def test_equal_sample_texts_have_equal_fingerprints_and_few_others_do(spark, sample_dirs):
+    data_dir = str(sample_dirs / "sf0.01")
+    found = queries.document_fingerprints(spark, data_dir).join(queries.documents(spark, data_dir), "doc_id").collect()
+    texts, pairs = {row.text for row in found}, {(row.text, row.fingerprint) for row in found}
+    assert len(pairs) == len(texts) < 1.05 * len({row.fingerprint for row in found})

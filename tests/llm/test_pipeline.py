@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shopvoice.sources.scratch import materialize
 from tests.llm.corpus import documents, keeps_extra_columns, odd_rows, prose
+from tests.support import bag
 
 
 def test_each_stage_takes_effect_on_odd_rows(spark, sample_dirs):
@@ -33,6 +35,26 @@ def test_each_stage_takes_effect_on_odd_rows(spark, sample_dirs):
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(row.doc_id for row in results[-1])
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_takes_every_odd_row(spark, sample_dirs, name):
+    rows = odd_rows()
+    docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(sample_dirs / "sf0.001"))
+    found = result.collect()
+    if name == "packing":
+        assert Counter(piece.doc_id for piece in found if piece.start == 0) == Counter(row[0] for row in rows)
+        return
+    kept, given = bag(row[:3] for row in found), bag(rows)
+    assert result.dtypes == docs.dtypes and keeps_extra_columns(found)
+    wordless = sum(not (row.text or "").encode().split() for row in found)
+    assert {
+        "quality": all(copies == given[row] for row, copies in kept.items()),
+        "boilerplate": kept == given,
+        "near_copies": kept < given and wordless == 1 and len({row.text for row in found}) == len(found),
+        "mixing": wordless == 0 < len(found) and all(copies <= 3 * given[row] for row, copies in kept.items()),
+    }[name]
+
+
 def test_no_documents_give_no_windows(spark, sample_dirs, tmp_path):
     for table in ("documents", "labels"):
         empty = spark.read.parquet(str(sample_dirs / "sf0.001" / f"{table}.parquet")).limit(0)

@@ -1,5 +1,9 @@
 """The quality classifier. The texts, and the junk planted in them, are made up."""
 
+import math
+import re
+from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -7,6 +11,7 @@ import pytest
 
 from shopvoice.llm import quality, queries
 from shopvoice.llm.attention import Pass, Training, initial_weights
+from shopvoice.llm.passages import passage_features
 from shopvoice.llm.quality import QualityModel, train_quality_model
 from tests.llm.corpus import documents, keeps_extra_columns, odd_rows, prose
 from tests.support import bag, frame
@@ -22,6 +27,34 @@ def spoilt(seed):
     return (text[:at] + JUNK + text[at:], at) if seed % 2 else (text, None)
 
 
+def test_passage_features_agree_with_counting_by_hand():
+    texts = [b"", b"Buy buy BUY now, buy now,", "d\u00e9j\u00e0 vu\n".encode(), (prose(1, 150) + JUNK).encode()]
+    counts, features = passage_features(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    assert counts.tolist() == [max(1, math.ceil(len(text) / 512)) for text in texts]
+    cuts = (pairwise(part * len(text) // count for part in range(count + 1)) for text, count in zip(texts, counts))
+    passages = [(text, *cut) for text, own in zip(texts, cuts) for cut in own]
+    for found, (text, start, stop) in zip(features, passages, strict=True):
+        kinds = Counter(min(byte, 128) for byte in text[start:stop])
+        words = [word[0] for word in re.finditer(rb"\S+", text.lower()) if start <= word.start() < stop]
+        pairs = list(pairwise(words))
+        repeats = len(words) - len(set(words)), len(pairs) - len(set(pairs)), sum(a == b for a, b in pairs)
+        assert found[:129] ** 2 == pytest.approx([kinds[kind] / max(1, stop - start) for kind in range(129)])
+        assert (found[129:-4] ** 2).sum() == pytest.approx(len(words) / max(64, len(words)))
+        assert found[-4:] == pytest.approx([*(count / max(1, len(words)) for count in repeats), (stop - start) / 512])
+
+
+def test_the_forward_pass_agrees_with_one_bag_at_a_time():
+    random, sizes = np.random.default_rng(1), np.array([1, 4, 2])
+    weights = {name: random.normal(size=value.shape) for name, value in initial_weights(5, Training()).items()}
+    instances, scores = random.normal(size=(7, 5)), []
+    for passages in np.split(instances, np.cumsum(sizes)[:-1]):
+        encoded = [np.tanh(passage @ weights["encode"] + weights["encode_bias"]) for passage in passages]
+        gated = [np.tanh(one @ weights["content"]) / (1 + np.exp(-one @ weights["gate"])) for one in encoded]
+        pooled = np.average(encoded, axis=0, weights=[math.exp(one @ weights["attend"]) for one in gated])
+        scores.append(1 / (1 + math.exp(-pooled @ weights["classify"] - weights["classify_bias"][0])))
+    assert Pass(weights, instances, sizes).score == pytest.approx(scores)
+
+
 def test_gradients_agree_with_finite_differences():
     random, sizes, labels = np.random.default_rng(0), np.array([1, 4, 2]), np.array([1, 0, 0.5])
     instances, weights = random.normal(size=(7, 5)), initial_weights(5, Training(hidden=4, attention=3))

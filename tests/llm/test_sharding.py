@@ -52,3 +52,9 @@ def test_the_sample_documents_fill_eight_equal_shards(spark, sample_dirs):
     assert bag(row[:3] for row in found) == bag((key, len(text) + 1, zlib.crc32(text)) for key, text in texts.items())
     sizes = [sum(row["size"] for row in found if row.shard == shard) for shard in range(8)]
     assert max(sizes) - min(sizes) <= 2 * max(row["size"] for row in found) and has_gapless_slots(found)
+
+
+def test_rows_with_equal_keys_and_sizes_get_the_same_slots_in_any_order(spark):
+    rows = spark.range(200).select("id", F.create_map("id", "id").alias("notes"))
+    one, other = (assign_shards(given, 3, F.col("id") % 7, F.lit(1)) for given in (rows, rows.orderBy(F.desc("id"))))
+    assert sorted(one.drop("notes").collect()) == sorted(other.drop("notes").collect())

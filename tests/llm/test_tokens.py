@@ -88,6 +88,18 @@ def test_differencing_merges_opposing_imbalances():
     assert difference([], 3) == []
 
 
+@pytest.mark.parametrize("count", [1, 2, 5, 40])
+def test_differencing_agrees_with_the_textbook_form(count):
+    lengths = Random(count).sample(range(1, 10**9), 150)
+    partials = [[0] * (count - 1) + [length] for length in lengths]
+    while len(partials) > 1:
+        *partials, one, other = sorted(partials, key=lambda loads: loads[-1] - loads[0])
+        partials.append(sorted(map(sum, zip(one, reversed(other)))))
+    windows = difference(lengths, count)
+    assert sorted(sum(lengths[at] for at in positions) for _, positions in windows) == partials[0]
+    assert sorted(at for _, positions in windows for at in positions) == list(range(150))
+
+
 def test_the_window_count_rises_until_nothing_overflows():
     assert len(fit([6, 6, 6, 6, 6], 10, max_windows=5)) == 5
     assert fit([6, 6, 6, 6, 6], 10, max_windows=4) is None
