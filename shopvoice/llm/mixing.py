@@ -6,13 +6,14 @@ Lagrange multiplier per source. Newton's method finds the multipliers on the con
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shopvoice.functions.expressions import ColumnOrName, as_column
 from shopvoice.llm.frames import carry, restore
@@ -25,7 +26,7 @@ Weights = Mapping[Source, float] | Callable[[list[Source]], Sequence[float]]
 
 MAX_SOURCES = 100_000
 _MAX_NEWTON_STEPS = 100
-_ROWS_PER_RUN = 1024
+_STEPS_PER_COPY = 1 << 14
 
 
 def mix_sources(
@@ -45,22 +46,23 @@ def mix_sources(
     ``tilt`` 1 all documents weigh alike in the entropy, and long ones take most of the change. With 0 all
     tokens weigh alike, and a source has a single rate. Rates meet the targets within ``tolerance``.
 
-    ``copies`` is the rate rounded to a whole number up to ``max_copies``. The rounding error passes from
-    longer to shorter documents, so what remains of it is about half a short document per thousand. Ties
-    are ordered by a hash of ``seed`` and ``doc_id``, so reruns agree under any partitioning.
+    ``copies`` is the rate rounded up or down by a hash of ``seed``, ``doc_id`` and size, so reruns agree under any
+    partitioning. Each class of sizes in a source shifts that rounding to make up for the error of the longer
+    ones, which leaves about half a short document. The documents themselves are never shuffled.
 
-    A null ``source`` is a source. A null or negative size is 0, and such a document gets no copies.
-    Repeated rows and rows without an id are documents of their own. One row per source is collected,
-    and it refuses more than ``MAX_SOURCES``.
+    A null ``source`` is a source. A null or negative size is 0, and such a document gets no copies. Repeated
+    rows each count and get the same copies, and no rows give none. One row per source is collected and
+    broadcast, and it refuses more than ``MAX_SOURCES``.
     """
     sized = carry(
         docs,
         source=F.col("source").cast("string"),
         size=F.greatest(as_column(size).cast("long"), F.lit(0)),
-        draw=F.xxhash64(F.lit(seed), "doc_id"),
-    )
+        doc_id=F.col("doc_id"),
+    ).withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(_STEPS_PER_COPY)))
     with staging(docs.sparkSession) as stage:
-        cells = stage.keep(sized.groupBy("source", "size").agg(F.count("*").alias("rows")))
+        narrow = stage.keep(sized.select("source", "size", "draw"))
+        cells = stage.keep(narrow.groupBy("source", "size").agg(F.count("*").alias("rows")))
         sources = _sources(cells, tilt)
         names = [source.source for source in sources]
         shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
@@ -68,17 +70,15 @@ def mix_sources(
         targets = share_budget(sizes, shares, sum(sizes) if budget is None else budget, max_copies)
         duals = {row.source: _Dual.start(row, target, max_copies) for row, target in zip(sources, targets, strict=True)}
         _solve(cells, duals, max_copies, tilt, tolerance)
+        values = {"multiplier": pa.array([duals[name].multiplier for name in names], pa.float64())}
+        shifts = _rounding_shifts(_rated(_with_source_values(narrow, names, **values), max_copies, tilt), max_copies)
 
-    rated = _with_source_values(
-        sized,
-        names,
-        source_size=pa.array(sizes, pa.int64()),
-        target=pa.array(targets, pa.float64()),
-        multiplier=pa.array([duals[name].multiplier for name in names], pa.float64()),
-        runs=pa.array([math.ceil(source.rows / _ROWS_PER_RUN) for source in sources], pa.int64()),
-    ).withColumns({"rate": _rate(max_copies, tilt), "run": F.xxhash64("source", F.pmod("draw", "runs"))})
-    rounded = _round_rates(rated.drop("source", "multiplier", "runs"), max_copies)
-    return restore(rounded, **{name: F.col(name) for name in ("size", "source_size", "target", "rate", "copies")})
+    values["shifts"] = pa.array([shifts.get(name) for name in names], pa.list_(pa.int64()))
+    values |= {"source_size": pa.array(sizes, pa.int64()), "target": pa.array(targets, pa.float64())}
+    rated = _rated(_with_source_values(sized, names, **values), max_copies, tilt)
+    rounded = F.floor((F.col("level") + F.get("shifts", "size_class")) / _STEPS_PER_COPY)
+    copies = F.least(F.greatest(rounded, F.lit(0)), F.lit(max_copies)).cast("int")
+    return restore(rated, **{name: F.col(name) for name in ("size", "source_size", "target", "rate")}, copies=copies)
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:
@@ -176,18 +176,39 @@ def _with_source_values(rows: DataFrame, names: list[Source], **values: pa.Array
     return match(rows, F.broadcast(table), ["source"], "inner")
 
 
-def _round_rates(rated: DataFrame, max_copies: int) -> DataFrame:
-    """Add ``copies``. Each ``run`` is a slice of one source, rounded from its longest document down."""
+def _rated(docs: DataFrame, max_copies: int, tilt: float) -> DataFrame:
+    """Add the ``rate``, its ``level`` in steps once the draw is added, and a ``size_class`` unless the size is 0."""
+    level = F.floor(F.col("rate") * _STEPS_PER_COPY) + F.col("draw")
+    rated = docs.withColumn("rate", _rate(max_copies, tilt))
+    return rated.withColumns({"level": level, "size_class": F.floor(F.log2("size")).cast("int")})
+
+
+def _rounding_shifts(rated: DataFrame, max_copies: int) -> dict[Source, list[int]]:
+    """The steps to add to the levels of each size class. A task sees only a source's histogram of those."""
+    copy_levels = _STEPS_PER_COPY * np.arange(1, max_copies + 1)
+    options = range(-(max_copies + 1) * _STEPS_PER_COPY, max_copies * _STEPS_PER_COPY + 1)
+
+    def nearest(levels: np.ndarray, tokens: np.ndarray, owed: float) -> tuple[int, int]:
+        from_level = np.append(np.cumsum(tokens[::-1])[::-1], 0)
+
+        def taken(shift: int) -> int:
+            return from_level[np.searchsorted(levels, copy_levels - shift)].sum()
+
+        enough = options.start + bisect_left(options, owed, key=taken)
+        shift = min((enough - 1, enough), key=lambda option: abs(taken(option) - owed))
+        return shift, taken(shift)
 
-    def round_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, owed = None, 0.0
-        for batch in batches:
-            copies = []
-            for run, size, rate in zip(*(batch[name].to_pylist() for name in ("run", "size", "rate")), strict=True):
-                owed = size * rate + (owed if run == current else 0.0)
-                copies.append(min(max_copies, max(0, round(owed / size))) if size else 0)
-                current, owed = run, owed - size * copies[-1]
-            yield batch.append_column("copies", pa.array(copies, pa.int32()))
+    def shifts_of(histogram: pa.Table) -> pa.Table:
+        ordered = histogram.sort_by("level")
+        classes, levels, tokens, due = (ordered[name].to_numpy() for name in ("size_class", "level", "tokens", "due"))
+        shifts, owed = [0] * (classes.max() + 1), 0.0
+        for size_class in np.unique(classes)[::-1]:
+            rows = classes == size_class
+            owed += due[rows].sum()
+            shifts[size_class], taken = nearest(levels[rows], tokens[rows], owed)
+            owed -= taken
+        return pa.table({"source": histogram["source"][:1], "shifts": [shifts]})
 
-    schema = StructType([*rated.schema, StructField("copies", IntegerType())]).toNullable()
-    return rated.repartition("run").sortWithinPartitions("run", F.desc("size"), "draw").mapInArrow(round_runs, schema)
+    totals = F.sum("size").alias("tokens"), _exact_sum(F.col("size") * F.col("rate")).alias("due")
+    histograms = rated.where(F.col("size") > 0).groupBy("source", "size_class", "level").agg(*totals)
+    return dict(histograms.groupBy("source").applyInArrow(shifts_of, "source string, shifts array<long>").collect())

@@ -10,7 +10,7 @@ from shopvoice.llm import mixing, queries
 from shopvoice.llm.mixing import mix_sources, repeat_documents, share_budget
 from shopvoice.llm.texts import word_count
 from tests.llm.corpus import documents, keeps_extra_columns, odd_rows
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 
 SIZES = "doc_id bigint, source string, size bigint"
 
@@ -44,6 +44,27 @@ def test_rates_are_tilted_exponentially_and_copies_meet_the_targets(spark, tilt)
     assert {row.copies for row in mixed} == {0, 1, 2, 3}
 
 
+def test_rates_agree_with_bisection_on_each_source_and_no_document_is_shuffled(spark):
+    mixed = mix_sources(frame(spark, sized_rows(), SIZES), {"hot": 2, "mid": 2, None: 1}, "size", tolerance=1e-9)
+    found = mixed.collect()
+    for source in ("hot", "mid", None):
+        rows, low, high = [row for row in found if row.source == source], -5.0, 5.0
+        for _ in range(60):
+            middle = (low + high) / 2
+            rates = [min(3, math.exp(middle * math.sqrt(row.size))) for row in rows]
+            is_short = sum(rate * row.size for rate, row in zip(rates, rows)) < rows[0].target
+            low, high = (middle, high) if is_short else (low, middle)
+        assert [row.rate for row in rows] == pytest.approx(rates, rel=1e-6)
+        assert sum(abs(row.copies - row.rate) < 1 for row in rows) > 0.95 * len(rows)
+    assert "hashpartitioning" not in plan_of(mixed) and "Arrow" not in plan_of(mixed)
+
+
+def test_a_flood_of_one_row_is_made_up_for_by_the_others(spark):
+    rows = frame(spark, [*sized_rows(), *[(None, "hot", 200)] * 2000], SIZES)
+    hot = mix_sources(rows, {"hot": 2, "mid": 1}, "size").where("source = 'hot'").collect()
+    assert sum(row.size * row.copies for row in hot) == pytest.approx(hot[0].target, rel=0.01)
+
+
 def test_partitioning_does_not_change_the_mix(spark):
     rows = frame(spark, sized_rows(), SIZES)
     one, many = (mix_sources(rows.repartition(parts), queries.rotating_weights, "size") for parts in (1, 7))
