@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,12 @@ from shopvoice.llm.vectors import steps
 TERM_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 LISTS = "segment long, key binary, docs binary, counts binary, documents long, occurrences long"
 """A row per term of a segment: the places of the ``docs`` that hold it, and its ``counts`` in them. The row with
-the key ``DIRECTORY`` has the id and the number of terms of the document at each place instead."""
+the key ``DIRECTORY`` has the id and the number of terms of the document at each place instead, and their total."""
 
 DIRECTORY = b""
 PLACE = np.dtype("<u2")
 
+_PORTION_BYTES = 2 << 20
 # Lower-cases A-Z and turns every byte outside ``TERM_PATTERN`` into a space.
 _SPACED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
@@ -26,13 +28,11 @@ def segments(docs: pa.RecordBatch, max_bytes: int) -> Iterator[dict[str, pa.Arra
     """The columns of ``LISTS``, all but the first, for each of a few equal segments of ``doc_id`` and ``text``."""
     for part in steps(docs, np.iinfo(PLACE).max):
         size = part["text"].nbytes
-        for rows, data, offsets in portions(part["text"], math.ceil(size / math.ceil(size / max_bytes) * 1.05)):
-            spaced = binary_array(np.frombuffer(data.tobytes().translate(_SPACED), np.uint8), offsets)
-            words = pc.ascii_split_whitespace(spaced.view(pa.string()))
-            is_term = pc.greater(pc.binary_length(words.flatten()), 0)
-            if is_term.true_count:
-                places = words.value_parent_indices().filter(is_term).to_numpy()
-                yield _invert(part["doc_id"][rows].to_numpy(), places, words.flatten().filter(is_term))
+        for rows, _, _ in portions(part["text"], math.ceil(size / math.ceil(size / max_bytes) * 1.05)):
+            texts = part["text"][rows]
+            counted = [_count(found.start, data, offsets) for found, data, offsets in portions(texts, _PORTION_BYTES)]
+            if any(len(portion.terms) for portion in counted):
+                yield _invert(part["doc_id"][rows].to_numpy(), counted)
 
 
 def counts_of(packed: bytes, documents: int) -> np.ndarray:
@@ -40,20 +40,41 @@ def counts_of(packed: bytes, documents: int) -> np.ndarray:
     return np.frombuffer(packed, f"<u{len(packed) // documents}").astype(np.int64)
 
 
-def _invert(ids: np.ndarray, places: np.ndarray, words: pa.Array) -> dict[str, pa.Array]:
-    coded = words.view(pa.binary()).dictionary_encode()
-    terms = coded.indices.to_numpy().astype(np.int64)
-    postings, counts = np.unique(terms * len(ids) + places, return_counts=True)
-    starts = np.searchsorted(postings, np.arange(len(coded.dictionary) + 1) * len(ids))
-    lengths = np.bincount(places, minlength=len(ids))
-    directory = [DIRECTORY, ids.astype("<i8").tobytes(), lengths.astype("<u8").tobytes()]
-    directory += [np.count_nonzero(lengths), len(words)]
-    lists = {
-        "key": coded.dictionary,
-        "docs": binary_array((postings % len(ids)).astype(PLACE), starts),
-        "counts": binary_array(counts.astype(np.min_scalar_type(counts.max())), starts),
-        "documents": pa.array(np.diff(starts)),
-        "occurrences": pa.array(np.bincount(terms)),
+class _Counted(NamedTuple):
+    """The lists of a few texts, one after another, and the ``lengths`` of those texts."""
+
+    terms: pa.Array
+    sizes: np.ndarray
+    places: np.ndarray
+    counts: np.ndarray
+    lengths: np.ndarray
+
+
+def _count(first_place: int, data: np.ndarray, offsets: np.ndarray) -> _Counted:
+    spaced = binary_array(np.frombuffer(data.tobytes().translate(_SPACED), np.uint8), offsets)
+    words, texts = pc.ascii_split_whitespace(spaced.view(pa.string())), len(spaced)
+    is_term = pc.greater(pc.binary_length(words.flatten()), 0)
+    owners = words.value_parent_indices().filter(is_term).to_numpy()
+    coded = words.flatten().filter(is_term).view(pa.binary()).dictionary_encode()
+    postings, counts = np.unique(coded.indices.to_numpy().astype(np.int64) * texts + owners, return_counts=True)
+    sizes, places = np.bincount(postings // texts), (postings % texts + first_place).astype(PLACE)
+    narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    return _Counted(coded.dictionary, sizes, places, narrow, np.bincount(owners, minlength=texts))
+
+
+def _invert(ids: np.ndarray, counted: list[_Counted]) -> dict[str, pa.Array]:
+    """Join the portions' lists term by term. The sort is stable, so places still ascend in each."""
+    terms, *arrays = zip(*counted, strict=True)
+    sizes, places, counts, lengths = map(np.concatenate, arrays)
+    coded = pa.concat_arrays(terms).dictionary_encode()
+    order = np.argsort(np.repeat(coded.indices.to_numpy(), sizes), kind="stable")
+    documents = np.bincount(coded.indices.to_numpy(), sizes).astype(np.int64)
+    starts = np.append(0, np.cumsum(documents))
+    columns = {
+        "key": (DIRECTORY, coded.dictionary),
+        "docs": (ids.astype("<i8").tobytes(), binary_array(places[order], starts)),
+        "counts": (lengths.astype("<u8").tobytes(), binary_array(counts[order], starts)),
+        "documents": (np.count_nonzero(lengths), pa.array(documents)),
+        "occurrences": (lengths.sum(), pa.nulls(len(documents), pa.int64())),
     }
-    rows = zip(directory, lists.items(), strict=True)
-    return {name: pa.concat_arrays([pa.array([first], rest.type), rest]) for first, (name, rest) in rows}
+    return {name: pa.concat_arrays([pa.array([first], rest.type), rest]) for name, (first, rest) in columns.items()}

@@ -49,7 +49,7 @@ class SearchIndex:
 
         Terms are runs of anything but ASCII punctuation, spaces and control codes, with A-Z lower-cased. A null
         text or one without terms is no document, nor is a row without an id. Repeated rows are documents of their
-        own. A task needs about twelve times ``segment_bytes`` of memory, or twelve times the longest text.
+        own. A task needs about four times ``segment_bytes`` of memory, or twelve times the longest text.
         """
 
         def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +131,8 @@ class SearchIndex:
         weight = F.floor(1000 * F.log((2 * self.documents + 2) / (2 * F.sum("documents") + 1))).alias("weight")
         weights = self.lists.join(terms, "key", "semi").groupBy("key").agg(weight).where(F.col("weight") > 0)
         stored = write_intermediate(terms.join(weights, "key"))
-        return stored.read(queries.sparkSession), max(1, math.ceil(stored.rows / terms_per_task))
+        enough_tasks = queries.sparkSession.sparkContext.defaultParallelism // max(1, self.segments)
+        return stored.read(queries.sparkSession), max(1, enough_tasks, math.ceil(stored.rows / terms_per_task))
 
     def _per_segment(
         self, lists: DataFrame, needed: DataFrame, jobs: DataFrame, work: Callable[..., pa.Table], schema: str
