@@ -9,7 +9,7 @@ pass over them opens a window at each positive and fills the open windows from t
 import math
 import struct
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -76,16 +76,16 @@ def mine_hard_negatives(
     anchor_parts, row_parts = (max(1, math.ceil(side.rows / vectors_per_task)) for side in stored)
     row_parts = max(row_parts, min(shuffle_partitions(rows) // anchor_parts, stored[1].rows // _FEWEST_ROWS_PER_TASK))
 
-    def scored(asking: DataFrame, choose: Callable[..., np.ndarray]) -> DataFrame:
+    def scored(asking: DataFrame, kind: int) -> DataFrame:
         left = asking.withColumns({"anchor_part": _own(anchor_parts), "row_part": _every(row_parts)})
         right = rows.withColumns({"anchor_part": _every(anchor_parts), "row_part": _own(row_parts)})
         tasks = left.groupBy("anchor_part", "row_part").cogroup(right.groupBy("anchor_part", "row_part"))
-        return tasks.applyInArrow(lambda these, those: _chosen_pairs(these, those, partial(choose, mining)), _PAIRS)
+        return tasks.applyInArrow(lambda these, those: _chosen_pairs(these, those, kind, mining), _PAIRS)
 
-    best = top_per_group(scored(anchors, _positives), ["anchor_id"], [F.desc("score"), "vec_id"], mining.positives)
+    best = top_per_group(scored(anchors, _POSITIVE), ["anchor_id"], [F.desc("score"), "vec_id"], mining.positives)
     positives = materialize(best.select("anchor_id", checked("score"), "vec_id"))
     tops = positives.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_list("score").alias("positive_scores"))
-    negatives = scored(anchors.join(tops, "vec_id"), _negatives)
+    negatives = scored(anchors.join(tops, "vec_id"), _NEGATIVE)
 
     pairs = positives.withColumn("kind", F.lit(_POSITIVE)).unionByName(negatives.withColumn("kind", F.lit(_NEGATIVE)))
     keys = pairs.rdd.map(lambda pair: (pack_key(*pair), None))
@@ -136,41 +136,32 @@ def _every(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
-def _chosen_pairs(anchors: pa.Table, rows: pa.Table, choose: Callable[..., np.ndarray]) -> pa.Table:
-    """Score a few anchors at a time against all of a task's rows, and keep the pairs that ``choose`` marks."""
+def _chosen_pairs(anchors: pa.Table, rows: pa.Table, kind: int, mining: Mining) -> pa.Table:
+    """Score a few anchors at a time against all of a task's rows, and keep the best pairs of one ``kind``."""
     found = [np.empty((3, 0), np.int64)]
     if len(anchors) and len(rows):
         rows = rows.sort_by("vec_id")
         ids, vectors = rows["vec_id"].to_numpy(), as_matrix(rows["vector"].combine_chunks())
         labels = rows["label"].combine_chunks().dictionary_encode()
         for part in (part for batch in anchors.to_batches() for part in steps(batch, _SCORES_PER_STEP // len(ids) + 1)):
-            asking = part["vec_id"].to_numpy()
-            scores = inner_products(as_matrix(part["vector"], vectors.shape[1]), vectors)
-            scores[asking[:, None] == ids] = NEVER
             own_labels = pc.index_in(part["label"], labels.dictionary).fill_null(-1).to_numpy()
-            anchor, row = np.nonzero(choose(part, scores, own_labels[:, None] == labels.indices.to_numpy()))
-            found.append(np.stack([asking[anchor], scores[anchor, row], ids[row]]))
+            other_kind = (own_labels[:, None] == labels.indices.to_numpy()) == (kind == _NEGATIVE)
+            products = inner_products(as_matrix(part["vector"], vectors.shape[1]), vectors)
+            products[other_kind | (part["vec_id"].to_numpy()[:, None] == ids)] = NEVER
+            for anchor, scores in zip(part.drop_columns("vector").to_pylist(), products, strict=True):
+                if kind == _POSITIVE:
+                    best = _best_within(scores, [(NEVER + 1, -(NEVER + 1))], mining.positives)
+                else:
+                    best = _best_within(scores, map(mining.window, anchor["positive_scores"]), mining.negatives)
+                found.append(np.stack([np.full(len(best), anchor["vec_id"]), scores[best], ids[best]]))
     return pa.table(list(np.hstack(found)), ["anchor_id", "score", "vec_id"])
 
 
-def _positives(mining: Mining, _: pa.RecordBatch, scores: np.ndarray, same_label: np.ndarray) -> np.ndarray:
-    return _first(np.where(same_label, scores, NEVER), mining.positives)
-
-
-def _negatives(mining: Mining, anchors: pa.RecordBatch, scores: np.ndarray, same_label: np.ndarray) -> np.ndarray:
-    windows = np.full((mining.positives, 2, len(anchors), 1), NEVER)
-    for anchor, positive_scores in enumerate(anchors["positive_scores"].to_pylist()):
-        windows[: len(positive_scores), :, anchor, 0] = [mining.window(score) for score in positive_scores]
-    chosen = np.zeros(scores.shape, bool)
+def _best_within(scores: np.ndarray, windows: Iterable[tuple[int, int]], count: int) -> np.ndarray:
+    """The places of the ``count`` highest scores in each window, and of equal ones the first."""
+    ascending, places = np.sort(scores), []
     for lowest, highest in windows:
-        fits = ~same_label & (lowest <= scores) & (scores <= highest)
-        chosen |= _first(np.where(fits, scores, NEVER), mining.negatives)
-    return chosen
-
-
-def _first(scores: np.ndarray, count: int) -> np.ndarray:
-    """Marks the ``count`` highest scores of each row other than ``NEVER``, and of equal ones the leftmost."""
-    place = max(0, scores.shape[1] - count)
-    last = np.partition(scores, place, axis=1)[:, place, None]
-    above, tied = scores > last, (scores == last) & (last != NEVER)
-    return above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= count - above.sum(axis=1, keepdims=True)))
+        last = ascending[max(0, ascending.searchsorted(highest, "right") - count)]
+        fitting = np.flatnonzero((max(lowest, last) <= scores) & (scores <= highest))
+        places.append(fitting[np.argsort(-scores[fitting], kind="stable")[:count]])
+    return np.unique(np.concatenate(places))
