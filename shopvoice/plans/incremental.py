@@ -11,9 +11,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopvoice.functions.expressions import ratio
 from shopvoice.operators import changes as log
 from shopvoice.operators import totals
 from shopvoice.operators.enrichment import Enricher, WordListEnricher, enrich_missing
@@ -30,6 +31,7 @@ from shopvoice.schemas import (
     SILVER,
 )
 from shopvoice.sources.conform import conform
+from shopvoice.sources.key_ranges import RANGE
 from shopvoice.sources.namespace import Namespace
 from shopvoice.sources.scratch import Stage, staging
 from shopvoice.sources.tables import Table
@@ -91,6 +93,26 @@ def count_totals(namespace: Namespace) -> None:
         table.replace(totals.settled(totals.add_up(*counted)), label=label, keys=totals.CUSTOMER)
 
 
+def merge_footprints(table: Table, changes: DataFrame, batch: Column) -> DataFrame:
+    """What merging each ``batch`` of a change log would cost a table that has ranges of orders, as it is now.
+
+    Per batch: the ``changed_orders``, the ``touched_ranges``, and the ``rewritten_rows`` in those with their
+    ``share`` of the table. Where that share is near 1, larger batches cost no more. Only ids are read.
+    """
+    ranges = table.ranges(log.KEY)
+    if ranges is None:
+        raise ValueError(f"{table.name} has no ranges of orders yet, so its first merge rewrites all of it")
+    by_range = changes.groupBy(batch.alias("batch"), ranges.range_of_row().alias(RANGE))
+    sizes = table.spark.table(table.name).groupBy(RANGE).count()
+    touched = by_range.agg(F.count_distinct(*log.KEY).alias("orders")).join(sizes, RANGE, "left").fillna(0, ["count"])
+    return touched.groupBy("batch").agg(
+        F.sum("orders").alias("changed_orders"),
+        F.count("*").alias("touched_ranges"),
+        F.sum("count").alias("rewritten_rows"),
+        ratio(F.sum("count"), F.lit(table.read().count())).alias("share"),
+    )
+
+
 @dataclass(frozen=True)
 class _Edit:
     """The ``rows`` that take the place of all that a table has under ``keys``."""

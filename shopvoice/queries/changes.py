@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopvoice.functions.dates import day_of
 from shopvoice.operators import customers
-from shopvoice.operators.changes import apply_changes, latest_changes, time_slices
+from shopvoice.operators.changes import KEY, apply_changes, latest_changes, time_slices
 from shopvoice.operators.enrichment import with_sentiment
 from shopvoice.plans import layers
-from shopvoice.plans.incremental import apply_change_batch
+from shopvoice.plans.incremental import apply_change_batch, merge_footprints
 from shopvoice.queries.common import namespace_over, word_lists
 from shopvoice.schemas import BRONZE_ORDERS, BRONZE_REVIEWS, ENRICHED, GOLD
 from shopvoice.sources.dataset import Dataset
+from shopvoice.sources.namespace import Namespace
 from shopvoice.sources.scratch import materialize
 
 ORDER_BATCHES = 3
@@ -26,6 +28,14 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return namespace.read(BRONZE_ORDERS)
 
 
+def order_merge_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the stored orders each day of the change log would rewrite, to choose how often to merge."""
+    data = Dataset(spark, data_dir)
+    table = Namespace.scratch(spark, "merge_footprints").table(BRONZE_ORDERS)
+    table.replace(data.files(BRONZE_ORDERS), keys=KEY)
+    return merge_footprints(table, data.read("order_changes"), day_of("changed_at")).withColumnRenamed("batch", "day")
+
+
 def reviews_enriched_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored enriched reviews after the change log; only changed texts are enriched again."""
     data = Dataset(spark, data_dir)

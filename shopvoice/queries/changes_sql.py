@@ -21,3 +21,7 @@ ANALYTICS_DIFFERENCES = f"""
            coalesce(n.negative_review_count, 0) >= 2 AND coalesce(o.negative_review_count, 0) < 2 AS newly_unhappy
     FROM earlier o FULL JOIN later n ON o.customer_id IS NOT DISTINCT FROM n.customer_id
     WHERE o IS DISTINCT FROM n"""
+
+CHANGED_ORDERS_PER_DAY = """
+    SELECT CAST(changed_at AS DATE) AS day, count(DISTINCT order_id) AS changed_orders
+    FROM order_changes GROUP BY ALL"""

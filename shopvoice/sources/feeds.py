@@ -54,7 +54,8 @@ def with_line_ids(batch: DataFrame) -> DataFrame:
 
     A line's offset is the bytes of the blocks before its own, plus those of the lines before it in its block.
     It does not depend on where the blocks begin, so a restart on another cluster gives the same ids. The batch
-    must be as it was read, and no task holds more than a block, or a few numbers for each block of a file.
+    must be as it was read, and no task holds more than a block, or a few numbers for each block of a file. Blocks
+    begin at line feeds, and a gzip file is a single one.
     """
     if _BLOCK not in batch.columns:
         return batch

@@ -145,9 +145,7 @@ class StoredTable(ABC):
 
     def folders_in_use(self) -> set[str]:
         """The folders of the table and of its partitions, each as its last name, its parent's, and both."""
-        table = self.entry.describe()
-        paths = [table.folder, *self._partition_folders(table).values()]
-        ends = (path.split("/")[-2:] for path in paths)
+        ends = (path.split("/")[-2:] for path in self._needed_folders(self.entry.describe()))
         return {name for end in ends for name in (*end, "/".join(end))}
 
     def unused_folders(self, in_use: set[str]) -> list[Location]:
@@ -165,9 +163,8 @@ class StoredTable(ABC):
     def _format_of_parts(self) -> str:
         return self._format
 
-    def _partition_folders(self, table: Description) -> Mapping[str, str]:
-        column = table.layout.partition_column
-        return self.entry.partition_folders(column) if column else {}
+    @abstractmethod
+    def _needed_folders(self, table: Description) -> list[str]: ...
 
     def _new_folder(self) -> NewFolder:
         folder = NewFolder(self.folder, "version")
@@ -311,10 +308,9 @@ class Table(StoredTable):
     def recover(self) -> Description:
         """Undo a merge whose writer died while it switched partitions. Every later write does this first."""
         table = self.entry.describe()
-        target = table.properties.get(_SWITCHING_TO)
-        if target and target != table.folder.rpartition("/")[2]:
-            before, after = (self._tags(folder)["folders"] for folder in (table.folder, (self.folder / target).path))
-            self._move_ranges({start: folder for start, folder in before.items() if after[start] != folder})
+        for target in self._unfinished_switch(table):
+            before, after = (self._tags(folder).get("folders", {}) for folder in (table.folder, target))
+            self._move_ranges({start: folder for start, folder in before.items() if after.get(start) != folder})
             self.entry.set_property(_SWITCHING_TO, "")
         return table
 
@@ -390,8 +386,13 @@ class Table(StoredTable):
                 folder.discard()
                 self._written.pop(folder.name, None)
 
-    def _partition_folders(self, table: Description) -> Mapping[str, str]:
-        return self._tags(table.folder).get("folders", {})
+    def _unfinished_switch(self, table: Description) -> list[str]:
+        target = table.properties.get(_SWITCHING_TO)
+        return [(self.folder / target).path] if target and target != table.folder.rpartition("/")[2] else []
+
+    def _needed_folders(self, table: Description) -> list[str]:
+        versions = [table.folder, *self._unfinished_switch(table)]
+        return [*versions, *(path for version in versions for path in self._tags(version).get("folders", {}).values())]
 
 
 class PartitionedTable(StoredTable):
@@ -435,7 +436,8 @@ class PartitionedTable(StoredTable):
         self.entry.add_partitions({partition: content.path})
         self.entry.move(content.path, partition)
         if self._definitions:
-            saved = self._definitions.newest() or table.layout.definition(table.folder, self._partition_folders(table))
+            saved = self._definitions.newest()
+            saved = saved or table.layout.definition(table.folder, self.entry.partition_folders(self.column))
             self._definitions.save(Definition(saved.clauses, {**saved.partitions, partition: content.path}))
         return content.rows
 
@@ -444,6 +446,9 @@ class PartitionedTable(StoredTable):
         newest = max([self._tags(self.location).get("compacted", -1), *map(int, self.partitions())])
         return self.replace_partition(newest + 1, content)
 
+    def _needed_folders(self, table: Description) -> list[str]:
+        return [table.folder, *self.entry.partition_folders(self.column).values()]
+
     def _format_of_parts(self) -> str:
         """A new partition must be in the format of the others, whatever the namespace was opened with."""
         return self.entry.describe().layout.format if self.exists() else self._format

@@ -40,7 +40,8 @@ def maintain_analytics(
 
     Both feed one total per customer, so reviews that come before the first order wait there.
     """
-    differences = stack(totals.order_differences(orders), totals.review_differences(enriched))
+    # The reviews come first, because a model's quota is shared among the first tasks of a stage.
+    differences = stack(totals.review_differences(enriched), totals.order_differences(orders))
     return _add_differences(namespace, GOLD, differences, totals.as_analytics, every)
 
 

@@ -109,10 +109,11 @@ def pair_orders_with_reviews(
     namespace: Namespace, orders: DataFrame, enriched: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep each order row with the reviews that follow it in time, or with nulls until one does."""
+    # The reviews come first, because a model's quota is shared among the first tasks of a stage.
     arrivals = stack(
-        orders.select(*_ORDER, *_CUSTOMER, "order_date").dropna(subset=["order_id", "order_date"]),
         enriched.select(*_ORDER, *_CUSTOMER, "review_date", "sentiment").dropna(subset=["order_id", "review_date"]),
-    )
+        orders.select(*_ORDER, *_CUSTOMER, "order_date").dropna(subset=["order_id", "order_date"]),
+    ).select(*_ORDER, *_CUSTOMER, "order_date", "review_date", "sentiment")
     seen = namespace.table(PAIRING_INPUT).ensure(arrivals.schema)
     pairs = namespace.table(ORDER_REVIEW_PAIRS).ensure(arrivals.schema)
 

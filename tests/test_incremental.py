@@ -11,11 +11,12 @@ from shopvoice.operators.customers import customer_analytics, customer_summary
 from shopvoice.plans import incremental, layers
 from shopvoice.plans.incremental import apply_change_batch
 from shopvoice.plans.refresh import RefreshOptions, full_refresh
+from shopvoice.queries import changes, changes_sql
 from shopvoice.schemas import BRONZE_ORDERS, ENRICHED, GOLD, ORDER_CHANGES, ORDERS, REVIEW_CHANGES, REVIEWS, SILVER
 from shopvoice.sources import key_ranges
 from tests import by_hand
 from tests.odd_tables import odd_tables
-from tests.support import ENRICH, Calls, bag, column, day, failing_on_call, frame, reopened
+from tests.support import ENRICH, Calls, assert_matches_sql, bag, column, day, failing_on_call, frame, reopened
 
 TABLES = odd_tables(size=120)
 
@@ -104,14 +105,14 @@ def test_gold_equals_a_rebuild_after_every_batch_of_random_changes(spark, namesp
         # Made-up reviews.
         return order_id, owner(), "Lamp", random.choice([None, "bad", "good"]), None
 
-    def changes(row):
+    def log_of(row):
         ids = ((next(numbers), f"O{random.randrange(60)}") for _ in range(25))
         return [upsert(number, *row(key)) if random.random() < 0.6 else delete(number, key) for number, key in ids]
 
     orders, reviews = ([row(None), *(row(f"O{number % 45}") for number in range(50))] for row in (order, review))
     layers.build_layers(namespace, frame(spark, orders, ORDERS), frame(spark, reviews, REVIEWS), ENRICH)
     for _ in range(3):
-        order_log, review_log = changes(order), changes(review)
+        order_log, review_log = log_of(order), log_of(review)
         logs = frame(spark, order_log, ORDER_CHANGES), frame(spark, review_log, REVIEW_CHANGES)
         apply_change_batch(namespace, *logs, ENRICH)
         orders, reviews = by_hand.changed(orders, order_log), by_hand.changed(reviews, review_log)
@@ -120,6 +121,17 @@ def test_gold_equals_a_rebuild_after_every_batch_of_random_changes(spark, namesp
         assert bag(namespace.read(GOLD)) == bag(customer_analytics(silver, ENRICH(frame(spark, reviews, REVIEWS))))
 
 
+def test_a_footprint_is_what_the_merge_then_rewrites(spark, namespace, odd_dir, monkeypatch):
+    monkeypatch.setattr(key_ranges, "MIN_ROWS_PER_RANGE", 20)
+    table, orders = namespace.table(BRONZE_ORDERS), [(f"O{number}", "A", "Lamp", None, 1.0) for number in range(100)]
+    table.replace(frame(spark, orders, ORDERS), keys=["order_id"])
+    log = frame(spark, [upsert(1, *orders[number]) for number in (3, 3, 4, 99)], ORDER_CHANGES)
+    assert bag(incremental.merge_footprints(table, log, log.changed_at)) == bag([(day(1), 3, 2, 40, 0.4)])
+    assert table.merge(log.select(ORDERS.names).distinct(), ["order_id"]) == 40
+    per_day = changes.order_merge_footprints(spark, odd_dir).select("day", "changed_orders")
+    assert_matches_sql(per_day, changes_sql.CHANGED_ORDERS_PER_DAY, odd_dir)
+
+
 def test_unchanged_texts_are_not_enriched_again(spark, namespace, tmp_path):
     # Made-up reviews.
     reviews = [("O1", "A", "Lamp", "bad", None), ("O2", "A", "Lamp", "late", None)]

@@ -100,12 +100,24 @@ def test_a_merge_that_fails_between_two_partitions_is_undone(spark, namespace, s
             patch.setattr(Table, "recover", lambda dead: dead.entry.describe())
         table.merge(numbered(spark, 0, 60, value=1), ["key"], label="second")
     assert set(column(table.read(), "value")) == ({0, 1} if writer_dies else {0})
+    namespace.expire()
+    assert table.read().count() == 60
     assert table.label == "first" and set(column(reopened(namespace).read("pairs"), "value")) == {0}
 
     table.merge(numbered(spark, 0, 1, value=2), ["key"])
     assert bag(table.read().select("value")) == {(0,): 59, (2,): 1}
 
 
+def test_a_prepared_merge_shows_nothing_until_it_is_finished_and_overwrites_no_later_write(spark, namespace):
+    table = namespace.table("pairs")
+    table.replace(numbered(spark, 0, 1), keys=["key"])
+    first, second = (table.prepare_merge(numbered(spark, number, number + 1), ["key"]) for number in (1, 2))
+    assert column(table.read(), "key") == ["ORD0"] and second() == 2
+    with pytest.raises(RuntimeError, match="written by someone else"):
+        first()
+    assert sorted(column(table.read(), "key")) == ["ORD0", "ORD2"]
+
+
 def test_replaced_ranges_are_freed_after_a_few_merges_or_on_expiry(spark, namespace, small_ranges, tmp_path):
     table = namespace.table("pairs")
     table.replace(numbered(spark, 0, 40), keys=["key"])
