@@ -8,21 +8,19 @@ from argparse import Namespace as Arguments
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from datetime import date
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopvoice.functions.lexicon import ENGLISH, Lexicon
 from shopvoice.learning.certainty import ERROR_TARGET
-from shopvoice.learning.self_taught import SelfTaughtEnricher
 from shopvoice.models.analysis import ModelEnricher
 from shopvoice.models.registry import ModelRegistry
 from shopvoice.operators.enrichment import Enricher, WordListEnricher
 from shopvoice.operators.outreach import CUSTOMERS_PER_RUN, MIN_NEGATIVE_REVIEWS
 from shopvoice.plans import campaign, cascade, cleaning, erasure, labelling, maintenance, refresh, reports, training
-from shopvoice.plans.incremental import apply_change_batch
+from shopvoice.plans.incremental import apply_change_batch, prepare_for_changes
 from shopvoice.plans.model_work import CachedEnricher
-from shopvoice.schemas import BRONZE_REVIEWS, CATEGORIES
+from shopvoice.schemas import CATEGORIES
 from shopvoice.sources.dataset import Dataset
 from shopvoice.sources.namespace import SESSION_CATALOG, Namespace
 from shopvoice.sources.parquet import PARQUET, for_text_work, read_parquet
@@ -54,6 +52,10 @@ def _refresh_files(namespace: Namespace, arguments: Arguments) -> dict:
     return asdict(refresh.refresh_from_files(namespace, arguments.orders, arguments.reviews, options))
 
 
+def _prepare_changes(namespace: Namespace, _: Arguments) -> dict:
+    return {"ranges": prepare_for_changes(namespace)}
+
+
 def _apply_changes(namespace: Namespace, arguments: Arguments) -> dict:
     logs = [read_parquet(namespace.spark, path) if path else None for path in (arguments.orders, arguments.reviews)]
     return {"applied": apply_change_batch(namespace, *logs, _enricher(namespace, arguments))}
@@ -87,7 +89,7 @@ def _report(namespace: Namespace, arguments: Arguments) -> dict:
 
 
 def _stream(namespace: Namespace, arguments: Arguments) -> dict:
-    enrich = _enricher(namespace, arguments, for_stream=True)
+    enrich = _enricher(namespace, arguments)
     query = start_job(arguments.job, Landings(namespace, arguments.orders, arguments.reviews, enrich), arguments.every)
     query.awaitTermination()
     return {"last_batch": query.lastProgress and query.lastProgress.batchId}
@@ -145,24 +147,21 @@ def _options(namespace: Namespace, arguments: Arguments) -> refresh.RefreshOptio
     )
 
 
-def _enricher(namespace: Namespace, arguments: Arguments, for_stream: bool = False) -> Enricher:
+def _enricher(namespace: Namespace, arguments: Arguments) -> Enricher:
     if arguments.enrich_with == "trained":
         return training.learned_enricher(namespace)
     if arguments.enrich_with == "model":
         models = ModelRegistry.from_session(namespace.spark)
         name = arguments.model or models.default_name
         enrich = ModelEnricher(models.language_model(name))
-        return enrich if for_stream else CachedEnricher.for_model(namespace, enrich, name)
+        return enrich if arguments.run is _stream else CachedEnricher.for_model(namespace, enrich, name)
     if arguments.enrich_with == "words":
         return WordListEnricher(_lexicon(namespace, arguments))
-
-    @cache
-    def self_taught() -> Enricher:
-        """Learned at its first use, when a refresh has stored the reviews."""
-        learned = SelfTaughtEnricher.learn(namespace.read(BRONZE_REVIEWS), _lexicon(namespace, arguments))
-        return replace(learned, rarity=None) if for_stream else learned
-
-    return lambda reviews: self_taught()(reviews)
+    if arguments.run not in (_stream, _apply_changes):
+        # A refresh has stored the reviews to learn from by the time it enriches them.
+        return lambda reviews: labelling.teach_enricher(namespace, _lexicon(namespace, arguments))(reviews)
+    taught = labelling.taught_enricher(namespace)
+    return replace(taught, rarity=None) if arguments.run is _stream else taught
 
 
 def _parser() -> ArgumentParser:
@@ -211,6 +210,7 @@ def _parser() -> ArgumentParser:
     outreach.add_argument("--model", help="the text model's name; by default the session's")
     report = command("report", _report, target, "build the report tables from the stored layers")
     report.add_argument("--only", nargs="+", choices=reports.REPORTS)
+    command("prepare-changes", _prepare_changes, target, "after a refresh, make the first batch of changes cheap too")
     command("check", _check, target, "reconcile gold with bronze and set doubtful rows aside")
     maintain = command("maintain", _maintain, target, "compact every table and list the folders to expire")
     maintain.add_argument("--rows-per-file", type=int, default=maintenance.ROWS_PER_FILE)

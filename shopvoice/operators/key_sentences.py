@@ -22,7 +22,10 @@ _EVERY_TEXT = ""
 
 @dataclass(frozen=True)
 class TokenRarity:
-    """A stored table, of any size, with the number of ``texts`` that each ``token`` is in, out of ``total``."""
+    """A stored table, of any size, with the number of ``texts`` that each ``token`` is in, out of ``total``.
+
+    Tokens are 64-bit hashes, so the table holds nobody's words.
+    """
 
     tokens: DataFrame
     total: int
@@ -31,7 +34,7 @@ class TokenRarity:
     def of(cls, reviews: DataFrame) -> TokenRarity:
         """Count over all rows with a ``review_text``, repeats included, in one pass."""
         found = F.explode(F.array_append(F.array_distinct(tokens("review_text")), _EVERY_TEXT)).alias("token")
-        counts = reviews.select(found).groupBy("token").agg(F.count("*").alias("texts"))
+        counts = reviews.select(found).groupBy(F.xxhash64("token").alias("token")).agg(F.count("*").alias("texts"))
         stored = write_intermediate(counts, total=F.max("texts"))
         return cls(stored.read(reviews.sparkSession), stored.metrics["total"] or 1)
 
@@ -54,11 +57,10 @@ class TokenRarity:
         """After the join with the tokens' counts, all steps share one partitioning by text."""
         parts = texts.repartition(_TEXT).select(_TEXT, F.posexplode(_sentences("review_text")).alias("place", "part"))
         said = parts.select(_TEXT, "place", F.explode(F.array_append(tokens("part"), _EVERY_TEXT)).alias("token"))
-        texts_with_it = F.when(F.col("token") == _EVERY_TEXT, self.total).otherwise(F.coalesce("texts", F.lit(1)))
         weights = (
-            match(said, self.tokens, ["token"])
+            match(said.withColumn("token", F.xxhash64("token")), self.tokens, ["token"])
             .groupBy(_TEXT, "place", "token")
-            .agg(F.sum(F.log(self.total / texts_with_it)).alias("weight"))
+            .agg(F.sum(F.log(self.total / F.coalesce("texts", F.lit(1)))).alias("weight"))
             .withColumn("in_review", F.sum("weight").over(Window.partitionBy(_TEXT, "token")))
         )
         weight = F.col("weight")

@@ -44,6 +44,7 @@ _VERSION = [*log.KEY, "changed_at", "change_id"]
 # The tables that the totals count, and the layers that follow from the totals.
 _COUNTED = {BRONZE_ORDERS: totals.order_differences, ENRICHED: totals.review_differences}
 _DERIVED = {SILVER: totals.as_summary, GOLD: totals.as_analytics}
+_KEYS = dict.fromkeys([BRONZE_REVIEWS, *_COUNTED], log.KEY) | dict.fromkeys(_DERIVED, totals.CUSTOMER)
 
 
 def apply_change_batch(
@@ -82,11 +83,25 @@ def apply_change_batch(
     return sum(batch.size for batch in batches)
 
 
-def count_totals(namespace: Namespace) -> None:
-    """Count every customer's totals from the stored orders and enriched reviews, unless they are current.
+def prepare_for_changes(namespace: Namespace) -> dict[str, int]:
+    """After a refresh, do the work that would make the first batch slow; returns each layer's number of ranges.
 
-    Call it after a refresh to spare the first batch that work.
+    It cuts the layers into key ranges, which rewrites those that have none yet, and counts the totals.
     """
+    layers = _existing(namespace, _KEYS)
+
+    def cut(name: str) -> None:
+        if layers[name].ranges(_KEYS[name]) is None:
+            layers[name].cut(_KEYS[name])
+
+    side_by_side(namespace.spark, (partial(cut, name) for name in layers))
+    if SILVER in layers:
+        count_totals(namespace)
+    return {name: len(table.ranges(_KEYS[name]).sizes) for name, table in layers.items()}
+
+
+def count_totals(namespace: Namespace) -> None:
+    """Count every customer's totals from the stored orders and enriched reviews, unless they are current."""
     table, label = namespace.table(TOTALS), _counted_versions(namespace)
     if table.label != label:
         counted = (_COUNTED[name](stored.read()) for name, stored in _existing(namespace, _COUNTED).items())

@@ -105,6 +105,10 @@ class KeyRanges:
             sizes |= {name: round((high - low) / rate) for name, low, high in zip([start, *cuts], edges, edges[1:])}
         return replace(self, sizes=sizes)
 
+    def are_fragmented(self) -> bool:
+        """Whether deletions or growth have left more than twice as many ranges as the table would get now."""
+        return len(self.sizes) > 2 * max(1, sum(self.sizes.values()) / self._rows_aimed_at())
+
     def _rows_aimed_at(self) -> float:
         return min(max(sum(self.sizes.values()) / RANGES_PER_TABLE, MIN_ROWS_PER_RANGE), MAX_ROWS_PER_RANGE)
 

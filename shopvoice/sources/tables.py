@@ -305,6 +305,20 @@ class Table(StoredTable):
         version, new = self._write_placed(placed, KeyRanges(**old["ranges"]), {}, table.layout)
         return self._publish(version, old | new | tags)
 
+    def compact(self, rows_per_file: int) -> int:
+        """Merges only ever split ranges, so a table that has too many is cut anew."""
+        ranges = self._tags(self.recover().folder).get("ranges")
+        if ranges and KeyRanges(**ranges).are_fragmented():
+            self.cut(ranges["keys"])
+        return super().compact(rows_per_file)
+
+    def cut(self, keys: Sequence[str]) -> None:
+        """Rewrite the table in new, equal ranges of ``keys``. Its rows, format and label stay as they are."""
+        table, rows = self.recover(), self.read()
+        whole = KeyRanges.single(rows.schema, keys, rows.count())
+        version, tags = self._write_ranges(rows, whole, {}, table.layout.format)
+        self._publish(version, self._tags(table.folder) | tags)
+
     def recover(self) -> Description:
         """Undo a merge whose writer died while it switched partitions. Every later write does this first."""
         table = self.entry.describe()

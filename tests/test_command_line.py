@@ -36,6 +36,7 @@ def test_refresh_check_report_and_apply_changes(spark, odd_dir, tmp_path, capsys
     written = run("report")["rows"]
     assert list(written) == list(REPORTS) and all(written.values())
     assert_matches_sql(spark.table(f"{name}.product_analytics"), reports_sql.PRODUCT_FIGURES, odd_dir)
+    assert run("prepare-changes")["ranges"][GOLD] == 1
     assert run("apply-changes", *inputs("order_changes", "review_changes"))["applied"] > 0
     assert_matches_sql(spark.table(f"{name}.{GOLD}").drop(RANGE), changes_sql.ANALYTICS_AFTER_CHANGES, odd_dir)
 
@@ -56,6 +57,8 @@ def test_labels_are_learned_from_the_stored_reviews(spark, odd_dir, tmp_path, ca
     model = Calls(tmp_path).model(lambda prompt: "neutral" if "its sentiment" in prompt else "price")
     monkeypatch.setattr(ModelRegistry, "from_session", lambda _: ModelRegistry({"stub": model}))
     assert [task["review_count"] for task in run("cascade", *judged, "--model", "stub")["tasks"]] == [reviews] * 2
+    log = f"{odd_dir}/review_changes.parquet"
+    assert run("apply-changes", "--reviews", log, "--enrich-with", "self-taught")["applied"] > 0
 
 
 def test_files_enriched_by_a_text_model_a_repeated_run_and_upkeep(spark, tmp_path, capsys, monkeypatch):

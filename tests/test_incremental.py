@@ -16,7 +16,18 @@ from shopvoice.schemas import BRONZE_ORDERS, ENRICHED, GOLD, ORDER_CHANGES, ORDE
 from shopvoice.sources import key_ranges
 from tests import by_hand
 from tests.odd_tables import odd_tables
-from tests.support import ENRICH, Calls, assert_matches_sql, bag, column, day, failing_on_call, frame, reopened
+from tests.support import (
+    ENRICH,
+    Calls,
+    assert_matches_sql,
+    bag,
+    column,
+    day,
+    failing_on_call,
+    files_of,
+    frame,
+    reopened,
+)
 
 TABLES = odd_tables(size=120)
 
@@ -121,6 +132,18 @@ def test_gold_equals_a_rebuild_after_every_batch_of_random_changes(spark, namesp
         assert bag(namespace.read(GOLD)) == bag(customer_analytics(silver, ENRICH(frame(spark, reviews, REVIEWS))))
 
 
+def test_once_prepared_a_new_order_rewrites_one_range_of_each_layer(spark, namespace, monkeypatch):
+    monkeypatch.setattr(key_ranges, "MIN_ROWS_PER_RANGE", 20)
+    orders = [(f"O{number}", f"C{number}", "Lamp", day(1), 1.0) for number in range(100)]
+    layers.build_layers(namespace, frame(spark, orders, ORDERS), frame(spark, [], REVIEWS), ENRICH)
+    assert incremental.prepare_for_changes(namespace)[GOLD] == 5
+    tables = [namespace.table(name) for name in (BRONZE_ORDERS, incremental.TOTALS, SILVER, GOLD)]
+    before = [files_of(table, "true") for table in tables]
+    apply_change_batch(namespace, frame(spark, [upsert(1, "O100", "C7", "Lamp", day(2), 2.0)], ORDER_CHANGES))
+    assert [len(old & files_of(table, "true")) for table, old in zip(tables, before)] == [4] * 4
+    assert bag(namespace.read(GOLD).where("customer_id = 'C7'")) == bag([("C7", 2, 3.0, 1.5, day(2), 0, 0)])
+
+
 def test_a_footprint_is_what_the_merge_then_rewrites(spark, namespace, odd_dir, monkeypatch):
     monkeypatch.setattr(key_ranges, "MIN_ROWS_PER_RANGE", 20)
     table, orders = namespace.table(BRONZE_ORDERS), [(f"O{number}", "A", "Lamp", None, 1.0) for number in range(100)]

@@ -118,6 +118,16 @@ def test_a_prepared_merge_shows_nothing_until_it_is_finished_and_overwrites_no_l
     assert sorted(column(table.read(), "key")) == ["ORD0", "ORD2"]
 
 
+def test_compaction_joins_the_ranges_that_deletions_have_thinned(spark, namespace, small_ranges):
+    table = namespace.table("pairs")
+    table.replace(numbered(spark, 0, 100), keys=["key"])
+    load = table.load
+    table.merge(numbered(spark, 0, 0), ["key"], deleted=table.read().where("key NOT RLIKE '[05]$'"), label="thinned")
+    assert len(table.entry.partitions()) == 10
+    assert table.compact(rows_per_file=100) == 20 and sorted(range_sizes(table).values()) == [10, 10]
+    assert (len(table.entry.partitions()), table.label, table.load) == (2, "thinned", load)
+
+
 def test_replaced_ranges_are_freed_after_a_few_merges_or_on_expiry(spark, namespace, small_ranges, tmp_path):
     table = namespace.table("pairs")
     table.replace(numbered(spark, 0, 40), keys=["key"])
