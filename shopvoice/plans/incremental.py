@@ -192,7 +192,8 @@ def _note_differences(namespace: Namespace, edits: list[_Edit]) -> None:
 
 def _update_customers(namespace: Namespace, stage: Stage) -> None:
     """Add the noted differences to the totals. A customer who has no order left leaves silver and gold."""
-    differences, table = namespace.read(OUTDATED), namespace.table(TOTALS)
+    outdated, table = namespace.table(OUTDATED), namespace.table(TOTALS)
+    differences = outdated.read()
     customers = differences.select(totals.CUSTOMER)
     has_lost = totals.has_lost_last_date()
     added = stage.write(totals.add_up(table.read_matching(customers), differences), lost=F.count_if(has_lost))
@@ -206,7 +207,8 @@ def _update_customers(namespace: Namespace, stage: Stage) -> None:
 
     layers = [merge(layer, _DERIVED[name](updated)) for name, layer in _existing(namespace, _DERIVED).items()]
     side_by_side(namespace.spark, [merge(table, totals.settled(updated), _counted_versions(namespace)), *layers])
-    namespace.table(OUTDATED).reset(differences.schema)
+    outdated.reset(differences.schema)
+    outdated.expire(outdated.folders_in_use())
 
 
 def _counted_versions(namespace: Namespace) -> str:

@@ -6,6 +6,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from shopvoice.sources.parquet import Files, write_files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _intermediates: list[NewFolder] = []
+_short_lived: ContextVar[list[NewFolder]] = ContextVar("short_lived")
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -41,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def write_intermediate(rows: DataFrame, **metrics: Column) -> Files:
     """Write rows to the shared folder, where they stay until :func:`discard_intermediates` is called."""
     folder = scratch_folder(rows.sparkSession, "rows")
-    _intermediates.append(folder)
+    _short_lived.get(_intermediates).append(folder)
     return write_files(rows, folder, **metrics)
 
 
@@ -51,6 +53,18 @@ def discard_intermediates() -> None:
         _intermediates.pop().discard()
 
 
+@contextmanager
+def short_lived_intermediates() -> Iterator[None]:
+    """Remove the intermediate results that this thread writes inside the block when it ends."""
+    token = _short_lived.set(folders := [])
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
 def leftover_intermediates(spark: SparkSession) -> list[str]:
     """The intermediate results of other processes in the shared folder: left by a crash, or still in use."""
     folder, own = shared_folder(spark), {folder.name for folder in _intermediates}

@@ -157,8 +157,12 @@ class StoredTable(ABC):
         own = (_unused_parts(version, in_use) for version in self._written.values() if version.exists())
         unused = list(filter(None, own))
         for folders in unused[: max(0, len(unused) - keep)]:
-            for folder in folders:
-                folder.discard()
+            self._discard(folders)
+
+    def _discard(self, folders: Sequence[OwnLocation]) -> None:
+        for folder in folders:
+            folder.discard()
+            self._written.pop(folder.name, None)
 
     def _format_of_parts(self) -> str:
         return self._format
@@ -396,9 +400,7 @@ class Table(StoredTable):
                 replaced[folder.path] = folder
         self._replaced.append(list(replaced.values()))
         if len(self._replaced) >= MERGED_VERSIONS_KEPT:
-            for folder in self._replaced.pop(0):
-                folder.discard()
-                self._written.pop(folder.name, None)
+            self._discard(self._replaced.pop(0))
 
     def _unfinished_switch(self, table: Description) -> list[str]:
         target = table.properties.get(_SWITCHING_TO)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shopvoice.sources.namespace import Namespace
+from shopvoice.sources.scratch import short_lived_intermediates
 
 # State grows with the customers and reviews, so it belongs on disk and not on the executors' heap.
 _STATE_SETTINGS = {
@@ -35,8 +36,9 @@ def start(
     """Run ``store`` on each batch, carrying on from the job's checkpoint in the namespace.
 
     With ``every``, such as ``"1 minute"``, the job keeps running. Without, it stops once it has caught up.
+    A batch's intermediate results go when it ends, since the job may never do so.
     """
-    writer = stream.writeStream.foreachBatch(store).outputMode(output_mode)
+    writer = stream.writeStream.foreachBatch(short_lived_intermediates()(store)).outputMode(output_mode)
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
     with _unless_set(stream.sparkSession, _STATE_SETTINGS):
         return writer.option("checkpointLocation", namespace.checkpoint(job)).start()
