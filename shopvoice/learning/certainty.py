@@ -21,7 +21,7 @@ from shopvoice.learning.evidence import TermVotes, term_slots
 from shopvoice.sources.scratch import staging
 
 ERROR_TARGET = 0.08
-ASSURANCE = 0.975
+ASSURANCE = 0.9
 CONFIDENCE_LEVELS = 10_000
 
 _NO_LABEL = -1
