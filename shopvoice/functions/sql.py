@@ -20,8 +20,7 @@ def register_text_functions(
     They are SQL-bodied, so Spark inlines them and no row leaves the JVM. They give the same answers as
     the :class:`Lexicon` methods and ``summarize``, and work in filters, groupings and aggregates.
     """
-    lead = f"regexp_extract(text, {sql_string(lead_pattern(summary_words))}, 1)"
-    define_text_functions(spark, _sentiment_body(lexicon), _classify_body(lexicon), sql_single_spaced(lead))
+    define_text_functions(spark, _sentiment_body(lexicon), _classify_body(lexicon), sql_lead("text", summary_words))
 
 
 def define_text_functions(spark: SparkSession, sentiment: str, classify: str, summarize: str) -> None:
@@ -40,6 +39,14 @@ def sql_single_spaced(text: str) -> str:
     return f"regexp_replace({text}, {sql_string(IRREGULAR_SPACE)}, ' ')"
 
 
+def sql_lead(text: str, max_words: int = SUMMARY_WORDS) -> str:
+    return sql_single_spaced(f"regexp_extract({text}, {sql_string(lead_pattern(max_words))}, 1)")
+
+
+def sql_tokens(text: str) -> str:
+    return f"regexp_extract_all(lower({text}), {sql_string(TOKEN)}, 0)"
+
+
 def _sentiment_body(lexicon: Lexicon) -> str:
     negated = f"({_is_in('get(words, i - 1)', lexicon.negators)} <=> true)"
     weight = f"""
@@ -48,25 +55,21 @@ def _sentiment_body(lexicon: Lexicon) -> str:
              ELSE -1 END"""
     score = f"aggregate(array_remove(transform(words, (word, i) -> {weight}), 0), 0, (total, one) -> total + one)"
     labels = sql_list((NEGATIVE, NEUTRAL, POSITIVE))
-    return f"get(array({labels}), CAST(signum({sql_let('words', _tokens('text'), score)}) AS INT) + 1)"
+    return f"get(array({labels}), CAST(signum({sql_let('words', sql_tokens('text'), score)}) AS INT) + 1)"
 
 
 def _classify_body(lexicon: Lexicon) -> str:
     listed = " ".join(
         f"WHEN {sql_string(label)} THEN {_is_in('word', lexicon.cues_for(label))}" for label in sorted(lexicon.cues)
     )
-    own = f"array_contains({_tokens('label')}, word)"
+    own = f"array_contains({sql_tokens('label')}, word)"
     is_cue = f"CASE label {listed} ELSE {own} END" if listed else own
-    label_words = _tokens("array_join(labels, ' ')")
+    label_words = sql_tokens("array_join(labels, ' ')")
     is_listed = _is_in("word", set().union(*lexicon.cues.values()))
-    hits = f"filter({_tokens('text')}, word -> {is_listed} OR array_contains({label_words}, word))"
+    hits = f"filter({sql_tokens('text')}, word -> {is_listed} OR array_contains({label_words}, word))"
     counts = sql_let("hits", hits, f"transform(labels, label -> array_size(filter(hits, word -> {is_cue})))")
     return sql_let("counts", counts, "get(labels, CAST(array_position(counts, array_max(counts)) AS INT) - 1)")
 
 
-def _tokens(text: str) -> str:
-    return f"regexp_extract_all(lower({text}), {sql_string(TOKEN)}, 0)"
-
-
 def _is_in(value: str, words: Iterable[str]) -> str:
     return f"({value} IN ({sql_list(sorted(words))}))" if words else "false"

@@ -14,6 +14,7 @@ TOKEN = r"[\p{L}\p{N}]+"
 WHITE_SPACE = r"[ \t\r\n]"
 # Any run of white space other than one plain space.
 IRREGULAR_SPACE = f"{WHITE_SPACE}(?:{WHITE_SPACE}+|(?<! ))"
+SENTENCE_END = f"(?<=[.!?]){WHITE_SPACE}"
 SUMMARY_WORDS = 20
 
 _WORD = r"[^ \t\r\n]++"
@@ -31,7 +32,7 @@ def tokens_of(text: str) -> list[str]:
 
 def sentences(text: ColumnOrName) -> Column:
     """The text split after every ``.``, ``!`` or ``?`` that white space follows."""
-    return F.split(text, f"(?<=[.!?]){WHITE_SPACE}")
+    return F.split(text, SENTENCE_END)
 
 
 def single_spaced(text: ColumnOrName) -> Column:
