@@ -19,7 +19,7 @@ from shopvoice.operators.enrichment import Enricher, WordListEnricher
 from shopvoice.operators.outreach import CUSTOMERS_PER_RUN, MIN_NEGATIVE_REVIEWS
 from shopvoice.plans import campaign, cascade, cleaning, erasure, labelling, maintenance, refresh, reports, training
 from shopvoice.plans.incremental import apply_change_batch, prepare_for_changes
-from shopvoice.plans.model_work import CachedEnricher
+from shopvoice.plans.model_work import CachedEnricher, cached_labeller
 from shopvoice.schemas import CATEGORIES
 from shopvoice.sources.dataset import Dataset
 from shopvoice.sources.namespace import SESSION_CATALOG, Namespace
@@ -114,8 +114,10 @@ def _teach_sentiment(namespace: Namespace, arguments: Arguments) -> dict:
 
 
 def _cascade(namespace: Namespace, arguments: Arguments) -> dict:
-    model = ModelEnricher(ModelRegistry.from_session(namespace.spark).language_model(arguments.model))
-    cascade.label_in_cascade(namespace, _judged(namespace, arguments), model.label, arguments.error_target)
+    models = ModelRegistry.from_session(namespace.spark)
+    name = arguments.model or models.default_name
+    ask = cached_labeller(namespace, ModelEnricher(models.language_model(name), strict=False).label, name)
+    cascade.label_in_cascade(namespace, _judged(namespace, arguments), ask, arguments.error_target)
     return {"tasks": _listed(namespace.read(cascade.SAVINGS))}
 
 

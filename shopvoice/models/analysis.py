@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,37 +40,34 @@ class ModelEnricher:
 
     def __call__(self, reviews: DataFrame) -> DataFrame:
         prompt = render(prompts.ANALYSIS, labels=F.lit(json.dumps(list(self.labels))))
-        reply, parsed, problem = F.col("_answer.reply"), F.col("_parsed"), F.col("enrichment_error")
-        first_object = F.regexp_extract(reply, JSON_OBJECT, 0)
+        first_object, parsed = F.regexp_extract("_answer.reply", JSON_OBJECT, 0), F.col("_parsed")
         values = {
             "sentiment": _allowed(parsed["sentiment"], SENTIMENTS),
             "category": _allowed(parsed["category"], self.labels),
             "review_summary": F.trim(single_spaced(parsed["summary"])),
         }
-        unusable = F.greatest(*(value.isNull() for value in values.values()))
-        checked = (
-            spread(reviews, self.model, self.prompts_per_task)
-            .withColumn("_answer", generate(prompt, self.model, self.batch_size))
-            .withColumn("_parsed", computed_once(F.from_json(first_object, _REPLY_MEMBERS)))
-            .withColumn(
-                "enrichment_error",
-                F.coalesce("_answer.error", F.when(unusable, F.concat(F.lit("unusable reply: "), reply))),
-            )
-        )
-        instead = F.raise_error(problem) if self.strict else None
-        answers = [F.when(problem.isNull(), value).otherwise(instead).alias(name) for name, value in values.items()]
-        return checked.select(*reviews.columns, *answers, *([] if self.strict else [problem]))
+        members = computed_once(F.from_json(first_object, _REPLY_MEMBERS))
+        return self._checked(self._asked(reviews, prompt).withColumn("_parsed", members), reviews.columns, values)
 
     def label(self, reviews: DataFrame, task: str) -> DataFrame:
-        """This enricher as a ``Labeller``: a shorter prompt asks for the one label. A failure fails the job."""
+        """This enricher as a ``Labeller``: a shorter prompt asks for the one label."""
         labels = {"sentiment": SENTIMENTS, "category": self.labels}[task]
         prompt = render(prompts.ONE_LABEL, task=F.lit(task), labels=F.lit(json.dumps(list(labels))))
-        requests = spread(reviews, self.model, self.prompts_per_task)
-        answered = requests.withColumn("_answer", generate(prompt, self.model, self.batch_size))
         named = _allowed(F.btrim("_answer.reply", F.lit(_AROUND_A_LABEL)), labels)
-        problem = F.coalesce("_answer.error", F.concat(F.lit("unusable reply: "), "_answer.reply"))
-        label = F.coalesce(named, F.when(problem.isNotNull(), F.raise_error(problem)))
-        return answered.select(*reviews.columns, label.alias(task))
+        return self._checked(self._asked(reviews, prompt), reviews.columns, {task: named})
+
+    def _asked(self, reviews: DataFrame, prompt: Column) -> DataFrame:
+        requests = spread(reviews, self.model, self.prompts_per_task)
+        return requests.withColumn("_answer", generate(prompt, self.model, self.batch_size))
+
+    def _checked(self, answered: DataFrame, columns: Sequence[str], values: dict[str, Column]) -> DataFrame:
+        unusable = reduce(or_, (value.isNull() for value in values.values()))
+        complaint = F.when(unusable, F.concat(F.lit("unusable reply: "), "_answer.reply"))
+        checked = answered.withColumn("enrichment_error", F.coalesce("_answer.error", complaint))
+        problem = F.col("enrichment_error")
+        instead = F.raise_error(problem) if self.strict else None
+        answers = [F.when(problem.isNull(), value).otherwise(instead).alias(name) for name, value in values.items()]
+        return checked.select(*columns, *answers, *([] if self.strict else [problem]))
 
 
 def _allowed(answer: Column, labels: Sequence[str]) -> Column:

@@ -11,12 +11,13 @@ from shopvoice.learning.certainty import CONFIDENCE_LEVELS, lowest_safe_confiden
 from shopvoice.learning.text_classifier import is_held_out
 from shopvoice.models.analysis import ModelEnricher
 from shopvoice.plans.cascade import LABELLED, SAVINGS, label_in_cascade
+from shopvoice.plans.model_work import cached_labeller
 from shopvoice.queries import learning
-from shopvoice.schemas import BRONZE_REVIEWS
+from shopvoice.schemas import BRONZE_REVIEWS, REVIEWS
 from shopvoice.sources.dataset import Dataset
 from tests import by_hand
 from tests.odd_tables import odd_tables
-from tests.support import ENRICH, Calls, bag
+from tests.support import ENRICH, Calls, bag, frame, reopened
 
 TASKS = ("sentiment", "category")
 
@@ -85,5 +86,23 @@ def test_without_judged_reviews_every_text_is_sent_and_a_bad_answer_stores_nothi
     assert bag(label_in_cascade(namespace, nothing, ENRICH.label)) == bag(expected)
 
 
+def test_with_a_cache_a_run_that_failed_pays_again_only_for_the_failed_text(spark, namespace, odd_dir, tmp_path):
+    reviews = [(None, "C1", "Lamp", text, None) for text in ("one", "one", "slow", None)]
+    namespace.table(BRONZE_REVIEWS).replace(frame(spark, reviews, REVIEWS))
+    calls, nothing = Calls(tmp_path), Dataset(spark, odd_dir).review_labels().limit(0)
+
+    def run(opened, failing):
+        def answer(prompt):
+            return TimeoutError() if prompt.endswith(failing) else "neutral" if "its sentiment" in prompt else "price"
+
+        ask = ModelEnricher(calls.model(answer), strict=False).label
+        return label_in_cascade(opened, nothing, cached_labeller(opened, ask, "large"))
+
+    with pytest.raises(PySparkException, match="no usable sentiment"):
+        run(namespace, "slow")
+    assert bag(run(reopened(namespace), ()).select(*TASKS)) == {("neutral", "price"): 3, (None, None): 1}
+    assert sorted(prompt.rpartition(" ")[2] for prompt in calls.texts()) == ["one"] * 2 + ["slow"] * 3
+
+
 def test_empty_tables_give_no_rows(spark, empty_dir):
     assert learning.enrichment_cascade(spark, empty_dir).isEmpty()

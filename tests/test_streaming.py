@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from shopvoice.models.analysis import ModelEnricher
 from shopvoice.plans import layers
 from shopvoice.schemas import BRONZE_ORDERS, GOLD, ORDER_CHANGES, ORDERS, REVIEWS, SILVER
+from shopvoice.sources import scratch
 from shopvoice.sources.feeds import lines_in_blocks, with_line_ids
+from shopvoice.sources.files import Location
 from shopvoice.sources.namespace import Namespace
-from shopvoice.sources.scratch import shared_folder
 from shopvoice.sources.tables import BATCH
 from shopvoice.streaming import aggregates, complaints, ingest, runner
 from shopvoice.streaming.jobs import JOBS, Landings, start_job
@@ -148,12 +149,13 @@ def test_landed_review_lines_are_enriched_once(spark, tmp_path, crash_and_restar
     assert column(later.read(ingest.quarantine_of(ingest.LANDED_ENRICHED)), "reason") == ["order_id is not a string"]
 
 
-def test_a_model_gets_a_batch_in_many_tasks_and_leaves_no_scratch_data(spark, namespace, tmp_path):
+def test_a_model_gets_a_batch_in_many_tasks_and_leaves_no_scratch_data(spark, namespace, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: Location(spark, str(tmp_path / "shared")))
     calls, reply = Calls(tmp_path), '{"sentiment": "neutral", "category": "price", "summary": "Fine."}'
     land(tmp_path / "json", ['{"review_text": "fine"}'] * 12)
-    before, enrich = shared_folder(spark).names(), ModelEnricher(calls.model(lambda _: reply), prompts_per_task=4)
+    enrich = ModelEnricher(calls.model(lambda _: reply), prompts_per_task=4)
     ingest.enrich_reviews(namespace, landed_lines(spark, str(tmp_path / "json")), enrich).awaitTermination()
-    assert [len(batch) for batch in calls.batches()] == [4] * 3 and shared_folder(spark).names() == before
+    assert [len(batch) for batch in calls.batches()] == [4] * 3 and os.listdir(tmp_path / "shared") == []
 
 
 def test_redelivered_reviews_are_remembered_across_restarts(spark, namespace, reviews, crash_and_restart):
