@@ -1,7 +1,7 @@
 """Silver and gold as running totals, to which a change adds its signed difference.
 
-Counts and cents can be added and taken back in any order. A latest date can only be added: once the order
-that held it is taken back, the one before it must be looked up among the customer's other orders.
+Counts and cents can be added and taken back in any order. A latest date can only be added here; totals from
+which orders are taken back need :mod:`shopvoice.operators.recent_dates` as well.
 """
 
 from __future__ import annotations
@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 
 from shopvoice.functions import money
 from shopvoice.operators.enrichment import is_negative
-from shopvoice.operators.joins import match, stack
+from shopvoice.operators.joins import stack
 
 CUSTOMER = ["customer_id"]
 ADDED, TAKEN_BACK = 1, -1
 
-_SUMS = ("order_rows", "total_orders", "priced_orders", "cents", "review_count", "negative_review_count")
-_DATES = ("last_order_date", "date_taken_back")
+_ORDER_SUMS = ("order_rows", "total_orders", "priced_orders", "cents")
+_REVIEW_SUMS = ("review_count", "negative_review_count")
+_SUMS = (*_ORDER_SUMS, *_REVIEW_SUMS)
 
 
 def order_differences(orders: DataFrame, sign: int = ADDED) -> DataFrame:
     """What each order row does to its customer's totals when it is ``ADDED`` or ``TAKEN_BACK``."""
-    date = {"last_order_date" if sign == ADDED else "date_taken_back": F.col("order_date")}
     return _differences(
         orders,
         sign,
@@ -30,7 +30,7 @@ def order_differences(orders: DataFrame, sign: int = ADDED) -> DataFrame:
         total_orders=F.col("order_id").isNotNull(),
         priced_orders=F.col("amount").isNotNull(),
         cents=money.to_cents("amount"),
-        **date,
+        last_order_date=F.col("order_date"),
     )
 
 
@@ -42,38 +42,31 @@ def review_differences(enriched: DataFrame, sign: int = ADDED) -> DataFrame:
 
 def no_differences(customers: DataFrame) -> DataFrame:
     """Rows that change nothing, and so only name customers to look at again."""
-    return _differences(customers, ADDED)
+    return _differences(customers.select(CUSTOMER).distinct(), ADDED)
 
 
-def add_up(*differences: DataFrame) -> DataFrame:
-    """One row per customer, null included. Totals are themselves differences, from having no rows at all."""
-    sums, dates = (F.sum(name).alias(name) for name in _SUMS), (F.max(name).alias(name) for name in _DATES)
-    return stack(*differences).groupBy(CUSTOMER).agg(*sums, *dates)
+def add_up(*differences: DataFrame, **more: Column) -> DataFrame:
+    """One row per customer, null included, with any ``more`` aggregates.
 
-
-def net_differences(*differences: DataFrame) -> DataFrame:
-    """:func:`add_up` for one batch, forgetting a date taken back if the batch also brings one as late."""
-    is_made_up_for = (F.col("last_order_date") >= F.col("date_taken_back")).eqNullSafe(True)
-    return add_up(*differences).withColumn("date_taken_back", F.when(~is_made_up_for, F.col("date_taken_back")))
+    Totals are themselves differences, from having no rows at all.
+    """
+    aggregates = {"last_order_date": F.max("last_order_date"), **more}
+    return stack(*differences).groupBy(CUSTOMER).agg(*_sums(), *(one.alias(name) for name, one in aggregates.items()))
 
 
-def has_lost_last_date() -> Column:
-    """After :func:`add_up`: whether the latest order was taken back from a customer who has others."""
-    return ((F.col("date_taken_back") >= F.col("last_order_date")) & _has_orders()).eqNullSafe(True)
+def net_differences(*differences: DataFrame) -> DataFrame:
+    """One row per customer and order date, without those on which the differences cancel each other."""
+    return stack(*differences).groupBy(*CUSTOMER, "last_order_date").agg(*_sums()).where(_alters(_SUMS))
 
 
-def with_last_dates(totals: DataFrame, lost: DataFrame, orders: DataFrame) -> DataFrame:
-    """Give the ``lost`` customers the latest date among their current ``orders``, of which two columns are read."""
-    theirs = match(orders.select(*CUSTOMER, "order_date"), lost, CUSTOMER, "semi")
-    found = match(totals, theirs.groupBy(CUSTOMER).agg(F.max("order_date").alias("found")), CUSTOMER)
-    latest = F.when(has_lost_last_date(), F.col("found")).otherwise(F.col("last_order_date"))
-    return found.withColumn("last_order_date", latest).drop("found")
+def is_about_reviews_only() -> Column:
+    """Whether a difference alters gold and leaves silver as it is."""
+    return _alters(_REVIEW_SUMS) & ~_alters(_ORDER_SUMS)
 
 
 def settled(totals: DataFrame) -> DataFrame:
     """The totals to store: those of customers who still have an order or a review."""
-    dated = totals.withColumn("last_order_date", F.when(_has_orders(), F.col("last_order_date")))
-    return dated.where(F.greatest("order_rows", "review_count", "negative_review_count") > 0).drop("date_taken_back")
+    return totals.where(F.greatest("order_rows", *_REVIEW_SUMS) > 0)
 
 
 def as_summary(totals: DataFrame) -> DataFrame:
@@ -84,7 +77,7 @@ def as_summary(totals: DataFrame) -> DataFrame:
 def as_analytics(totals: DataFrame) -> DataFrame:
     """The gold rows of the customers who have an order."""
     cents, priced = F.col("cents"), F.col("priced_orders")
-    return totals.where(_has_orders()).select(
+    return totals.where(has_orders()).select(
         *CUSTOMER,
         "total_orders",
         F.when(priced > 0, money.from_cents(cents)).alias("total_spend"),
@@ -95,12 +88,20 @@ def as_analytics(totals: DataFrame) -> DataFrame:
     )
 
 
-def _has_orders() -> Column:
+def has_orders() -> Column:
     return F.col("order_rows") > 0
 
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _SUMS]
+
+
+def _alters(sums: tuple[str, ...]) -> Column:
+    return F.greatest(*(F.col(name) != 0 for name in sums))
+
+
 def _differences(rows: DataFrame, sign: int, **values: Column) -> DataFrame:
     nothing = F.lit(None)
     sums = (F.coalesce(sign * values.get(name, nothing).cast("long"), F.lit(0)).alias(name) for name in _SUMS)
-    dates = (values.get(name, nothing).cast("timestamp_ntz").alias(name) for name in _DATES)
-    return rows.select(*CUSTOMER, *sums, *dates)
+    date = values.get("last_order_date", nothing).cast("timestamp_ntz").alias("last_order_date")
+    return rows.select(*CUSTOMER, *sums, date)

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from shopvoice.functions.expressions import ratio
 from shopvoice.operators import changes as log
-from shopvoice.operators import totals
+from shopvoice.operators import recent_dates, totals
 from shopvoice.operators.enrichment import Enricher, WordListEnricher, enrich_missing
-from shopvoice.operators.joins import match
+from shopvoice.operators.joins import match, stack
 from shopvoice.plans.erasure import without_erased
 from shopvoice.schemas import (
     BRONZE_ORDERS,
@@ -62,8 +62,8 @@ def apply_change_batch(
     ``update_customers`` off, silver and gold are left to the next refresh. An upsert for a customer
     who was erased acts as a delete.
 
-    No history is aggregated, but for two cases: the latest date is looked up again for a customer whose
-    latest order is taken back, and :func:`count_totals` runs if something else has written the tables.
+    No history is read, but for two cases: a customer loses all of their recent order dates and has older ones,
+    or something else has written the tables, so that :func:`count_totals` must run.
     """
     offered = [(BRONZE_ORDERS, order_changes, ORDER_CHANGES), (BRONZE_REVIEWS, review_changes, REVIEW_CHANGES)]
     given = [(name, conform(rows, schema)) for name, rows, schema in offered if rows is not None]
@@ -105,7 +105,7 @@ def count_totals(namespace: Namespace) -> None:
     table, label = namespace.table(TOTALS), _counted_versions(namespace)
     if table.label != label:
         counted = (_COUNTED[name](stored.read()) for name, stored in _existing(namespace, _COUNTED).items())
-        table.replace(totals.settled(totals.add_up(*counted)), label=label, keys=totals.CUSTOMER)
+        table.replace(totals.settled(recent_dates.counted(*counted)), label=label, keys=totals.CUSTOMER)
 
 
 def merge_footprints(table: Table, changes: DataFrame, batch: Column) -> DataFrame:
@@ -186,27 +186,29 @@ def _note_differences(namespace: Namespace, edits: list[_Edit]) -> None:
     The customers of a batch that failed stay noted, so that their silver and gold rows are written next time.
     """
     outdated = namespace.table(OUTDATED)
-    left_over = [totals.no_differences(outdated.read())] if outdated.exists() else []
-    outdated.replace(totals.net_differences(*left_over, *(rows for edit in edits for rows in edit.differences())))
+    left_over = totals.no_differences(outdated.read() if outdated.exists() else namespace.read(SILVER).limit(0))
+    net = totals.net_differences(left_over, *(rows for edit in edits for rows in edit.differences()))
+    outdated.replace(stack(left_over, net))
 
 
 def _update_customers(namespace: Namespace, stage: Stage) -> None:
     """Add the noted differences to the totals. A customer who has no order left leaves silver and gold."""
     outdated, table = namespace.table(OUTDATED), namespace.table(TOTALS)
-    differences = outdated.read()
-    customers = differences.select(totals.CUSTOMER)
-    has_lost = totals.has_lost_last_date()
-    added = stage.write(totals.add_up(table.read_matching(customers), differences), lost=F.count_if(has_lost))
-    updated = added.read(namespace.spark)
-    if added.metrics["lost"]:
-        lost = stage.keep(updated.where(has_lost).select(totals.CUSTOMER))
-        updated = stage.keep(totals.with_last_dates(updated, lost, namespace.read(BRONZE_ORDERS)))
-
-    def merge(target: Table, rows: DataFrame, label: str | None = None) -> Callable[[], int]:
-        return partial(target.merge, rows, totals.CUSTOMER, deleted=customers, label=label)
-
-    layers = [merge(layer, _DERIVED[name](updated)) for name, layer in _existing(namespace, _DERIVED).items()]
-    side_by_side(namespace.spark, [merge(table, totals.settled(updated), _counted_versions(namespace)), *layers])
+    differences, are_used_up = outdated.read(), recent_dates.are_used_up()
+    stored = table.read_matching(differences.select(totals.CUSTOMER))
+    revised = stage.write(recent_dates.revised(stored, differences), used_up=F.count_if(are_used_up))
+    updated = revised.read(namespace.spark)
+    if revised.metrics["used_up"]:
+        lacking = stage.keep(updated.where(are_used_up).select(totals.CUSTOMER))
+        updated = stage.keep(recent_dates.refilled(updated, lacking, namespace.read(BRONZE_ORDERS)))
+    reordered = match(updated, differences.where(~totals.is_about_reviews_only()), totals.CUSTOMER, "semi")
+
+    def merge(name: str, shown: Callable[[DataFrame], DataFrame], label: str | None = None) -> Callable[[], int]:
+        customers = reordered if name == SILVER else updated
+        return partial(namespace.table(name).merge, shown(customers), totals.CUSTOMER, deleted=customers, label=label)
+
+    layers = [merge(name, _DERIVED[name]) for name in _existing(namespace, _DERIVED)]
+    side_by_side(namespace.spark, [merge(TOTALS, totals.settled, _counted_versions(namespace)), *layers])
     outdated.reset(differences.schema)
     outdated.expire(outdated.folders_in_use())
 

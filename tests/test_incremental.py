@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.errors import PySparkException
 
-from shopvoice.operators import totals
+from shopvoice.operators import recent_dates, totals
 from shopvoice.operators.customers import customer_analytics, customer_summary
 from shopvoice.plans import incremental, layers
 from shopvoice.plans.incremental import apply_change_batch
@@ -72,12 +72,13 @@ def test_a_batch_that_fails_halfway_is_finished_by_the_same_call(spark, namespac
     assert bag(later.read(GOLD)) == bag(customer_analytics(silver, ENRICH(frame(spark, new_reviews, REVIEWS))))
 
 
-def test_history_is_read_only_when_a_latest_order_is_taken_back(spark, namespace, monkeypatch):
+def test_history_is_read_only_when_all_recent_dates_are_taken_back(spark, namespace, monkeypatch):
+    monkeypatch.setattr(recent_dates, "DATES_KEPT", 2)
     orders = [(f"O{number}", customer, "Lamp", day(number), 1.0) for number, customer in enumerate("AAABC", start=1)]
     namespace.table(BRONZE_ORDERS).replace(frame(spark, orders, ORDERS))
     layers.build_silver(namespace)
     incremental.count_totals(namespace)
-    summed, looked_up, look_up = [], [], totals.with_last_dates
+    summed, looked_up, look_up = [], [], recent_dates.refilled
 
     def noting_rows(rows, *sign):
         summed.extend(column(rows, "order_id"))
@@ -88,7 +89,7 @@ def test_history_is_read_only_when_a_latest_order_is_taken_back(spark, namespace
         return look_up(updated, lost, history)
 
     monkeypatch.setitem(incremental._COUNTED, BRONZE_ORDERS, noting_rows)
-    monkeypatch.setattr(totals, "with_last_dates", noting_customers)
+    monkeypatch.setattr(recent_dates, "refilled", noting_customers)
     new, repriced = upsert(1, "O9", "C", "Lamp", day(2), None), upsert(2, "O3", "A", "Lamp", day(3), 4.0)
     assert apply_change_batch(namespace, frame(spark, [new, repriced, delete(3, "O4")], ORDER_CHANGES)) == 3
     assert bag(namespace.read(SILVER)) == bag([("A", 3, 6.0, 2.0, day(3)), ("C", 2, 1.0, 1.0, day(5))])
@@ -99,11 +100,44 @@ def test_history_is_read_only_when_a_latest_order_is_taken_back(spark, namespace
     assert bag(namespace.read(SILVER)) == bag(
         [("A", 2, 2.0, 1.0, day(2)), ("C", 2, 1.0, 1.0, day(5)), (None, 1, 2.0, 2.0, day(9))]
     )
-    assert summed == ["O3", "O3"] and looked_up == ["A"]
+    assert summed == ["O3", "O3"] and looked_up == []
+
+    apply_change_batch(namespace, frame(spark, [delete(5, "O2"), delete(6, "O5")], ORDER_CHANGES))
+    assert bag(namespace.read(SILVER)) == bag(
+        [("A", 1, 1.0, 1.0, day(1)), ("C", 1, None, None, day(2)), (None, 1, 2.0, 2.0, day(9))]
+    )
+    assert looked_up == ["A"]
+
+
+def test_a_layer_is_rewritten_only_by_changes_that_alter_it(spark, namespace):
+    # Made-up reviews.
+    orders, reviews = [("O1", "A", "Lamp", day(1), 1.0)], [("O1", "A", "Lamp", "good", None)]
+    layers.build_layers(namespace, frame(spark, orders, ORDERS), frame(spark, reviews, REVIEWS), ENRICH)
+
+    def rewritten_by(number, product, text):
+        before = {name: namespace.table(name).location for name in (BRONZE_ORDERS, ENRICHED, SILVER, GOLD)}
+        order_log = frame(spark, [upsert(number, "O1", "A", product, day(1), 1.0)], ORDER_CHANGES)
+        review_log = frame(spark, [upsert(number, "O1", "A", product, text, None)], REVIEW_CHANGES)
+        apply_change_batch(namespace, order_log, review_log, ENRICH)
+        return [name for name, version in before.items() if namespace.table(name).location != version]
+
+    assert rewritten_by(1, "Mug", "so good") == [BRONZE_ORDERS, ENRICHED]
+    assert rewritten_by(2, "Cup", "bad") == [BRONZE_ORDERS, ENRICHED, GOLD]
+    assert bag(namespace.read(GOLD)) == bag([("A", 1, 1.0, 1.0, day(1), 1, 1)])
+
+
+def test_reviews_change_in_a_namespace_that_has_silver_but_enriches_nothing(spark, namespace):
+    # A made-up review.
+    review = "O1", "A", "Lamp", "good", None
+    layers.load_bronze(namespace, frame(spark, [("O1", "A", "Lamp", day(1), 1.0)], ORDERS), frame(spark, [], REVIEWS))
+    layers.build_silver(namespace)
+    assert apply_change_batch(namespace, review_changes=frame(spark, [upsert(1, *review)], REVIEW_CHANGES)) == 1
+    assert bag(namespace.read(SILVER)) == bag([("A", 1, 1.0, 1.0, day(1))])
 
 
 def test_gold_equals_a_rebuild_after_every_batch_of_random_changes(spark, namespace, monkeypatch):
     monkeypatch.setattr(key_ranges, "MIN_ROWS_PER_RANGE", 12)
+    monkeypatch.setattr(recent_dates, "DATES_KEPT", 2)
     random, numbers = Random(11), count(1)
 
     def owner():
