@@ -7,20 +7,25 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from shopvoice.functions.expressions import sql_let, sql_list, sql_string
-from shopvoice.functions.sql import define_text_functions, sql_lead, sql_tokens
-from shopvoice.functions.text import SENTENCE_END, TOKEN
+from shopvoice.functions.sql import define_text_functions, sql_lead, sql_single_spaced, sql_tokens
+from shopvoice.functions.text import SENTENCE_END, SUMMARY_WORDS, TOKEN
+from shopvoice.learning.common_tokens import CommonTokens
 from shopvoice.learning.evidence import MAX_WEIGHTS, NUMBER
 from shopvoice.learning.self_taught import SelfTaughtModel
 
 
 def register_self_taught_functions(
-    spark: SparkSession, sentiment: SelfTaughtModel, classifier: SelfTaughtModel, *more: SelfTaughtModel
+    spark: SparkSession,
+    sentiment: SelfTaughtModel,
+    classifier: SelfTaughtModel,
+    *more: SelfTaughtModel,
+    rarity: CommonTokens | None = None,
 ) -> None:
-    """Have self-taught models answer ``ai_analyze_sentiment(text)`` and ``ai_classify(text, labels)``.
+    """Have self-taught models answer ``ai_analyze_sentiment``, ``ai_classify`` and ``ai_summarize``.
 
     Give one classifier for each set of labels that queries will name, in any order; other labels fail the query.
-    The answers are those of :meth:`SelfTaughtModel.label`. ``ai_summarize`` gives the first sentence, since
-    the most central one takes a join.
+    The answers are those of :meth:`SelfTaughtModel.label`. A summary is the start of the most central sentence,
+    or without ``rarity``, of the first.
     """
     cases = " ".join(
         f"WHEN sort_array(array({sql_list(model.labels)})) THEN {_label_body(spark, model)}"
@@ -28,7 +33,17 @@ def register_self_taught_functions(
     )
     untaught = "raise_error('no classifier was taught the labels ' || to_json(labels))"
     classify = f"CASE sort_array(array_distinct(labels)) {cases} ELSE {untaught} END"
-    define_text_functions(spark, _label_body(spark, sentiment), classify, sql_lead("text"))
+    summarize = sql_lead("text") if rarity is None else _key_sentence_body(spark, rarity)
+    define_text_functions(spark, _label_body(spark, sentiment), classify, summarize)
+
+
+def _key_sentence_body(spark: SparkSession, rarity: CommonTokens) -> str:
+    best = f"best_sentence_{uuid4().hex[:12]}"
+    spark.udf.register(best, rarity.best_sentence())
+    parts = f"split(trim({sql_single_spaced('text')}), {sql_string(SENTENCE_END)})"
+    hashed = f"transform({parts}, part -> transform({sql_tokens('part')}, word -> xxhash64(word)))"
+    words = f"split(get({parts}, {best}({hashed}).sentence_no - 1), ' ', {SUMMARY_WORDS + 1})"
+    return f"array_join(slice({words}, 1, {SUMMARY_WORDS}), ' ')"
 
 
 def _label_body(spark: SparkSession, model: SelfTaughtModel) -> str:

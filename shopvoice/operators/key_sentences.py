@@ -46,16 +46,15 @@ class TokenRarity:
         none. Every sentence competes, and the earliest within ``TIE_TOLERANCE`` of the best wins. Null text
         gives three nulls, and blank text gives 1, 0 and an empty string. Each distinct text is scored once.
         """
-        if max_words < 1:
-            raise ValueError("a summary needs at least one word")
         keyed = reviews.withColumn(_TEXT, F.unhex(F.sha2("review_text", 256)))
         chosen = match(keyed, self._choose(keyed.where(has_text()).select(_TEXT, "review_text").distinct()), [_TEXT])
-        words = F.split(F.get(_sentences("review_text"), F.col("sentence_no") - 1), " ", max_words + 1)
-        return chosen.withColumn("review_summary", F.array_join(F.slice(words, 1, max_words), " ")).drop(_TEXT)
+        summary = sentence_start("review_text", F.col("sentence_no"), max_words)
+        return chosen.withColumn("review_summary", summary).drop(_TEXT)
 
     def _choose(self, texts: DataFrame) -> DataFrame:
         """After the join with the tokens' counts, all steps share one partitioning by text."""
-        parts = texts.repartition(_TEXT).select(_TEXT, F.posexplode(_sentences("review_text")).alias("place", "part"))
+        numbered = F.posexplode(tidy_sentences("review_text")).alias("place", "part")
+        parts = texts.repartition(_TEXT).select(_TEXT, numbered)
         said = parts.select(_TEXT, "place", F.explode(F.array_append(tokens("part"), _EVERY_TEXT)).alias("token"))
         weights = (
             match(said.withColumn("token", F.xxhash64("token")), self.tokens, ["token"])
@@ -79,6 +78,19 @@ class TokenRarity:
         return reviews.select(_TEXT, F.inline(F.array(let(F.transform("parts", cosine), _earliest_best))))
 
 
+def tidy_sentences(text: ColumnOrName) -> Column:
+    """The sentences that compete: those of the trimmed, single-spaced text."""
+    return sentences(F.trim(single_spaced(text)))
+
+
+def sentence_start(text: ColumnOrName, number: Column, max_words: int) -> Column:
+    """The first words of one of the :func:`tidy_sentences`, counted from 1."""
+    if max_words < 1:
+        raise ValueError("a summary needs at least one word")
+    words = F.split(F.get(tidy_sentences(text), number - 1), " ", max_words + 1)
+    return F.array_join(F.slice(words, 1, max_words), " ")
+
+
 def _earliest_best(scores: Column) -> Column:
     def first_near(best: Column) -> Column:
         return F.array_position(F.transform(scores, lambda score: score >= best - TIE_TOLERANCE), True).cast("int")
@@ -87,7 +99,3 @@ def _earliest_best(scores: Column) -> Column:
         return F.struct(number.alias("sentence_no"), F.least(F.get(scores, number - 1), F.lit(1.0)).alias("centrality"))
 
     return let(let(F.array_max(scores), first_near), described)
-
-
-def _sentences(text: ColumnOrName) -> Column:
-    return sentences(F.trim(single_spaced(text)))
