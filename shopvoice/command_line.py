@@ -6,7 +6,7 @@ import json
 from argparse import ArgumentParser
 from argparse import Namespace as Arguments
 from collections.abc import Sequence
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from shopvoice.models.registry import ModelRegistry
 from shopvoice.operators.enrichment import Enricher, WordListEnricher
 from shopvoice.operators.outreach import CUSTOMERS_PER_RUN, MIN_NEGATIVE_REVIEWS
 from shopvoice.plans import campaign, cascade, cleaning, erasure, labelling, maintenance, refresh, reports, training
+from shopvoice.plans.exports import apply_export
 from shopvoice.plans.incremental import apply_change_batch, prepare_for_changes
 from shopvoice.plans.model_work import CachedEnricher, cached_labeller
 from shopvoice.schemas import CATEGORIES
@@ -57,8 +58,11 @@ def _prepare_changes(namespace: Namespace, _: Arguments) -> dict:
 
 
 def _apply_changes(namespace: Namespace, arguments: Arguments) -> dict:
-    logs = [read_parquet(namespace.spark, path) if path else None for path in (arguments.orders, arguments.reviews)]
-    return {"applied": apply_change_batch(namespace, *logs, _enricher(namespace, arguments))}
+    return {"applied": apply_change_batch(namespace, *_inputs(namespace, arguments), _enricher(namespace, arguments))}
+
+
+def _apply_export(namespace: Namespace, arguments: Arguments) -> dict:
+    return asdict(apply_export(namespace, *_inputs(namespace, arguments), _enricher(namespace, arguments)))
 
 
 def _check(namespace: Namespace, _: Arguments) -> dict:
@@ -130,6 +134,10 @@ def _listed(report: DataFrame) -> list[dict]:
     return [row.asDict() for row in report.collect()]
 
 
+def _inputs(namespace: Namespace, arguments: Arguments) -> list[DataFrame | None]:
+    return [read_parquet(namespace.spark, path) if path else None for path in (arguments.orders, arguments.reviews)]
+
+
 def _judged(namespace: Namespace, arguments: Arguments) -> DataFrame | None:
     return for_text_work(read_parquet(namespace.spark, arguments.labels)) if arguments.labels else None
 
@@ -159,11 +167,11 @@ def _enricher(namespace: Namespace, arguments: Arguments) -> Enricher:
         return enrich if arguments.run is _stream else CachedEnricher.for_model(namespace, enrich, name)
     if arguments.enrich_with == "words":
         return WordListEnricher(_lexicon(namespace, arguments))
-    if arguments.run not in (_stream, _apply_changes):
+    if arguments.run not in (_stream, _apply_changes, _apply_export):
         # A refresh has stored the reviews to learn from by the time it enriches them.
         return lambda reviews: labelling.teach_enricher(namespace, _lexicon(namespace, arguments))(reviews)
     taught = labelling.taught_enricher(namespace)
-    return replace(taught, rarity=None) if arguments.run is _stream else taught
+    return taught.row_by_row() if arguments.run is _stream else taught
 
 
 def _parser() -> ArgumentParser:
@@ -200,10 +208,11 @@ def _parser() -> ArgumentParser:
     tables = command("refresh", _refresh, refreshing, "build every layer from Parquet orders and reviews")
     files = command("refresh-files", _refresh_files, refreshing, "build every layer from CSV orders and JSON reviews")
     changes = command("apply-changes", _apply_changes, enriching, "merge Parquet change logs into the layers")
+    export = command("apply-export", _apply_export, enriching, "update the layers where a full Parquet export differs")
     stream = command("stream", _stream, enriching, "keep a table current from the files that land in a folder")
     stream.add_argument("--job", required=True, choices=JOBS, help="the *-lines jobs read text, the others Parquet")
     stream.add_argument("--every", help='such as "1 minute"; without it the job stops once it has caught up')
-    for inputs in (tables, files, changes, stream):
+    for inputs in (tables, files, changes, export, stream):
         inputs.add_argument("--orders", required=inputs in (tables, files), metavar="PATH")
         inputs.add_argument("--reviews", required=inputs in (tables, files), metavar="PATH")
 

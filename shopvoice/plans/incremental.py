@@ -7,7 +7,7 @@ remembered, so an older one can neither overwrite it nor bring back a deleted or
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -72,17 +72,48 @@ def apply_change_batch(
         opened = side_by_side(spark, (partial(_Batch, namespace, name, rows, stage) for name, rows in given))
         batches = [batch for batch in opened if batch.size]
         edits = [edit for batch in batches for edit in batch.edits(enrich)]
-        has_customers = batches and update_customers and namespace.table(SILVER).exists()
-        if has_customers:
-            side_by_side(spark, [partial(count_totals, namespace), partial(_note_differences, namespace, edits)])
-        switches = side_by_side(spark, (step.prepare for step in [*edits, *batches]))
-        side_by_side(spark, switches[: len(edits)])
-        if has_customers:
-            _update_customers(namespace, stage)
-        side_by_side(spark, switches[len(edits) :])
+        if batches:
+            marks = [batch.prepare for batch in batches]
+            apply_edits(namespace, edits, stage, marks=marks, update_customers=update_customers)
     return sum(batch.size for batch in batches)
 
 
+def apply_edits(
+    namespace: Namespace,
+    edits: Sequence[Edit],
+    stage: Stage,
+    *,
+    marks: Sequence[Callable[[], Callable[[], int]]] = (),
+    update_customers: bool = True,
+) -> dict[str, int]:
+    """Merge the edits and pass their differences on to silver and gold; returns the rows that each edit wrote.
+
+    No table is switched until all edits are written. ``marks`` prepare further merges, which are switched last.
+    """
+    spark, has_customers = namespace.spark, update_customers and namespace.table(SILVER).exists()
+    if has_customers:
+        side_by_side(spark, [partial(count_totals, namespace), partial(_note_differences, namespace, edits)])
+    switches = side_by_side(spark, [*(edit.prepare for edit in edits), *marks])
+    written = side_by_side(spark, switches[: len(edits)])
+    if has_customers:
+        _update_customers(namespace, stage)
+    side_by_side(spark, switches[len(edits) :])
+    return {edit.name: rows for edit, rows in zip(edits, written, strict=True)}
+
+
+def has_outdated_customers(namespace: Namespace) -> bool:
+    """Whether a failure has left differences that may not have reached silver and gold."""
+    return namespace.table(OUTDATED).exists() and not namespace.read(OUTDATED).isEmpty()
+
+
+def with_answers(namespace: Namespace, reviews: DataFrame, enrich: Enricher) -> DataFrame:
+    """Enrich stored reviews. One whose text is unchanged keeps its answers from the enriched table."""
+    same_text = [*log.KEY, "review_text"]
+    stored = namespace.table(ENRICHED).read_matching(reviews.select(log.KEY))
+    answers = stored.select(*same_text, *ENRICHMENT.names).dropDuplicates(same_text)
+    return enrich_missing(match(reviews, answers, same_text), enrich)
+
+
 def prepare_for_changes(namespace: Namespace) -> dict[str, int]:
     """After a refresh, do the work that would make the first batch slow; returns each layer's number of ranges.
 
@@ -129,22 +160,22 @@ def merge_footprints(table: Table, changes: DataFrame, batch: Column) -> DataFra
 
 
 @dataclass(frozen=True)
-class _Edit:
-    """The ``rows`` that take the place of all that a table has under ``keys``."""
+class Edit:
+    """The ``rows`` that take the place of all that the table of this ``name`` has under ``keys``."""
 
-    table: Table
+    namespace: Namespace
+    name: str
     keys: DataFrame
     rows: DataFrame
-    differences_of: Callable[[DataFrame, int], DataFrame] | None
 
     def differences(self) -> list[DataFrame]:
-        if self.differences_of is None:
+        if self.name not in _COUNTED:
             return []
-        replaced = self.table.read_matching(self.keys)
-        return [self.differences_of(replaced, totals.TAKEN_BACK), self.differences_of(self.rows, totals.ADDED)]
+        replaced = self.namespace.table(self.name).read_matching(self.keys)
+        return [_COUNTED[self.name](replaced, totals.TAKEN_BACK), _COUNTED[self.name](self.rows, totals.ADDED)]
 
     def prepare(self) -> Callable[[], int]:
-        return self.table.prepare_merge(self.rows, log.KEY, deleted=self.keys)
+        return self.namespace.table(self.name).prepare_merge(self.rows, log.KEY, deleted=self.keys)
 
 
 class _Batch:
@@ -161,26 +192,19 @@ class _Batch:
         self.size = pending.rows
         self._changes = pending.read(namespace.spark)
 
-    def edits(self, enrich: Enricher) -> list[_Edit]:
+    def edits(self, enrich: Enricher) -> list[Edit]:
         keys, upserts = self._changes.select(log.KEY), without_erased(self._namespace, log.upserts(self._changes))
         new_rows = {self._name: upserts}
         if self._name == BRONZE_REVIEWS and self._namespace.table(ENRICHED).exists():
-            new_rows[ENRICHED] = self._enriched(upserts, enrich)
-        return [_Edit(self._namespace.table(name), keys, rows, _COUNTED.get(name)) for name, rows in new_rows.items()]
+            new_rows[ENRICHED] = self._stage.keep(with_answers(self._namespace, upserts, enrich))
+        return [Edit(self._namespace, name, keys, rows) for name, rows in new_rows.items()]
 
     def prepare(self) -> Callable[[], int]:
         """The call that marks the changes as applied."""
         return self._applied.prepare_merge(self._changes.select(_VERSION), log.KEY, label=self._load)
 
-    def _enriched(self, reviews: DataFrame, enrich: Enricher) -> DataFrame:
-        """A review whose text is unchanged keeps its stored answers."""
-        same_text = [*log.KEY, "review_text"]
-        stored = self._namespace.table(ENRICHED).read_matching(reviews.select(log.KEY))
-        answers = stored.select(*same_text, *ENRICHMENT.names).dropDuplicates(same_text)
-        return self._stage.keep(enrich_missing(match(reviews, answers, same_text), enrich))
-
 
-def _note_differences(namespace: Namespace, edits: list[_Edit]) -> None:
+def _note_differences(namespace: Namespace, edits: Sequence[Edit]) -> None:
     """Done before the merges, which erase who a moved or deleted row belonged to.
 
     The customers of a batch that failed stay noted, so that their silver and gold rows are written next time.

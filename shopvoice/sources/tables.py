@@ -105,6 +105,20 @@ class StoredTable(ABC):
     @abstractmethod
     def reset(self, schema: StructType) -> None: ...
 
+    def check_columns(self, offered: StructType, ignore: str = RANGE) -> None:
+        """Raise :class:`SchemaChangeError` unless the offered columns and types are the stored ones."""
+        old, new = (
+            {column.name: column.dataType.simpleString() for column in schema if column.name != ignore}
+            for schema in (self.read().schema, offered)
+        )
+        changes = [
+            f"{name} would change from {old.get(name, 'missing')} to {new.get(name, 'missing')}"
+            for name in {**old, **new}
+            if old.get(name) != new.get(name)
+        ]
+        if changes:
+            raise SchemaChangeError(f"{self.name}: {'; '.join(changes)}")
+
     def write(self, rows: DataFrame) -> Files:
         """Write rows into the table's folder without publishing them yet."""
         return write_files(rows, self._new_folder(), format=self._format_of_parts())
@@ -204,19 +218,6 @@ class StoredTable(ABC):
         file = Location(self.spark, f"{folder}/{_TAGS}")
         return {"load": folder} | (json.loads(file.read_text()) if file.exists() else {})
 
-    def _check_columns(self, offered: StructType, ignore: str = RANGE) -> None:
-        old, new = (
-            {column.name: column.dataType.simpleString() for column in schema if column.name != ignore}
-            for schema in (self.read().schema, offered)
-        )
-        changes = [
-            f"{name} would change from {old.get(name, 'missing')} to {new.get(name, 'missing')}"
-            for name in {**old, **new}
-            if old.get(name) != new.get(name)
-        ]
-        if changes:
-            raise SchemaChangeError(f"{self.name}: {'; '.join(changes)}")
-
 
 class Table(StoredTable):
     """A table that is replaced as a whole or merged into by key.
@@ -239,7 +240,7 @@ class Table(StoredTable):
         which spares the first merge by those keys that work.
         """
         if self.exists() and not overwrite_schema:
-            self._check_columns(content.schema)
+            self.check_columns(content.schema)
         if not keys:
             files = content if isinstance(content, Files) else self.write(content.drop(RANGE))
             version = _Version(Layout(nullable(files.schema), files.format), files.path, {}, files.rows)
@@ -280,7 +281,7 @@ class Table(StoredTable):
 
         A job can so write several tables side by side, and change none unless all writes succeed.
         """
-        self.ensure(rows.schema)._check_columns(rows.schema)
+        self.ensure(rows.schema).check_columns(rows.schema)
         with staging(self.spark) as stage:
             gone = [] if deleted is None else [deleted.select(*keys)]
             batch = stage.write(stack(rows.withColumn(_IS_NEW, F.lit(True)), *gone))
@@ -443,7 +444,7 @@ class PartitionedTable(StoredTable):
 
         A batch that was compacted is stored already, so its replay writes nothing.
         """
-        self._check_columns(content.schema, ignore=self.column)
+        self.check_columns(content.schema, ignore=self.column)
         table, partition = self.entry.describe(), partition_clause(self.column, _partition_name(value))
         if self.column == BATCH and value <= self._tags(table.folder).get("compacted", -1):
             return 0

@@ -7,7 +7,7 @@ from uuid import uuid4
 from shopvoice.command_line import main
 from shopvoice.models.registry import ModelRegistry
 from shopvoice.plans.reports import REPORTS
-from shopvoice.queries import changes_sql, reports_sql
+from shopvoice.queries import changes_sql, layers_sql, reports_sql
 from shopvoice.schemas import BRONZE_ORDERS, DRAFTS, ENRICHED, GOLD
 from shopvoice.sources.key_ranges import RANGE
 from tests.support import Calls, assert_matches_sql, frame, land
@@ -39,6 +39,8 @@ def test_refresh_check_report_and_apply_changes(spark, odd_dir, tmp_path, capsys
     assert run("prepare-changes")["ranges"][GOLD] == 1
     assert run("apply-changes", *inputs("order_changes", "review_changes"))["applied"] > 0
     assert_matches_sql(spark.table(f"{name}.{GOLD}").drop(RANGE), changes_sql.ANALYTICS_AFTER_CHANGES, odd_dir)
+    assert all(run("apply-export", *inputs("bronze_orders", "bronze_reviews"))["changed_orders"].values())
+    assert_matches_sql(spark.table(f"{name}.{GOLD}").drop(RANGE), layers_sql.CUSTOMER_ANALYTICS, odd_dir)
 
 
 def test_train_and_use_the_models(spark, odd_dir, tmp_path, capsys):
