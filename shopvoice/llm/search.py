@@ -5,16 +5,17 @@ in every document is spread over all segments. A search sends each segment the q
 with only the lists that they need; see :mod:`shopvoice.llm.maxscore` for what happens there.
 """
 
+import json
 import math
 import string
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopvoice.llm.maxscore import PAIR_REACH, Bm25, Segment
@@ -22,6 +23,7 @@ from shopvoice.llm.postings import DIRECTORY, LISTS, TERM_PATTERN, segments
 from shopvoice.llm.texts import or_empty, utf8
 from shopvoice.operators.joins import stack
 from shopvoice.operators.ranks import top_per_group
+from shopvoice.sources.files import Location
 from shopvoice.sources.scratch import materialize, write_intermediate
 
 SEGMENT_BYTES = 32 << 20
@@ -30,11 +32,13 @@ SEGMENTS_PER_SCOUT = 16
 
 _PAIR_LISTS = "segment long, key binary, docs binary, peak long"
 _HITS = "item_id long, doc_id long, score long"
+_TOTALS_FILE = "totals.json"
+_TOTALS = ("documents", "occurrences", "segments")
 
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """Posting ``lists`` and ``pairs`` in the shared folder, and the totals of the corpus."""
+    """Stored posting ``lists`` and ``pairs``, and the totals of the corpus."""
 
     lists: DataFrame
     pairs: DataFrame
@@ -66,6 +70,38 @@ class SearchIndex:
         no_pairs = docs.sparkSession.createDataFrame([], _PAIR_LISTS).limit(0)
         return cls(stored.read(docs.sparkSession), no_pairs, **stored.metrics, bm25=bm25)
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "SearchIndex":
+        """The index that :meth:`save` wrote, read in place."""
+        place = Location(spark, folder)
+        if not (place / _TOTALS_FILE).exists():
+            raise LookupError(f"{folder} holds no finished index")
+        totals = json.loads((place / _TOTALS_FILE).read_text())
+        lists = spark.read.schema(LISTS).parquet((place / "lists").path)
+        pairs = spark.read.schema(_PAIR_LISTS).parquet((place / "pairs").path)
+        return cls(lists, pairs, **totals | {"bm25": Bm25(**totals["bm25"])})
+
+    def save(self, folder: str) -> None:
+        """Keep the index for other sessions, in a folder that has none. The totals come last and mark it finished."""
+        place, totals = Location(self.lists.sparkSession, folder), {name: getattr(self, name) for name in _TOTALS}
+        self.lists.write.parquet((place / "lists").path)
+        self.pairs.write.parquet((place / "pairs").path)
+        (place / _TOTALS_FILE).create_text(json.dumps(totals | {"bm25": asdict(self.bm25)}))
+
+    def union(self, *others: "SearchIndex") -> "SearchIndex":
+        """One index over the documents of all, so that a growing corpus indexes each delivery only once.
+
+        Lists hold plain counts, so none is rewritten, and scores are exactly those of an index built in one go with
+        this one's ``bm25``. An id that several hold is a document in each. The joint maxima of pairs depend on the
+        totals and would be unsafe bounds now, so they are dropped until :meth:`with_pairs` finds them anew.
+        """
+        indexes, renumbered, free = (self, *others), [], 0
+        for index in indexes:
+            renumbered.append(index.lists.withColumn("segment", F.col("segment") + free))
+            free += (index.lists.agg(F.max("segment")).first()[0] or 0) + 1
+        totals = {name: sum(getattr(index, name) for index in indexes) for name in _TOTALS}
+        return replace(self, lists=stack(*renumbered), pairs=self.pairs.limit(0), **totals)
+
     def with_pairs(self, query_log: DataFrame, terms_per_task: int = TERMS_PER_TASK) -> "SearchIndex":
         """This index with intersection lists for the pairs of terms in the logged queries, in place of any others.
 

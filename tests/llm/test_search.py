@@ -9,6 +9,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from shopvoice.llm import queries, queries_sql
 from shopvoice.llm.maxscore import Bm25, Segment, pair_key
@@ -64,6 +65,26 @@ def test_empty_and_tiny_tables(spark, texts, asked):
     assert bag(found) == bag(by_scoring_all(rows, list(enumerate(asked)), 3))
 
 
+def test_a_saved_index_and_later_deliveries_rank_like_one_index(spark, tmp_path):
+    random, folder = Random(3), str(tmp_path / "index")
+    old, new = ([(first + n, zipf_text(random, size), None) for n in range(60)] for first, size in ((0, 10), (55, 90)))
+    asked = [(n, zipf_text(random, 8)) for n in range(10)]
+    items = frame(spark, asked, ITEMS)
+    with pytest.raises(LookupError, match="no finished index"):
+        SearchIndex.open(spark, folder)
+    built = SearchIndex.build(documents(spark, old)).with_pairs(items)
+    built.save(folder)
+    with pytest.raises(AnalysisException, match="already exists"):
+        built.save(folder)
+
+    saved = SearchIndex.open(spark, folder)
+    assert bag(saved.pairs.select("segment", "peak")) == bag(built.pairs.select("segment", "peak"))
+    assert bag(saved.search(items, 5)) == bag(by_scoring_all(old, asked, 5))
+    grown = saved.union(*(SearchIndex.build(documents(spark, rows)) for rows in ([], new)))
+    assert grown.pairs.isEmpty()
+    assert bag(grown.with_pairs(items).search(items, 5)) == bag(by_scoring_all(old + new, asked, 5))
+
+
 def test_pair_bounds_are_safe_and_skip_more_than_single_maxima():
     random = Random(2)
     rows = [(n, zipf_text(random, random.randint(20, 200))) for n in range(3000)]
