@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
@@ -55,6 +55,15 @@ class Folder(dict):
     def __call__(self, text: str) -> str:
         return " ".join(_NUMBER.sub("0", text).translate(self).split())
 
+    def origins(self, text: str) -> list[tuple[int, int]]:
+        """Where each folded word starts and ends in the text, together with the accents that follow it."""
+        ends = list(accumulate(len(self[ord(character)]) for character in text))
+        words = (word.span() for word in re.finditer("[^ ]+", text.translate(self)))
+        return [
+            (bisect_right(ends, start), max(bisect_left(ends, end) + 1, bisect_right(ends, end)))
+            for start, end in words
+        ]
+
     def __missing__(self, code: int) -> str:
         parts = _LATIN.get(chr(code)) or unicodedata.normalize("NFKD", chr(code))
         lowered = "".join(_LATIN.get(part, part.casefold()) for part in parts)
@@ -83,15 +92,39 @@ class Matcher:
         """
         plain = self._fold(text)
         found = self._find(plain)
-        spelt, symbols = _SYMBOL.subn(lambda symbol: _SYMBOL_LETTERS[symbol[0]], text)
+        spelt, symbols = _symbols_as_letters(text)
         return found | self._find(self._fold(spelt)) if symbols else found, plain.count(" ") + bool(plain)
 
+    def locate(self, text: str) -> list[tuple[int, int, int]]:
+        """The matches of both readings in order: start and end in the text's own code points, and place in ``terms``.
+
+        A stem's match covers its whole word.
+        """
+        located = set()
+        for reading in {text, _symbols_as_letters(text)[0]}:
+            words = self._fold(reading)
+            if found := self._spans(words):
+                spaces = [space.start() for space in re.finditer(" ", f" {words} ")]
+                origins = self._fold.origins(reading)
+                for start, end, number in found:
+                    first, last = origins[bisect_right(spaces, start)], origins[bisect_left(spaces, end) - 1]
+                    located.add((first[0], last[1], number))
+        return sorted(located)
+
     def _find(self, words: str) -> Counter[int]:
+        return Counter(number for _, _, number in self._spans(words))
+
+    def _spans(self, words: str) -> list[tuple[int, int, int]]:
+        """The matches outside the exceptions: in the padded words, the index before each and its last."""
         matches = self._automaton.iter(f" {words} ") if len(self._automaton) else ()
         spans = [(end - length, end, number) for end, (length, numbers) in matches for number in numbers]
         excepted = sorted((start, end) for start, end, number in spans if number == _EXCEPTION)
         starts, reach = [start for start, _ in excepted], [-1, *accumulate((end for _, end in excepted), max)]
-        return Counter(number for start, end, number in spans if reach[bisect_right(starts, start)] < end)
+        return [(start, end, number) for start, end, number in spans if reach[bisect_right(starts, start)] < end]
+
+
+def _symbols_as_letters(text: str) -> tuple[str, int]:
+    return _SYMBOL.subn(lambda symbol: _SYMBOL_LETTERS[symbol[0]], text)
 
 
 def _plain(character: str) -> str:

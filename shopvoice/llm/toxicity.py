@@ -29,6 +29,8 @@ _MIN_WORDS_PER_STEM = 3
 _RIDGE, _LASSO = 0.01, 0.03
 _FITTING_STEPS = 1000
 _MATCHES = pa.struct({"terms": pa.list_(pa.int32()), "densities": pa.list_(pa.float64())})
+_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "term": pa.string()})
+_MASKED = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
 
 @dataclass(frozen=True)
@@ -60,6 +62,19 @@ class ToxicLexicon:
         """The rows that score under the threshold, unchanged."""
         return restore(self.score(carry(docs, text=F.col("text"))).where(F.col("score") < threshold))
 
+    def mask(self, docs: DataFrame, min_weight: float = 0.0) -> DataFrame:
+        """Every row with ``*`` over the terms that weigh more than ``min_weight``, and with their ``spans``.
+
+        Use it on what :meth:`keep_clean` keeps, where a stray insult is too little to lose a long text for. A span
+        has a ``term``, and a ``start`` from 0 and an ``end`` in code points. Spans may overlap, and the ``text``
+        keeps its length. One without a match, null and empty included, is unchanged and has no spans.
+
+        Rows are handled one by one, as in :meth:`score`. A task holds some hundred times the longest text.
+        """
+        terms = sorted(term for term, weight in self.weights.items() if weight > min_weight)
+        found = carry(docs, text=F.col("text"), masked=_masked("text", terms, self.exceptions))
+        return restore(found, text=F.coalesce("masked.text", "text"), spans=F.col("masked.spans"))
+
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 
@@ -134,6 +149,25 @@ def _matches(text: ColumnOrName, terms: Sequence[str], exceptions: Sequence[str]
     return udf(utf8(text))
 
 
+def _masked(text: ColumnOrName, terms: Sequence[str], exceptions: Sequence[str]) -> Column:
+    """The ``spans`` of the terms, and the masked ``text``. That is null without spans, which spares its way back."""
+
+    def mask_one(matcher: Matcher, text: str) -> tuple[str | None, list[tuple[int, int, str]]]:
+        spans, pieces, done = [(start, end, terms[number]) for start, end, number in matcher.locate(text)], [], 0
+        for start, end, _ in spans:
+            pieces += [text[done:start], "*" * (end - max(start, done))]
+            done = max(done, end)
+        return "".join([*pieces, text[done:]]) if spans else None, spans
+
+    def mask_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matcher = Matcher(terms, exceptions)
+        for texts in batches:
+            yield pa.array([mask_one(matcher, one.as_py().decode(errors="replace")) for one in texts], _MASKED)
+
+    udf = F.arrow_udf(mask_all, "struct<text: string, spans: array<struct<start: int, end: int, term: string>>>")
+    return udf.asNondeterministic()(utf8(text))
+
+
 def _word_counts(examples: DataFrame) -> DataFrame:
     """In how many ``toxic`` and ``clean`` examples each folded word, or ``term``, occurs."""
 

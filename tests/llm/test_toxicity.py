@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter
+from itertools import accumulate
 from random import Random
 
 import pytest
@@ -49,13 +50,36 @@ def test_the_automaton_agrees_with_comparing_word_by_word():
         terms = [" ".join(random.choices(words, k=random.randint(1, 2))) + random.choice(["", "*"]) for _ in range(4)]
         exceptions = [" ".join(random.choices(words, k=random.randint(2, 3))) for _ in range(6)]
         excepted = [span for phrase in exceptions for span in spans(phrase, text)]
-        expected = Counter(
-            number
+        expected = [
+            (start, end, number)
             for number, term in enumerate(terms)
             for start, end in spans(term, text)
             if not any(low <= start and end <= high for low, high in excepted)
-        )
-        assert Matcher(terms, exceptions).count(", ".join(text)) == (expected, len(text))
+        ]
+        matcher, starts = Matcher(terms, exceptions), [0, *accumulate(len(word) + 2 for word in text)]
+        assert matcher.count(", ".join(text)) == (Counter(number for *_, number in expected), len(text))
+        located = [(starts[start], starts[end] + len(text[end]), number) for start, end, number in expected]
+        assert matcher.locate(", ".join(text)) == sorted(located)
+
+
+def test_masks_cover_the_disguised_spellings_and_nothing_else(spark):
+    masked = {
+        "ﬁne 12345 ½, 1D10TS! Pond scum.": "ﬁne 12345 ½, ******! Pond scum.",
+        "\U0001f600 $cum and id\u200biot\u0301, dumb": "\U0001f600 **** and *******, dumb",
+        "k1ll \n y0u, oh @idiot": "**********, oh @*****",
+        "真是笨蛋啊": "真是**啊",
+        "you idiot": "*********",
+        prose(2, 20_000) + " scum": prose(2, 20_000) + " ****",
+    }
+    lexicon = ToxicLexicon({**INSULTS.weights, "笨蛋": 3.0, "you idiot": 2.0}, INSULTS.exceptions)
+    rows = odd_rows() + [(5000, text, "b") for text in masked]
+    docs = documents(spark, rows).withColumns({"masked": F.lit("mine"), "spans": F.lit("mine")})
+    result = lexicon.mask(docs, min_weight=1.5)
+    found = result.collect()
+    assert bag(row[:3] for row in found) == bag((doc_id, masked.get(text, text), site) for doc_id, text, site in rows)
+    assert keeps_extra_columns(found) and all(bool(len(row.spans)) == (row.doc_id == 5000) for row in found)
+    assert [row.spans for row in found if row.text == "*********"] == [[(0, 9, "you idiot"), (4, 9, "idiot*")]]
+    assert plan_of(result).count("ArrowEvalPython") == 1 and lexicon.mask(docs.limit(0)).isEmpty()
 
 
 def test_scores_follow_the_density_in_the_whole_text_and_odd_rows_pass(spark):
