@@ -19,8 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopvoice.functions.expressions import sql_name
 from shopvoice.llm.frames import shuffle_partitions
 from shopvoice.llm.vectors import NEVER, as_matrix, checked, inner_products, steps, usable_vectors
+from shopvoice.operators.joins import match
 from shopvoice.operators.ranks import top_per_group
 from shopvoice.sources.scratch import materialize, write_intermediate
 
@@ -93,6 +95,27 @@ def mine_hard_negatives(
     return spark.createDataFrame(ordered.keys().mapPartitions(partial(fill_windows, mining=mining)), _TRIPLES)
 
 
+def training_examples(triples: DataFrame, rows: DataFrame, content: str = "text") -> DataFrame:
+    """Mined triples as a trainer reads them: per ``anchor_id`` and ``positive_id``, the ``content`` of each member.
+
+    ``anchor``, ``positive`` and the ``negatives`` come from the ``rows`` with those ``vec_id``; the last are in
+    rank order, like the ``negative_ids``. An unknown id gives null, of rows that share an id the smallest content
+    counts, repeated triples count once, and no triples give no rows. A row that is many anchors' negative is a hot
+    key of the join, which adaptive execution splits.
+    """
+    pair, places = ["anchor_id", "positive_id"], {"anchor_id": -1, "positive_id": 0, "negative_id": F.col("rank")}
+    members = (F.struct(F.lit(place).alias("place"), F.col(role).alias("vec_id")) for role, place in places.items())
+    wanted = materialize(triples.select(*pair, F.inline(F.array(*members))).distinct())
+    needed = rows.select("vec_id", F.col(sql_name(content)).alias("content"))
+    needed = needed.join(wanted.select("vec_id").distinct(), "vec_id", "semi")
+    filled = match(wanted, needed.groupBy("vec_id").agg(F.min("content").alias("content")), ["vec_id"])
+    in_order = F.sort_array(F.collect_list(F.struct("place", "vec_id", "content")))
+    examples = filled.groupBy(pair).agg(in_order.alias("all"))
+    contents, negatives = F.col("all.content"), F.slice("all", 3, F.array_size("all"))
+    named = {"anchor": contents[0], "positive": contents[1], "negatives": negatives["content"]}
+    return examples.withColumns({**named, "negative_ids": negatives["vec_id"]}).drop("all")
+
+
 def pack_key(anchor_id: int, score: int, vec_id: int, kind: int) -> bytes:
     """Bytes that sort by anchor, descending score and id. A positive goes before the negatives that tie with it."""
     return struct.pack(_KEY, anchor_id + _SIGN, _SIGN - 1 - score, kind, vec_id + _SIGN)

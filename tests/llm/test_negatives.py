@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopvoice.llm import queries, queries_sql
-from shopvoice.llm.negatives import Mining, fill_windows, mine_hard_negatives, pack_key
+from shopvoice.llm.negatives import Mining, fill_windows, mine_hard_negatives, pack_key, training_examples
 from tests.support import assert_matches_sql, bag, frame
 
 LABELLED = "vec_id bigint, vector array<bigint>, label string"
@@ -69,3 +69,13 @@ def test_windows_are_filled_before_an_anchors_keys_end():
 def test_the_sample_embeddings_agree_with_sql(spark, sample_dirs):
     data_dir = str(sample_dirs / "sf0.1")
     assert_matches_sql(queries.hard_negatives(spark, data_dir), queries_sql.HARD_NEGATIVES, data_dir)
+
+
+def test_training_examples_carry_each_members_content_in_rank_order(spark, as_if_large):
+    mined = [(1, 2, 2, 3), (1, 2, 1, 4), (1, 2, 1, 4), (2, 1, 1, 4), (2, 1, 2, 9)]
+    triples = frame(spark, mined, "anchor_id bigint, positive_id bigint, rank int, negative_id bigint")
+    texts = [(1, "one"), (2, ""), (3, None), (4, "four"), (4, "four again"), (None, "no id")]
+    rows = frame(spark, texts, "vec_id bigint, text string").withColumn("place", F.lit("mine"))
+    expected = [(1, 2, "one", "", ["four", None], [4, 3]), (2, 1, "", "one", ["four", None], [4, 9])]
+    assert bag(training_examples(triples, rows)) == bag(expected)
+    assert training_examples(triples.limit(0), rows).isEmpty()
