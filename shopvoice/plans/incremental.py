@@ -148,7 +148,7 @@ def merge_footprints(table: Table, changes: DataFrame, batch: Column) -> DataFra
     ranges = table.ranges(log.KEY)
     if ranges is None:
         raise ValueError(f"{table.name} has no ranges of orders yet, so its first merge rewrites all of it")
-    by_range = changes.groupBy(batch.alias("batch"), ranges.range_of_row().alias(RANGE))
+    by_range = ranges.place(changes).groupBy(batch.alias("batch"), RANGE)
     sizes = table.spark.table(table.name).groupBy(RANGE).count()
     touched = by_range.agg(F.count_distinct(*log.KEY).alias("orders")).join(sizes, RANGE, "left").fillna(0, ["count"])
     return touched.groupBy("batch").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructType, TimestampNTZType
 
-from shopvoice.functions.expressions import let, sql_list, sql_name
+from shopvoice.functions.expressions import computed_once, sql_list, sql_name
 
 RANGE = "key_range"
 RANGES_PER_TABLE = 32
@@ -22,6 +22,7 @@ MIN_ROWS_PER_RANGE = 500
 MAX_ROWS_PER_RANGE = 8_000_000
 
 _FIRST = "k"
+_POSITION = "_key_position"
 _ORDERED_BYTES = 24
 _SPLIT_AT = 1.5
 _SAMPLES_PER_RANGE = 400
@@ -55,22 +56,21 @@ class KeyRanges:
         start = F.hex(F.substring(texts[0], 1, _ORDERED_BYTES))
         return F.concat(F.lit(_FIRST), length, start, F.hex(F.crc32(F.concat(*texts))))
 
-    def range_of_row(self) -> Column:
-        """The last range that starts at or before the row's position, by binary search."""
-        starts = F.split(F.lit(" ".join(sorted(self.sizes))), " ")
-        strides = F.lit([1 << power for power in reversed(range(len(self.sizes).bit_length()))])
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``RANGE``: the last that starts at or before its position.
 
-        def search(position: Column) -> Column:
-            def step(at: Column, stride: Column) -> Column:
-                return F.when(F.get(starts, at + stride) <= position, at + stride).otherwise(at)
-
-            return F.get(starts, F.aggregate(strides, F.lit(0), step))
-
-        return let(self.position(), search)
+        The binary search takes a projection per step, because Spark compiles those and only interprets a lambda.
+        """
+        starts, at = F.split(F.lit(" ".join(sorted(self.sizes))), " "), F.col(RANGE)
+        rows = rows.withColumns({_POSITION: self.position(), RANGE: F.lit(0)})
+        for power in reversed(range((len(self.sizes) - 1).bit_length())):
+            ahead = at + (1 << power)
+            rows = rows.withColumn(RANGE, F.when(F.get(starts, ahead) <= F.col(_POSITION), ahead).otherwise(at))
+        return rows.withColumn(RANGE, computed_once(F.get(starts, at))).drop(_POSITION)
 
     def rows_per_range(self, rows: DataFrame, counted: Column | str = "*") -> dict[str, int]:
         """The ranges that these rows fall into, each with its number of non-null ``counted`` values."""
-        return dict(rows.groupBy(self.range_of_row()).agg(F.count(counted)).collect())
+        return dict(self.place(rows).groupBy(RANGE).agg(F.count(counted)).collect())
 
     def grown(self, added: Mapping[str, int]) -> KeyRanges:
         return replace(self, sizes={start: size + added.get(start, 0) for start, size in self.sizes.items()})
@@ -90,7 +90,7 @@ class KeyRanges:
         if not crowded:
             return self
         rate = min(1.0, _SAMPLES_PER_RANGE / aim, _MAX_SAMPLES / sum(self.sizes[start] for start in crowded))
-        drawn = rows.sample(rate, seed=0).select(self.range_of_row().alias(RANGE), self.position())
+        drawn = self.place(rows.sample(rate, seed=0)).select(RANGE, self.position())
         samples: dict[str, list[str]] = {start: [] for start in crowded}
         for start, position in in_ranges(drawn, crowded).collect():
             samples[start].append(position)

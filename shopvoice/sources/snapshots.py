@@ -50,7 +50,7 @@ def difference(table: Table, snapshot: DataFrame, keys: Sequence[str], stage: St
     table.recover()
     stored, ranges, columns = table.spark.table(table.name), table.ranges(keys), snapshot.drop(RANGE).columns
     if ranges and len(ranges.sizes) > 1:
-        snapshot = snapshot.withColumn(RANGE, ranges.range_of_row())
+        snapshot = ranges.place(snapshot)
         starts = [start for (start,) in _unequal_groups(stored, snapshot, [RANGE], columns).collect()]
         if len(starts) < len(ranges.sizes):
             stored, snapshot = in_ranges(stored, starts), stage.keep(in_ranges(snapshot, starts))

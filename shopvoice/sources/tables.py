@@ -363,7 +363,7 @@ class Table(StoredTable):
     ) -> tuple[_Version, dict]:
         """Write all ranges but the ``untouched``. A rebalance shares a range with a hot key among tasks."""
         ranges = ranges.split(ranges.sizes.keys() - untouched.keys(), rows)
-        placed = rows.withColumn(RANGE, ranges.range_of_row()).hint("rebalance", RANGE)
+        placed = ranges.place(rows).hint("rebalance", RANGE)
         return self._write_placed(placed, ranges, untouched, Layout(nullable(placed.schema), format, RANGE))
 
     def _write_placed(

@@ -70,7 +70,7 @@ def test_the_search_finds_the_last_start_at_or_before_each_position(spark):
     assert positions == sorted(positions)
     for count in (1, 2, 7, 8):
         starts = [*whole.sizes, *positions[5::13][:count]]
-        found = column(rows, KeyRanges(whole.keys, dict.fromkeys(starts, 1)).range_of_row())
+        found = column(KeyRanges(whole.keys, dict.fromkeys(starts, 1)).place(rows), RANGE)
         assert found == [max(start for start in starts if start <= position) for position in positions]
     with pytest.raises(TypeError, match="unlike value"):
         KeyRanges.single(rows.withColumn("value", F.lit(0.0)).schema, ["value"], 1)
