@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -11,13 +12,16 @@ from pyspark.sql import functions as F
 from shopvoice.functions.dates import timestamp
 from shopvoice.functions.expressions import ColumnOrName
 from shopvoice.operators.joins import match, stack
+from shopvoice.plans.editions import totals_kept_in_step
 from shopvoice.sources.namespace import Namespace
 from shopvoice.sources.scratch import staging
-from shopvoice.sources.tables import StoredTable
+from shopvoice.sources.tables import Revision, StoredTable
+from shopvoice.sources.threads import side_by_side
 
 ERASED = "erased_customers"
 
 _DIGEST = "customer_sha256"
+_TEXT = "_text_sha256"
 _REPORT = "table_name string, rows_before bigint, rows_erased bigint, rows_after bigint"
 
 
@@ -29,8 +33,9 @@ def erase_customers(namespace: Namespace, customers: DataFrame) -> DataFrame:
     author, as in a cache of model answers, stays only if a remaining review has it. Digests of the ids are kept,
     so that loads, streams and change logs do not bring these customers back; see :func:`without_erased`.
 
-    Nothing is recomputed or enriched again, and the same call finishes a run that stopped. Replaced versions
-    are then expired, and :meth:`Namespace.unused_folders` lists those that the library may not delete.
+    Only the key ranges, batches or unpartitioned tables that hold such a row are rewritten. Nothing is recomputed
+    or enriched again, and the same call finishes a run that stopped. Replaced versions are then expired, and
+    :meth:`Namespace.unused_folders` lists those that the library may not delete.
     """
     with staging(namespace.spark) as stage:
         erased = stage.keep(customers.select("customer_id").dropna().distinct())
@@ -40,13 +45,16 @@ def erase_customers(namespace: Namespace, customers: DataFrame) -> DataFrame:
         def having(column: str) -> list[str]:
             return [name for name, table in tables.items() if column in table.read().columns]
 
+        def clear(names: list[str], delete: Callable[[StoredTable], Revision]) -> list[tuple[str, int, int, int]]:
+            return side_by_side(namespace.spark, (partial(_counted, name, tables[name], delete) for name in names))
+
         owned = having("customer_id")
-        others = partial(match, lookup=erased, keys=["customer_id"], how="anti")
-        report = [(name, *_rewrite(tables[name], others)) for name in owned]
-        report += [(name, *_rewrite(tables[name], partial(_lines_of_others, erased))) for name in having("raw_line")]
+        with totals_kept_in_step(tables):
+            report = clear(owned, lambda table: table.delete(erased))
+        report += clear(having("raw_line"), partial(_delete_lines_naming, erased))
         reviews = [tables[name].read() for name in having("review_text") if name in owned]
-        texts = (name for name in having("review_text") if name not in owned)
-        report += [(name, *_rewrite(tables[name], partial(_texts_among, reviews))) for name in texts]
+        texts = [name for name in having("review_text") if name not in owned]
+        report += clear(texts, partial(_delete_texts_outside, reviews))
     namespace.expire()
     return namespace.spark.createDataFrame(report, _REPORT)
 
@@ -73,25 +81,33 @@ def _digest(text: ColumnOrName) -> Column:
     return F.sha2(text, 256)
 
 
-def _rewrite(table: StoredTable, remaining: partial[DataFrame]) -> tuple[int, int, int]:
-    """The rows before, erased and after. The join may scatter a partition over all tasks, so it is gathered again."""
-    before, column = table.read().count(), table.entry.describe().layout.partition_column
-    after = table.rewrite(lambda rows: remaining(rows).hint("rebalance", column) if column else remaining(rows))
-    return before, before - after, after
+def _counted(name: str, table: StoredTable, delete: Callable[[StoredTable], Revision]) -> tuple[str, int, int, int]:
+    table.recover()
+    before, erased = table.read().count(), delete(table).rows_affected
+    return name, before, erased, before - erased
 
 
-def _lines_of_others(erased: DataFrame, lines: DataFrame) -> DataFrame:
+def _delete_lines_naming(erased: DataFrame, table: StoredTable) -> Revision:
     def bare(text: ColumnOrName) -> Column:
         return F.regexp_replace(text, r"[^\p{L}\p{N}]", "").alias("name")
 
-    keyed = lines.withColumn("_line", _digest("raw_line"))
     pieces = F.array_union(F.split("raw_line", r"[,;:\t]"), F.split("raw_line", r"[,;:\s]"))
-    named = keyed.select("_line", F.explode(pieces).alias("piece")).select("_line", bare("piece"))
-    theirs = match(named.where(F.col("name") != ""), erased.select(bare("customer_id")), ["name"], "semi")
-    return match(keyed, theirs.select("_line").distinct(), ["_line"], "anti").drop("_line")
+    split = table.read().select(_digest("raw_line").alias(_TEXT), F.explode(pieces).alias("piece"))
+    named = split.select(_TEXT, bare("piece")).where(F.col("name") != "")
+    return _delete_texts(table, "raw_line", match(named, erased.select(bare("customer_id")), ["name"], "semi"))
 
 
-def _texts_among(reviews: list[DataFrame], texts: DataFrame) -> DataFrame:
-    digest = _digest("review_text").alias("_text")
+def _delete_texts_outside(reviews: list[DataFrame], table: StoredTable) -> Revision:
+    texts, digest = table.read(), _digest("review_text").alias(_TEXT)
     remaining = stack(*(rows.select(digest) for rows in [texts.limit(0), *reviews])).distinct()
-    return match(texts.select("*", digest), remaining, ["_text"], "semi").drop("_text")
+    return _delete_texts(table, "review_text", match(texts.select(digest), remaining, [_TEXT], "anti"))
+
+
+def _delete_texts(table: StoredTable, column: str, digests: DataFrame) -> Revision:
+    with staging(table.spark) as stage:
+        unwanted = stage.keep(digests.select(_TEXT).distinct())
+
+        def joined(how: str, rows: DataFrame) -> DataFrame:
+            return match(rows.withColumn(_TEXT, _digest(column)), unwanted, [_TEXT], how).drop(_TEXT)
+
+        return table.revise(partial(joined, "semi"), partial(joined, "anti"))

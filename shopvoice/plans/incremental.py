@@ -19,6 +19,7 @@ from shopvoice.operators import changes as log
 from shopvoice.operators import recent_dates, totals
 from shopvoice.operators.enrichment import Enricher, WordListEnricher, enrich_missing
 from shopvoice.operators.joins import match, stack
+from shopvoice.plans.editions import TOTALS, counted_editions
 from shopvoice.plans.erasure import without_erased
 from shopvoice.schemas import (
     BRONZE_ORDERS,
@@ -37,7 +38,6 @@ from shopvoice.sources.scratch import Stage, staging
 from shopvoice.sources.tables import Table
 from shopvoice.sources.threads import side_by_side
 
-TOTALS = "customer_totals"
 OUTDATED = "outdated_customers"
 
 _VERSION = [*log.KEY, "changed_at", "change_id"]
@@ -63,7 +63,7 @@ def apply_change_batch(
     who was erased acts as a delete.
 
     No history is read, but for two cases: a customer loses all of their recent order dates and has older ones,
-    or something else has written the tables, so that :func:`count_totals` must run.
+    or a job other than maintenance and erasure has written the tables, so that :func:`count_totals` must run.
     """
     offered = [(BRONZE_ORDERS, order_changes, ORDER_CHANGES), (BRONZE_REVIEWS, review_changes, REVIEW_CHANGES)]
     given = [(name, conform(rows, schema)) for name, rows, schema in offered if rows is not None]
@@ -238,7 +238,7 @@ def _update_customers(namespace: Namespace, stage: Stage) -> None:
 
 
 def _counted_versions(namespace: Namespace) -> str:
-    return " ".join(table.recover().folder for table in _existing(namespace, _COUNTED).values())
+    return counted_editions(_existing(namespace, _COUNTED))
 
 
 def _existing(namespace: Namespace, names: dict) -> dict[str, Table]:

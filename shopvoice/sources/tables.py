@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from hashlib import sha256
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from shopvoice.functions.expressions import sql_list, sql_name, sql_string
 from shopvoice.operators.joins import match, stack
 from shopvoice.sources.catalog import NULL_PARTITION, CatalogEntry, Definition, Description, Layout, partition_clause
 from shopvoice.sources.definitions import SavedDefinitions
@@ -38,12 +39,21 @@ _SWITCHING_TO = "shopvoice.switching_to"
 _IS_NEW = "_is_new"
 
 Content = DataFrame | Files
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class SchemaChangeError(ValueError):
     """A write would change a table's columns, and the caller did not ask for that."""
 
 
+@dataclass(frozen=True)
+class Revision:
+    """How many rows a change was aimed at, and how many were written for it."""
+
+    rows_affected: int
+    rows_written: int
+
+
 @dataclass(frozen=True)
 class _Version:
     """A finished write that nobody reads yet. ``partitions`` gives the folder of each partition value."""
@@ -60,6 +70,8 @@ class StoredTable(ABC):
     With ``keep_definition``, what the catalog knows of it is saved there too; see :class:`SavedDefinitions`.
     """
 
+    column: str
+
     def __init__(self, folder: Location, entry: CatalogEntry, format: str, keep_definition: bool):
         self.spark = folder.spark
         self.folder = folder
@@ -90,6 +102,10 @@ class StoredTable(ABC):
     def exists(self) -> bool:
         return self.entry.exists()
 
+    def recover(self) -> Description:
+        """The table as a writer finds it, once the work of any writer that died is undone."""
+        return self.entry.describe()
+
     def read(self) -> DataFrame:
         """The rows as they are now."""
         if not self.exists():
@@ -127,14 +143,39 @@ class StoredTable(ABC):
         """Write rows for this table and rejects for another in one pass, publishing neither."""
         return write_apart(rows, accepted, self._new_folder(), self._format_of_parts())
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], **tags: object) -> int:
+    def rewrite(self, change: Transform, **tags: object) -> int:
         """Replace the rows by ``change`` of them, in the same layout and under the same label.
 
         ``change`` sees the partition column too, and may drop or reorder rows but not alter their keys.
         """
         table = self.entry.describe()
         version = self._write(change(self.spark.table(self.name)), table.layout)
-        return self._publish(version, self._tags(table.folder) | tags)
+        return self._publish(version, self._tags(table.folder) | {"edition": None} | tags)
+
+    def delete(self, matching: DataFrame) -> Revision:
+        """Delete the rows that agree with a row of ``matching`` in all its columns, nulls included.
+
+        These need not be the table's keys. ``matching`` is read twice, so it should be stored; see :meth:`revise`.
+        """
+        joined = partial(match, lookup=matching.distinct(), keys=matching.columns)
+        return self.revise(partial(joined, how="semi"), partial(joined, how="anti"))
+
+    def revise(self, affected: Transform, change: Transform) -> Revision:
+        """A :meth:`rewrite` of only the partitions in which ``affected`` finds a row. Without one, nothing is written.
+
+        Finding them reads only the columns that ``affected`` needs. ``change`` gets all rows of those partitions,
+        and must pass on the others as they are. No partition is switched until all are written.
+        """
+        table, stored = self.recover(), self.spark.table(self.name)
+        if table.layout.partition_column != self.column:
+            found = affected(stored).count()
+            return Revision(found, self.rewrite(change) if found else 0)
+        value = f"coalesce(CAST({sql_name(self.column)} AS string), {sql_string(NULL_PARTITION)})"
+        hits = dict(affected(stored).groupBy(F.expr(value)).count().collect())
+        if not hits:
+            return Revision(0, 0)
+        changed = change(stored.where(f"{value} IN ({sql_list(sorted(hits))})")).hint("rebalance", self.column)
+        return Revision(sum(hits.values()), self._replace_partitions(table, hits.keys(), changed))
 
     def compact(self, rows_per_file: int) -> int:
         """Rewrite the table in files of about ``rows_per_file``, unless it has as few already; returns its rows."""
@@ -143,15 +184,16 @@ class StoredTable(ABC):
         needed = max(1, math.ceil(rows / rows_per_file))
         column = self.entry.describe().layout.partition_column
         partitions = self.entry.partitions() if column else []
+        rearrange = partial(self.rewrite, edition=self._edition_in(self.location))
         if column == BATCH and (len(partitions) > 1 or files > needed):
             newest = max(map(int, partitions))
             number = F.lit(newest).cast("long")
-            return self.rewrite(lambda found: found.withColumn(BATCH, number).repartition(needed), compacted=newest)
+            return rearrange(lambda found: found.withColumn(BATCH, number).repartition(needed), compacted=newest)
         if files < needed + max(1, len(partitions)):
             return rows
         if column:
-            return self.rewrite(lambda found: found.repartitionByRange(needed, column, F.xxhash64(*found.columns)))
-        return self.rewrite(lambda found: found.repartition(needed))
+            return rearrange(lambda found: found.repartitionByRange(needed, column, F.xxhash64(*found.columns)))
+        return rearrange(lambda found: found.repartition(needed))
 
     def versions(self) -> list[Location]:
         """Every folder that was written for this table, whether or not it is still read."""
@@ -184,6 +226,9 @@ class StoredTable(ABC):
     @abstractmethod
     def _needed_folders(self, table: Description) -> list[str]: ...
 
+    @abstractmethod
+    def _replace_partitions(self, table: Description, values: Collection[str], rows: DataFrame) -> int: ...
+
     def _new_folder(self) -> NewFolder:
         folder = NewFolder(self.folder, "version")
         self._written[folder.name] = folder
@@ -202,6 +247,18 @@ class StoredTable(ABC):
         partitions = {value: f"{files.path}/{columns[0]}={value}" for value in files.metrics.get("values", ())}
         return _Version(layout, files.path, partitions, files.rows)
 
+    def _write_partitions(self, rows: DataFrame, layout: Layout, values: Collection[str]) -> _Version:
+        """Write rows that lie in the partitions of these ``values``. One without rows gets a folder too."""
+        written = self._write(rows, layout)
+        folders = {value: f"{written.folder}/{self.column}={value}" for value in values}
+        for emptied in folders.keys() - written.partitions.keys():
+            Location(self.spark, folders[emptied], self.folder).make_folder()
+        return _Version(layout, written.folder, folders, written.rows)
+
+    def _move_partitions(self, folders: Mapping[str, str]) -> None:
+        clauses = {partition_clause(self.column, value): folder for value, folder in folders.items()}
+        side_by_side(self.spark, (partial(self.entry.move, folder, clause) for clause, folder in clauses.items()))
+
     def _publish(self, version: _Version, tags: dict, switch: Callable[[], None] | None = None) -> int | None:
         """The tags lie with the data, so they change in the same step as the rows."""
         if any(value is not None for value in tags.values()):
@@ -214,6 +271,9 @@ class StoredTable(ABC):
             self._definitions.save(version.layout.definition(version.folder, version.partitions))
         return version.rows
 
+    def _edition_in(self, folder: str) -> str:
+        return self._tags(folder).get("edition") or folder
+
     def _tags(self, folder: str) -> dict:
         file = Location(self.spark, f"{folder}/{_TAGS}")
         return {"load": folder} | (json.loads(file.read_text()) if file.exists() else {})
@@ -226,10 +286,17 @@ class Table(StoredTable):
     the partition column ``key_range`` after the others; :meth:`read` leaves it out.
     """
 
+    column = RANGE
+
     def __init__(self, folder: Location, entry: CatalogEntry, format: str, keep_definition: bool):
         super().__init__(folder, entry, format, keep_definition)
         self._replaced: list[list[OwnLocation]] = []
 
+    @property
+    def edition(self) -> str:
+        """For the table's writer: names the present rows. Compaction and new ranges leave it unchanged."""
+        return self._edition_in(self.recover().folder)
+
     def replace(
         self, content: Content, *, overwrite_schema: bool = False, label: str | None = None, keys: Sequence[str] = ()
     ) -> int | None:
@@ -302,13 +369,13 @@ class Table(StoredTable):
             stored = in_ranges(stored, ranges.rows_per_range(wanted))
         return match(stored.drop(RANGE), wanted.distinct(), wanted.columns, "semi")
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], **tags: object) -> int:
+    def rewrite(self, change: Transform, **tags: object) -> int:
         table = self.recover()
         if table.layout.partition_column != RANGE:
             return super().rewrite(change, **tags)
         old, placed = self._tags(table.folder), change(self.spark.table(self.name))
         version, new = self._write_placed(placed, KeyRanges(**old["ranges"]), {}, table.layout)
-        return self._publish(version, old | new | tags)
+        return self._publish(version, old | new | {"edition": None} | tags)
 
     def compact(self, rows_per_file: int) -> int:
         """Merges only ever split ranges, so a table that has too many is cut anew."""
@@ -322,14 +389,14 @@ class Table(StoredTable):
         table, rows = self.recover(), self.read()
         whole = KeyRanges.single(rows.schema, keys, rows.count())
         version, tags = self._write_ranges(rows, whole, {}, table.layout.format)
-        self._publish(version, self._tags(table.folder) | tags)
+        self._publish(version, self._tags(table.folder) | tags | {"edition": self.edition})
 
     def recover(self) -> Description:
         """Undo a merge whose writer died while it switched partitions. Every later write does this first."""
         table = self.entry.describe()
         for target in self._unfinished_switch(table):
             before, after = (self._tags(folder).get("folders", {}) for folder in (table.folder, target))
-            self._move_ranges({start: folder for start, folder in before.items() if after.get(start) != folder})
+            self._move_partitions({start: folder for start, folder in before.items() if after.get(start) != folder})
             self.entry.set_property(_SWITCHING_TO, "")
         return table
 
@@ -358,6 +425,14 @@ class Table(StoredTable):
 
         return finish
 
+    def _replace_partitions(self, table: Description, values: Collection[str], rows: DataFrame) -> int:
+        old = self._tags(table.folder)
+        untouched = {start: folder for start, folder in old["folders"].items() if start not in values}
+        version, tags = self._write_placed(rows, KeyRanges(**old["ranges"]), untouched, table.layout)
+        self._publish(version, old | tags | {"edition": None}, partial(self._switch, version, list(values)))
+        self._retire(list(old["folders"].values()), version)
+        return version.rows
+
     def _write_ranges(
         self, rows: DataFrame, ranges: KeyRanges, untouched: Mapping[str, str], format: str
     ) -> tuple[_Version, dict]:
@@ -369,27 +444,21 @@ class Table(StoredTable):
     def _write_placed(
         self, placed: DataFrame, ranges: KeyRanges, untouched: Mapping[str, str], layout: Layout
     ) -> tuple[_Version, dict]:
-        written = self._write(placed, layout)
-        folders = {start: f"{written.folder}/{RANGE}={start}" for start in ranges.sizes if start not in untouched}
-        for emptied in folders.keys() - written.partitions.keys():
-            Location(self.spark, folders[emptied], self.folder).make_folder()
-        version = _Version(layout, written.folder, {**untouched, **folders}, written.rows)
-        return version, {"ranges": asdict(ranges.rescaled(folders, written.rows)), "folders": version.partitions}
+        touched = [start for start in ranges.sizes if start not in untouched]
+        written = self._write_partitions(placed, layout, touched)
+        version = _Version(layout, written.folder, {**untouched, **written.partitions}, written.rows)
+        return version, {"ranges": asdict(ranges.rescaled(touched, written.rows)), "folders": version.partitions}
 
     def _switch(self, version: _Version, starts: Sequence[str]) -> None:
         """The catalog moves one partition at a time. Moving the table itself marks them all as done."""
         try:
             self.entry.set_property(_SWITCHING_TO, version.folder.rpartition("/")[2])
-            self._move_ranges({start: version.partitions[start] for start in starts})
+            self._move_partitions({start: version.partitions[start] for start in starts})
             self.entry.move(version.folder)
         except BaseException:
             self.recover()
             raise
 
-    def _move_ranges(self, folders: Mapping[str, str]) -> None:
-        moves = (partial(self.entry.move, folder, partition_clause(RANGE, start)) for start, folder in folders.items())
-        side_by_side(self.spark, moves)
-
     def _retire(self, earlier: Sequence[str], version: _Version) -> None:
         """Of the ``earlier`` folders, queue for removal those that this object wrote and that are now replaced."""
         current = {tuple(path.split("/")[-2:]) for path in version.partitions.values()}
@@ -452,10 +521,7 @@ class PartitionedTable(StoredTable):
             content = self.write(content)
         self.entry.add_partitions({partition: content.path})
         self.entry.move(content.path, partition)
-        if self._definitions:
-            saved = self._definitions.newest()
-            saved = saved or table.layout.definition(table.folder, self.entry.partition_folders(self.column))
-            self._definitions.save(Definition(saved.clauses, {**saved.partitions, partition: content.path}))
+        self._save_partitions(table, {_partition_name(value): content.path})
         return content.rows
 
     def append(self, content: Content) -> int | None:
@@ -463,6 +529,24 @@ class PartitionedTable(StoredTable):
         newest = max([self._tags(self.location).get("compacted", -1), *map(int, self.partitions())])
         return self.replace_partition(newest + 1, content)
 
+    def _replace_partitions(self, table: Description, values: Collection[str], rows: DataFrame) -> int:
+        """A switch that fails is undone. If the writer dies in it, each partition is wholly old or wholly new."""
+        version, before = self._write_partitions(rows, table.layout, values), self.entry.partition_folders(self.column)
+        try:
+            self._move_partitions(version.partitions)
+            self._save_partitions(table, version.partitions)
+        except BaseException:
+            self._move_partitions({value: before[value] for value in values})
+            raise
+        return version.rows
+
+    def _save_partitions(self, table: Description, folders: Mapping[str, str]) -> None:
+        if self._definitions:
+            saved = self._definitions.newest()
+            saved = saved or table.layout.definition(table.folder, self.entry.partition_folders(self.column))
+            moved = table.layout.definition(table.folder, folders).partitions
+            self._definitions.save(Definition(saved.clauses, {**saved.partitions, **moved}))
+
     def _needed_folders(self, table: Description) -> list[str]:
         return [table.folder, *self.entry.partition_folders(self.column).values()]
 
