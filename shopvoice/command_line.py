@@ -10,6 +10,7 @@ from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopvoice.functions.lexicon import ENGLISH, Lexicon
 from shopvoice.learning.certainty import ERROR_TARGET
@@ -21,6 +22,7 @@ from shopvoice.plans import campaign, cascade, cleaning, erasure, labelling, mai
 from shopvoice.plans.exports import apply_export
 from shopvoice.plans.incremental import apply_change_batch, prepare_for_changes
 from shopvoice.plans.model_work import CachedEnricher, cached_labeller
+from shopvoice.plans.relabelling import enrich_again
 from shopvoice.schemas import CATEGORIES
 from shopvoice.sources.dataset import Dataset
 from shopvoice.sources.namespace import SESSION_CATALOG, Namespace
@@ -65,6 +67,10 @@ def _apply_export(namespace: Namespace, arguments: Arguments) -> dict:
     return asdict(apply_export(namespace, *_inputs(namespace, arguments), _enricher(namespace, arguments)))
 
 
+def _enrich_again(namespace: Namespace, arguments: Arguments) -> dict:
+    return asdict(enrich_again(namespace, _enricher(namespace, arguments), F.expr(arguments.where)))
+
+
 def _check(namespace: Namespace, _: Arguments) -> dict:
     cleaning.reconcile_layers(namespace)
     return {"rows": {**cleaning.clean_orders(namespace), **cleaning.check_reviews(namespace)}}
@@ -216,6 +222,8 @@ def _parser() -> ArgumentParser:
         inputs.add_argument("--orders", required=inputs in (tables, files), metavar="PATH")
         inputs.add_argument("--reviews", required=inputs in (tables, files), metavar="PATH")
 
+    again = command("enrich-again", _enrich_again, enriching, "give stored reviews new answers and update gold")
+    again.add_argument("--where", default="true", help='a SQL condition on the enriched reviews: "sentiment IS NULL"')
     outreach = command("outreach", _outreach, target, "draft emails about the complaints that had none yet")
     outreach.add_argument("--day", type=date.fromisoformat, default=date.today(), help="by default today")
     outreach.add_argument("--model", help="the text model's name; by default the session's")

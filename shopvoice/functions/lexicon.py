@@ -52,6 +52,12 @@ class Lexicon:
         """A label's own words and the cues listed for it."""
         return sorted({*tokens_of(label), *self.cues.get(label, ())})
 
+    def differing_words(self, other: Lexicon) -> list[str]:
+        """The words that play a part in one of the two lexicons which they do not play in the other."""
+        lists = [(self.positive, other.positive), (self.negative, other.negative), (self.negators, other.negators)]
+        lists += [(self.cues.get(label, ()), other.cues.get(label, ())) for label in {*self.cues, *other.cues}]
+        return sorted({word for mine, theirs in lists for word in set(mine) ^ set(theirs)})
+
     def sentiment(self, text: ColumnOrName) -> Column:
         """``positive``, ``neutral`` or ``negative``; null for null text."""
         return sentiment_of(self.score_tokens(tokens(text)))

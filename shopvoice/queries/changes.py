@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopvoice.functions.dates import day_of
+from shopvoice.functions.lexicon import ENGLISH
 from shopvoice.operators import customers
 from shopvoice.operators.changes import KEY, apply_changes, latest_changes, time_slices
-from shopvoice.operators.enrichment import with_sentiment
+from shopvoice.operators.enrichment import WordListEnricher, with_sentiment
 from shopvoice.plans import layers
 from shopvoice.plans.incremental import apply_change_batch, merge_footprints
+from shopvoice.plans.relabelling import switch_word_lists
 from shopvoice.queries.common import namespace_over, word_lists
 from shopvoice.schemas import BRONZE_ORDERS, BRONZE_REVIEWS, ENRICHED, GOLD
 from shopvoice.sources.dataset import Dataset
@@ -56,6 +58,17 @@ def customer_analytics_incremental(spark: SparkSession, data_dir: str) -> DataFr
     return namespace.read(GOLD)
 
 
+def customer_analytics_relabelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored gold table after a switch from the built-in word lists to the dataset's, without a refresh."""
+    data = Dataset(spark, data_dir)
+    namespace = namespace_over(data, "relabelled_gold", BRONZE_ORDERS, BRONZE_REVIEWS)
+    layers.build_silver(namespace)
+    layers.build_enriched(namespace, WordListEnricher(ENGLISH))
+    layers.build_gold(namespace)
+    switch_word_lists(namespace, ENGLISH, word_lists(data))
+    return namespace.read(GOLD)
+
+
 def customer_analytics_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose gold row the change logs alter, and who newly needs outreach."""
     data = Dataset(spark, data_dir)
