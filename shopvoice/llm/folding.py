@@ -42,6 +42,9 @@ _SYMBOL_LETTERS = {"@": "a", "$": "s", "!": "i"}
 _LATIN = {alike: letter for letter, alikes in _LOOK_ALIKES.items() for alike in alikes}
 _SYMBOL = re.compile(r"[@$!](?:(?<!!)|(?=\w))")
 _NUMBER = re.compile(r"[0-9](?<![\w@$].)[0-9]*+(?![\w@$])")
+_RUN = re.compile(r"([a-z])\1*")
+_OVERSTRETCHED = re.compile(r"([a-z])\1\1\1+")
+_MIN_LETTERS_TO_VARY = 4
 _EXCEPTION = -1
 
 
@@ -49,11 +52,12 @@ class Folder(dict):
     """Reduces a text to plain lower-case words between single spaces. It remembers each character that it meets.
 
     Accents and invisible characters go, look-alikes become Latin letters, and an ideograph is a word of its own.
-    A number that stands alone spells nothing.
+    A number that stands alone spells nothing, and a stretched letter has one length however far it was stretched.
     """
 
     def __call__(self, text: str) -> str:
-        return " ".join(_NUMBER.sub("0", text).translate(self).split())
+        words = " ".join(_NUMBER.sub("0", text).translate(self).split())
+        return _OVERSTRETCHED.sub(lambda run: min(run[0], _stretched(run[1]), key=len), words)
 
     def origins(self, text: str) -> list[tuple[int, int]]:
         """Where each folded word starts and ends in the text, together with the accents that follow it."""
@@ -72,7 +76,11 @@ class Folder(dict):
 
 
 class Matcher:
-    """Counts ``terms`` outside the ``exceptions``. Each is whole words, or ends in ``STEM`` to allow any ending."""
+    """Counts ``terms`` outside the ``exceptions``. Each is whole words, or ends in ``STEM`` to allow any ending.
+
+    One of four or more Latin letters is also found with one letter stretched, as in "stuuupid", and if it is
+    a single word, with its letters apart, as in "s.c.u.m". These spellings are patterns of the same automaton.
+    """
 
     def __init__(self, terms: Sequence[str], exceptions: Iterable[str] = ()):
         self._fold = Folder()
@@ -80,9 +88,9 @@ class Matcher:
         for number, entry in [*enumerate(terms), *((_EXCEPTION, phrase) for phrase in exceptions)]:
             if not (words := self._fold(entry)):
                 raise ValueError(f"{entry!r} has no letters to match")
-            pattern = f" {words}" if entry.endswith(STEM) else f" {words} "
-            _, numbers = self._automaton.get(pattern, (0, ()))
-            self._automaton.add_word(pattern, (len(pattern), (*numbers, number)))
+            for pattern in _patterns(words, entry.endswith(STEM)):
+                _, numbers = self._automaton.get(pattern, (0, ()))
+                self._automaton.add_word(pattern, (len(pattern), (*numbers, number)))
         self._automaton.make_automaton()
 
     def count(self, text: str) -> tuple[Counter[int], int]:
@@ -123,6 +131,22 @@ class Matcher:
         return [(start, end, number) for start, end, number in spans if reach[bisect_right(starts, start)] < end]
 
 
+def _patterns(words: str, is_stem: bool) -> set[str]:
+    """The spellings of a folded entry, between the spaces that must surround them."""
+    plain = f" {words}" if is_stem else f" {words} "
+    if not words.isascii() or len(words.replace(" ", "")) < _MIN_LETTERS_TO_VARY:
+        return {plain}
+    # A stem's last letter may be stretched already, and a second pattern would count that word twice.
+    runs = (run for run in _RUN.finditer(plain) if run.end() < len(plain))
+    patterns = {plain, *(plain[: run.start()] + _stretched(run[1]) + plain[run.end() :] for run in runs)}
+    return patterns if " " in words else patterns | {f" {' '.join(words)} "}
+
+
+def _stretched(letter: str) -> str:
+    """A longer run than ordinary words have. With "l" folded into "i", "million" has four in a row."""
+    return letter * (5 if letter == "i" else 3)
+
+
 def _symbols_as_letters(text: str) -> tuple[str, int]:
     return _SYMBOL.subn(lambda symbol: _SYMBOL_LETTERS[symbol[0]], text)
 

@@ -34,6 +34,23 @@ def test_disguises_are_seen_through_and_harmless_text_is_not_matched(text, found
     assert [terms[number] for number in Matcher(terms, ["pond scum"]).count(text)[0].elements()] == found
 
 
+@pytest.mark.parametrize(
+    ("text", "covered"),
+    [
+        ("you are a S.C.U.M, a s c u m", ["S.C.U.M", "s c u m"]),
+        ("i-d-i-o-t-s", ["i-d-i-o-t"]),
+        ("scuuum or scuuuuuuuum or scummm", ["scuuum", "scuuuuuuuum", "scummm"]),
+        ("idi00000ts, idiotttt", ["idi00000ts", "idiotttt"]),
+        ("kill yoooou, killlllll you", ["kill yoooou", "killlllll you"]),
+        *((harmless, []) for harmless in ["la ville", "scuum", "s o t", "sooot", "s c u mble", "pond scuuum"]),
+    ],
+)
+def test_stretched_and_spelt_out_words_count_once_each(text, covered):
+    matcher = Matcher(["idiot*", "scum", "kill you", "sot", "vile"], ["pond scum"])
+    assert [text[start:end] for start, end, _ in matcher.locate(text)] == covered
+    assert matcher.count(text)[0].total() == len(covered)
+
+
 def test_the_automaton_agrees_with_comparing_word_by_word():
     random, words = Random(1), ["a", "ab", "abc", "b", "ba", "c"]
 
