@@ -57,7 +57,12 @@ class Mining:
 
 
 def mine_hard_negatives(
-    anchors: DataFrame, rows: DataFrame, mining: Mining = Mining(), vectors_per_task: int = VECTORS_PER_TASK
+    anchors: DataFrame,
+    rows: DataFrame,
+    mining: Mining = Mining(),
+    vectors_per_task: int = VECTORS_PER_TASK,
+    *,
+    excluded: DataFrame | None = None,
 ) -> DataFrame:
     """Training triples: ``anchor_id``, ``positive_id``, ``rank`` from 1, ``negative_id``, and both scores.
 
@@ -68,6 +73,10 @@ def mine_hard_negatives(
     Rows with a null id, label, vector or component take no part. Of the rows that share an id, the one with the
     smallest vector counts. Missing components are zeros. A positive whose score overflows a long is an error.
 
+    ``excluded`` has pairs of ``anchor_id`` and ``vec_id`` that are known to match despite their labels, such as near
+    copies. Such a row is no negative of that anchor, and the next in the window takes its rank. Null, repeated and
+    unknown pairs change nothing, and each goes only to the task that would score it.
+
     Every anchor meets every row, in tasks of about ``vectors_per_task`` of each that are drawn by id, so a common
     label or vector makes none larger. A task passes on only the pairs that would fill a window from its own
     rows, which include all that fill it in the end. Nothing is broadcast or collected.
@@ -80,6 +89,8 @@ def mine_hard_negatives(
 
     def scored(asking: DataFrame, kind: int) -> DataFrame:
         left = asking.withColumns({"anchor_part": _own(anchor_parts), "row_part": _every(row_parts)})
+        if kind == _NEGATIVE and excluded is not None:
+            left = left.join(_exclusions(excluded, rows, row_parts), ["vec_id", "row_part"], "left")
         right = rows.withColumns({"anchor_part": _every(anchor_parts), "row_part": _own(row_parts)})
         tasks = left.groupBy("anchor_part", "row_part").cogroup(right.groupBy("anchor_part", "row_part"))
         return tasks.applyInArrow(lambda these, those: _chosen_pairs(these, those, kind, mining), _PAIRS)
@@ -159,6 +170,14 @@ def _every(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
+def _exclusions(pairs: DataFrame, rows: DataFrame, row_parts: int) -> DataFrame:
+    """Per anchor's ``vec_id`` and ``row_part``, the ``excluded`` ids: never more than that part has rows."""
+    typed = pairs.select(*(F.col(name).cast("long") for name in ("anchor_id", "vec_id"))).dropna()
+    known = typed.join(rows.select("vec_id"), "vec_id", "semi")
+    lists = known.groupBy("anchor_id", _own(row_parts).alias("row_part")).agg(F.collect_set("vec_id").alias("excluded"))
+    return lists.withColumnRenamed("anchor_id", "vec_id")
+
+
 def _chosen_pairs(anchors: pa.Table, rows: pa.Table, kind: int, mining: Mining) -> pa.Table:
     """Score a few anchors at a time against all of a task's rows, and keep the best pairs of one ``kind``."""
     found = [np.empty((3, 0), np.int64)]
@@ -175,6 +194,8 @@ def _chosen_pairs(anchors: pa.Table, rows: pa.Table, kind: int, mining: Mining)
                 if kind == _POSITIVE:
                     best = _best_within(scores, [(NEVER + 1, -(NEVER + 1))], mining.positives)
                 else:
+                    if excluded := anchor.get("excluded"):
+                        scores[ids.searchsorted(excluded)] = NEVER
                     best = _best_within(scores, map(mining.window, anchor["positive_scores"]), mining.negatives)
                 found.append(np.stack([np.full(len(best), anchor["vec_id"]), scores[best], ids[best]]))
     return pa.table(list(np.hstack(found)), ["anchor_id", "score", "vec_id"])

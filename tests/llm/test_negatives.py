@@ -13,7 +13,7 @@ from tests.support import assert_matches_sql, bag, frame
 LABELLED = "vec_id bigint, vector array<bigint>, label string"
 
 
-def by_all_pairs(anchors, rows, mining):
+def by_all_pairs(anchors, rows, mining, excluded=()):
     for anchor_id, anchor, label in anchors:
         others = [row for row in rows if row[0] != anchor_id]
         scored = [(sum(a * b for a, b in zip(anchor, vector)), key, theirs == label) for key, vector, theirs in others]
@@ -21,6 +21,7 @@ def by_all_pairs(anchors, rows, mining):
         for top, positive_id, _ in [pair for pair in scored if pair[2]][: mining.positives]:
             low, high = mining.lowest_percent * top, mining.highest_percent * top
             fitting = [(key, score) for score, key, same in scored if not same and low <= 100 * score <= high]
+            fitting = [(key, score) for key, score in fitting if (anchor_id, key) not in excluded]
             for rank, (key, score) in enumerate(fitting[: mining.negatives], start=1):
                 yield anchor_id, positive_id, rank, key, top, score
 
@@ -42,6 +43,19 @@ def test_triples_are_exact(spark, kind, mining):
     assert bag(found) == expected and len(expected) > 100
 
 
+def test_known_matches_give_up_their_ranks_to_the_next_negatives(spark):
+    random, mining = np.random.default_rng(9), Mining(2, 3)
+    rows = [(key, random.integers(-50, 50, 6).tolist(), "abc"[key % 3]) for key in range(150)]
+    anchors = rows[::10]
+    plain = list(by_all_pairs(anchors, rows, mining))
+    pairs = [(triple[0], triple[3]) for triple in plain if triple[2] == 1] + [(10, key) for key in range(150)]
+    odd = [pairs[0], (None, 1), (0, None), (0, 999), (999, 0)]
+    excluded = frame(spark, pairs + odd, "anchor_id int, vec_id int").withColumn("row_part", F.lit("mine"))
+    sides = (frame(spark, side, LABELLED) for side in (anchors, rows))
+    found = bag(mine_hard_negatives(*sides, mining, 40, excluded=excluded))
+    assert found == bag(by_all_pairs(anchors, rows, mining, set(pairs))) and len(found) == len(plain) - 6
+
+
 def test_odd_rows_and_empty_tables(spark):
     usable = [(5, [10, 0], "a"), (6, [10, 0], "a"), (7, [0, 1], "a"), (8, [-3], "a"), (1, [0, 0], "b"), (2, [3], "b")]
     others = [usable[0], (2, [9], "a"), (None, [5], "b"), (3, None, "b"), (4, [5, None], "b"), (9, [5], None)]
