@@ -35,6 +35,35 @@ def segments(docs: pa.RecordBatch, max_bytes: int) -> Iterator[dict[str, pa.Arra
                 yield _invert(part["doc_id"][rows].to_numpy(), counted)
 
 
+def ids_in(directories: pa.Array) -> pa.Array:
+    """The ``docs`` of directories as lists of ids."""
+    return pa.array([np.frombuffer(docs.as_py(), "<i8") for docs in directories], pa.list_(pa.int64()))
+
+
+def without_documents(lists: pa.Table, removed: pa.Table) -> pa.Table:
+    """One segment's ``LISTS`` without the ``doc_id`` values of ``removed``; no rows if it has no term left."""
+    is_directory = pc.equal(lists["key"], DIRECTORY)
+    directory, terms = lists.filter(is_directory).to_pylist()[0], lists.filter(pc.invert(is_directory))
+    ids = np.frombuffer(directory["docs"], "<i8")
+    stays = ~np.isin(ids, removed["doc_id"].to_numpy())
+    places = np.frombuffer(b"".join(terms["docs"].to_pylist()), PLACE)
+    kept = stays[places]
+    if not kept.any():
+        return lists.slice(0, 0)
+    counts = counts_of(b"".join(terms["counts"].to_pylist()), len(places))[kept]
+    old_sizes = terms["documents"].to_numpy()
+    sizes = np.add.reduceat(kept, np.cumsum(old_sizes) - old_sizes, dtype=np.int64)
+    left = _Counted(
+        terms["key"].combine_chunks().filter(sizes > 0),
+        sizes[sizes > 0],
+        (np.cumsum(stays) - 1).astype(PLACE)[places[kept]],
+        counts.astype(np.min_scalar_type(counts.max())),
+        counts_of(directory["counts"], len(ids))[stays],
+    )
+    columns = _invert(ids[stays], [left])
+    return pa.table({"segment": lists["segment"][: len(columns["key"])], **columns})
+
+
 def counts_of(packed: bytes, documents: int) -> np.ndarray:
     """The ``counts`` of a list, which are stored as narrowly as its segment allows."""
     return np.frombuffer(packed, f"<u{len(packed) // documents}").astype(np.int64)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopvoice.llm.maxscore import PAIR_REACH, Bm25, Segment
-from shopvoice.llm.postings import DIRECTORY, LISTS, TERM_PATTERN, segments
+from shopvoice.llm.postings import DIRECTORY, LISTS, TERM_PATTERN, ids_in, segments, without_documents
 from shopvoice.llm.texts import or_empty, utf8
 from shopvoice.operators.joins import stack
 from shopvoice.operators.ranks import top_per_group
@@ -61,12 +61,8 @@ class SearchIndex:
             for number, lists in enumerate(inverted, TaskContext.get().partitionId() << 32):
                 yield pa.record_batch({"segment": np.full(len(lists["key"]), number), **lists})
 
-        def total(value: Column) -> Column:
-            return F.coalesce(F.sum(F.when(F.col("key") == F.lit(DIRECTORY), value)), F.lit(0))
-
         texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).dropna()
-        totals = {name: total(F.col(name)) for name in ("documents", "occurrences")}
-        stored = write_intermediate(texts.mapInArrow(invert, LISTS), **totals, segments=total(F.lit(1)))
+        stored = write_intermediate(texts.mapInArrow(invert, LISTS), **_totals())
         no_pairs = docs.sparkSession.createDataFrame([], _PAIR_LISTS).limit(0)
         return cls(stored.read(docs.sparkSession), no_pairs, **stored.metrics, bm25=bm25)
 
@@ -102,6 +98,23 @@ class SearchIndex:
         totals = {name: sum(getattr(index, name) for index in indexes) for name in _TOTALS}
         return replace(self, lists=stack(*renumbered), pairs=self.pairs.limit(0), **totals)
 
+    def without(self, removed: DataFrame) -> "SearchIndex":
+        """The index as if it had never held any ``doc_id`` of ``removed``, as after a takedown. No text is read.
+
+        Only the segments that hold such an id are rewritten, and scores are exactly those of an index of the other
+        documents. Null, repeated and unknown ids change nothing. Pairs are dropped, as in :meth:`union`, which can
+        then add new versions of edited documents. A folder that the index was saved in is not changed.
+        """
+        directories = self.lists.where(F.col("key") == F.lit(DIRECTORY))
+        held = directories.select("segment", F.explode(F.arrow_udf(ids_in, "array<long>")("docs")).alias("doc_id"))
+        found = materialize(held.join(removed.select(F.col("doc_id").cast("long")).distinct(), "doc_id", "semi"))
+        touched = materialize(found.select("segment").distinct())
+        tasks = self.lists.join(touched, "segment", "semi").groupBy("segment").cogroup(found.groupBy("segment"))
+        rewritten = materialize(tasks.applyInArrow(without_documents, LISTS))
+        lists = stack(self.lists.join(touched, "segment", "anti"), rewritten)
+        totals = lists.agg(*(total.alias(name) for name, total in _totals().items())).first()
+        return replace(self, lists=lists, pairs=self.pairs.limit(0), **totals.asDict())
+
     def with_pairs(self, query_log: DataFrame, terms_per_task: int = TERMS_PER_TASK) -> "SearchIndex":
         """This index with intersection lists for the pairs of terms in the logged queries, in place of any others.
 
@@ -187,6 +200,13 @@ class SearchIndex:
         return lists.join(wanted, "key").groupBy("segment", "part").applyInArrow(run, schema)
 
 
+def _totals() -> dict[str, Column]:
+    """The totals of an index as aggregates over its lists."""
+    values = zip(_TOTALS, (F.col("documents"), F.col("occurrences"), F.lit(1)), strict=True)
+    is_directory = F.col("key") == F.lit(DIRECTORY)
+    return {name: F.coalesce(F.sum(F.when(is_directory, value)), F.lit(0)) for name, value in values}
+
+
 def _pairs(terms: DataFrame) -> DataFrame:
     """Each ``item_id``'s pairs: their ``key``, and the key and weight of both ``ends``."""
     term, by_weight = F.struct("key", "weight"), Window.partitionBy("item_id").orderBy("weight", "key")

@@ -85,6 +85,21 @@ def test_a_saved_index_and_later_deliveries_rank_like_one_index(spark, tmp_path)
     assert bag(grown.with_pairs(items).search(items, 5)) == bag(by_scoring_all(old + new, asked, 5))
 
 
+def test_removed_documents_leave_no_trace_in_lists_or_scores(spark, as_if_large):
+    random = Random(4)
+    rows = [(n, zipf_text(random, 20), None) for n in range(80)]
+    rows += [(3, "w1 again", None), (80, "secret " * 300, None), (81, "?!", None), (82, "w2 " * 300, None)]
+    gone, asked = [*range(20), 50, 80], [(n, f"secret {zipf_text(random, 8)}") for n in range(10)]
+    index = SearchIndex.build(documents(spark, rows), segment_bytes=1200)
+    smaller = index.without(frame(spark, zip([*gone, 3, None, 999]), "doc_id int"))
+    left = [row for row in rows if row[0] not in gone]
+    assert bag(smaller.search(frame(spark, asked, ITEMS), 5)) == bag(by_scoring_all(left, asked, 5))
+    terms = {term for _, text, _ in left for term in terms_of(text)}
+    assert {bytes(row.key) for row in smaller.lists.collect()} == {b"", *terms}
+    emptied = smaller.without(documents(spark, rows))
+    assert (emptied.documents, emptied.occurrences, emptied.segments) == (0, 0, 0)
+
+
 def test_pair_bounds_are_safe_and_skip_more_than_single_maxima():
     random = Random(2)
     rows = [(n, zipf_text(random, random.randint(20, 200))) for n in range(3000)]
