@@ -10,7 +10,7 @@ from shopvoice.plans.reports import REPORTS
 from shopvoice.queries import changes_sql, layers_sql, reports_sql
 from shopvoice.schemas import BRONZE_ORDERS, DRAFTS, ENRICHED, GOLD
 from shopvoice.sources.key_ranges import RANGE
-from tests.support import Calls, assert_matches_sql, frame, land
+from tests.support import Calls, assert_matches_sql, column, frame, land
 
 
 def commands(tmp_path, capsys):
@@ -76,6 +76,9 @@ def test_files_enriched_by_a_text_model_a_repeated_run_and_upkeep(spark, tmp_pat
     assert (first["rows"][ENRICHED], first["rows"][DRAFTS], first["skipped"]) == (2, 1, [])
     assert second == first and sum(prompt.endswith("Awful.") for prompt in calls.texts()) == 1
 
+    assert run("enrich-again", "--where", "review_summary = 'Cross.'")["texts_enriched"] == 1
+    assert column(spark.table(f"{name}.{ENRICHED}"), "review_summary") == ["Awful."] * 2
+
     assert all(table["rows_before"] == table["rows_after"] for table in run("maintain")["tables"])
     frame(spark, [("A",)], "customer_id string").write.parquet(str(tmp_path / "requests"))
     erased = run("erase", "--customers", tmp_path / "requests")
