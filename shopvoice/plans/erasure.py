@@ -15,7 +15,7 @@ from shopvoice.operators.joins import match, stack
 from shopvoice.plans.editions import totals_kept_in_step
 from shopvoice.sources.namespace import Namespace
 from shopvoice.sources.scratch import staging
-from shopvoice.sources.tables import Revision, StoredTable
+from shopvoice.sources.tables import Revision, StoredTable, Table
 from shopvoice.sources.threads import side_by_side
 
 ERASED = "erased_customers"
@@ -33,9 +33,10 @@ def erase_customers(namespace: Namespace, customers: DataFrame) -> DataFrame:
     author, as in a cache of model answers, stays only if a remaining review has it. Digests of the ids are kept,
     so that loads, streams and change logs do not bring these customers back; see :func:`without_erased`.
 
-    Only the key ranges, batches or unpartitioned tables that hold such a row are rewritten. Nothing is recomputed
-    or enriched again, and the same call finishes a run that stopped. Replaced versions are then expired, and
-    :meth:`Namespace.unused_folders` lists those that the library may not delete.
+    Only the key ranges, batches or unpartitioned tables that hold such a row are rewritten, and a table with a range
+    that is named after such an id. Nothing is recomputed or enriched again, and the same call finishes a run that
+    stopped. Replaced versions are then expired, and :meth:`Namespace.unused_folders` lists those that the library
+    may not delete.
     """
     with staging(namespace.spark) as stage:
         erased = stage.keep(customers.select("customer_id").dropna().distinct())
@@ -50,7 +51,7 @@ def erase_customers(namespace: Namespace, customers: DataFrame) -> DataFrame:
 
         owned = having("customer_id")
         with totals_kept_in_step(tables):
-            report = clear(owned, lambda table: table.delete(erased))
+            report = clear(owned, partial(_delete_customers, erased))
         report += clear(having("raw_line"), partial(_delete_lines_naming, erased))
         reviews = [tables[name].read() for name in having("review_text") if name in owned]
         texts = [name for name in having("review_text") if name not in owned]
@@ -87,6 +88,13 @@ def _counted(name: str, table: StoredTable, delete: Callable[[StoredTable], Revi
     return name, before, erased, before - erased
 
 
+def _delete_customers(erased: DataFrame, table: StoredTable) -> Revision:
+    revision = table.delete(erased)
+    if isinstance(table, Table):
+        table.forget(erased)
+    return revision
+
+
 def _delete_lines_naming(erased: DataFrame, table: StoredTable) -> Revision:
     def bare(text: ColumnOrName) -> Column:
         return F.regexp_replace(text, r"[^\p{L}\p{N}]", "").alias("name")

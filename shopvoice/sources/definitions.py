@@ -29,12 +29,27 @@ class SavedDefinitions:
 
     def newest(self) -> Definition | None:
         """The last definition that was saved whole."""
-        for name in reversed(self._names()):
-            try:
-                return Definition(**json.loads((self._folder / name).read_text()))
-            except json.JSONDecodeError:
-                log.warning("%s/%s was cut short; using the definition before it", self._folder.path, name)
-        return None
+        return next(filter(None, map(self._read, reversed(self._names()))), None)
+
+    def superseded(self) -> list[Location]:
+        """The older files that name a partition which is gone. A range is named after a key, which may be erased."""
+        whole = {name: saved for name in self._names() if (saved := self._read(name))}
+        present = whole[max(whole)].partitions.keys() if whole else set()
+        return [self._folder / name for name, saved in whole.items() if saved.partitions.keys() - present]
+
+    def expire(self) -> None:
+        """Remove the :meth:`superseded` files that this object saved."""
+        superseded = {file.name for file in self.superseded()} if len(self._own) > 1 else set()
+        for file in [own for own in self._own if own.name in superseded]:
+            file.discard()
+            self._own.remove(file)
+
+    def _read(self, name: str) -> Definition | None:
+        try:
+            return Definition(**json.loads((self._folder / name).read_text()))
+        except json.JSONDecodeError:
+            log.warning("%s/%s was cut short and is ignored", self._folder.path, name)
+            return None
 
     def _names(self) -> list[str]:
         return [name for name in self._folder.names() if name.endswith(".json")]

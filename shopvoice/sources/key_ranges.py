@@ -51,10 +51,15 @@ class KeyRanges:
 
     def position(self) -> Column:
         """A short hex string that sorts by the first key column, shorter values first, and then by a hash."""
-        texts = [F.coalesce(F.col(sql_name(key)).cast("string"), F.lit("")).cast("binary") for key in self.keys]
-        length = F.lpad(F.hex(F.least(F.length(texts[0]), F.lit(255))), 2, "0")
-        start = F.hex(F.substring(texts[0], 1, _ORDERED_BYTES))
-        return F.concat(F.lit(_FIRST), length, start, F.hex(F.crc32(F.concat(*texts))))
+        return F.concat(_spelt(self.keys[0]), F.hex(F.crc32(F.concat(*map(_bytes_of, self.keys)))))
+
+    def are_named_after(self, rows: DataFrame) -> bool:
+        """Whether the name of a range spells out the first key column of one of these rows."""
+        starts = self.sizes.keys() - {_FIRST}
+        if not starts or self.keys[0] not in rows.columns:
+            return False
+        spelt = {start[: 3 + 2 * min(int(start[1:3], 16), _ORDERED_BYTES)] for start in starts}
+        return not in_ranges(rows.select(_spelt(self.keys[0]).alias(RANGE)), spelt).isEmpty()
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``RANGE``: the last that starts at or before its position.
@@ -116,3 +121,13 @@ class KeyRanges:
 def in_ranges(rows: DataFrame, starts: Collection[str]) -> DataFrame:
     """The rows of some ranges. From a table, only those partitions are read."""
     return rows.where(f"{RANGE} IN ({sql_list(sorted(starts))})" if starts else "false")
+
+
+def _bytes_of(key: str) -> Column:
+    return F.coalesce(F.col(sql_name(key)).cast("string"), F.lit("")).cast("binary")
+
+
+def _spelt(key: str) -> Column:
+    """How a position begins: a letter, two hex digits for the value's length, and its first bytes in hex."""
+    length = F.lpad(F.hex(F.least(F.length(_bytes_of(key)), F.lit(255))), 2, "0")
+    return F.concat(F.lit(_FIRST), length, F.hex(F.substring(_bytes_of(key), 1, _ORDERED_BYTES)))

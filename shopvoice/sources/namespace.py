@@ -78,6 +78,10 @@ class Namespace:
         """The current rows of a stored table of either kind."""
         return (self._tables.get(name) or self._new(name, Table)).read()
 
+    def snapshot(self, name: str) -> DataFrame:
+        """The same for a job that runs beside the table's writer; see :meth:`StoredTable.snapshot`."""
+        return (self._tables.get(name) or self._new(name, Table)).snapshot()
+
     def stored_tables(self) -> dict[str, StoredTable]:
         """The tables that have been written here, by name. Those of other tools are not among them."""
         found = {}

@@ -112,6 +112,19 @@ class StoredTable(ABC):
             raise LookupError(f"the table {self.name} has not been written yet")
         return self.spark.table(self.name).drop(RANGE)
 
+    def snapshot(self) -> DataFrame:
+        """For a reader beside a merging writer: all key ranges as the last finished write left them.
+
+        Unlike :meth:`read`, it shows no part of a merge that is being switched, or whose writer died in the switch,
+        and none of a later one. It works until those ranges are expired. A table without ranges is simply read.
+        """
+        rows = self.read()
+        table = self.entry.describe()
+        if table.layout.partition_column != RANGE:
+            return rows
+        folders = list(self._tags(table.folder)["folders"].values())
+        return self.spark.read.schema(rows.schema).load(folders, table.layout.format)
+
     def ensure(self, schema: StructType) -> Self:
         """This table, created empty if it has not been written yet."""
         if not self.exists():
@@ -205,8 +218,9 @@ class StoredTable(ABC):
         return {name for end in ends for name in (*end, "/".join(end))}
 
     def unused_folders(self, in_use: set[str]) -> list[Location]:
-        """The versions that are not ``in_use``, and the replaced partitions inside those that are."""
-        return [folder for version in self.versions() for folder in _unused_parts(version, in_use)]
+        """The versions that are not ``in_use``, replaced partitions inside the others, and superseded definitions."""
+        superseded = self._definitions.superseded() if self._definitions else []
+        return [folder for version in self.versions() for folder in _unused_parts(version, in_use)] + superseded
 
     def expire(self, in_use: set[str], keep: int = 0) -> None:
         """Remove the :meth:`unused_folders` that this object wrote, but for those of the newest ``keep`` versions."""
@@ -214,6 +228,8 @@ class StoredTable(ABC):
         unused = list(filter(None, own))
         for folders in unused[: max(0, len(unused) - keep)]:
             self._discard(folders)
+        if self._definitions:
+            self._definitions.expire()
 
     def _discard(self, folders: Sequence[OwnLocation]) -> None:
         for folder in folders:
@@ -391,6 +407,15 @@ class Table(StoredTable):
         version, tags = self._write_ranges(rows, whole, {}, table.layout.format)
         self._publish(version, self._tags(table.folder) | tags | {"edition": self.edition})
 
+    def forget(self, deleted: DataFrame) -> None:
+        """Cut the table anew if one of its ranges is still named after a key of these ``deleted`` rows.
+
+        Only one key in a range gives it its name, so this seldom writes anything.
+        """
+        ranges = self._tags(self.recover().folder).get("ranges")
+        if ranges and KeyRanges(**ranges).are_named_after(deleted):
+            self.cut(ranges["keys"])
+
     def recover(self) -> Description:
         """Undo a merge whose writer died while it switched partitions. Every later write does this first."""
         table = self.entry.describe()

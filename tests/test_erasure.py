@@ -13,6 +13,7 @@ from shopvoice.plans.model_work import ANSWERS, CachedEnricher
 from shopvoice.plans.refresh import RefreshOptions, refresh_from_files
 from shopvoice.queries import upkeep
 from shopvoice.schemas import BRONZE_ORDERS, GOLD, ORDER_CHANGES, ORDERS, REJECTED_ORDER_LINES, REVIEWS, SILVER
+from shopvoice.sources import key_ranges
 from shopvoice.streaming import aggregates, ingest
 from shopvoice.streaming.sources import landed_tables
 from tests.odd_tables import odd_tables
@@ -49,6 +50,25 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_trace_in_the_files(spark, n
     assert namespace.unused_folders() == list(files_mentioning(namespace, "gone")) == []
 
 
+@pytest.mark.parametrize("keys", [["customer_id"], ["customer_id", "page"]])
+def test_no_range_stays_named_after_an_erased_customer(spark, namespace, monkeypatch, keys):
+    monkeypatch.setattr(key_ranges, "MIN_ROWS_PER_RANGE", 10)
+    rows = [(f"C{number}", number) for number in range(10, 50)]
+    namespace.table("visits").replace(frame(spark, rows, VISITS), keys=keys, label="first")
+    later, spelt = reopened(namespace), b"C20".hex().upper()
+    table = later.table("visits")
+    starts = table.entry.partitions()
+    assert any(spelt in start for start in starts)
+
+    erase_customers(later, requests(spark, "C21"))
+    assert table.entry.partitions() == starts
+    erase_customers(later, requests(spark, "C20"))
+    assert not any(spelt in start for start in table.entry.partitions())
+    assert list(files_mentioning(later, "C20", spelt)) == [] and table.label == "first"
+    assert bag(table.read()) == bag(reopened(namespace).read("visits")) == bag(rows[:10] + rows[12:])
+    assert sorted(Path(path).parent.name for path in later.unused_folders()) == ["_definitions", "visits.versions"]
+
+
 def test_caches_quarantines_and_taken_over_tables_are_cleared_or_listed(spark, namespace, tmp_path):
     spark.sql(f"CREATE TABLE {namespace.name}.{GOLD} USING parquet AS SELECT 'LEAVER' AS customer_id")
     land(tmp_path / "csv", ["O1,LEAVER,Lamp,,1", "O2,STAYER,Lamp,,2", 'O3;"LEAVER";Lamp', "O4,STAYER,Lamp,,NaN"])

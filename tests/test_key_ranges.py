@@ -100,6 +100,7 @@ def test_a_merge_that_fails_between_two_partitions_is_undone(spark, namespace, s
             patch.setattr(Table, "recover", lambda dead: dead.entry.describe())
         table.merge(numbered(spark, 0, 60, value=1), ["key"], label="second")
     assert set(column(table.read(), "value")) == ({0, 1} if writer_dies else {0})
+    assert bag(namespace.snapshot("pairs")) == bag(numbered(spark, 0, 60))
     namespace.expire()
     assert table.read().count() == 60
     assert table.label == "first" and set(column(reopened(namespace).read("pairs"), "value")) == {0}
@@ -108,6 +109,23 @@ def test_a_merge_that_fails_between_two_partitions_is_undone(spark, namespace, s
     assert bag(table.read().select("value")) == {(0,): 59, (2,): 1}
 
 
+def test_a_snapshot_shows_one_version_during_and_after_a_merge(spark, namespace, small_ranges, monkeypatch):
+    table, move, taken = namespace.table("pairs"), CatalogEntry.move, []
+    table.replace(numbered(spark, 0, 60))
+    assert bag(table.snapshot()) == bag(numbered(spark, 0, 60))
+    table.merge(numbered(spark, 0, 0), ["key"], deleted=numbered(spark, 0, 1))
+    table.merge(numbered(spark, 0, 0), ["key"], deleted=numbered(spark, 0, 20))
+
+    def watched(entry, *arguments):
+        taken.append(table.snapshot())
+        move(entry, *arguments)
+
+    monkeypatch.setattr(CatalogEntry, "move", watched)
+    table.merge(numbered(spark, 0, 60, value=1), ["key"])
+    assert len(taken) > 2 and all(bag(rows) == bag(numbered(spark, 20, 60)) for rows in taken)
+    assert bag(table.snapshot()) == bag(numbered(spark, 0, 60, value=1))
+
+
 def test_a_prepared_merge_shows_nothing_until_it_is_finished_and_overwrites_no_later_write(spark, namespace):
     table = namespace.table("pairs")
     table.replace(numbered(spark, 0, 1), keys=["key"])
