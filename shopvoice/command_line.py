@@ -20,7 +20,7 @@ from shopvoice.operators.enrichment import Enricher, WordListEnricher
 from shopvoice.operators.outreach import CUSTOMERS_PER_RUN, MIN_NEGATIVE_REVIEWS
 from shopvoice.plans import campaign, cascade, cleaning, erasure, labelling, maintenance, refresh, reports, training
 from shopvoice.plans.exports import apply_export
-from shopvoice.plans.incremental import apply_change_batch, prepare_for_changes
+from shopvoice.plans.incremental import apply_change_batch, prepare_for_changes, settle_backlog
 from shopvoice.plans.model_work import CachedEnricher, cached_labeller
 from shopvoice.plans.relabelling import enrich_again
 from shopvoice.schemas import CATEGORIES
@@ -60,7 +60,12 @@ def _prepare_changes(namespace: Namespace, _: Arguments) -> dict:
 
 
 def _apply_changes(namespace: Namespace, arguments: Arguments) -> dict:
-    return {"applied": apply_change_batch(namespace, *_inputs(namespace, arguments), _enricher(namespace, arguments))}
+    logs, enrich = _inputs(namespace, arguments), _enricher(namespace, arguments)
+    return {"applied": apply_change_batch(namespace, *logs, enrich, backlog_share=arguments.backlog_share)}
+
+
+def _settle(namespace: Namespace, _: Arguments) -> dict:
+    return {"customers": settle_backlog(namespace)}
 
 
 def _apply_export(namespace: Namespace, arguments: Arguments) -> dict:
@@ -99,8 +104,8 @@ def _report(namespace: Namespace, arguments: Arguments) -> dict:
 
 
 def _stream(namespace: Namespace, arguments: Arguments) -> dict:
-    enrich = _enricher(namespace, arguments)
-    query = start_job(arguments.job, Landings(namespace, arguments.orders, arguments.reviews, enrich), arguments.every)
+    landings = Landings(namespace, arguments.orders, arguments.reviews, _enricher(namespace, arguments))
+    query = start_job(arguments.job, landings, arguments.every, arguments.backlog_share)
     query.awaitTermination()
     return {"last_batch": query.lastProgress and query.lastProgress.batchId}
 
@@ -221,6 +226,9 @@ def _parser() -> ArgumentParser:
     for inputs in (tables, files, changes, export, stream):
         inputs.add_argument("--orders", required=inputs in (tables, files), metavar="PATH")
         inputs.add_argument("--reviews", required=inputs in (tables, files), metavar="PATH")
+    for logs in (changes, stream):
+        waiting = "leave silver and gold until this many differences per customer are waiting, such as 0.25"
+        logs.add_argument("--backlog-share", type=float, default=0.0, help=waiting)
 
     again = command("enrich-again", _enrich_again, enriching, "give stored reviews new answers and update gold")
     again.add_argument("--where", default="true", help='a SQL condition on the enriched reviews: "sentiment IS NULL"')
@@ -230,6 +238,7 @@ def _parser() -> ArgumentParser:
     report = command("report", _report, target, "build the report tables from the stored layers")
     report.add_argument("--only", nargs="+", choices=reports.REPORTS)
     command("prepare-changes", _prepare_changes, target, "after a refresh, make the first batch of changes cheap too")
+    command("settle", _settle, target, "write the backlog of differences into silver and gold")
     command("check", _check, target, "reconcile gold with bronze and set doubtful rows aside")
     maintain = command("maintain", _maintain, target, "compact every table and list the folders to expire")
     maintain.add_argument("--rows-per-file", type=int, default=maintenance.ROWS_PER_FILE)

@@ -59,6 +59,11 @@ def net_differences(*differences: DataFrame) -> DataFrame:
     return stack(*differences).groupBy(*CUSTOMER, "last_order_date").agg(*_sums()).where(_alters(_SUMS))
 
 
+def shortened(differences: DataFrame) -> DataFrame:
+    """The :func:`net_differences`, beside those rows that were :func:`no_differences` to begin with."""
+    return stack(differences.where(~_alters(_SUMS)), net_differences(differences))
+
+
 def is_about_reviews_only() -> Column:
     """Whether a difference alters gold and leaves silver as it is."""
     return _alters(_REVIEW_SUMS) & ~_alters(_ORDER_SUMS)

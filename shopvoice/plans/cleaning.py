@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopvoice.operators import quality
+from shopvoice.plans.incremental import read_current
 from shopvoice.schemas import BRONZE_ORDERS, BRONZE_REVIEWS, ENRICHED, GOLD, REVIEWS
 from shopvoice.sources.namespace import Namespace
 
@@ -46,9 +47,10 @@ def check_reviews(namespace: Namespace) -> dict[str, int]:
 
 
 def reconcile_layers(namespace: Namespace, sentiments: str = ENRICHED) -> DataFrame:
-    """Store and return how bronze and the stored gold table compare; raise if they do not balance."""
+    """Store and return how bronze and gold with its backlog compare; raise if they do not balance."""
     report = namespace.table(RECONCILIATION)
-    report.replace(quality.reconcile(*map(namespace.read, (BRONZE_ORDERS, BRONZE_REVIEWS, sentiments, GOLD))))
+    layers = (read_current(namespace, name) for name in (BRONZE_ORDERS, BRONZE_REVIEWS, sentiments, GOLD))
+    report.replace(quality.reconcile(*layers))
     unbalanced = report.read().where(quality.is_unbalanced()).collect()
     if unbalanced:
         raise ReconciliationError("; ".join(str(line.asDict()) for line in unbalanced))

@@ -1,7 +1,8 @@
 """Knowing whether the stored customer totals still count the stored orders and reviews.
 
 The totals are labelled with the editions of the tables that they count. While the label fits, a batch of changes
-only adds its differences; once it does not, the whole history is counted again.
+only adds its differences; once it does not, the whole history is counted again. Differences may also wait in a
+backlog, which is labelled with the editions that it leads from and to.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from shopvoice.schemas import BRONZE_ORDERS, ENRICHED
 from shopvoice.sources.tables import StoredTable, Table
 
 TOTALS = "customer_totals"
+OUTDATED = "outdated_customers"
 
 
 def counted_editions(tables: Mapping[str, StoredTable]) -> str:
@@ -22,11 +24,27 @@ def counted_editions(tables: Mapping[str, StoredTable]) -> str:
     return " ".join(table.edition for table in counted if isinstance(table, Table))
 
 
+def has_backlog(tables: Mapping[str, StoredTable]) -> bool:
+    """Whether the totals together with the noted differences count the tables as they are now."""
+    label = tables[OUTDATED].label if OUTDATED in tables and TOTALS in tables else None
+    return label is not None and label == backlog_label(tables)
+
+
+def backlog_label(tables: Mapping[str, StoredTable]) -> str:
+    return f"{tables[TOTALS].label} -> {counted_editions(tables)}"
+
+
 @contextmanager
 def totals_kept_in_step(tables: Mapping[str, StoredTable]) -> Iterator[None]:
-    """For work that alters the totals along with what they count: if it succeeds, current totals stay current."""
+    """For work that alters the totals along with what they count: if it succeeds, current totals stay current.
+
+    So does a backlog, which the work must alter in the same way.
+    """
     totals = tables.get(TOTALS)
     were_current = totals is not None and totals.label == counted_editions(tables)
+    had_backlog = has_backlog(tables)
     yield
     if were_current and totals.label != (label := counted_editions(tables)):
         totals.merge(totals.read().limit(0), CUSTOMER, label=label)
+    if had_backlog and not has_backlog(tables):
+        tables[OUTDATED].rewrite(lambda differences: differences, label=backlog_label(tables))

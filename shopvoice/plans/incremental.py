@@ -3,11 +3,14 @@
 A batch rewrites only the key ranges that it touches, and adds its signed differences to each customer's
 totals. Batches may come in any order and any number of times: each order's newest applied change is
 remembered, so an older one can neither overwrite it nor bring back a deleted order.
+
+The customers of even a small batch are scattered over all ranges of silver and gold. Frequent batches can therefore
+leave their differences in a backlog, and rewrite those layers once for many (after Colby and others, 1996).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +22,7 @@ from shopvoice.operators import changes as log
 from shopvoice.operators import recent_dates, totals
 from shopvoice.operators.enrichment import Enricher, WordListEnricher, enrich_missing
 from shopvoice.operators.joins import match, stack
-from shopvoice.plans.editions import TOTALS, counted_editions
+from shopvoice.plans.editions import OUTDATED, TOTALS, backlog_label, counted_editions, has_backlog
 from shopvoice.plans.erasure import without_erased
 from shopvoice.schemas import (
     BRONZE_ORDERS,
@@ -34,17 +37,16 @@ from shopvoice.schemas import (
 from shopvoice.sources.conform import conform
 from shopvoice.sources.key_ranges import RANGE
 from shopvoice.sources.namespace import Namespace
-from shopvoice.sources.scratch import Stage, staging
+from shopvoice.sources.scratch import Stage, materialize, staging
 from shopvoice.sources.tables import Table
 from shopvoice.sources.threads import side_by_side
 
-OUTDATED = "outdated_customers"
-
 _VERSION = [*log.KEY, "changed_at", "change_id"]
 # The tables that the totals count, and the layers that follow from the totals.
 _COUNTED = {BRONZE_ORDERS: totals.order_differences, ENRICHED: totals.review_differences}
 _DERIVED = {SILVER: totals.as_summary, GOLD: totals.as_analytics}
 _KEYS = dict.fromkeys([BRONZE_REVIEWS, *_COUNTED], log.KEY) | dict.fromkeys(_DERIVED, totals.CUSTOMER)
+_LEDGER = [*_COUNTED, TOTALS, OUTDATED]
 
 
 def apply_change_batch(
@@ -54,6 +56,7 @@ def apply_change_batch(
     enrich: Enricher = WordListEnricher(),
     *,
     update_customers: bool = True,
+    backlog_share: float = 0.0,
 ) -> int:
     """Merge one batch into bronze and into whichever later layers the namespace holds.
 
@@ -62,6 +65,9 @@ def apply_change_batch(
     ``update_customers`` off, silver and gold are left to the next refresh. An upsert for a customer
     who was erased acts as a delete.
 
+    Silver and gold are not written while the differences that wait for them are fewer than ``backlog_share`` times
+    the customers. :func:`read_current` shows the layers with that backlog, and :func:`settle_backlog` ends it.
+
     No history is read, but for two cases: a customer loses all of their recent order dates and has older ones,
     or a job other than maintenance and erasure has written the tables, so that :func:`count_totals` must run.
     """
@@ -74,7 +80,9 @@ def apply_change_batch(
         edits = [edit for batch in batches for edit in batch.edits(enrich)]
         if batches:
             marks = [batch.prepare for batch in batches]
-            apply_edits(namespace, edits, stage, marks=marks, update_customers=update_customers)
+            apply_edits(
+                namespace, edits, stage, marks=marks, update_customers=update_customers, backlog_share=backlog_share
+            )
     return sum(batch.size for batch in batches)
 
 
@@ -85,6 +93,7 @@ def apply_edits(
     *,
     marks: Sequence[Callable[[], Callable[[], int]]] = (),
     update_customers: bool = True,
+    backlog_share: float = 0.0,
 ) -> dict[str, int]:
     """Merge the edits and pass their differences on to silver and gold; returns the rows that each edit wrote.
 
@@ -92,20 +101,56 @@ def apply_edits(
     """
     spark, has_customers = namespace.spark, update_customers and namespace.table(SILVER).exists()
     if has_customers:
-        side_by_side(spark, [partial(count_totals, namespace), partial(_note_differences, namespace, edits)])
+        is_waiting = has_backlog(_existing(namespace, _LEDGER))
+        counting = [] if is_waiting else [partial(count_totals, namespace)]
+        noted, *_ = side_by_side(spark, [partial(_note_differences, namespace, edits, is_waiting), *counting])
     switches = side_by_side(spark, [*(edit.prepare for edit in edits), *marks])
     written = side_by_side(spark, switches[: len(edits)])
-    if has_customers:
+    if has_customers and backlog_share and noted < backlog_share * _customers(namespace):
+        _keep_backlog(namespace)
+    elif has_customers:
         _update_customers(namespace, stage)
     side_by_side(spark, switches[len(edits) :])
     return {edit.name: rows for edit, rows in zip(edits, written, strict=True)}
 
 
 def has_outdated_customers(namespace: Namespace) -> bool:
-    """Whether a failure has left differences that may not have reached silver and gold."""
+    """Whether a backlog or a failure has left differences that may not have reached silver and gold."""
     return namespace.table(OUTDATED).exists() and not namespace.read(OUTDATED).isEmpty()
 
 
+def settle_backlog(namespace: Namespace) -> int:
+    """Write all waiting differences into silver and gold; returns how many customers they were about."""
+    if not has_outdated_customers(namespace):
+        return 0
+    customers = namespace.read(OUTDATED).select(totals.CUSTOMER).distinct().count()
+    with staging(namespace.spark) as stage:
+        apply_edits(namespace, [], stage)
+    return customers
+
+
+def read_current(namespace: Namespace, name: str) -> DataFrame:
+    """A table's rows; for silver and gold, as they will be once the backlog is settled. No table is written.
+
+    Only the customers in the backlog are worked out, from their totals. After a failed batch, or if another job has
+    written the orders or reviews, they are counted from their history instead. While there is a backlog, call it
+    between batches, since it reads several tables.
+    """
+    if name not in _DERIVED or not has_outdated_customers(namespace):
+        return namespace.snapshot(name)
+    tables, differences = _existing(namespace, _LEDGER), namespace.read(OUTDATED)
+    customers = differences.select(totals.CUSTOMER).distinct()
+    with staging(namespace.spark) as stage:
+        if has_backlog(tables):
+            updated = _revised_totals(namespace, differences, stage)
+        else:
+            counted = [table for table in _COUNTED if table in tables]
+            theirs = {table: match(namespace.snapshot(table), customers, totals.CUSTOMER, "semi") for table in counted}
+            updated = recent_dates.counted(*(_COUNTED[table](rows) for table, rows in theirs.items()))
+        fresh, customers = materialize(_DERIVED[name](updated)), materialize(customers)
+    return match(namespace.snapshot(name), customers, totals.CUSTOMER, "anti").unionByName(fresh)
+
+
 def with_answers(namespace: Namespace, reviews: DataFrame, enrich: Enricher) -> DataFrame:
     """Enrich stored reviews. One whose text is unchanged keeps its answers from the enriched table."""
     same_text = [*log.KEY, "review_text"]
@@ -204,27 +249,47 @@ class _Batch:
         return self._applied.prepare_merge(self._changes.select(_VERSION), log.KEY, label=self._load)
 
 
-def _note_differences(namespace: Namespace, edits: Sequence[Edit]) -> None:
-    """Done before the merges, which erase who a moved or deleted row belonged to.
+def _note_differences(namespace: Namespace, edits: Sequence[Edit], is_waiting: bool) -> int:
+    """Done before the merges, which erase who a moved or deleted row belonged to. Returns the rows now noted.
 
-    The customers of a batch that failed stay noted, so that their silver and gold rows are written next time.
+    The customers of a batch that failed stay noted, so that their silver and gold rows are written next time. For
+    the same reason, new differences cancel none of those that are waiting until the merges have succeeded.
     """
     outdated = namespace.table(OUTDATED)
-    left_over = totals.no_differences(outdated.read() if outdated.exists() else namespace.read(SILVER).limit(0))
-    net = totals.net_differences(left_over, *(rows for edit in edits for rows in edit.differences()))
-    outdated.replace(stack(left_over, net))
+    earlier = outdated.read() if outdated.exists() else namespace.read(SILVER).limit(0)
+    left_over = earlier if is_waiting else totals.no_differences(earlier)
+    net = totals.net_differences(left_over.limit(0), *(rows for edit in edits for rows in edit.differences()))
+    return outdated.replace(stack(left_over, net))
 
 
-def _update_customers(namespace: Namespace, stage: Stage) -> None:
-    """Add the noted differences to the totals. A customer who has no order left leaves silver and gold."""
-    outdated, table = namespace.table(OUTDATED), namespace.table(TOTALS)
-    differences, are_used_up = outdated.read(), recent_dates.are_used_up()
-    stored = table.read_matching(differences.select(totals.CUSTOMER))
+def _keep_backlog(namespace: Namespace) -> None:
+    outdated = namespace.table(OUTDATED)
+    outdated.rewrite(totals.shortened, label=backlog_label(_existing(namespace, _LEDGER)))
+    outdated.expire(outdated.folders_in_use())
+
+
+def _customers(namespace: Namespace) -> int:
+    """About how many customers have totals, without reading them."""
+    return sum(namespace.table(TOTALS).ranges(totals.CUSTOMER).sizes.values())
+
+
+def _revised_totals(namespace: Namespace, differences: DataFrame, stage: Stage) -> DataFrame:
+    """The totals of the customers whom the differences name, with those differences added."""
+    stored = namespace.table(TOTALS).read_matching(differences.select(totals.CUSTOMER))
+    are_used_up = recent_dates.are_used_up()
     revised = stage.write(recent_dates.revised(stored, differences), used_up=F.count_if(are_used_up))
     updated = revised.read(namespace.spark)
-    if revised.metrics["used_up"]:
-        lacking = stage.keep(updated.where(are_used_up).select(totals.CUSTOMER))
-        updated = stage.keep(recent_dates.refilled(updated, lacking, namespace.read(BRONZE_ORDERS)))
+    if not revised.metrics["used_up"]:
+        return updated
+    lacking = stage.keep(updated.where(are_used_up).select(totals.CUSTOMER))
+    return stage.keep(recent_dates.refilled(updated, lacking, namespace.read(BRONZE_ORDERS)))
+
+
+def _update_customers(namespace: Namespace, stage: Stage) -> None:
+    """Add the noted differences to the totals. A customer who has no order left leaves silver and gold."""
+    outdated = namespace.table(OUTDATED)
+    differences = outdated.read()
+    updated = _revised_totals(namespace, differences, stage)
     reordered = match(updated, differences.where(~totals.is_about_reviews_only()), totals.CUSTOMER, "semi")
 
     def merge(name: str, shown: Callable[[DataFrame], DataFrame], label: str | None = None) -> Callable[[], int]:
@@ -241,5 +306,5 @@ def _counted_versions(namespace: Namespace) -> str:
     return counted_editions(_existing(namespace, _COUNTED))
 
 
-def _existing(namespace: Namespace, names: dict) -> dict[str, Table]:
+def _existing(namespace: Namespace, names: Iterable[str]) -> dict[str, Table]:
     return {name: namespace.table(name) for name in names if namespace.table(name).exists()}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from shopvoice.operators import complaints, customers, estimates, outreach, timelines
+from shopvoice.plans.incremental import read_current
 from shopvoice.schemas import BRONZE_ORDERS, BRONZE_REVIEWS, ENRICHED, GOLD
 from shopvoice.sources.namespace import Namespace
 
@@ -26,9 +27,13 @@ REPORTS = {
 
 
 def build_reports(namespace: Namespace, names: Iterable[str] = REPORTS) -> dict[str, int]:
-    """Replace the named report tables and return the rows in each. No review is enriched again."""
+    """Replace the named report tables and return the rows in each. No review is enriched again.
+
+    Each input is read as one version, even while changes are merged into it, and gold together with its backlog.
+    """
     written = {}
     for name in names:
         operator, inputs = REPORTS[name]
-        written[name] = namespace.table(name).replace(operator(*map(namespace.read, inputs)), overwrite_schema=True)
+        report = operator(*(read_current(namespace, table) for table in inputs))
+        written[name] = namespace.table(name).replace(report, overwrite_schema=True)
     return written

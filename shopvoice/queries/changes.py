@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopvoice.functions.dates import day_of
@@ -10,7 +13,7 @@ from shopvoice.operators import customers
 from shopvoice.operators.changes import KEY, apply_changes, latest_changes, time_slices
 from shopvoice.operators.enrichment import WordListEnricher, with_sentiment
 from shopvoice.plans import layers
-from shopvoice.plans.incremental import apply_change_batch, merge_footprints
+from shopvoice.plans.incremental import apply_change_batch, merge_footprints, read_current
 from shopvoice.plans.relabelling import switch_word_lists
 from shopvoice.queries.common import namespace_over, word_lists
 from shopvoice.schemas import BRONZE_ORDERS, BRONZE_REVIEWS, ENRICHED, GOLD
@@ -19,6 +22,7 @@ from shopvoice.sources.namespace import Namespace
 from shopvoice.sources.scratch import materialize
 
 ORDER_BATCHES = 3
+WAITING_BATCHES = 2
 
 
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +62,19 @@ def customer_analytics_incremental(spark: SparkSession, data_dir: str) -> DataFr
     return namespace.read(GOLD)
 
 
+def customer_analytics_deferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after both change logs, batch by batch, read through a backlog while silver and gold stay unwritten."""
+    data = Dataset(spark, data_dir)
+    namespace, enrich = namespace_over(data, "deferred_gold", BRONZE_ORDERS, BRONZE_REVIEWS), word_lists(data)
+    layers.build_silver(namespace)
+    layers.build_enriched(namespace, enrich)
+    layers.build_gold(namespace)
+    logs = (time_slices(data.read(name), WAITING_BATCHES) for name in ("order_changes", "review_changes"))
+    for orders, reviews in zip_longest(*logs):
+        apply_change_batch(namespace, orders, reviews, enrich, backlog_share=math.inf)
+    return read_current(namespace, GOLD)
+
+
 def customer_analytics_relabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold table after a switch from the built-in word lists to the dataset's, without a refresh."""
     data = Dataset(spark, data_dir)

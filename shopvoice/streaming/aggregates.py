@@ -69,18 +69,24 @@ def maintain_sentiment_windows(
     return start(namespace, SENTIMENT_WINDOWS, windows, store, every, output_mode="update")
 
 
-def follow_order_changes(namespace: Namespace, changes: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Apply a stream of order changes to the stored orders and to the layers built on them."""
-    return start(namespace, "order_changes", changes, lambda batch, _: apply_change_batch(namespace, batch), every)
+def follow_order_changes(
+    namespace: Namespace, changes: DataFrame, every: str | None = None, backlog_share: float = 0.0
+) -> StreamingQuery:
+    """Apply a stream of order changes to the stored orders and the layers on them; see :func:`apply_change_batch`."""
+
+    def store(batch: DataFrame, _: int) -> None:
+        apply_change_batch(namespace, batch, backlog_share=backlog_share)
+
+    return start(namespace, "order_changes", changes, store, every)
 
 
 def follow_review_changes(
-    namespace: Namespace, changes: DataFrame, enrich: Enricher, every: str | None = None
+    namespace: Namespace, changes: DataFrame, enrich: Enricher, every: str | None = None, backlog_share: float = 0.0
 ) -> StreamingQuery:
     """The same for reviews. Both update the customer tables, so run only one of the two at a time."""
 
     def store(batch: DataFrame, _: int) -> None:
-        apply_change_batch(namespace, review_changes=batch, enrich=enrich)
+        apply_change_batch(namespace, review_changes=batch, enrich=enrich, backlog_share=backlog_share)
 
     return start(namespace, "review_changes", changes, store, every)
 

@@ -61,6 +61,9 @@ JOBS: dict[str, tuple[Callable[..., StreamingQuery], Callable[[Landings], list]]
 }
 
 
-def start_job(name: str, landings: Landings, every: str | None = None) -> StreamingQuery:
+def start_job(name: str, landings: Landings, every: str | None = None, backlog_share: float = 0.0) -> StreamingQuery:
     job, inputs = JOBS[name]
-    return job(landings.namespace, *inputs(landings), every=every)
+    if backlog_share and not name.endswith("-changes"):
+        raise ValueError("only the jobs that follow a change log keep a backlog")
+    options = {"backlog_share": backlog_share} if backlog_share else {}
+    return job(landings.namespace, *inputs(landings), every=every, **options)

@@ -95,3 +95,9 @@ def test_a_stream_of_review_changes(spark, odd_dir, tmp_path, capsys):
     options = "--job", "review-changes", "--reviews", tmp_path / "landing", "--words", odd_dir
     assert run("stream", *options) == {"last_batch": 0}
     assert_matches_sql(spark.table(f"{name}.{ENRICHED}").drop(RANGE), changes_sql.ENRICHED_AFTER_CHANGES, odd_dir)
+
+    (tmp_path / "orders").mkdir()
+    shutil.copy(f"{odd_dir}/order_changes.parquet", tmp_path / "orders")
+    run("stream", "--job", "order-changes", "--orders", tmp_path / "orders", "--backlog-share", 1000)
+    assert run("check") and run("settle")["customers"] > 0 and run("settle") == {"customers": 0}
+    assert_matches_sql(spark.table(f"{name}.{GOLD}").drop(RANGE), changes_sql.ANALYTICS_AFTER_CHANGES, odd_dir)
