@@ -32,6 +32,7 @@ SEGMENTS_PER_SCOUT = 16
 
 _PAIR_LISTS = "segment long, key binary, docs binary, peak long"
 _HITS = "item_id long, doc_id long, score long"
+_TERM_SCORES = "item_id long, doc_id long, key binary, score long"
 _TOTALS_FILE = "totals.json"
 _TOTALS = ("documents", "occurrences", "segments")
 
@@ -105,9 +106,8 @@ class SearchIndex:
         documents. Null, repeated and unknown ids change nothing. Pairs are dropped, as in :meth:`union`, which can
         then add new versions of edited documents. A folder that the index was saved in is not changed.
         """
-        directories = self.lists.where(F.col("key") == F.lit(DIRECTORY))
-        held = directories.select("segment", F.explode(F.arrow_udf(ids_in, "array<long>")("docs")).alias("doc_id"))
-        found = materialize(held.join(removed.select(F.col("doc_id").cast("long")).distinct(), "doc_id", "semi"))
+        ids = removed.select(F.col("doc_id").cast("long")).distinct()
+        found = materialize(self._held_documents().join(ids, "doc_id", "semi"))
         touched = materialize(found.select("segment").distinct())
         tasks = self.lists.join(touched, "segment", "semi").groupBy("segment").cogroup(found.groupBy("segment"))
         rewritten = materialize(tasks.applyInArrow(without_documents, LISTS))
@@ -169,6 +169,32 @@ class SearchIndex:
             lists, found = lists.where(~is_scout), materialize(ranked(lists.where(is_scout), found))
         return ranked(lists, found).select("item_id", "rank", "doc_id", "score")
 
+    def explain(self, queries: DataFrame, hits: DataFrame, terms_per_task: int = TERMS_PER_TASK) -> DataFrame:
+        """Why a document matches a query: ``item_id``, ``doc_id``, each ``term`` that scores, and its ``score``.
+
+        ``hits`` are pairs of ``item_id`` and ``doc_id``, such as the result of :meth:`search`, whose score is the sum
+        of a pair's rows. A match on one rare word can so be told from a copied passage. Null, repeated and unknown
+        pairs add no row, and documents that share an id each have their own.
+
+        No text is read, and only the lists of segments with a hit are shuffled. A document that is every query's hit
+        is shared among the parts of the queries.
+        """
+        terms, parts = self._weighted_terms(queries, terms_per_task)
+        pairs = hits.select(*(F.col(name).cast("long") for name in ("item_id", "doc_id")))
+        located = self._held_documents().join(pairs.distinct(), "doc_id").distinct()
+        asked = materialize(located.join(terms, "item_id").withColumn("part", _part("item_id", parts)))
+        task, totals = ["segment", "part"], (self.bm25, self.documents, self.occurrences)
+        directories = asked.select(*task, F.lit(DIRECTORY).alias("key"))
+        needed = materialize(stack(asked.select(*task, "key", "weight"), directories).distinct())
+        tasks = self._all_lists().join(needed, ["segment", "key"]).groupBy(task).cogroup(asked.groupBy(task))
+        found = tasks.applyInArrow(lambda lists, wanted: _term_scores(Segment(lists, *totals), wanted), _TERM_SCORES)
+        return found.select("item_id", "doc_id", F.col("key").cast("string").alias("term"), "score")
+
+    def _held_documents(self) -> DataFrame:
+        """The ``segment`` and ``doc_id`` of every document."""
+        directories = self.lists.where(F.col("key") == F.lit(DIRECTORY))
+        return directories.select("segment", F.explode(F.arrow_udf(ids_in, "array<long>")("docs")).alias("doc_id"))
+
     def _all_lists(self) -> DataFrame:
         return stack(self.lists.drop("documents", "occurrences"), self.pairs)
 
@@ -207,6 +233,18 @@ def _totals() -> dict[str, Column]:
     return {name: F.coalesce(F.sum(F.when(is_directory, value)), F.lit(0)) for name, value in values}
 
 
+def _term_scores(segment: Segment, wanted: pa.Table) -> pa.Table:
+    """The ``wanted`` rows whose ``doc_id`` scores for their term, with that score."""
+    directory = pa.table({"doc_id": segment.doc_ids, "place": np.arange(len(segment.doc_ids))})
+    placed = wanted.select(["item_id", "doc_id", "key"]).join(directory, "doc_id").sort_by("key")
+    runs, places = pc.run_end_encode(placed["key"].combine_chunks()), placed["place"].to_numpy()
+    scores, ends = np.zeros(len(placed), np.int64), runs.run_ends.to_pylist()
+    for key, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+        if key in segment.terms:
+            scores[start:end] = segment.terms[key].scores_of(places[start:end])
+    return placed.drop_columns("place").append_column("score", pa.array(scores)).filter(scores > 0)
+
+
 def _pairs(terms: DataFrame) -> DataFrame:
     """Each ``item_id``'s pairs: their ``key``, and the key and weight of both ``ends``."""
     term, by_weight = F.struct("key", "weight"), Window.partitionBy("item_id").orderBy("weight", "key")

@@ -100,6 +100,26 @@ def test_removed_documents_leave_no_trace_in_lists_or_scores(spark, as_if_large)
     assert (emptied.documents, emptied.occurrences, emptied.segments) == (0, 0, 0)
 
 
+def test_each_term_of_a_hit_is_explained_by_what_it_scores_alone(spark, as_if_large):
+    random = Random(5)
+    rows = [(n, zipf_text(random, 20, 60), None) for n in range(50)]
+    rows += [(3, "w1 w7 again", None), (50, "Größe größe w2", None), (51, None, None), (None, "w1", None)]
+    asked = [*((n, zipf_text(random, 5, 60)) for n in range(6)), (6, "größe, w1 unknown"), (7, None)]
+    index, items = SearchIndex.build(documents(spark, rows), segment_bytes=900), frame(spark, asked, ITEMS)
+    hits = [(item_id, doc_id) for item_id, _, doc_id, _ in by_scoring_all(rows, asked, 4)]
+    hits += [hits[0], (6, 3), (6, 51), (7, 1), (0, 999), (99, 1), (None, 1), (1, None)]
+    expected = [
+        (item_id, doc_id, term, score)
+        for item_id, text in asked
+        for term in {term.decode() for term in terms_of(text)}
+        for _, _, doc_id, score in by_scoring_all(rows, [(item_id, term)], len(rows))
+        if (item_id, doc_id) in hits
+    ]
+    pairs = frame(spark, hits, "item_id int, doc_id bigint")
+    assert bag(index.explain(items, pairs, terms_per_task=8)) == bag(expected)
+    assert index.explain(items, pairs.limit(0)).isEmpty()
+
+
 def test_pair_bounds_are_safe_and_skip_more_than_single_maxima():
     random = Random(2)
     rows = [(n, zipf_text(random, random.randint(20, 200))) for n in range(3000)]
