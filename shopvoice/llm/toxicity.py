@@ -1,6 +1,7 @@
 """Toxicity as the weighted density of a lexicon's terms, and learning such a lexicon from labelled documents."""
 
 import json
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -19,6 +20,7 @@ from shopvoice.sources.scratch import staging
 TOXIC_FROM = 0.5
 MAX_TRAINING_DOCUMENTS = 20_000
 MAX_TERMS = 2000
+PASSAGE_WORDS = 200
 
 # Added to every text's length, so that one word cannot be a large share of a short text.
 _PADDING_WORDS = 50
@@ -31,6 +33,7 @@ _FITTING_STEPS = 1000
 _MATCHES = pa.struct({"terms": pa.list_(pa.int32()), "densities": pa.list_(pa.float64())})
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "term": pa.string()})
 _MASKED = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
+_PASSAGE = pa.struct({"score": pa.float64(), "start": pa.int32(), "end": pa.int32()})
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,21 @@ class ToxicLexicon:
         """The rows that score under the threshold, unchanged."""
         return restore(self.score(carry(docs, text=F.col("text"))).where(F.col("score") < threshold))
 
+    def worst_passages(self, docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
+        """Every row with the ``passage_score`` of the most toxic stretch of so many ``words`` in its whole ``text``.
+
+        Over a book's length a rant weighs next to nothing; here it scores as it would alone, and a text of up to
+        ``words`` scores as a whole. ``passage_start``, from 0, and ``passage_end`` enclose the matches that begin in
+        the stretch, in code points. Of equal stretches the first counts. A text without a match, null and empty
+        included, scores as in :meth:`score` and has nulls there.
+
+        Rows are handled one by one, as in :meth:`score`. A task holds some hundred times the longest text.
+        """
+        if words < 1:
+            raise ValueError("a passage has at least one word")
+        found = carry(docs, worst=_worst_passage("text", self, words))
+        return restore(found, **{f"passage_{field.name}": F.col("worst")[field.name] for field in _PASSAGE})
+
     def mask(self, docs: DataFrame, min_weight: float = 0.0) -> DataFrame:
         """Every row with ``*`` over the terms that weigh more than ``min_weight``, and with their ``spans``.
 
@@ -168,6 +186,36 @@ def _masked(text: ColumnOrName, terms: Sequence[str], exceptions: Sequence[str])
     return udf.asNondeterministic()(utf8(text))
 
 
+def _worst_passage(text: ColumnOrName, lexicon: ToxicLexicon, size: int) -> Column:
+    """The ``score``, ``start`` and ``end`` of the heaviest ``size`` words that begin with a match."""
+    terms = sorted(term for term, weight in lexicon.weights.items() if weight)
+    weights = np.array([lexicon.weights[term] for term in terms])
+
+    def score(density: float) -> float:
+        return (1 + math.tanh((lexicon.bias + density) / 2)) / 2
+
+    def worst_of(matcher: Matcher, fold: Folder, text: str) -> tuple[float, int | None, int | None]:
+        # The two readings of a symbol may give one match two ends.
+        ends = {(start, number): end for start, end, number in matcher.locate(text)}
+        if not ends:
+            return score(0.0), None, None
+        starts, numbers, ends = np.array(sorted((*match, end) for match, end in ends.items())).T
+        words = np.array([end for _, end in fold.origins(text)])
+        at, totals = words.searchsorted(starts, "right"), np.append(0, np.cumsum(weights[numbers]))
+        firsts, lasts = at.searchsorted(at), at.searchsorted(at + size)
+        sums = (totals[lasts] - totals[firsts]).round(6)
+        best = sums.argmax()
+        density = 100 * sums[best] / (min(size, len(words)) + _PADDING_WORDS)
+        return score(density), int(starts[best]), int(ends[best : lasts[best]].max())
+
+    def worst_of_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matcher, fold = Matcher(terms, lexicon.exceptions), Folder()
+        for texts in batches:
+            yield pa.array([worst_of(matcher, fold, one.as_py().decode(errors="replace")) for one in texts], _PASSAGE)
+
+    return F.arrow_udf(worst_of_all, "struct<score: double, start: int, end: int>").asNondeterministic()(utf8(text))
+
+
 def _word_counts(examples: DataFrame) -> DataFrame:
     """In how many ``toxic`` and ``clean`` examples each folded word, or ``term``, occurs."""
 

@@ -117,6 +117,39 @@ def test_scores_follow_the_density_in_the_whole_text_and_odd_rows_pass(spark):
     assert INSULTS.score(docs.limit(0)).isEmpty() and ToxicLexicon({}).keep_clean(docs).count() == len(found)
 
 
+def test_the_worst_passage_agrees_with_trying_every_window(spark):
+    random, size, weights = Random(2), 12, {"dumb": 0.1, "scum": 0.3}
+    vocabulary = [*weights, *["calm"] * 10]
+    rows = [(n, " ".join(random.choices(vocabulary, k=random.randrange(60))), "b") for n in range(2000, 2060)]
+
+    def worst(text):
+        words = (text or "").split()
+        matched = [place for place, word in enumerate(words) if word in weights]
+        if not matched:
+            return pytest.approx(1 / (1 + math.exp(4))), None, None
+        windows = [[place for place in matched if first <= place < first + size] for first in matched]
+        weight, best = max((round(sum(weights[words[at]] for at in held), 6), -n) for n, held in enumerate(windows))
+        score = 1 / (1 + math.exp(4 - 100 * weight / (min(size, len(words)) + 50)))
+        return pytest.approx(score), 5 * windows[-best][0], 5 * windows[-best][-1] + 4
+
+    docs = documents(spark, odd_rows() + rows).withColumns({"worst": F.lit("mine"), "passage_score": F.lit("mine")})
+    found = ToxicLexicon(weights).worst_passages(docs, size).collect()
+    assert [(row.passage_score, row.passage_start, row.passage_end) for row in found] == [
+        worst(row.text) for row in found
+    ]
+    assert bag(row[:3] for row in found) == bag(odd_rows() + rows) and keeps_extra_columns(found)
+    assert INSULTS.worst_passages(docs.limit(0)).isEmpty()
+
+
+def test_a_rant_in_a_very_long_text_is_found_and_short_texts_score_as_a_whole(spark):
+    rant = "1d10t$, you $cum, drop dead and go to hell"
+    texts = [f"{prose(1, 9000)} pond scum {rant} {prose(2, 9000)}", rant, "$cum"]
+    scored = INSULTS.worst_passages(INSULTS.score(documents(spark, [(n, text, "b") for n, text in enumerate(texts)])))
+    long, *short = sorted(scored.collect())
+    assert long.score < 0.05 and long.passage_score > 0.9 and long.text[long.passage_start : long.passage_end] == rant
+    assert [row.passage_score for row in short] == pytest.approx([row.score for row in short])
+
+
 def test_learning_finds_stems_and_their_exceptions_whatever_the_partitioning(spark):
     random, rows, marks = Random(3), odd_rows(), [(None, 1), (-7, None), (-4, 0), (-4, 0)]
     for doc_id in range(2000, 2400):
