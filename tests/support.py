@@ -83,6 +83,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def most_rows_in_a_step(rows: DataFrame) -> int:
+    """The most rows that any step of a collected frame's plan has produced."""
+
+    def most(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return most(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return most(step.plan())
+        own, inputs = step.metrics().get("numOutputRows"), step.children()
+        below = [most(inputs.apply(number)) for number in range(inputs.size())]
+        return max([own.get().value() if own.isDefined() else 0, *below])
+
+    return most(rows._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}
