@@ -83,7 +83,10 @@ def stream_complaint_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_review_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the reviews that follow within two weeks, or with nulls if none does."""
     data, namespace = _setting(spark, data_dir, "order_review_join")
-    complaints.pair_orders_with_reviews(namespace, _stream(data, BRONZE_ORDERS), _sentiments(data)).awaitTermination()
+    ids = ["order_id", "customer_id"]
+    orders = replay(spark, data.files(BRONZE_ORDERS).select([*ids, "order_date"]))
+    reviews = replay(spark, data.files(BRONZE_REVIEWS).select([*ids, "review_text", "review_date"]))
+    complaints.pair_orders_with_reviews(namespace, orders, review_sentiments(data, reviews)).awaitTermination()
     return namespace.read(complaints.ORDER_REVIEW_PAIRS)
 
 

@@ -6,8 +6,6 @@ jobs keep their state in tables with key ranges instead, and each batch redoes o
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,13 +13,13 @@ from pyspark.sql.types import StructType
 
 from shopvoice.operators import timelines
 from shopvoice.operators.enrichment import is_negative
-from shopvoice.operators.joins import stack
+from shopvoice.operators.joins import match, stack
 from shopvoice.operators.outreach import MIN_NEGATIVE_REVIEWS, buyers
 from shopvoice.operators.ranks import top_per_group
 from shopvoice.plans.erasure import without_erased
 from shopvoice.sources.namespace import Namespace
 from shopvoice.sources.scratch import staging
-from shopvoice.sources.threads import side_by_side
+from shopvoice.sources.tables import BATCH, PartitionedTable, Table
 from shopvoice.streaming.runner import batch_label, start
 
 ALERTS = "outreach_alerts"
@@ -30,6 +28,8 @@ COMPLAINT_COUNTS = "outreach_alerts_counts"
 EPISODES = "complaint_episodes"
 ORDER_REVIEW_PAIRS = "order_review_pairs"
 PAIRING_INPUT = "order_review_pairs_input"
+RECENT_PAIRING_INPUT = "order_review_pairs_recent_input"
+RECENT_BATCHES = 8
 
 _CUSTOMER, _ORDER = ["customer_id"], ["order_id"]
 _ALERT = "customer_id string, negative_review_count bigint, qualified_at timestamp_ntz"
@@ -108,22 +108,46 @@ def maintain_episodes(
 def pair_orders_with_reviews(
     namespace: Namespace, orders: DataFrame, enriched: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each order row with the reviews that follow it in time, or with nulls until one does."""
+    """Keep each order row with the reviews that follow it in time, or with nulls until one does.
+
+    The pairs are current after every batch. The rows that arrived are appended as they come, and only merged
+    into their key ranges every ``RECENT_BATCHES`` batches, since scattered ids make a merge rewrite them all.
+    """
     # The reviews come first, because a model's quota is shared among the first tasks of a stage.
     arrivals = stack(
         enriched.select(*_ORDER, *_CUSTOMER, "review_date", "sentiment").dropna(subset=["order_id", "review_date"]),
         orders.select(*_ORDER, *_CUSTOMER, "order_date").dropna(subset=["order_id", "order_date"]),
     ).select(*_ORDER, *_CUSTOMER, "order_date", "review_date", "sentiment")
     seen = namespace.table(PAIRING_INPUT).ensure(arrivals.schema)
+    recent = namespace.partitioned(RECENT_PAIRING_INPUT).ensure(arrivals.schema)
     pairs = namespace.table(ORDER_REVIEW_PAIRS).ensure(arrivals.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
+        _settle_arrivals(recent, seen)
+        is_replay = recent.has(batch_id) or seen.label == batch_label(batch_id)
         with staging(namespace.spark) as stage:
-            new = stage.keep(without_erased(namespace, batch))
-            earlier = seen.read_matching(new.select(_ORDER))
-            rows = stage.keep(earlier if seen.label == label else stack(earlier, new))
-            pair = partial(pairs.merge, timelines.pair_orders_with_reviews(rows, rows), _ORDER)
-            side_by_side(namespace.spark, [partial(seen.merge, rows, _ORDER, label=label), pair])
+            written = (stage if is_replay else recent).write(without_erased(namespace, batch))
+            new = written.read(namespace.spark)
+            touched = new.select(_ORDER)
+            lately = match(recent.read().drop(BATCH), touched.distinct(), _ORDER, "semi")
+            rows = stage.keep(stack(seen.read_matching(touched), lately))
+            if not is_replay:
+                recent.replace_partition(batch_id, written)
+                rows = stack(rows, new)
+            pairs.merge(timelines.pair_orders_with_reviews(rows, rows), _ORDER)
 
     return start(namespace, ORDER_REVIEW_PAIRS, arrivals, store, every)
+
+
+def _settle_arrivals(recent: PartitionedTable, seen: Table) -> None:
+    """Move the recent rows into ``seen`` once they are due. Its label shows a move that stopped halfway."""
+    batches = [int(batch) for batch in recent.partitions()]
+    if not batches:
+        return
+    label, arrived = batch_label(max(batches)), recent.read().drop(BATCH)
+    if seen.label != label:
+        if len(batches) < RECENT_BATCHES:
+            return
+        seen.merge(stack(seen.read_matching(arrived.select(_ORDER)), arrived), _ORDER, label=label)
+    recent.reset(arrived.schema)
+    recent.expire(recent.folders_in_use())

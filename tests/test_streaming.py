@@ -16,11 +16,11 @@ from shopvoice.sources import scratch
 from shopvoice.sources.feeds import lines_in_blocks, with_line_ids
 from shopvoice.sources.files import Location
 from shopvoice.sources.namespace import Namespace
-from shopvoice.sources.tables import BATCH
+from shopvoice.sources.tables import BATCH, PartitionedTable
 from shopvoice.streaming import aggregates, complaints, ingest, runner
 from shopvoice.streaming.jobs import JOBS, Landings, start_job
 from shopvoice.streaming.sources import landed_lines, landed_tables
-from tests.support import ENRICH, Calls, bag, column, day, frame, land, reopened, settings
+from tests.support import ENRICH, Calls, bag, column, day, files_under, frame, land, reopened, settings
 
 
 class Landing:
@@ -259,3 +259,39 @@ def test_an_order_stands_alone_until_its_review_comes(namespace, orders, reviews
     assert bag(crash_and_restart(job).read(complaints.ORDER_REVIEW_PAIRS)) == bag(
         [*[("O1", "A", day(1), day(15), "negative")] * 2, ("O2", "B", day(1), day(2), "positive")]
     )
+
+
+def test_a_batch_does_not_rewrite_the_rows_that_arrived_before(namespace, orders, reviews, tmp_path):
+    def run():
+        complaints.pair_orders_with_reviews(namespace, orders.stream(), ENRICH(reviews.stream())).awaitTermination()
+        return files_under(tmp_path / "tables" / f"{complaints.PAIRING_INPUT}.versions")
+
+    orders.drop(order("O1", "A", 1))
+    before = run()
+    reviews.drop(review("O1", "A", 3))
+    assert run() == before
+    assert bag(namespace.read(complaints.ORDER_REVIEW_PAIRS)) == bag([("O1", "A", day(1), day(3), "negative")])
+
+
+def test_arrivals_count_once_after_a_stop_in_their_move_into_key_ranges(namespace, orders, reviews, monkeypatch):
+    def run():
+        complaints.pair_orders_with_reviews(namespace, orders.stream(), ENRICH(reviews.stream())).awaitTermination()
+
+    def power_cut(*_):
+        raise RuntimeError("power cut")
+
+    monkeypatch.setattr(complaints, "RECENT_BATCHES", 1)
+    orders.drop(order("O1", "A", 1), order("O2", "B", 1))
+    run()
+    reviews.drop(review("O1", "A", 3))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(PartitionedTable, "reset", power_cut)
+        run()
+    run()
+    orders.drop(order("O1", "A", 1))
+    run()
+    assert namespace.read(complaints.PAIRING_INPUT).count() == 3
+    assert namespace.read(complaints.RECENT_PAIRING_INPUT).count() == 1
+    assert bag(namespace.read(complaints.ORDER_REVIEW_PAIRS)) == bag(
+        [*[("O1", "A", day(1), day(3), "negative")] * 2, ("O2", "B", day(1), None, None)]
+    )
