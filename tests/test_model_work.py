@@ -75,6 +75,18 @@ def test_many_tasks_work_on_a_portion_and_their_files_become_the_table(spark, na
     assert reopened(namespace).read("done").count() == 400
 
 
+def test_large_portions_are_stored_by_several_tasks_and_still_saved_whole(spark, namespace):
+    stopping = failing_on_call(2, lambda rows: rows)
+    with pytest.raises(PySparkException, match="out of order"):
+        build_in_portions(namespace, "done", spark.range(480_000), stopping, "monday", 240_000)
+    waiting = namespace.read("done_input").withColumn("file", F.input_file_name())
+    assert max(column(waiting.groupBy("file").count(), "count")) <= 100_000
+    assert column(waiting.groupBy("portion").count(), "count") == pytest.approx([240_000] * 2, rel=1e-3)
+
+    assert build_in_portions(namespace, "done", spark.range(0), lambda rows: rows, "monday") == [1]
+    assert namespace.read("done").distinct().count() == namespace.read("done").count() == 480_000
+
+
 def test_only_failed_drafts_are_retried_even_after_a_stop(spark, namespace, tmp_path, monkeypatch):
     requests, calls = frame(spark, [("0",), ("1",), ("2",), ("3",)], "prompt string"), Calls(tmp_path)
 
