@@ -11,8 +11,9 @@ from shopvoice.operators.outreach import draft_emails
 from shopvoice.plans import model_work
 from shopvoice.plans.model_work import CachedEnricher, build_in_portions, draft_with_retries, enrich_in_portions
 from shopvoice.schemas import ENRICHED, REVIEWS
+from shopvoice.sources.tables import PartitionedTable
 from tests import by_hand
-from tests.support import Calls, bag, broken, column, failing_on_call, frame, reopened
+from tests.support import Calls, bag, broken, column, failing_on_call, frame, plan_of, reopened
 
 
 def reviews_saying(*texts):
@@ -87,6 +88,22 @@ def test_large_portions_are_stored_by_several_tasks_and_still_saved_whole(spark,
     assert namespace.read("done").distinct().count() == namespace.read("done").count() == 480_000
 
 
+def test_rows_are_dealt_evenly_without_sorting_all_that_a_task_reads(spark, namespace, monkeypatch):
+    plans, replace = [], PartitionedTable.replace
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(PartitionedTable, "replace", lambda table, rows, **tags: replace(table, noted(rows), **tags))
+    rows = reviews_saying(*["bad"] * 399, None)
+    assert build_in_portions(namespace, "done", frame(spark, rows, REVIEWS).coalesce(1), noted, "monday", 200) == [0, 1]
+    assert bag(namespace.read("done")) == bag(rows)
+    assert bag(namespace.read("done_input").select("portion")) == {(0,): 200, (1,): 200}
+    # A round-robin shuffle sorts each task's whole input first, though the plan shows no sort.
+    assert len(plans) == 3 and not any("RoundRobinPartitioning" in plan for plan in plans)
+
+
 def test_only_failed_drafts_are_retried_even_after_a_stop(spark, namespace, tmp_path, monkeypatch):
     requests, calls = frame(spark, [("0",), ("1",), ("2",), ("3",)], "prompt string"), Calls(tmp_path)
 
